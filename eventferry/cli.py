@@ -1,0 +1,380 @@
+"""The command line: one subcommand per job. Errors are raised, so a failure exits non-zero."""
+
+import inspect
+import logging
+from argparse import ArgumentParser, Namespace
+from collections.abc import Callable, Sequence
+from datetime import timedelta
+from pathlib import Path
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+from eventferry import schemas
+from eventferry.functions.envelope import DEFAULT_PUBLISHER, FIRST_COUNTER
+from eventferry.functions.times import interval_text
+from eventferry.jobs import export, flows, ingest, publish, recovery
+from eventferry.jobs.archive import Archive
+from eventferry.jobs.compaction import DEFAULT_FILE_BYTES, compact
+from eventferry.plans.catalog import PLANS
+from eventferry.session import build_session
+from eventferry.sources.commit_log import committed_files, read_commit_log, stream_commit_log
+from eventferry.sources.feeds import stream_feed
+from eventferry.sources.files import list_folder
+from eventferry.sources.stores import FolderStore, HttpStore, ObjectStore
+from eventferry.sources.tables import SnapshotTable
+from eventferry.sources.topics import DEVICE_TOPIC, EARLIEST, LATEST, FolderTopic, KafkaTopic, Topic
+from eventferry.streaming.alerts import SilenceAlerts
+from eventferry.streaming.control import AVAILABLE_NOW, run_until_stopped
+from eventferry.streaming.dedup import DeduplicatingIngest
+from eventferry.streaming.devices import DeviceStates, HeavyDevices, NewDevices
+from eventferry.streaming.progress import ProgressRecorder
+from eventferry.streaming.windows import ActiveDevices, DeviceSessions, WindowCounts
+
+AddOptions = Callable[[ArgumentParser], object]
+
+# The streaming jobs of the ``track`` command, built from a session and an output folder.
+TRACKERS = {
+    "validated": lambda spark, out: ingest.ValidatingIngest(spark, f"{out}/ok", f"{out}/quarantine"),
+    "deduplicated": DeduplicatingIngest,
+    "window-counts": lambda spark, out: WindowCounts(spark, f"{out}/counts", f"{out}/set-aside"),
+    "active-devices": ActiveDevices,
+    "sessions": DeviceSessions,
+    "device-states": DeviceStates,
+    "new-devices": NewDevices,
+    "heavy-devices": HeavyDevices,
+    "silence": SilenceAlerts,
+}
+
+
+def _option(*names: str, **settings: object) -> AddOptions:
+    return lambda parser: parser.add_argument(*names, **settings)
+
+
+def _path(name: str, meaning: str) -> AddOptions:
+    return _option(name, required=True, metavar="PATH", help=meaning)
+
+
+def _topic_options(parser: ArgumentParser) -> None:
+    place = parser.add_mutually_exclusive_group(required=True)
+    place.add_argument("--brokers", help="Kafka bootstrap servers")
+    place.add_argument("--record-folder", metavar="PATH", help="Parquet records instead of Kafka")
+    parser.add_argument("--topic", default=DEVICE_TOPIC, help="default: %(default)s")
+    parser.add_argument("--partitions", type=int, default=1, help="the topic's partition count")
+    parser.add_argument(
+        "--topic-option",
+        action="append",
+        default=[],
+        metavar="KEY=VALUE",
+        help="passed to Spark's Kafka or file source; may be repeated",
+    )
+
+
+def _trigger_options(parser: ArgumentParser) -> None:
+    _path("--checkpoint", "durable folder for the stream's progress")(parser)
+    parser.add_argument("--interval", type=float, default=30, metavar="SECONDS", help="default: 30")
+    parser.add_argument("--once", action="store_true", help="process what has arrived, then stop")
+
+
+def _consumer_options(parser: ArgumentParser) -> None:
+    _topic_options(parser)
+    _trigger_options(parser)
+    parser.add_argument(
+        "--start", choices=[LATEST, EARLIEST], default=LATEST, help="for a new checkpoint"
+    )
+
+
+def _producer_options(parser: ArgumentParser) -> None:
+    _path("--table", "Parquet table of device readings")(parser)
+    _topic_options(parser)
+    parser.add_argument("--key", default=DEFAULT_PUBLISHER, help="default: %(default)s")
+    parser.add_argument("--publisher", default=DEFAULT_PUBLISHER, help="default: %(default)s")
+    parser.add_argument("--first-counter", type=int, default=FIRST_COUNTER)
+
+
+def _store_options(parser: ArgumentParser) -> None:
+    parser.add_argument("--store", required=True, help="an HTTP(S) address, or a folder")
+    parser.add_argument("--container", default=export.DEFAULT_CONTAINER, help="default: %(default)s")
+    parser.add_argument("--token-file", type=Path, help="holds the X-Auth-Token of an HTTP store")
+
+
+def _file_options(parser: ArgumentParser) -> None:
+    source = parser.add_mutually_exclusive_group(required=True)
+    source.add_argument("--landing", metavar="PATH", help="the landing folder")
+    source.add_argument("--file-table", metavar="PATH", help="Parquet table of paths and bytes")
+
+
+_landing_option = _path("--landing", "the landing folder")
+_output_option = _path("--output", "where the job writes")
+_offset_log_option = _path("--offset-log", "Parquet table of a consumer's logged offsets")
+
+
+def _topic(args: Namespace) -> Topic:
+    options = dict(option.split("=", 1) for option in args.topic_option)
+    if args.brokers:
+        return KafkaTopic(args.brokers, args.topic, args.partitions, options)
+    return FolderTopic(args.record_folder, args.topic, args.partitions, options)
+
+
+def _records(spark: SparkSession, args: Namespace) -> DataFrame:
+    return _topic(args).stream(spark, args.checkpoint, args.start)
+
+
+def _trigger(args: Namespace) -> str:
+    return AVAILABLE_NOW if args.once else interval_text(timedelta(seconds=args.interval))
+
+
+def _producer(args: Namespace) -> publish.Producer:
+    return publish.Producer(args.publisher, args.key, args.first_counter)
+
+
+def _store(args: Namespace) -> ObjectStore:
+    if not args.store.startswith(("http://", "https://")):
+        return FolderStore(args.store)
+    headers = {"X-Auth-Token": args.token_file.read_text().strip()} if args.token_file else {}
+    return HttpStore(args.store, headers)
+
+
+def _route(args: Namespace) -> flows.Route:
+    return flows.Route(_topic(args), args.landing, args.checkpoint, _store(args), args.container)
+
+
+def _files(spark: SparkSession, args: Namespace) -> DataFrame:
+    if args.file_table:
+        return spark.read.parquet(args.file_table)
+    return list_folder(spark, args.landing)
+
+
+def _committed_files(spark: SparkSession, folder: str) -> DataFrame:
+    return committed_files(list_folder(spark, folder), read_commit_log(spark, folder))
+
+
+def run_publish(spark: SparkSession, args: Namespace) -> None:
+    """Publish a table of readings as numbered JSON events."""
+    send = publish.publish_batched if args.batched else publish.publish_readings
+    send(spark.read.parquet(args.table), _topic(args), _producer(args))
+
+
+def run_publish_stream(spark: SparkSession, args: Namespace) -> None:
+    """Publish readings as their files arrive in a folder."""
+    readings = stream_feed(spark, args.table, schemas.READING)
+    query = publish.start_publish(
+        readings, _topic(args), args.checkpoint, _producer(args), trigger=_trigger(args)
+    )
+    run_until_stopped(query)
+
+
+def run_publish_rows(spark: SparkSession, args: Namespace) -> None:
+    """Publish the rows of any table as JSON objects, keyed by a column."""
+    rows = spark.read.parquet(args.table)
+    publish.publish_rows(rows, _topic(args), args.key_column, order_by=args.order_by)
+
+
+def run_replay(spark: SparkSession, args: Namespace) -> None:
+    """Publish archived events again, with their ids and times."""
+    publish.replay_archive(spark.read.parquet(args.archive), _topic(args))
+
+
+def run_ingest(spark: SparkSession, args: Namespace) -> None:
+    """Land a topic as JSON Lines files."""
+    schema = StructType.fromDDL(args.schema) if args.schema else schemas.EVENT
+
+    def land(records: DataFrame) -> None:
+        query = ingest.start_ingest(
+            records, args.landing, args.checkpoint, schema=schema, trigger=_trigger(args)
+        )
+        run_until_stopped(query)
+
+    if not args.metrics:
+        land(_records(spark, args))
+        return
+    interval = timedelta(seconds=args.interval)
+    recorder = ProgressRecorder(spark, _topic(args), args.checkpoint, args.metrics, interval)
+    with recorder.recording():
+        land(recorder.observe(_records(spark, args)))
+
+
+def run_capture(spark: SparkSession, args: Namespace) -> None:
+    """Store the records of topics unparsed, by topic and date."""
+    records, trigger = _records(spark, args), _trigger(args)
+    run_until_stopped(ingest.start_capture(records, args.output, args.checkpoint, trigger=trigger))
+
+
+def run_device_table(spark: SparkSession, args: Namespace) -> None:
+    """Ingest a topic into a flat table of device rows."""
+    query = ingest.start_device_table(
+        _records(spark, args), args.output, args.checkpoint, trigger=_trigger(args)
+    )
+    run_until_stopped(query)
+
+
+def run_track(spark: SparkSession, args: Namespace) -> None:
+    """Keep a table derived from a topic current."""
+    job = TRACKERS[args.what](spark, args.output)
+    if isinstance(job, (DeviceStates, NewDevices)):
+        job.initialize(spark.read.load(args.archive or [], "parquet", schemas.ARCHIVED_EVENT))
+    run_until_stopped(job.start(_records(spark, args), args.checkpoint, _trigger(args)))
+
+
+def run_take_over(spark: SparkSession, args: Namespace) -> None:
+    """Ingest from a stopped consumer's last committed offsets."""
+    offset_log = spark.read.parquet(args.offset_log)
+    query = recovery.start_takeover(
+        _topic(args), offset_log, args.landing, args.checkpoint, trigger=_trigger(args)
+    )
+    run_until_stopped(query)
+
+
+def run_backfill(spark: SparkSession, args: Namespace) -> None:
+    """Land the backlog that a consumer skipped."""
+    recovery.backfill_skipped(_topic(args), spark.read.parquet(args.offset_log), args.output)
+
+
+def run_recover(spark: SparkSession, args: Namespace) -> None:
+    """After a lost checkpoint, land what the old folder lacks in a new one."""
+    held = _committed_files(spark, args.old_landing)
+    query = recovery.start_recovery(
+        _topic(args), held, args.landing, args.checkpoint, trigger=_trigger(args)
+    )
+    run_until_stopped(query)
+
+
+def run_export(spark: SparkSession, args: Namespace) -> None:
+    """Upload the top-level .json files of a folder."""
+    print(f"uploaded {export.export_files(_files(spark, args), _store(args), args.container)} files")
+
+
+def run_export_resume(spark: SparkSession, args: Namespace) -> None:
+    """Upload only the files that the store's listing lacks or holds stale."""
+    objects, listing = spark.read.parquet(args.listing), SnapshotTable(spark, args.output)
+    plan = export.resume_export(_files(spark, args), objects, _store(args), listing, args.container)
+    plan.groupBy("action").count().show()
+
+
+def run_export_commits(spark: SparkSession, args: Namespace) -> None:
+    """Follow a landing folder's commit log and upload each committed file once."""
+    files = list_folder(spark, args.landing)
+    job = export.CommittedExport(files, _store(args), args.output, args.container)
+    commits = stream_commit_log(spark, args.landing)
+    run_until_stopped(job.start(commits, args.checkpoint, _trigger(args)))
+
+
+def run_export_then_ingest(spark: SparkSession, args: Namespace) -> None:
+    """Upload what the landing folder holds, then ingest into it."""
+    query = flows.export_then_ingest(spark, _route(args), start=args.start, trigger=_trigger(args))
+    run_until_stopped(query)
+
+
+def run_ingest_to_store(spark: SparkSession, args: Namespace) -> None:
+    """Ingest, and upload every batch as soon as it has landed."""
+    route, trigger = _route(args), _trigger(args)
+    run_until_stopped(flows.start_ingest_to_store(spark, route, start=args.start, trigger=trigger))
+
+
+def run_flow(spark: SparkSession, args: Namespace) -> None:
+    """Publish readings, ingest them and export the files."""
+    flows.publish_ingest_export(spark.read.parquet(args.table), _route(args), _producer(args))
+
+
+def run_compact(spark: SparkSession, args: Namespace) -> None:
+    """Merge a landing folder's committed files into large ones per day."""
+    compact(_committed_files(spark, args.landing), args.output, max_bytes=args.max_bytes)
+
+
+def run_archive(spark: SparkSession, args: Namespace) -> None:
+    """Append a landing folder's newly committed files to the archive."""
+    files, commits = list_folder(spark, args.landing), read_commit_log(spark, args.landing)
+    number = Archive(spark, args.output).load(files, commits)
+    print("nothing to load" if number is None else f"wrote load {number}")
+
+
+def run_plan(spark: SparkSession, args: Namespace) -> None:
+    """Run a ready-made job or report over a dataset folder."""
+    result = PLANS[args.name](spark, args.data_dir)
+    if args.output:
+        result.write.parquet(args.output)
+    else:
+        result.show(truncate=60)
+
+
+COMMANDS: dict[Callable[[SparkSession, Namespace], None], Sequence[AddOptions]] = {
+    run_publish: [
+        _producer_options,
+        _option("--batched", action="store_true", help="up to 100 readings per event"),
+    ],
+    run_publish_stream: [_producer_options, _trigger_options],
+    run_publish_rows: [
+        _path("--table", "any Parquet table"),
+        _topic_options,
+        _option("--key-column", required=True),
+        _option("--order-by", nargs="*", default=[], metavar="COLUMN"),
+    ],
+    run_replay: [_path("--archive", "Parquet table of archived events"), _topic_options],
+    run_ingest: [
+        _consumer_options,
+        _landing_option,
+        _option("--schema", metavar="DDL", help="instead of the device event schema"),
+        _option("--metrics", metavar="PATH", help="folder for the metrics of every batch"),
+    ],
+    run_capture: [_consumer_options, _output_option],
+    run_device_table: [_consumer_options, _output_option],
+    run_track: [
+        _option("what", choices=TRACKERS),
+        _consumer_options,
+        _output_option,
+        _option("--archive", metavar="PATH", help="where device-states and new-devices start from"),
+    ],
+    run_take_over: [_topic_options, _trigger_options, _offset_log_option, _landing_option],
+    run_backfill: [_topic_options, _offset_log_option, _output_option],
+    run_recover: [
+        _topic_options,
+        _trigger_options,
+        _path("--old-landing", "the folder that lost its checkpoint"),
+        _landing_option,
+    ],
+    run_export: [_file_options, _store_options],
+    run_export_resume: [
+        _file_options,
+        _store_options,
+        _path("--listing", "Parquet table of the stored objects"),
+        _output_option,
+    ],
+    run_export_commits: [_landing_option, _store_options, _trigger_options, _output_option],
+    run_export_then_ingest: [_consumer_options, _landing_option, _store_options],
+    run_ingest_to_store: [_consumer_options, _landing_option, _store_options],
+    run_flow: [
+        _producer_options,
+        _landing_option,
+        _path("--checkpoint", "durable folder for the ingest's progress"),
+        _store_options,
+    ],
+    run_compact: [
+        _landing_option,
+        _output_option,
+        _option("--max-bytes", type=int, default=DEFAULT_FILE_BYTES, help="default: %(default)s"),
+    ],
+    run_archive: [_landing_option, _output_option],
+    run_plan: [
+        _option("name", choices=sorted(PLANS), metavar="NAME", help="one of: %(choices)s"),
+        _option("data_dir"),
+        _option("--output", metavar="PATH", help="new Parquet folder; default: show some rows"),
+    ],
+}
+
+
+def build_parser() -> ArgumentParser:
+    parser = ArgumentParser(prog="eventferry", description="Move and monitor device events.")
+    subcommands = parser.add_subparsers(required=True, metavar="COMMAND")
+    for run, option_groups in COMMANDS.items():
+        name, summary = run.__name__.removeprefix("run_").replace("_", "-"), inspect.getdoc(run)
+        subcommand = subcommands.add_parser(name, help=summary, description=summary)
+        subcommand.set_defaults(run=run)
+        for add_options in option_groups:
+            add_options(subcommand)
+    return parser
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    args = build_parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    args.run(build_session(), args)

@@ -16,6 +16,11 @@ def micros(duration: timedelta) -> int:
     return duration // timedelta(microseconds=1)
 
 
+def interval_text(duration: timedelta) -> str:
+    """A duration in the form that Spark's windows and triggers take."""
+    return f"{micros(duration)} microseconds"
+
+
 def micros_between(start: Column, end: Column) -> Column:
     """``end - start`` in microseconds, exact for any two years."""
     return ((end - start).cast("decimal(18,6)") * 1_000_000).cast("bigint")

@@ -44,7 +44,7 @@ def list_container(
     spark: SparkSession, store: FolderStore, container: str = DEFAULT_CONTAINER
 ) -> DataFrame:
     """What a folder store's container holds, as a files table."""
-    return list_folder(spark, f"{store.address}/{container}", recursive=True)
+    return list_folder(spark, f"{store.address}/{container}", recursive=True, missing_ok=True)
 
 
 def objects_in(objects: DataFrame, container: str) -> DataFrame:

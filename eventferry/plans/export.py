@@ -9,6 +9,7 @@ from eventferry.jobs.export import DEFAULT_CONTAINER
 from eventferry.operators.decode import HEADER, entries, events_of, headers
 from eventferry.plans.workspace import Workspace
 from eventferry.schemas import COMMIT
+from eventferry.sources import folders
 from eventferry.sources.dataset import Dataset
 from eventferry.sources.feeds import stream_feed
 from eventferry.sources.files import lines_of, read_folder, upload, with_content
@@ -38,6 +39,7 @@ def _name_and_url(address: str) -> list[Column]:
 def _restore_landing(work: Workspace, files: DataFrame) -> None:
     """Write a captured landing folder out as real files."""
     parent, _, name = work.landing.rpartition("/")
+    folders.create(work.spark, work.landing)
     upload(files, FolderStore(parent), name)
 
 

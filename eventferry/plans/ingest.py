@@ -9,7 +9,7 @@ from pyspark.sql.types import IntegerType, StringType, StructField
 
 from eventferry.functions.fields import entry_count, has_id
 from eventferry.functions.json_text import utf8_text
-from eventferry.functions.times import micros
+from eventferry.functions.times import interval_text
 from eventferry.jobs import ingest, recovery
 from eventferry.operators.decode import HEADER, entries, event_columns
 from eventferry.plans.workspace import Workspace, line_headers
@@ -195,7 +195,7 @@ def stream_progress_metrics(
     deliver(records.repartition(file_count, *POSITION), work.topic.path)
     topic = FolderTopic(work.topic.path, options={"maxFilesPerTrigger": str(file_count // batches)})
     recorder = ProgressRecorder(spark, topic, work.checkpoint, work.path("metrics"), interval)
-    observed, trigger = recorder.observe(work.records(topic)), f"{micros(interval)} microseconds"
+    observed, trigger = recorder.observe(work.records(topic)), interval_text(interval)
     with recorder.recording():
         query = ingest.start_ingest(observed, work.landing, work.checkpoint, trigger=trigger)
         try:

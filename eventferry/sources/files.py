@@ -28,12 +28,16 @@ _BATCH_BYTES = 16 << 20
 _BATCH_ROWS = 10_000
 
 
-def list_folder(spark: SparkSession, folder: str, *, recursive: bool = False) -> DataFrame:
-    """A files table of ``folder``, listed anew by each action; empty if the folder is absent.
+def list_folder(
+    spark: SparkSession, folder: str, *, recursive: bool = False, missing_ok: bool = False
+) -> DataFrame:
+    """A files table of ``folder``, listed anew by each action.
 
     A file system lists a folder serially. The names are then spread over the cluster, so that
     all reading of bytes is parallel.
     """
+    if not missing_ok and not folders.exists(spark, folder):
+        raise FileNotFoundError(f"there is no folder {folder}")
     folder = folders.qualified(spark, folder)
 
     def listing(_: Batches) -> Batches:

@@ -23,6 +23,7 @@ LATEST = "latest"
 # read in each partition. Partitions that the table lacks are read from their beginning.
 Start = str | DataFrame
 
+KAFKA_FORMAT = "kafka"
 _KAFKA_EARLIEST = -2
 
 
@@ -75,11 +76,6 @@ class FolderTopic:
     partitions: int = 1
     options: Mapping[str, str] = field(default_factory=dict)
 
-    def create(self, spark: SparkSession) -> "FolderTopic":
-        """Make the topic if it is absent, so that a consumer can start before the producer."""
-        folders.create(spark, self.path)
-        return self
-
     def stream(self, spark: SparkSession, checkpoint: str, start: Start = LATEST) -> DataFrame:
         _check_start(start)
         records = feeds.stream_feed(spark, self.path, schemas.RECORD, self.options)
@@ -198,7 +194,7 @@ class KafkaTopic:
             names = self.name.split(",") if self.name else saved
             start = json.dumps({name: unread | saved.get(name, {}) for name in names})
         options = {**self._connection(), **self._subscription(), "startingOffsets": start}
-        return self._as_records(spark.readStream.format("kafka").options(**options).load())
+        return self._as_records(spark.readStream.format(KAFKA_FORMAT).options(**options).load())
 
     def read(self, spark: SparkSession, before: DataFrame | None = None) -> DataFrame:
         selection = self._subscription()
@@ -209,7 +205,7 @@ class KafkaTopic:
             assigned = {name: sorted(partitions) for name, partitions in ends.items()}
             selection = {"assign": json.dumps(assigned), "endingOffsets": json.dumps(ends)}
         options = {**self._connection(), **selection, "startingOffsets": EARLIEST}
-        return self._as_records(spark.read.format("kafka").options(**options).load())
+        return self._as_records(spark.read.format(KAFKA_FORMAT).options(**options).load())
 
     def send(
         self,
@@ -229,7 +225,7 @@ class KafkaTopic:
             messages = messages.repartition(routing).sortWithinPartitions(*order_by)
         pairs = messages.selectExpr("record_key AS key", "record_value AS value")
         options = {**self._connection(), "topic": _single_name(self.name)}
-        pairs.write.format("kafka").options(**options).mode("append").save()
+        pairs.write.format(KAFKA_FORMAT).options(**options).mode("append").save()
 
     def _connection(self) -> dict[str, str]:
         return {**self.options, "kafka.bootstrap.servers": self.bootstrap_servers}

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from eventferry.functions.fields import hex_text
-from eventferry.functions.times import micros, micros_between, moment
+from eventferry.functions.times import interval_text, micros_between, moment
 from eventferry.jobs.export import DEFAULT_CONTAINER, objects_in
 from eventferry.sources.tables import UpsertTable
 from eventferry.streaming.control import DEFAULT_INTERVAL, cached, start_batches
@@ -47,7 +47,7 @@ class SilenceAlerts:
 
         Keyless records stay, under a null key, because they move the topic's time on.
         """
-        stretch = F.window("record_timestamp", f"{micros(self.silence)} microseconds")
+        stretch = F.window("record_timestamp", interval_text(self.silence))
         spans = signs.groupBy("record_key", stretch).agg(
             F.min("record_timestamp").alias("first"), F.max("record_timestamp").alias("last")
         )

@@ -13,7 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StringType, StructField, StructType
 
 from eventferry.functions.fields import valid_time
-from eventferry.functions.times import micros, slot_start
+from eventferry.functions.times import interval_text, slot_start
 from eventferry.jobs.ingest import json_table
 from eventferry.operators.decode import decode, events_of, timed_sightings
 from eventferry.schemas import ARRIVAL, POSITIONED_EVENT
@@ -22,10 +22,6 @@ from eventferry.streaming.control import DEFAULT_INTERVAL, cached, start_batches
 from eventferry.streaming.state import first_arrivals
 
 
-def _interval(duration: timedelta) -> str:
-    return f"{micros(duration)} microseconds"
-
-
 def _sums(*names: str) -> list[Column]:
     return [F.sum(name).alias(name) for name in names]
 
@@ -110,7 +106,7 @@ class ActiveDevices:
     def start(
         self, records: DataFrame, checkpoint: str, trigger: str = DEFAULT_INTERVAL
     ) -> StreamingQuery:
-        window = F.window("event_ts", _interval(self.width), _interval(self.slide))
+        window = F.window("event_ts", interval_text(self.width), interval_text(self.slide))
         seen = _sightings_of(records).select(window["start"].alias("window_start"), "device_id")
         new = first_arrivals(seen, ["window_start", "device_id"])
         changes = seen.selectExpr("window_start", "0L AS active_devices", "1L AS sightings").union(
@@ -136,7 +132,7 @@ def merge_sessions(pieces: DataFrame, pause: timedelta) -> DataFrame:
         F.max("session_end").alias("session_end"),
         *_sums("sightings"),
     ]
-    stretch = F.window("session_start", _interval(pause))["start"].alias("stretch")
+    stretch = F.window("session_start", interval_text(pause))["start"].alias("stretch")
     combined = pieces.groupBy("device_id", stretch).agg(*spanned)
     in_time = Window.partitionBy("device_id").orderBy("session_start")
     reached = F.max("session_end").over(in_time.rowsBetween(Window.unboundedPreceding, -1))

@@ -39,6 +39,11 @@ def data_dir(request: pytest.FixtureRequest) -> str:
     return request.getfixturevalue(f"{request.param}_dir")
 
 
+@pytest.fixture
+def checkpoint(tmp_path: Path) -> str:
+    return str(tmp_path / "checkpoint")
+
+
 @pytest.fixture
 def many_chunks(spark: SparkSession):
     """Keep shuffles apart however small they are, so that keys straddle several chunks."""
