@@ -20,6 +20,10 @@ def object_url(address: str, container: str, name: Column) -> Column:
 
 
 def split_lines(content: Column) -> Column:
-    """The non-empty pieces between LF bytes, unchanged even where they are not UTF-8."""
-    pieces = F.array_remove(F.split(F.decode(content, _BYTE_CHARSET), "\n"), "")
-    return F.transform(pieces, lambda piece: F.encode(piece, _BYTE_CHARSET))
+    """The non-empty pieces between LF bytes, for ``line_bytes`` once they are exploded."""
+    return F.array_remove(F.split(F.decode(content, _BYTE_CHARSET), "\n"), "")
+
+
+def line_bytes(piece: Column) -> Column:
+    """The bytes of a piece from ``split_lines``, unchanged even where they are not UTF-8."""
+    return F.encode(piece, _BYTE_CHARSET)

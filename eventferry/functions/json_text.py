@@ -25,23 +25,20 @@ def is_readable(text: Column) -> Column:
     return skimmed.eqNullSafe(F.struct(F.lit(None).cast("string").alias(_FLAGGED.name)))
 
 
-def parse_json(text: Column, schema: StructType) -> Column:
-    """Parse ``text`` against ``schema``; the struct is null where the text is unreadable.
+def parse_leniently(text: Column, schema: StructType) -> Column:
+    """Parse ``text`` against ``schema``, flagging values that do not fit, for ``unless_broken``."""
+    return F.from_json(text, StructType([*schema, _FLAGGED]), _PERMISSIVE)
 
-    A value of the wrong type nulls only its own field. ``from_json`` alone would also keep the
-    leading fields of some cut-off documents, so the few values it flags are skimmed once more to
-    tell a wrong type from broken syntax. Clean values are parsed once.
-    """
 
-    def unless_broken(parsed: Column) -> Column:
-        flagged = parsed[_FLAGGED.name]
-        fields = [parsed[name].alias(name) for name in schema.names]
-        return F.when(flagged.isNull() | is_readable(flagged), F.struct(*fields))
+def unless_broken(parsed: Column) -> Column:
+    """The fields that ``parse_leniently`` found; null where the text is unreadable.
 
-    parsed = F.from_json(text, StructType([*schema, _FLAGGED]), _PERMISSIVE)
-    # The one-element array names the parsed value, so that using it twice does not parse twice.
-    present = F.filter(F.array(parsed), lambda value: value.isNotNull())
-    return F.get(F.transform(present, unless_broken), 0)
+    A value of the wrong type nulls only its own field. The parser would also keep the leading
+    fields of some cut-off documents, so the few values it flags are skimmed once more to tell a
+    wrong type from broken syntax. Clean values are parsed once.
+    """
+    flagged = parsed[_FLAGGED.name]
+    return F.when(flagged.isNull() | is_readable(flagged), parsed.dropFields(_FLAGGED.name))
 
 
 def encode_json(value: Column) -> Column:

@@ -6,9 +6,10 @@ from pyspark.sql import functions as F
 from eventferry.functions.fields import has_id, valid_time
 from eventferry.jobs.export import check_commits
 from eventferry.operators.decode import events_of
+from eventferry.operators.joins import lookup_join
 from eventferry.schemas import ARCHIVED_EVENT, ARRIVAL, EVENT_COLUMNS
 from eventferry.sources import folders
-from eventferry.sources.files import lines_of
+from eventferry.sources.files import FileSource, files_named, lines_of
 from eventferry.sources.tables import PartedTable, SnapshotTable
 
 
@@ -31,7 +32,7 @@ class Archive(PartedTable):
             with folders.staged(self.spark, self.part_path(0)) as staging:
                 self._write_events(events, staging)
 
-    def load(self, files: DataFrame, commits: DataFrame) -> int | None:
+    def load(self, source: FileSource, commits: DataFrame) -> int | None:
         """Append the committed files not loaded yet; return the load's number, or None if idle.
 
         Logged files that are missing or of the wrong length go to ``rejected``, and are looked at
@@ -39,13 +40,14 @@ class Archive(PartedTable):
         """
         logged = commits.select("file_path", "size_bytes").distinct()
         pending = logged.join(self.loaded_files(), "file_path", "left_anti")
+        files = files_named(source, pending)
         with folders.scratch_scope(self.spark):
             checked = folders.materialize(check_commits(pending, files, "loadable"), "load")
             self.rejected.write(checked.where(F.col("status") != "loadable"))
             loadable = checked.where(F.col("status") == "loadable").select("file_path")
             if loadable.isEmpty():
                 return None
-            lines = lines_of(files.join(loadable, "file_path", "left_semi"), keep=())
+            lines = lines_of(files_named(source, loadable), keep=())
             number = max(self.last_part(), 0) + 1
             with folders.staged(self.spark, self.part_path(number)) as staging:
                 self._write_events(events_of(lines, value="line"), staging)
@@ -81,18 +83,15 @@ def merge_events(archive: SnapshotTable, records: DataFrame) -> DataFrame:
     An event replaces all rows with its id. Each row's ``action`` tells what this merge did to it:
     ``inserted``, ``updated``, ``unchanged`` or, if it was not touched, ``kept``.
     """
-    # Stored, the incoming side is parsed once, and adaptive execution can split a hot archived id.
     incoming = folders.materialize(latest_events(records), "incoming")
-    current = archive.read().select(*EVENT_COLUMNS)
+    incoming_ids = incoming.select("event_id", F.lit(True).alias("is_replaced"))
+    current = lookup_join(archive.read().select(*EVENT_COLUMNS), incoming_ids, ["event_id"], "left")
+    kept = current.where("is_replaced IS NULL").selectExpr(*EVENT_COLUMNS, "'kept' AS action")
     event = F.struct(*EVENT_COLUMNS)
-    kept = current.join(incoming, "event_id", "left_anti").withColumn("action", F.lit("kept"))
-    # Grouping by the struct's own id hides the join's partitioning from the planner, which would
-    # otherwise keep a hot id in one task to save the shuffle of these few rows.
     replaced = (
-        current.join(incoming, "event_id", "left_semi")
-        .select(F.explode(F.array(event)).alias("old"))
-        .groupBy(F.col("old.event_id").alias("event_id"))
-        .agg(F.min("old").alias("lowest"), F.max("old").alias("highest"))
+        current.where("is_replaced")
+        .groupBy("event_id")
+        .agg(F.min(event).alias("lowest"), F.max(event).alias("highest"))
     )
     action = (
         F.when(F.col("lowest").isNull(), "inserted")

@@ -5,26 +5,26 @@ from pyspark.sql import functions as F
 
 from eventferry.operators.joins import lookup_join
 from eventferry.sources.files import lines_of, list_folder
+from eventferry.sources.folders import materialize
 from eventferry.sources.tables import SnapshotTable
 
 DEFAULT_FILE_BYTES = 32 << 20
-SHARD_BYTES = 128 << 20
-# With fewer files per shard, each shard's last, partly filled file would weigh too much.
-MIN_FILES_PER_SHARD = 8
+# A shard is what one task packs at a time. Its last file is only partly filled.
+FILES_PER_SHARD = 8
 
 
 def _sharded_lines(files: DataFrame, shard_bytes: int) -> DataFrame:
     """The lines, with each date spread over as many shards as its size calls for."""
     dated = files.withColumn("file_date", F.col("modified_at").cast("date"))
     shard_count = F.greatest(F.ceil(F.sum("size_bytes") / shard_bytes), F.lit(1))
-    shards = dated.groupBy("file_date").agg(shard_count.alias("shards"))
+    shards = materialize(dated.groupBy("file_date").agg(shard_count.alias("shards")), "shards")
     lines = lookup_join(lines_of(dated, ["file_date", "file_path"]), shards, ["file_date"])
     # Neighbouring lines stay together, but a huge file is still split.
-    stretch = F.xxhash64("file_path", F.shiftright("line_number", 10))
+    stretch = F.xxhash64("file_path", F.shiftright("line_place", 10))
     return lines.withColumn("shard", F.pmod(stretch, "shards"))
 
 
-def pack_lines(files: DataFrame, max_bytes: int, shard_bytes: int = SHARD_BYTES) -> DataFrame:
+def pack_lines(files: DataFrame, max_bytes: int) -> DataFrame:
     """One row per new file: its ``file_date`` and its lines joined by LF, in a single shuffle.
 
     A line goes to the file in whose stretch of the shard it starts. Stretches are shorter than
@@ -33,11 +33,11 @@ def pack_lines(files: DataFrame, max_bytes: int, shard_bytes: int = SHARD_BYTES)
     """
     if max_bytes < 1:
         raise ValueError("the size limit must be positive")
-    lines = _sharded_lines(files, max(shard_bytes, MIN_FILES_PER_SHARD * max_bytes))
+    lines = _sharded_lines(files, FILES_PER_SHARD * max_bytes)
     size = F.octet_length("line").cast("bigint") + 1
     shares_file = size * 2 <= max_bytes
     shared_size = F.when(shares_file, size).otherwise(0)
-    in_order = Window.partitionBy("file_date", "shard").orderBy("file_path", "line_number")
+    in_order = Window.partitionBy("file_date", "shard").orderBy("file_path", "line_place")
     whole_shard = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     stretch = max_bytes - F.max(shared_size).over(whole_shard) + 1
@@ -54,13 +54,7 @@ def pack_lines(files: DataFrame, max_bytes: int, shard_bytes: int = SHARD_BYTES)
     )
 
 
-def compact(
-    files: DataFrame,
-    folder: str,
-    *,
-    max_bytes: int = DEFAULT_FILE_BYTES,
-    shard_bytes: int = SHARD_BYTES,
-) -> DataFrame:
+def compact(files: DataFrame, folder: str, *, max_bytes: int = DEFAULT_FILE_BYTES) -> DataFrame:
     """Rewrite the files' lines into one subfolder per date of ``modified_at``.
 
     No new file exceeds ``max_bytes`` unless it holds a single line. The sources stay as they are,
@@ -71,7 +65,7 @@ def compact(
     table = SnapshotTable(
         spark, folder, file_format="text", partition_by=["file_date"], options=options
     )
-    version = table.write(pack_lines(files, max_bytes, shard_bytes))
+    version = table.write(pack_lines(files, max_bytes))
     folder_date = F.regexp_extract("file_path", "^file_date=([^/]+)/part-", 1).try_cast("date")
     written = list_folder(spark, version, recursive=True).withColumn("file_date", folder_date)
     return written.where(F.col("file_date").isNotNull())

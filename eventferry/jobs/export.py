@@ -9,12 +9,19 @@ from pyspark.sql.streaming import StreamingQuery
 
 from eventferry.functions.files import is_exportable
 from eventferry.functions.times import utc_now
-from eventferry.sources.commit_log import committed_files, read_commit_log
-from eventferry.sources.files import actual_size, list_folder, upload, with_content
+from eventferry.sources.commit_log import committed_files
+from eventferry.sources.files import (
+    FileSource,
+    actual_size,
+    digests,
+    files_named,
+    list_folder,
+    upload,
+)
 from eventferry.sources.folders import materialize, scratch_scope
 from eventferry.sources.stores import FolderStore, ObjectStore
 from eventferry.sources.tables import AppendTable, SnapshotTable
-from eventferry.streaming.control import DEFAULT_INTERVAL, start_batches
+from eventferry.streaming.control import DEFAULT_INTERVAL, cached, start_batches
 from eventferry.streaming.state import first_arrivals
 
 DEFAULT_CONTAINER = "landing"
@@ -34,9 +41,7 @@ def export_folder(
     committed_only: bool = False,
 ) -> int:
     """``export_files`` for a real folder. ``committed_only`` leaves out what failed tasks left."""
-    files = list_folder(spark, folder)
-    if committed_only:
-        files = committed_files(files, read_commit_log(spark, folder))
+    files = committed_files(spark, folder) if committed_only else list_folder(spark, folder)
     return export_files(files, store, container)
 
 
@@ -52,15 +57,9 @@ def objects_in(objects: DataFrame, container: str) -> DataFrame:
     return objects.where(F.col("container") == container)
 
 
-def as_objects(files: DataFrame, *keep: str) -> DataFrame:
+def as_objects(files: DataFrame) -> DataFrame:
     """What a store would list for each file: ``object_name``, ``size_bytes`` and ``etag``."""
-    files = with_content(files)
-    return files.select(
-        F.col("file_path").alias("object_name"),
-        actual_size(files).alias("size_bytes"),
-        F.md5("file_content").alias("etag"),
-        *keep,
-    )
+    return digests(files, "md5").toDF("object_name", "size_bytes", "etag")
 
 
 def plan_resume(
@@ -134,6 +133,7 @@ def check_commits(commits: DataFrame, files: DataFrame, intact: str) -> DataFram
 class CommittedExport:
     """Follows a commit log and uploads each committed file once, never a failed task's leftovers.
 
+    ``source`` is the folder, of which a batch touches only its own files, or a files table.
     ``ledger`` gets one row per logged file, and so is also the list of missing and damaged ones.
     """
 
@@ -142,12 +142,17 @@ class CommittedExport:
     )
 
     def __init__(
-        self, files: DataFrame, store: ObjectStore, ledger: str, container: str = DEFAULT_CONTAINER
+        self,
+        spark: SparkSession,
+        source: FileSource,
+        store: ObjectStore,
+        ledger: str,
+        container: str = DEFAULT_CONTAINER,
     ):
-        self.files = files
+        self.source = source
         self.store = store
         self.container = container
-        self.ledger = AppendTable(files.sparkSession, ledger, self.LEDGER)
+        self.ledger = AppendTable(spark, ledger, self.LEDGER)
 
     def start(
         self, commits: DataFrame, checkpoint: str, trigger: str = DEFAULT_INTERVAL
@@ -160,8 +165,9 @@ class CommittedExport:
         return self.ledger.read().where(F.col("status") != "uploaded")
 
     def _upload(self, commits: DataFrame, batch_id: int) -> None:
-        with scratch_scope(commits.sparkSession):
-            checked = materialize(check_commits(commits, self.files, "uploaded"), "commits")
+        with scratch_scope(commits.sparkSession), cached(commits):
+            files = files_named(self.source, commits)
+            checked = materialize(check_commits(commits, files, "uploaded"), "commits")
             intact = checked.where(F.col("status") == "uploaded")
-            upload(self.files.join(intact, "file_path", "left_semi"), self.store, self.container)
+            upload(files_named(self.source, intact), self.store, self.container)
             self.ledger.append(checked, batch_id)

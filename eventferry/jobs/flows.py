@@ -62,8 +62,7 @@ def start_ingest_to_store(
     again, so the container never holds a line twice or a file of an unfinished write.
     """
     landed = json_table(spark, route.landing, EVENT)
-    if landed.part_numbers():
-        require_checkpoint(spark, route.checkpoint, route.landing)
+    require_checkpoint(spark, route.checkpoint, route.landing, landed.last_part())
 
     def deliver(events: DataFrame, batch_id: int) -> None:
         landed.append(events, batch_id)

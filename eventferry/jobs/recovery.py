@@ -7,6 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from eventferry.functions.fields import has_id
 from eventferry.jobs.ingest import JSON_OPTIONS, land_json, start_ingest
 from eventferry.operators.decode import decode, events_of
+from eventferry.operators.joins import lookup_join, sample_of
 from eventferry.schemas import POSITION
 from eventferry.sources import folders
 from eventferry.sources.files import lines_of
@@ -55,7 +56,8 @@ def start_recovery(
 
     This is the way on from a ``LostCheckpointError``: pass the old folder's committed files, a
     new folder and a new checkpoint. The known ids are stored once, beside the checkpoint, so that
-    batches do not parse the old folder again and adaptive execution can split a hot id.
+    batches do not parse the old folder again. Once this job has caught up, a plain ingest can
+    take over its folder and checkpoint.
     """
     spark = landed_files.sparkSession
     stored_ids = f"{checkpoint}/known-ids"
@@ -63,7 +65,8 @@ def start_recovery(
         ids = events_of(lines_of(landed_files, ()), ["event_id"], value="line").where(has_id())
         with folders.staged(spark, stored_ids) as staging:
             ids.select("event_id").distinct().write.parquet(staging)
-    known = spark.read.schema("event_id string").parquet(stored_ids)
+    known = spark.read.schema("event_id string").parquet(stored_ids).toDF("eventId")
     events = decode(topic.stream(spark, checkpoint, EARLIEST))
-    unknown = events.join(known, F.col("eventId") == F.col("event_id"), "left_anti")
+    sample = decode(sample_of(topic.read(spark)))
+    unknown = lookup_join(events, known, ["eventId"], "left_anti", sample=sample)
     return land_json(unknown, landing, checkpoint, trigger=trigger)

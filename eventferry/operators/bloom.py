@@ -9,6 +9,7 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventferry.operators.joins import lookup_join
 from eventferry.sources import folders
 
 WORDS = ("word_0", "word_1", "word_2", "word_3")
@@ -58,12 +59,20 @@ class BloomFilter:
             folders.write_note(spark, f"{staging}/_block-count", block_count)
         return cls(spark, path)
 
-    def probe(self, rows: DataFrame, column: str, answer: str) -> DataFrame:
-        """Add ``answer``: false if the value is certainly not in the set, true if it may be."""
+    def probe(
+        self, rows: DataFrame, column: str, answer: str, sample: DataFrame | None = None
+    ) -> DataFrame:
+        """Add ``answer``: false if the value is certainly not in the set, true if it may be.
+
+        ``sample`` is as in ``lookup_join``.
+        """
         block_count = folders.read_note(self.spark, f"{self.path}/_block-count")
         blocks = self.spark.read.schema(_SCHEMA).parquet(self.path)
         all_set = F.lit(True)
         for name, mask in zip(WORDS, _masks()):
             all_set &= F.col(name).bitwiseAND(mask).eqNullSafe(mask)
-        probed = _hashed(rows, column, block_count).join(blocks, "block", "left")
+        if sample is not None:
+            sample = _hashed(sample, column, block_count)
+        hashed = _hashed(rows, column, block_count)
+        probed = lookup_join(hashed, blocks, ["block"], "left", sample=sample)
         return probed.select(*rows.columns, all_set.alias(answer))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from eventferry.functions.fields import entry_count, valid_time
-from eventferry.functions.json_text import parse_json, utf8_text
+from eventferry.functions.json_text import parse_leniently, unless_broken, utf8_text
 from eventferry.schemas import EVENT, EVENT_COLUMNS, EVENT_DATA
 
 HEADER = ("event_id", "event_offset", "event_publisher", "event_time")
@@ -36,8 +36,8 @@ def parse_values(
     rows: DataFrame, schema: StructType = EVENT, keep: Columns = (), value: str = "record_value"
 ) -> DataFrame:
     """``keep`` and the struct ``event``, which is null where the value is unreadable."""
-    event = parse_json(F.col(value).cast("string"), schema)
-    return rows.select(*keep, computed_once(event).alias("event"))
+    parsed = rows.select(*keep, parse_leniently(F.col(value).cast("string"), schema).alias("event"))
+    return parsed.withColumn("event", computed_once(unless_broken(F.col("event"))))
 
 
 def expand(rows: DataFrame, struct: str) -> DataFrame:

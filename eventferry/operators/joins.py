@@ -4,9 +4,18 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
-MAX_BROADCAST_ROWS = 200_000
-SALTS = 32
+from eventferry.operators.parallelism import shuffle_width
+
+MAX_BROADCAST_BYTES = 64 << 20
+MIN_HOT_SHARE = 0.0001
+SAMPLE_FRACTION = 0.01
+
+# What a row takes in a broadcast hash table besides its text: per row, and per field.
+_ROW_BYTES = 48
+_FIELD_BYTES = 16
+_VARIABLE_WIDTH = (StringType, BinaryType, ArrayType, MapType, StructType)
 
 
 def lookup_join(
@@ -15,18 +24,45 @@ def lookup_join(
     on: Sequence[str],
     how: str = "inner",
     *,
-    max_broadcast_rows: int = MAX_BROADCAST_ROWS,
+    sample: DataFrame | None = None,
 ) -> DataFrame:
-    """Join many ``rows`` to a narrow ``table`` with few keys, such as one row per partition.
+    """Join ``rows``, whose keys may be skewed, to a ``table`` with few rows per key.
+
+    The table is measured, and broadcast if it is small. Otherwise the hot keys are salted: their
+    rows are shared among all tasks, and only their few table rows are copied. Adaptive execution
+    cannot stand in for this, as it goes by compressed bytes and so overlooks a flood of copies.
 
-    The table is broadcast if a count shows that it is small. Otherwise it is copied ``SALTS``
-    times, so that the rows of a hot key are still joined by that many tasks.
+    ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``. The table is read twice, so
+    store a costly one first. For a stream, or rows that are costly to compute, pass a ``sample``
+    in which to look for the hot keys.
     """
-    if table.limit(max_broadcast_rows + 1).count() <= max_broadcast_rows:
+    if _measured_bytes(table) <= MAX_BROADCAST_BYTES:
         return rows.join(F.broadcast(table), list(on), how)
-    salted = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), F.lit(SALTS)))
-    copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
-    return salted.join(copies, [*on, "_salt"], how).drop("_salt")
+    width = shuffle_width(rows.sparkSession)
+    hot = _hot_key_hashes(sample_of(rows) if sample is None else sample, on, width)
+    salts = F.when(F.xxhash64(*on).isin(hot), width).otherwise(1)
+    salted = rows.withColumn("_salt", F.spark_partition_id() % salts)
+    copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return salted.join(copies.hint("merge"), [*on, "_salt"], how).drop("_salt")
+
+
+def sample_of(rows: DataFrame) -> DataFrame:
+    """Enough rows to find the hot keys in. It steers the salting and never changes a result."""
+    return rows.sample(SAMPLE_FRACTION, seed=0)
+
+
+def _measured_bytes(table: DataFrame) -> int:
+    size = F.lit(_ROW_BYTES + _FIELD_BYTES * len(table.columns)).cast("bigint")
+    for field in table.schema:
+        if isinstance(field.dataType, _VARIABLE_WIDTH):
+            size += F.zeroifnull(F.octet_length(F.col(field.name).cast("string")))
+    return table.agg(F.sum(size)).first()[0] or 0
+
+
+def _hot_key_hashes(sample: DataFrame, on: Sequence[str], tasks: int) -> list[int]:
+    """The keys that may hold more than one task's share of the rows: about one per task."""
+    hashes = sample.select(F.xxhash64(*on).alias("key"))
+    return hashes.freqItems(["key"], support=max(1 / (tasks + 1), MIN_HOT_SHARE)).first()[0]
 
 
 def join_null_safe(

@@ -11,19 +11,21 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventferry.operators.joins import join_null_safe
+from eventferry.operators.parallelism import task_count
 from eventferry.sources.folders import materialize
 
 BLOCK_BITS = 18
 
 
 def _chunked(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
-    """Cut ``rows`` into equally large ranges of ``order``, numbered in ``_chunk``.
+    """Cut ``rows`` into equally large ranges of ``order``, one per partition.
 
-    The input partition breaks ties, so even a flood of equal rows is split. The cuts come from a
-    sample and differ between actions: store the result before using it twice.
+    The input partition breaks ties, so even a flood of equal rows is split, and the explicit
+    number of ranges keeps adaptive execution from merging them again because they compress well.
+    The cuts come from a sample and differ between actions: store the result before using it twice.
     """
-    ranged = rows.withColumn("_source", F.spark_partition_id()).repartitionByRange(*order, "_source")
-    return ranged.withColumn("_chunk", F.spark_partition_id()).drop("_source")
+    sourced = rows.withColumn("_source", F.spark_partition_id())
+    return sourced.repartitionByRange(task_count(rows), *order, "_source").drop("_source")
 
 
 def with_sequence(
@@ -37,10 +39,13 @@ def with_sequence(
     """Number rows from ``start`` without gaps, like ``row_number`` but with one parallel sort.
 
     The sorted rows are stored, so the numbers stay the same in every action and every retry.
+    Without ``order_by`` the order is open, and the rows are numbered where they are.
     """
     order = [*partition_by, *order_by]
-    ordered = _chunked(rows, order).sortWithinPartitions(*order)
-    placed = materialize(ordered.withColumn("_place", F.monotonically_increasing_id()), "sequence")
+    chunks = _chunked(rows, order) if order_by else rows
+    ordered = chunks.sortWithinPartitions(*order) if order else chunks
+    places = {"_chunk": F.spark_partition_id(), "_place": F.monotonically_increasing_id()}
+    placed = materialize(ordered.withColumns(places), "sequence")
     spans = placed.groupBy(*partition_by, "_chunk").agg(
         F.count("*").alias("_rows"), F.min("_place").alias("_first")
     )
@@ -147,7 +152,7 @@ def collapse_runs(
     so_far = in_chunk.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     marked = (
         _chunked(rows.select(*keys, *fields), [*keys, *fields])
-        .select(*keys, "_chunk", F.struct(*fields).alias("_row"))
+        .select(*keys, F.spark_partition_id().alias("_chunk"), F.struct(*fields).alias("_row"))
         .withColumns(
             {"_previous": F.lag("_row").over(in_chunk), "_next": F.lead("_row").over(in_chunk)}
         )

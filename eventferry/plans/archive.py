@@ -10,8 +10,9 @@ from eventferry.functions.times import moment
 from eventferry.jobs.archive import Archive, merge_events
 from eventferry.operators.bloom import BloomFilter
 from eventferry.operators.decode import events_of, headers
-from eventferry.reports import devices
+from eventferry.operators.joins import sample_of
 from eventferry.reports import archive as summaries
+from eventferry.reports import devices
 from eventferry.schemas import ARCHIVED_EVENT, POSITION
 from eventferry.sources.dataset import Dataset
 from eventferry.sources.folders import scratch
@@ -23,7 +24,7 @@ def archive_load_files(
 ) -> DataFrame:
     """Load the committed files in three runs, the last of them idle; rows per load and date."""
     data = Dataset(spark, data_dir)
-    files, commits = data.table("landed_files"), data.table("sink_commits")
+    files, commits = data.spread("landed_files"), data.table("sink_commits")
     archive = Archive(spark, scratch(spark, "archive"))
     archive.initialize(data.table("landed_events"))
     for seen in (commits.where(F.col("committed_at") < moment(first_load_at)), commits, commits):
@@ -41,7 +42,8 @@ def archive_merge_events(spark: SparkSession, data_dir: str) -> DataFrame:
         F.lit(None).cast("bigint"),
         lambda total, age: F.zeroifnull(total) + age,
     )
-    return headers(merge_events(archive, data.records()), after=[age_sum.alias("age_sum"), "action"])
+    merged = merge_events(archive, data.records())
+    return headers(merged, after=[age_sum.alias("age_sum"), "action"])
 
 
 def archive_field_quality(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,8 +93,12 @@ def approx_distinct_devices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_seen_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a Bloom filter of the archived ids, and screen the device topic with it."""
+
+    def ids_in(records: DataFrame) -> DataFrame:
+        return events_of(records, ["event_id"], keep=POSITION).where(has_id()).drop("readable")
+
     data = Dataset(spark, data_dir)
     archived = data.table("landed_events").where(has_id())
     summary = BloomFilter.build(archived, "event_id", f"{scratch(spark, 'seen')}/filter")
-    incoming = events_of(data.records(), ["event_id"], keep=POSITION).where(has_id())
-    return summary.probe(incoming.select(*POSITION, "event_id"), "event_id", "maybe_archived")
+    records = data.records()
+    return summary.probe(ids_in(records), "event_id", "maybe_archived", ids_in(sample_of(records)))

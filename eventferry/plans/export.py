@@ -12,7 +12,7 @@ from eventferry.schemas import COMMIT
 from eventferry.sources import folders
 from eventferry.sources.dataset import Dataset
 from eventferry.sources.feeds import stream_feed
-from eventferry.sources.files import lines_of, read_folder, upload, with_content
+from eventferry.sources.files import digests, lines_of, list_folder, upload
 from eventferry.sources.stores import FolderStore
 from eventferry.sources.tables import SnapshotTable
 from eventferry.sources.topics import EARLIEST
@@ -23,14 +23,6 @@ from eventferry.streaming.replay import even_waves, replay_live, replay_with_res
 STORE_ADDRESS = "https://store.example/v1/acct"
 
 
-def _size(name: str = "size_bytes") -> Column:
-    return F.octet_length("file_content").cast("bigint").alias(name)
-
-
-def _sha256() -> Column:
-    return F.sha2("file_content", 256).alias("sha256")
-
-
 def _name_and_url(address: str) -> list[Column]:
     url = file_functions.object_url(address, DEFAULT_CONTAINER, F.col("file_path"))
     return [F.col("file_path").alias("object_name"), url.alias("object_url")]
@@ -46,25 +38,24 @@ def _restore_landing(work: Workspace, files: DataFrame) -> None:
 def job_export(spark: SparkSession, data_dir: str, *, address: str = STORE_ADDRESS) -> DataFrame:
     """Upload the landing folder's top-level JSON files; one row per object read back."""
     work = Workspace(spark, "export")
-    export.export_files(Dataset(spark, data_dir).table("landed_files"), work.store)
-    return with_content(work.stored()).select(*_name_and_url(address), _size(), _sha256())
+    export.export_files(Dataset(spark, data_dir).spread("landed_files"), work.store)
+    return digests(work.stored(), "sha256").select(*_name_and_url(address), "size_bytes", "sha256")
 
 
 def sink_object_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """Back up the whole landing folder, subfolders included, and list the container afterwards."""
     work = Workspace(spark, "backup")
-    upload(Dataset(spark, data_dir).table("landed_files"), work.store, DEFAULT_CONTAINER)
+    upload(Dataset(spark, data_dir).spread("landed_files"), work.store, DEFAULT_CONTAINER)
     return export.as_objects(work.stored())
 
 
 def source_landed_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read a real landing folder as names and bytes, marking what an export would take."""
     work = Workspace(spark, "folder")
-    _restore_landing(work, Dataset(spark, data_dir).table("landed_files"))
-    is_json = file_functions.is_exportable().alias("is_json")
-    return read_folder(spark, work.landing).select(
-        F.col("file_path").alias("file_name"), _size(), _sha256(), is_json
-    )
+    _restore_landing(work, Dataset(spark, data_dir).spread("landed_files"))
+    files = digests(list_folder(spark, work.landing), "sha256")
+    marked = files.withColumn("is_json", file_functions.is_exportable())
+    return marked.withColumnRenamed("file_path", "file_name")
 
 
 def filter_file_suffix(spark: SparkSession, data_dir: str, *, suffix: str = ".json") -> DataFrame:
@@ -89,14 +80,15 @@ def job_export_resume(spark: SparkSession, data_dir: str) -> DataFrame:
 def export_committed_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow the commit log, with a restart half way; each logged file with its stored object."""
     data, work = Dataset(spark, data_dir), Workspace(spark, "export-commits")
-    job = export.CommittedExport(data.table("landed_files"), work.store, work.path("ledger"))
+    files = data.spread("landed_files")
+    job = export.CommittedExport(spark, files, work.store, work.path("ledger"))
     log = work.path("commits")
     replay_with_restarts(
         even_waves(data.table("sink_commits"), "committed_at"),
         log,
         lambda trigger: job.start(stream_feed(spark, log, COMMIT), work.checkpoint, trigger),
     )
-    stored = with_content(work.stored()).select("file_path", _size("stored_bytes"), _sha256())
+    stored = digests(work.stored(), "sha256").withColumnRenamed("size_bytes", "stored_bytes")
     ledger = job.ledger.read().select("file_path", "batch_id", "status")
     return ledger.join(stored, "file_path", "left")
 
@@ -104,19 +96,14 @@ def export_committed_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def job_export_then_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Start the export-then-ingest service twice; stored lines per origin and event id."""
     data, work = Dataset(spark, data_dir), Workspace(spark, "service")
-    earlier = data.table("landed_files")
-    _restore_landing(work, earlier)
+    _restore_landing(work, data.spread("landed_files"))
     route = work.route(data.topic())
     for _ in range(2):
         finish(flows.export_then_ingest(spark, route, start=EARLIEST, trigger=AVAILABLE_NOW))
-    ids = events_of(lines_of(work.stored()), ["event_id"], keep=["file_path"], value="line")
-    origins = earlier.select("file_path", F.lit("earlier").alias("origin"))
-    return (
-        ids.join(origins, "file_path", "left")
-        .fillna({"origin": "ingested"})
-        .groupBy("origin", "event_id")
-        .agg(F.count("*").alias("line_count"))
-    )
+    earlier = data.table("landed_files").select("file_path", F.lit("earlier").alias("origin"))
+    objects = work.stored().join(earlier, "file_path", "left").fillna({"origin": "ingested"})
+    ids = events_of(lines_of(objects, ["origin"]), ["event_id"], keep=["origin"], value="line")
+    return ids.groupBy("origin", "event_id").agg(F.count("*").alias("line_count"))
 
 
 def job_ingest_to_store(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -78,7 +78,8 @@ def ingest_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate while ingesting; one row per record, from the output that it went to."""
     work = Workspace(spark, "quarantine")
     job = ingest.ValidatingIngest(spark, work.landing, work.path("quarantine"))
-    finish(job.start(work.records(Dataset(spark, data_dir).topic()), work.checkpoint, AVAILABLE_NOW))
+    records = work.records(Dataset(spark, data_dir).topic())
+    finish(job.start(records, work.checkpoint, AVAILABLE_NOW))
     landed = job.landed.read().select(
         *POSITION, F.lit(ingest.VALID).alias("verdict"), F.col("eventId").alias("event_id")
     )
@@ -105,7 +106,7 @@ def stream_start_latest(
     """Start at the topic's end and keep running; the range of offsets landed per partition."""
     work = Workspace(spark, "start-latest")
     backlog, later = log_split_at(Dataset(spark, data_dir).records(), first_start)
-    deliver(backlog, work.topic.path)
+    backlog.deliver(work.topic.path)
     replay_live(
         [later],
         work.topic.path,
@@ -211,9 +212,9 @@ def ingest_schema_upgrade(
     """Restart an ingest with a wider schema, and read its old and new files together."""
     work = Workspace(spark, "upgrade")
     before, after = log_split_at(Dataset(spark, data_dir).records(), upgrade_at)
-    deliver(before, work.topic.path)
+    before.deliver(work.topic.path)
     finish(work.start_ingest())
-    deliver(after, work.topic.path)
+    after.deliver(work.topic.path)
     finish(work.start_ingest(schema=WIDER_EVENT))
     elements = F.posexplode("data.devices").alias("entry_index", "entry")
     rows = work.landed(WIDER_EVENT).select("eventId", "firmware", elements)
@@ -249,9 +250,10 @@ def ingest_backfill_skipped(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_after_lost_checkpoint(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recover the captured landing folder, whose checkpoint is gone, into a new folder."""
     data, work = Dataset(spark, data_dir), Workspace(spark, "recovery")
+    held = data.committed_files()
     finish(
         recovery.start_recovery(
-            data.topic(), data.committed_files(), work.landing, work.checkpoint, trigger=AVAILABLE_NOW
+            data.topic(), held, work.landing, work.checkpoint, trigger=AVAILABLE_NOW
         )
     )
     return line_headers(work.landed())

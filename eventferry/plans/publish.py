@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType, VariantType
 
 from eventferry.functions.json_text import utf8_text
+from eventferry.functions.times import moment
 from eventferry.jobs import publish
 from eventferry.operators.decode import decode
 from eventferry.operators.ordering import with_sequence
@@ -15,7 +16,7 @@ from eventferry.schemas import POSITION, READING, WIRE_EVENT, event_schema
 from eventferry.sources.dataset import Dataset
 from eventferry.sources.feeds import stream_feed
 from eventferry.streaming.control import finish
-from eventferry.streaming.replay import even_waves, replay_live, waves_at
+from eventferry.streaming.replay import even_waves, replay_live
 
 _DEVICE = ("device_id", "device_name", "age")
 
@@ -28,7 +29,8 @@ def _published(work: Workspace, schema: StructType = WIRE_EVENT) -> DataFrame:
     """One row per devices element on the workspace's topic, with the types it has on the wire."""
     events = decode(work.topic.read(work.spark), schema, keep=[_key_text(), *POSITION])
     elements = F.posexplode_outer("data.devices").alias("entry_index", "entry")
-    return events.select("*", F.array_size("data.devices").alias("entry_count"), elements).selectExpr(
+    entry_count = F.array_size("data.devices").alias("entry_count")
+    return events.select("*", entry_count, elements).selectExpr(
         "record_key",
         *POSITION,
         "eventId AS event_id",
@@ -58,14 +60,14 @@ def job_publish_restart(
     """Publish in two producer runs: the counter starts again while the topic's offsets go on."""
     work = Workspace(spark, "publish-restart")
     readings = Dataset(spark, data_dir).table("device_readings")
-    possible_ids = []
-    for wave in waves_at(readings, "reading_time", [restart_at]):
-        producer = publish.Producer()
-        publish.publish_readings(wave, work.topic, producer)
-        possible_ids.append(producer.event_id(F.col("event_offset")))
-    run_number = F.array_position(F.array(*possible_ids), F.col("event_id")).cast("int")
+    is_early = (F.col("reading_time") < moment(restart_at)).eqNullSafe(True)
+    first_run, second_run = publish.Producer(), publish.Producer()
+    publish.publish_readings(readings.where(is_early), work.topic, first_run)
+    publish.publish_readings(readings.where(~is_early), work.topic, second_run)
+    in_first_run = F.col("event_id") == first_run.event_id(F.col("event_offset"))
+    run_number = F.when(in_first_run, 1).otherwise(2).alias("run_number")
     return _published(work).select(
-        run_number.alias("run_number"), "event_offset", "event_id", *_DEVICE, "event_time", *POSITION
+        run_number, "event_offset", "event_id", *_DEVICE, "event_time", *POSITION
     )
 
 
@@ -102,7 +104,7 @@ def publish_archive_replay(spark: SparkSession, data_dir: str) -> DataFrame:
         return [F.col(name).cast("string").alias(name), is_number.alias(flag)]
 
     work = Workspace(spark, "replay")
-    publish.replay_archive(Dataset(spark, data_dir).table("landed_events"), work.topic)
+    publish.replay_archive(Dataset(spark, data_dir).spread("landed_events"), work.topic)
     return _published(work, event_schema(VariantType())).select(
         "event_id",
         *text_and_kind("event_offset", "offset_is_number"),
@@ -135,7 +137,7 @@ def json_round_trip_any_schema(
     spark: SparkSession, data_dir: str, *, table: str = "events", key: str = "user_id"
 ) -> DataFrame:
     """Carry any table through publish and ingest under its own schema; it comes back equal."""
-    rows = Dataset(spark, data_dir).table(table)
+    rows = Dataset(spark, data_dir).spread(table)
     work = Workspace(spark, "any-schema")
     publish.publish_rows(rows, work.topic, key)
     finish(work.start_ingest(schema=rows.schema))

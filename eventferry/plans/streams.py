@@ -87,9 +87,9 @@ def stream_new_devices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_heavy_devices(spark: SparkSession, data_dir: str) -> DataFrame:
     """The devices with at least half a percent of the topic's sightings."""
-    work = Workspace(spark, "heavy")
+    data, work = Dataset(spark, data_dir), Workspace(spark, "heavy")
     job = HeavyDevices(spark, work.path("heavy"))
-    finish(job.start(work.records(Dataset(spark, data_dir).topic()), work.checkpoint, AVAILABLE_NOW))
+    finish(job.start(work.records(data.topic()), work.checkpoint, AVAILABLE_NOW))
     return job.read()
 
 

@@ -7,10 +7,14 @@ from pyspark.sql import functions as F
 
 from eventferry.functions.fields import value_bytes
 from eventferry.functions.times import micros_between, moment
-from eventferry.operators.joins import lookup_join
 from eventferry.operators.ordering import with_preceding
 from eventferry.schemas import PARTITION
-from eventferry.sources.offsets import committed_offsets
+from eventferry.sources.offsets import committed_offsets, is_unread, with_end_offset
+
+
+def _sizes(records: DataFrame) -> DataFrame:
+    size = value_bytes().alias("size")
+    return records.select(*PARTITION, "record_offset", "record_timestamp", size)
 
 
 def lag(
@@ -18,9 +22,8 @@ def lag(
 ) -> DataFrame:
     """Per partition of the consumed topics: what is unread, and what ``retention`` would drop."""
     (newest,) = records.agg(F.max("record_timestamp")).first()
-    sized = records.select(*PARTITION, "record_offset", "record_timestamp", value_bytes().alias("size"))
-    placed = lookup_join(sized, committed_offsets(offset_log), PARTITION, "left")
-    unread = F.col("end_offset").isNull() | (F.col("record_offset") >= F.col("end_offset"))
+    placed = with_end_offset(_sizes(records), committed_offsets(offset_log))
+    unread = is_unread()
     expired = F.col("record_timestamp") < moment(newest) - F.lit(retention)
     per_partition = placed.groupBy(*PARTITION).agg(
         F.max("end_offset").alias("committed_offset"),
@@ -59,10 +62,9 @@ def batch_stats(records: DataFrame, offset_log: DataFrame) -> DataFrame:
 
     The lowest batch only marks the start position; the records below it were skipped.
     """
-    sized = records.select(*PARTITION, "record_offset", "record_timestamp", value_bytes().alias("size"))
     (start_marker,) = offset_log.agg(F.min("batch_id")).first()
     per_partition = (
-        _with_reading_batch(sized, offset_log)
+        _with_reading_batch(_sizes(records), offset_log)
         .where(F.col("batch.batch_id") > F.lit(start_marker))
         .groupBy("batch.batch_id", "batch.planned_at", *PARTITION)
         .agg(

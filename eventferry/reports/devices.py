@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from eventferry.operators.clustering import refine_clusters
 from eventferry.operators.components import connected_components
 from eventferry.operators.decode import sightings, timed_sightings
+from eventferry.operators.joins import lookup_join
 from eventferry.operators.ordering import collapse_runs
 from eventferry.sources.folders import materialize
 
@@ -72,19 +73,18 @@ def sites(events: DataFrame) -> DataFrame:
     links = materialize(seen.select("device_id", "node").dropna().distinct(), "links")
     homes = materialize(links.groupBy("device_id").agg(F.min("node").alias("home")), "homes")
     ties = links.join(homes, "device_id").selectExpr("home AS a", "node AS b").distinct()
-    publishers = materialize(connected_components(ties), "components")
-    devices = homes.join(publishers.withColumnRenamed("node", "home"), "home")
-    summaries = (
-        devices.unionByName(publishers, allowMissingColumns=True)
-        .groupBy("component")
-        .agg(
-            F.min("device_id").alias("site_id"),
-            F.count("device_id").alias("site_devices"),
-            F.count("node").alias("site_publishers"),
-        )
+    residents = homes.groupBy("home").agg(
+        F.min("device_id").alias("least_device"), F.count("*").alias("devices")
+    )
+    components = connected_components(ties).withColumnRenamed("node", "home")
+    publishers = materialize(components.join(residents, "home", "left"), "publishers")
+    summaries = publishers.groupBy("component").agg(
+        F.min("least_device").alias("site_id"),
+        F.sum("devices").alias("site_devices"),
+        F.count("*").alias("site_publishers"),
     )
-    # Stored, so that adaptive execution can split a site that holds most of the devices.
-    return devices.join(materialize(summaries, "sites"), "component").drop("component", "home")
+    sited = lookup_join(publishers.select("home", "component"), summaries, ["component"])
+    return lookup_join(homes, sited.drop("component"), ["home"]).drop("home")
 
 
 def activity_clusters(events: DataFrame, tolerance: float = 0.005) -> DataFrame:

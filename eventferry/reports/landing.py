@@ -10,13 +10,15 @@ from eventferry.functions.files import is_exportable
 from eventferry.functions.times import moment
 from eventferry.jobs.export import DEFAULT_CONTAINER, as_objects, commit_status, objects_in
 from eventferry.operators.decode import entries, events_of, headers
-from eventferry.sources.files import actual_size, lines_of, with_content
+from eventferry.operators.joins import lookup_join
+from eventferry.sources.files import actual_size, digests, lines_of, with_content
 from eventferry.sources.folders import materialize
 
 
 def landed_lines(files: DataFrame) -> DataFrame:
     """Every line of the files as a flat event, with its file, line number and readability."""
-    events = events_of(lines_of(files), keep=["file_path", "line_number"], value="line")
+    lines = lines_of(with_content(files)).withColumn("line_number", F.col("line_place") + 1)
+    events = events_of(lines, keep=["file_path", "line_number"], value="line")
     first_device = F.get("event_data.devices", 0)["device_id"].alias("first_device_id")
     return headers(events, ["file_path", "line_number", "readable"], [first_device])
 
@@ -48,30 +50,22 @@ def commit_audit(files: DataFrame, commits: DataFrame) -> DataFrame:
     the same bytes, as a retried task leaves one. Files are compared by SHA-256, so no content is
     shuffled.
     """
-    files = with_content(files)
-    digests = files.select(
-        "file_path",
-        actual_size(files).alias("actual_bytes"),
-        F.sha2("file_content", 256).alias("digest"),
-    )
+    found = digests(files, "sha256").withColumnRenamed("size_bytes", "actual_bytes")
     logged = commits.selectExpr("file_path", "size_bytes AS logged_bytes").distinct()
     status = (
         F.when(F.col("logged_bytes").isNotNull(), commit_status("ok"))
         .when(is_exportable(), "orphan")
         .otherwise("other")
     )
-    audit = materialize(digests.join(logged, "file_path", "full").withColumn("status", status), "audit")
+    compared = found.join(logged, "file_path", "full").withColumn("status", status)
+    audit = materialize(compared, "audit")
     may_be_copy = (F.col("status") == "orphan") & (F.col("actual_bytes") > 0)
-    originals = (
-        audit.groupBy("digest")
-        .agg(
-            F.min(F.when(F.col("status") == "ok", F.col("file_path"))).alias("copy_of"),
-            F.some(may_be_copy).alias("is_copied"),
-        )
-        .where("is_copied")
+    contents = audit.groupBy("sha256").agg(
+        F.min(F.when(F.col("status") == "ok", F.col("file_path"))).alias("copy_of"),
+        F.some(may_be_copy).alias("is_copied"),
     )
-    # Stored, so that adaptive execution can split a content that very many orphans share.
-    copies = audit.where(may_be_copy).join(materialize(originals, "originals"), "digest")
+    originals = materialize(contents.where("is_copied"), "originals")
+    copies = lookup_join(audit.where(may_be_copy), originals, ["sha256"])
     return (
         audit.where(~may_be_copy)
         .unionByName(copies, allowMissingColumns=True)
@@ -168,22 +162,23 @@ def compaction_summary(sources: DataFrame, compacted: DataFrame) -> DataFrame:
 
     ``line_checksum`` sums the lines' CRC-32, so it does not depend on their order.
     """
-    has_lines = F.col("file_content").cast("string").rlike("[^\n]")
+    dated = sources.withColumn("file_date", F.col("modified_at").cast("date"))
     before = (
-        with_content(sources)
-        .where(has_lines)
-        .groupBy(F.col("modified_at").cast("date").alias("file_date"))
-        .agg(F.count("*").alias("source_files"))
+        lines_of(dated, ["file_date", "file_path"])
+        .groupBy("file_date")
+        .agg(F.count_distinct("file_path").alias("source_files"))
     )
-    opens_file = F.col("line_number") == 1
+    new_file = ["file_date", "file_path", "size_bytes"]
     after = (
-        lines_of(compacted, ["file_date", "size_bytes"])
+        lines_of(compacted, new_file)
+        .groupBy(*new_file)
+        .agg(F.count("*").alias("lines"), F.sum(F.crc32("line")).alias("checksum"))
         .groupBy("file_date")
         .agg(
-            F.count("*").alias("line_count"),
-            F.sum(F.when(opens_file, F.col("size_bytes"))).alias("total_bytes"),
-            F.sum(F.crc32("line")).alias("line_checksum"),
-            F.count_if(opens_file).alias("output_files"),
+            F.sum("lines").alias("line_count"),
+            F.sum("size_bytes").alias("total_bytes"),
+            F.sum("checksum").alias("line_checksum"),
+            F.count("*").alias("output_files"),
         )
     )
     return before.join(after, "file_date")

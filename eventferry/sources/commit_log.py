@@ -14,7 +14,7 @@ from pyspark.sql.datasource import DataSource, DataSourceStreamReader, InputPart
 from pyspark.sql.types import StructType
 
 from eventferry.sources import folders
-from eventferry.sources.files import lines_of, list_folder
+from eventferry.sources.files import files_named, lines_of, list_folder
 from eventferry.sources.stores import Root
 
 # The stream source below runs in worker processes, which need no installed copy of the package.
@@ -29,13 +29,14 @@ def _batch_of(log_file: str) -> int:
     return int(stem) if stem.isdigit() else -1
 
 
-def last_commit(spark: SparkSession, folder: str) -> int:
-    """The id of the newest batch committed to this folder, or -1 without any."""
-    return max(map(_batch_of, folders.child_names(spark, f"{folder}/{COMMIT_LOG}")), default=-1)
+def last_batch(spark: SparkSession, log: str) -> int:
+    """The newest batch in one of Spark's log folders, or -1 without any."""
+    return max(map(_batch_of, folders.child_names(spark, log)), default=-1)
 
 
-def has_commits(spark: SparkSession, folder: str) -> bool:
-    return last_commit(spark, folder) >= 0
+def last_commit(spark: SparkSession, folder: str) -> int:
+    """The id of the newest batch committed to this folder, or -1 without any."""
+    return last_batch(spark, f"{folder}/{COMMIT_LOG}")
 
 
 def read_commit_log(spark: SparkSession, folder: str) -> DataFrame:
@@ -58,9 +59,9 @@ def stream_commit_log(spark: SparkSession, folder: str) -> DataFrame:
     return _entries(spark.readStream.format(_LogSource.name()).option("log", log).load())
 
 
-def committed_files(files: DataFrame, commits: DataFrame) -> DataFrame:
-    """The files that the log lists, each once however often it is logged."""
-    return files.join(commits.select("file_path").distinct(), "file_path", "left_semi")
+def committed_files(spark: SparkSession, folder: str) -> DataFrame:
+    """A files table of what the log lists and the folder still holds."""
+    return files_named(folder, read_commit_log(spark, folder))
 
 
 def _entries(lines: DataFrame) -> DataFrame:

@@ -5,8 +5,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from eventferry import schemas
-from eventferry.sources.commit_log import committed_files
+from eventferry.operators.parallelism import fan_out, spread
 from eventferry.sources.feeds import stream_feed
+from eventferry.sources.files import files_named
 from eventferry.sources.topics import DEVICE_TOPIC, FolderTopic
 
 TABLE_SCHEMAS = {
@@ -32,17 +33,22 @@ class Dataset:
         """Read a table; one that ``TABLE_SCHEMAS`` does not list brings its own schema."""
         return self.spark.read.load(self.path(name), "parquet", TABLE_SCHEMAS.get(name))
 
+    def spread(self, name: str) -> DataFrame:
+        """Read a table for costly work per row, on all cores even if it is one small file."""
+        return spread(self.table(name))
+
     def stream(self, name: str) -> DataFrame:
         """Follow a table's files as a stream, in place."""
         return stream_feed(self.spark, self.path(name), TABLE_SCHEMAS[name])
 
     def committed_files(self) -> DataFrame:
         """The landed files that the commit log lists."""
-        return committed_files(self.table("landed_files"), self.table("sink_commits"))
+        return files_named(self.spread("landed_files"), self.table("sink_commits"))
 
     def topic(self, name: str | None = DEVICE_TOPIC) -> FolderTopic:
         """The captured records as a topic to subscribe to, in place."""
-        return FolderTopic(self.path("topic_records"), name)
+        tasks = fan_out(self.table("topic_records"))
+        return FolderTopic(self.path("topic_records"), name, tasks=tasks)
 
     def records(self) -> DataFrame:
         """The records of the device topic."""

@@ -1,31 +1,42 @@
 """Real folders as tables, listed, read and uploaded by the executors.
 
 Spark's ``binaryFile`` source skips empty files and names that start with ``.`` or ``_``, and no
-built-in sink writes a row under a name of its own, so this module does both in ``mapInArrow``.
+built-in sink writes a row under a name of its own, so this module does both in Arrow batches.
 
 A *files table* has a ``file_path`` and either the bytes (``file_content``) or the ``folder`` to
 fetch them from. The second kind is streamed, so a file need not fit in memory.
 """
 
-from collections.abc import Callable, Iterable, Iterator, Sequence
+import hashlib
+from collections.abc import Callable, Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from functools import cache
 from io import BytesIO
-from itertools import islice
+from itertools import batched
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType, LongType, StructType
+from pyspark.sql.pandas.types import from_arrow_type
+from pyspark.sql.types import BinaryType, StructField, StructType
 
-from eventferry.functions.files import split_lines
+from eventferry.functions.files import line_bytes, split_lines
+from eventferry.operators.parallelism import shuffle_width
 from eventferry.schemas import LISTED_FILE
 from eventferry.sources import folders
-from eventferry.sources.stores import FolderStore, ObjectStore, Root
+from eventferry.sources.stores import ObjectStore, Root
 
 Batches = Iterator[pa.RecordBatch]
+# A files table, or the path of a real folder.
+FileSource = DataFrame | str
 
-_BATCH_BYTES = 16 << 20
-_BATCH_ROWS = 10_000
+BLOCK_BYTES = 16 << 20
+# Uploading a small file is mostly waiting, so each task keeps several under way.
+UPLOADS_PER_TASK = 8
+
+_LISTING_ROWS = 10_000
+_LOCATION = ("folder", "file_path")
+_DIGESTS = {"md5": F.md5, "sha256": lambda content: F.sha2(content, 256)}
 
 
 def list_folder(
@@ -33,78 +44,51 @@ def list_folder(
 ) -> DataFrame:
     """A files table of ``folder``, listed anew by each action.
 
-    A file system lists a folder serially. The names are then spread over the cluster, so that
-    all reading of bytes is parallel.
+    A file system hands out a folder's names serially; all work on the files is parallel. Where
+    a commit log knows the names, ``files_named`` does without a listing.
     """
     if not missing_ok and not folders.exists(spark, folder):
         raise FileNotFoundError(f"there is no folder {folder}")
     folder = folders.qualified(spark, folder)
 
-    def listing(_: Batches) -> Batches:
-        found = Root.open(folder).files(recursive)
-        while chunk := list(islice(found, _BATCH_ROWS)):
-            paths, times, sizes = zip(*chunk)
-            columns = [pa.array(paths), pa.array(times, pa.timestamp("us")), pa.array(sizes)]
-            yield pa.record_batch(columns, ["file_path", "modified_at", "size_bytes"])
-
-    names = spark.range(1, numPartitions=1).mapInArrow(listing, LISTED_FILE)
-    # An explicit number, because adaptive execution would size the tasks by the names alone.
-    spread = names.repartition(spark.sparkContext.defaultParallelism, "file_path")
-    return spread.withColumn("folder", F.lit(folder))
-
-
-def _fetch(
-    files: DataFrame, keep: Sequence[str], read: Callable[[Root, str], Iterable[bytes]]
-) -> DataFrame:
-    """``keep``, ``number`` and ``piece`` for each piece that ``read`` takes from a real file."""
-    keep = list(keep)
-    schema = StructType(list(files.select(keep).schema))
-    schema.add("number", LongType()).add("piece", BinaryType())
-
-    def assemble(batch: pa.RecordBatch, held: list[tuple[int, int, bytes]]) -> pa.RecordBatch:
-        owners, numbers, pieces = map(pa.array, zip(*held))
-        kept = [batch[name].take(owners) for name in keep]
-        return pa.record_batch([*kept, numbers, pieces], [*keep, "number", "piece"])
-
-    def fetch(batches: Batches) -> Batches:
-        open_root = cache(Root.open)
-        for batch in batches:
-            held, held_bytes = [], 0
-            for owner, file in enumerate(batch.select(["folder", "file_path"]).to_pylist()):
-                pieces = read(open_root(file["folder"]), file["file_path"])
-                for number, piece in enumerate(pieces, 1):
-                    held.append((owner, number, piece))
-                    held_bytes += len(piece)
-                    if held_bytes >= _BATCH_BYTES or len(held) >= _BATCH_ROWS:
-                        yield assemble(batch, held)
-                        held, held_bytes = [], 0
-            if held:
-                yield assemble(batch, held)
-
-    needed = dict.fromkeys([*keep, "folder", "file_path"])
-    return files.select(*needed).mapInArrow(fetch, schema)
+    def listing(seeds: Batches) -> Batches:
+        for _ in seeds:
+            for chunk in batched(Root.open(folder).files(recursive), _LISTING_ROWS):
+                paths, times, sizes = zip(*chunk)
+                columns = [pa.array(paths), pa.array(times, pa.timestamp("us")), pa.array(sizes)]
+                yield pa.record_batch(columns, ["file_path", "modified_at", "size_bytes"])
+
+    # Spark has no size for this seed. From ``range(1)`` it would conclude that the listing, and
+    # everything read through it, is a few bytes, and broadcast it.
+    seed = spark.createDataFrame(spark.sparkContext.parallelize([(folder,)], 1), "folder string")
+    return seed.mapInArrow(listing, LISTED_FILE).withColumn("folder", F.lit(folder))
+
+
+def files_named(source: FileSource, names: DataFrame) -> DataFrame:
+    """The files of ``source`` whose ``file_path`` is in ``names``, each once."""
+    names = names.select("file_path").distinct()
+    if isinstance(source, DataFrame):
+        return source.join(names, "file_path", "left_semi")
+    status_type = pa.struct({"modified_at": pa.timestamp("us"), "size_bytes": pa.int64()})
+    return (
+        _shared_out(names)
+        .withColumn("folder", F.lit(folders.qualified(names.sparkSession, source)))
+        .withColumn("status", _of_each_file(Root.status, status_type))
+        .where(F.col("status").isNotNull())
+        .select("file_path", "status.*", "folder")
+    )
 
 
 def with_content(files: DataFrame) -> DataFrame:
     """The files table with each file's bytes in ``file_content``. Nothing is decompressed."""
-    if "file_content" in files.columns:
+    if _has_content(files):
         return files
 
-    def whole(root: Root, name: str) -> Iterator[bytes]:
-        with root.read(name) as source:
-            yield source.read()
+    def whole(root: Root, file: dict) -> bytes:
+        with root.read(file["file_path"]) as source:
+            return source.read()
 
-    fetched = _fetch(files, files.drop("folder").columns, whole)
-    return fetched.drop("number").withColumnRenamed("piece", "file_content")
-
-
-def lines_of(files: DataFrame, keep: Sequence[str] = ("file_path",)) -> DataFrame:
-    """One row per non-empty ``line`` of each file, as bytes, with its ``line_number`` from 1."""
-    if "file_content" not in files.columns:
-        return _fetch(files, keep, Root.lines).toDF(*keep, "line_number", "line")
-    pieces = F.posexplode(split_lines(F.col("file_content"))).alias("line_number", "line")
-    from_one = F.col("line_number").cast("bigint") + 1
-    return files.select(*keep, pieces).withColumn("line_number", from_one)
+    return _fetched(_shared_out(files), whole)
 
 
 def read_folder(spark: SparkSession, folder: str, *, recursive: bool = False) -> DataFrame:
@@ -114,11 +98,43 @@ def read_folder(spark: SparkSession, folder: str, *, recursive: bool = False) ->
 
 def actual_size(files: DataFrame) -> Column:
     """The length of each file's bytes, without fetching them from a folder."""
-    if "file_content" in files.columns:
+    if _has_content(files):
         return F.octet_length("file_content").cast("bigint")
     return F.col("size_bytes")
 
 
+def digests(files: DataFrame, algorithm: str) -> DataFrame:
+    """``file_path``, the actual ``size_bytes`` and, in lower-case hex, ``md5`` or ``sha256``."""
+
+    def streamed(root: Root, name: str) -> str:
+        with root.read(name) as source:
+            return hashlib.file_digest(source, algorithm).hexdigest()
+
+    digest = _DIGESTS[algorithm]("file_content")
+    if not _has_content(files):
+        files, digest = _shared_out(files), _of_each_file(streamed, pa.string())
+    size = actual_size(files).alias("size_bytes")
+    return files.select("file_path", size, digest.alias(algorithm))
+
+
+def lines_of(files: DataFrame, keep: Sequence[str] = ("file_path",)) -> DataFrame:
+    """One row per non-empty ``line`` of each file, as bytes, with a rising ``line_place``.
+
+    A large real file is read in blocks by many tasks. In a table with content, the places count
+    each file's lines from 0.
+    """
+    if _has_content(files):
+        blocks = files.withColumn("block_start", F.lit(0).cast("bigint"))
+    else:
+        blocks = _line_blocks(files.select(*dict.fromkeys([*keep, *_LOCATION, "size_bytes"])))
+    pieces = F.posexplode(split_lines(F.col("file_content"))).alias("index", "piece")
+    return blocks.select(*keep, "block_start", pieces).select(
+        *keep,
+        (F.col("block_start") + F.col("index")).alias("line_place"),
+        line_bytes(F.col("piece")).alias("line"),
+    )
+
+
 def upload(files: DataFrame, store: ObjectStore, container: str) -> int:
     """Store every file under its ``file_path``, replacing any object of that name; count them.
 
@@ -126,23 +142,80 @@ def upload(files: DataFrame, store: ObjectStore, container: str) -> int:
     """
     if store is None or not container:
         raise ValueError("an upload needs a store and a container")
-    if isinstance(store, FolderStore):
-        store = FolderStore(folders.qualified(files.sparkSession, store.address))
-    origin = "file_content" if "file_content" in files.columns else "folder"
+    spark = files.sparkSession
+    store = store.for_tasks(lambda path: folders.qualified(spark, path))
 
-    def send(batches: Batches) -> Batches:
+    def send_serially(share: list[dict]) -> int:
         open_root = cache(Root.open)
-        sent = 0
         with store.connect(container) as put:
-            for batch in batches:
-                for name, value in zip(*(column.to_pylist() for column in batch.columns)):
-                    if origin == "file_content":
-                        put(name, BytesIO(value), len(value))
-                    else:
-                        with open_root(value).read(name) as source:
-                            put(name, source, source.size())
-                sent += batch.num_rows
+            for file in share:
+                name, content = file["file_path"], file.get("file_content")
+                if content is not None:
+                    put(name, BytesIO(content), len(content))
+                else:
+                    with open_root(file["folder"]).read(name) as source:
+                        put(name, source, source.size())
+        return len(share)
+
+    def send(batches: Batches) -> Batches:
+        sent = 0
+        with ThreadPoolExecutor(UPLOADS_PER_TASK) as pool:
+            for rows in map(pa.RecordBatch.to_pylist, batches):
+                shares = (rows[first::UPLOADS_PER_TASK] for first in range(UPLOADS_PER_TASK))
+                sent += sum(pool.map(send_serially, filter(None, shares)))
         yield pa.record_batch({"sent": [sent]})
 
-    per_task = files.select("file_path", origin).mapInArrow(send, "sent bigint")
-    return sum(row.sent for row in per_task.collect())
+    if _has_content(files):
+        outgoing = files.select("file_path", "file_content")
+    else:
+        outgoing = _shared_out(files.select(*_LOCATION))
+    return sum(task.sent for task in outgoing.mapInArrow(send, "sent bigint").collect())
+
+
+def _has_content(files: DataFrame) -> bool:
+    return "file_content" in files.columns
+
+
+def _shared_out(files: DataFrame, *keys: str) -> DataFrame:
+    """An explicit number of tasks, because adaptive execution would size them by the names."""
+    return files.repartition(shuffle_width(files.sparkSession), "file_path", *keys)
+
+
+def _line_blocks(files: DataFrame) -> DataFrame:
+    """One row per block of each real file, with the lines that begin there as ``file_content``."""
+
+    def block(root: Root, file: dict) -> bytes:
+        return root.whole_lines(file["file_path"], file["block_start"], BLOCK_BYTES)
+
+    starts = F.explode(F.sequence(F.lit(0), "size_bytes", F.lit(BLOCK_BYTES)))
+    return _fetched(_shared_out(files.withColumn("block_start", starts), "block_start"), block)
+
+
+def _of_each_file(read: Callable[[Root, str], object], result_type: pa.DataType) -> Column:
+    """A small value that ``read`` takes from each real file."""
+
+    @F.arrow_udf(from_arrow_type(result_type, prefer_timestamp_ntz=True))
+    def read_each(places: pa.Array, names: pa.Array) -> pa.Array:
+        roots = map(cache(Root.open), places.to_pylist())
+        return pa.array(map(read, roots, names.to_pylist()), result_type)
+
+    # So that Catalyst neither repeats the reading nor moves it ahead of ``_shared_out``.
+    return read_each.asNondeterministic()(*_LOCATION)
+
+
+def _fetched(files: DataFrame, read: Callable[[Root, dict], bytes]) -> DataFrame:
+    """Replace ``folder`` by the ``file_content`` that ``read`` gives, holding little at a time."""
+
+    def fetch(batches: Batches) -> Batches:
+        open_root = cache(Root.open)
+        for batch in batches:
+            held, held_bytes = [], 0
+            for end, file in enumerate(batch.to_pylist(), 1):
+                held.append(read(open_root(file["folder"]), file))
+                held_bytes += len(held[-1])
+                if held_bytes >= BLOCK_BYTES or end == batch.num_rows:
+                    yield batch[end - len(held) : end].append_column("file_content", pa.array(held))
+                    held, held_bytes = [], 0
+
+    schema = StructType([*files.schema, StructField("file_content", BinaryType())])
+    return files.mapInArrow(fetch, schema).drop("folder")

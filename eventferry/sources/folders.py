@@ -56,19 +56,25 @@ def child_names(spark: SparkSession, path: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a file or folder, never replacing anything that exists."""
+    file_system, destination = _resolve(spark, target)
+    if file_system.exists(destination):
+        raise FileExistsError(f"{target} was written by someone else in the meantime")
+    create(spark, destination.getParent().toString())
+    if not file_system.rename(_resolve(spark, source)[1], destination):
+        raise OSError(f"cannot rename {source} to {target}")
+
+
 @contextmanager
 def staged(spark: SparkSession, target: str) -> Iterator[str]:
-    """Yield a hidden path to write to, and rename it to ``target`` if the block succeeds.
+    """Yield a hidden path to write to, and ``move`` it to ``target`` if the block succeeds.
 
-    Readers see all of the output or none of it, and nothing that exists is ever replaced.
+    Readers see all of the output or none of it.
     """
-    file_system, destination = _resolve(spark, target)
-    staging = f"{destination.getParent().toString()}/_staging-{uuid.uuid4().hex}"
+    staging = f"{qualified(spark, target).rpartition('/')[0]}/_staging-{uuid.uuid4().hex}"
     yield staging
-    if file_system.exists(destination):
-        raise FileExistsError(f"{target} was written by someone else in the meantime")
-    if not file_system.rename(_resolve(spark, staging)[1], destination):
-        raise OSError(f"cannot rename {staging} to {target}")
+    move(spark, staging, target)
 
 
 def write_note(spark: SparkSession, path: str, value: Any) -> None:

@@ -4,8 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from eventferry.operators.joins import lookup_join
 from eventferry.schemas import EVENT
 from eventferry.sources.commit_log import read_commit_log
+from eventferry.sources.folders import materialize
 
 
 def read_landed(spark: SparkSession, folder: str, schema: StructType = EVENT) -> DataFrame:
@@ -16,5 +18,5 @@ def read_landed(spark: SparkSession, folder: str, schema: StructType = EVENT) ->
 def read_landed_batches(spark: SparkSession, folder: str, schema: StructType = EVENT) -> DataFrame:
     """``read_landed`` with the ``batch_id`` that wrote each line."""
     lines = read_landed(spark, folder, schema).withColumn("file_path", F.col("_metadata.file_name"))
-    batches = read_commit_log(spark, folder).select("file_path", "batch_id")
-    return lines.join(batches, "file_path").drop("file_path")
+    batches = materialize(read_commit_log(spark, folder).select("file_path", "batch_id"), "log")
+    return lookup_join(lines, batches, ["file_path"]).drop("file_path")

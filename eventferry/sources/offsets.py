@@ -1,6 +1,6 @@
 """Positions on a topic, as tables of ``(topic, record_partition, end_offset)``."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventferry.operators.joins import lookup_join
@@ -27,13 +27,26 @@ def starting_offsets(offset_log: DataFrame) -> DataFrame:
     return lowest.where("batch_id = lowest").select(*PARTITION, "end_offset")
 
 
-def records_from(records: DataFrame, offsets: DataFrame) -> DataFrame:
-    """Records at or above their partition's ``end_offset``, and all of unlisted partitions."""
-    placed = lookup_join(records, offsets.select(*PARTITION, "end_offset"), PARTITION, "left")
-    return placed.where("end_offset IS NULL OR record_offset >= end_offset").select(records.columns)
+def with_end_offset(
+    records: DataFrame, offsets: DataFrame, sample: DataFrame | None = None
+) -> DataFrame:
+    """Add the ``end_offset`` of each record's partition; null for an unlisted partition."""
+    ends = offsets.select("topic", F.col("record_partition").cast("bigint"), "end_offset")
+    return lookup_join(records, ends, PARTITION, "left", sample=sample)
+
+
+def is_unread() -> Column:
+    """After ``with_end_offset``: true at or above the end, and all over an unlisted partition."""
+    return F.col("end_offset").isNull() | (F.col("record_offset") >= F.col("end_offset"))
+
+
+def records_from(
+    records: DataFrame, offsets: DataFrame, sample: DataFrame | None = None
+) -> DataFrame:
+    """The records that a consumer at ``offsets`` has yet to read. A stream needs a ``sample``."""
+    return with_end_offset(records, offsets, sample).where(is_unread()).select(records.columns)
 
 
 def records_before(records: DataFrame, offsets: DataFrame) -> DataFrame:
-    """Records below their partition's ``end_offset``, and none of unlisted partitions."""
-    placed = lookup_join(records, offsets.select(*PARTITION, "end_offset"), PARTITION)
-    return placed.where("record_offset < end_offset").select(records.columns)
+    """The records that a consumer at ``offsets`` has left behind."""
+    return with_end_offset(records, offsets).where(~is_unread()).select(records.columns)

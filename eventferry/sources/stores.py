@@ -2,16 +2,19 @@
 
 import http.client
 import io
+import json
+import os
 import shutil
 import sys
 import time
 import uuid
 from collections.abc import Callable, Iterator, Mapping
-from contextlib import AbstractContextManager, closing, contextmanager
-from dataclasses import dataclass, field
+from contextlib import AbstractContextManager, closing, contextmanager, suppress
+from dataclasses import dataclass, field, replace
 from functools import cache
-from typing import BinaryIO, Protocol
+from typing import BinaryIO, Protocol, Self
 from urllib.parse import quote, urlsplit
+from urllib.request import Request, urlopen
 
 import pyarrow as pa
 from pyarrow import fs
@@ -21,6 +24,10 @@ from pyspark import cloudpickle
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 Put = Callable[[str, BinaryIO, int], None]
+# Gives a path the scheme and authority that the session would.
+Qualify = Callable[[str], str]
+
+TOKEN_HEADER = "X-Auth-Token"
 
 _BUFFER_BYTES = 1 << 20
 # Hadoop's scheme, then Arrow's name for the same file system.
@@ -47,10 +54,19 @@ class Root:
 
     def files(self, recursive: bool = False) -> Iterator[tuple[str, int, int]]:
         """Relative path, microseconds of the last write and size of each file; none if absent."""
-        selector = fs.FileSelector(self.path, allow_not_found=True, recursive=recursive)
-        for info in self.file_system.get_file_info(selector):
-            if info.is_file:
-                yield info.path[len(self.path) + 1 :], info.mtime_ns // 1000, info.size
+        if self.file_system.type_name == "local" and os.path.isdir(self.path):
+            found = _scan_mounted(self.path, recursive)
+        else:
+            selector = fs.FileSelector(self.path, allow_not_found=True, recursive=recursive)
+            infos = self.file_system.get_file_info(selector)
+            found = ((info.path, info.mtime_ns, info.size) for info in infos if info.is_file)
+        for path, nanoseconds, size in found:
+            yield path[len(self.path) + 1 :], nanoseconds // 1000, size
+
+    def status(self, name: str) -> tuple[int, int] | None:
+        """Microseconds of a file's last write and its size; None if there is no such file."""
+        info = self.file_system.get_file_info(self.child(name))
+        return (info.mtime_ns // 1000, info.size) if info.is_file else None
 
     def read(self, name: str) -> pa.NativeFile:
         """Open a file for its stored bytes, whatever its suffix says about compression."""
@@ -61,6 +77,27 @@ class Root:
         with io.BufferedReader(self.read(name), _BUFFER_BYTES) as source:
             yield from filter(None, (line.removesuffix(b"\n") for line in source))
 
+    def whole_lines(self, name: str, start: int, length: int) -> bytes:
+        """The lines that begin in a range of bytes. Adjoining ranges give each line once."""
+        with io.BufferedReader(self.read(name), _BUFFER_BYTES) as source:
+            if start:
+                source.seek(start - 1)
+                source.readline()
+            block = source.read(max(start + length - source.tell(), 0))
+            return block + source.readline() if block and not block.endswith(b"\n") else block
+
+
+def _scan_mounted(folder: str, recursive: bool) -> Iterator[tuple[str, int, int]]:
+    """Stream a mounted folder's files, which Arrow would list into memory first."""
+    with os.scandir(folder) as entries:
+        for entry in entries:
+            # Writers rename their temporary files at any time.
+            with suppress(FileNotFoundError):
+                if entry.is_file():
+                    yield entry.path, entry.stat().st_mtime_ns, entry.stat().st_size
+                elif recursive and entry.is_dir():
+                    yield from _scan_mounted(entry.path, recursive)
+
 
 def _checked_name(name: str) -> str:
     if name is None or {"", ".", ".."} & set(name.split("/")):
@@ -69,7 +106,10 @@ def _checked_name(name: str) -> str:
 
 
 class ObjectStore(Protocol):
-    """Somewhere to put named bytes. Instances travel to the executors."""
+    """Somewhere to put named bytes."""
+
+    def for_tasks(self, qualify: Qualify) -> Self:
+        """The store in the form that travels to the executors for one upload job."""
 
     def connect(self, container: str) -> AbstractContextManager[Put]:
         """Yield ``put(name, source, size)``, which stores one whole object or raises."""
@@ -85,6 +125,9 @@ class FolderStore:
         if not self.address:
             raise ValueError("a store needs an address")
 
+    def for_tasks(self, qualify: Qualify) -> Self:
+        return replace(self, address=qualify(self.address))
+
     @contextmanager
     def connect(self, container: str) -> Iterator[Put]:
         root = Root.open(self.address)
@@ -107,15 +150,35 @@ class FolderStore:
         yield put
 
 
+@dataclass(frozen=True)
+class PasswordLogin:
+    """An account at an OpenStack Identity v2 service, which trades a password for a token."""
+
+    address: str
+    tenant: str
+    user: str
+    password: str = field(repr=False)
+
+    def token(self, timeout_seconds: float) -> str:
+        """A new token. A refused login raises ``urllib.error.HTTPError``."""
+        account = {"username": self.user, "password": self.password}
+        body = json.dumps({"auth": {"tenantId": self.tenant, "passwordCredentials": account}})
+        url, headers = f"{self.address.rstrip('/')}/tokens", {"Content-Type": "application/json"}
+        with urlopen(Request(url, body.encode(), headers), timeout=timeout_seconds) as reply:
+            return json.load(reply)["access"]["token"]["id"]
+
+
 @dataclass(frozen=True)
 class HttpStore:
     """A store that takes ``PUT address/container/name``, such as OpenStack Swift.
 
-    ``headers`` carry the credentials, for example ``{"X-Auth-Token": token}``.
+    Credentials are either fixed ``headers`` or a ``login``. Each upload job logs in anew, so a
+    stream outlives its tokens, and the executors get the token but never the password.
     """
 
     address: str
     headers: Mapping[str, str] = field(default_factory=dict, repr=False)
+    login: PasswordLogin | None = None
     timeout_seconds: float = 120.0
     attempts: int = 4
     backoff_seconds: float = 0.5
@@ -126,6 +189,12 @@ class HttpStore:
         if self.attempts < 1:
             raise ValueError("an upload needs at least one attempt")
 
+    def for_tasks(self, qualify: Qualify) -> Self:
+        if self.login is None:
+            return self
+        token = self.login.token(self.timeout_seconds)
+        return replace(self, headers={**self.headers, TOKEN_HEADER: token}, login=None)
+
     def open_connection(self) -> http.client.HTTPConnection:
         url = urlsplit(self.address)
         kind = http.client.HTTPSConnection if url.scheme == "https" else http.client.HTTPConnection

@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from eventferry import schemas
 from eventferry.functions.times import utc_now
+from eventferry.operators.joins import sample_of
 from eventferry.operators.ordering import with_sequence
-from eventferry.schemas import PARTITION
+from eventferry.schemas import PARTITION, POSITION
 from eventferry.sources import feeds, folders
 from eventferry.sources.offsets import end_offsets, records_before, records_from
 
@@ -24,6 +25,7 @@ LATEST = "latest"
 Start = str | DataFrame
 
 KAFKA_FORMAT = "kafka"
+MAX_RECORDS_PER_TASK = 2_000_000
 _KAFKA_EARLIEST = -2
 
 
@@ -65,30 +67,32 @@ def _single_name(name: str | None) -> str:
 
 @dataclass(frozen=True)
 class FolderTopic:
-    """A topic kept as Parquet files of records, for running without a broker. One writer at a time.
+    """A topic kept as Parquet files of records, for running without a broker.
 
-    ``name`` is a topic, a comma-separated list, or None for every topic in the folder. ``options``
-    go to Spark's file source, for example ``maxBytesPerTrigger``.
+    It takes one writer at a time. ``name`` is a topic, a comma-separated list, or None for every
+    topic in the folder. ``options`` go to Spark's file source, for example ``maxBytesPerTrigger``.
+    ``tasks`` shares the records of a few small files among that many tasks, with a shuffle.
     """
 
     path: str
     name: str | None = DEVICE_TOPIC
     partitions: int = 1
     options: Mapping[str, str] = field(default_factory=dict)
+    tasks: int | None = None
 
     def stream(self, spark: SparkSession, checkpoint: str, start: Start = LATEST) -> DataFrame:
         _check_start(start)
         records = feeds.stream_feed(spark, self.path, schemas.RECORD, self.options)
         self._save_start(spark, checkpoint, start)
-        return self._from_saved_start(self._subscribed(records), checkpoint)
+        return self._shared_out(self._from_saved_start(self._subscribed(records), checkpoint))
 
     def read(self, spark: SparkSession, before: DataFrame | None = None) -> DataFrame:
-        records = self._subscribed(feeds.read_feed(spark, self.path, schemas.RECORD))
-        return records if before is None else records_before(records, before)
+        records = self._held(spark)
+        return self._shared_out(records if before is None else records_before(records, before))
 
     def read_since_start(self, spark: SparkSession, checkpoint: str) -> DataFrame:
         """The records that the stream with this checkpoint has read or will read."""
-        return self._from_saved_start(self.read(spark), checkpoint)
+        return self._from_saved_start(self._held(spark), checkpoint)
 
     def send(
         self,
@@ -119,6 +123,12 @@ class FolderTopic:
             records.write.parquet(segment)
             folders.write_note(spark, f"{segment}/_first-offsets-{name}", first_offsets)
 
+    def _held(self, spark: SparkSession) -> DataFrame:
+        return self._subscribed(feeds.read_feed(spark, self.path, schemas.RECORD))
+
+    def _shared_out(self, records: DataFrame) -> DataFrame:
+        return records.repartition(self.tasks, *POSITION) if self.tasks else records
+
     def _subscribed(self, records: DataFrame) -> DataFrame:
         if self.name is None:
             return records
@@ -131,25 +141,27 @@ class FolderTopic:
         if isinstance(start, str):
             if start == EARLIEST:
                 return
-            start = end_offsets(self.read(spark))
+            start = end_offsets(self._held(spark))
         numbers = [F.col(name).cast("bigint") for name in ("record_partition", "end_offset")]
         with folders.staged(spark, f"{checkpoint}/start-offsets") as staging:
             start.select("topic", *numbers).write.parquet(staging)
 
-    @staticmethod
-    def _from_saved_start(records: DataFrame, checkpoint: str) -> DataFrame:
+    def _from_saved_start(self, records: DataFrame, checkpoint: str) -> DataFrame:
         spark, saved = records.sparkSession, f"{checkpoint}/start-offsets"
         if not folders.exists(spark, saved):
             return records
-        return records_from(records, spark.read.schema(schemas.END_OFFSET).parquet(saved))
+        offsets = spark.read.schema(schemas.END_OFFSET).parquet(saved)
+        return records_from(records, offsets, sample_of(self._held(spark)))
 
     def _placed(
         self, messages: DataFrame, order_by: Sequence[Column | str], position: Column | None
     ) -> DataFrame:
         """Add ``record_partition`` and ``_position``, the place within it from 0."""
-        if self.partitions == 1 and position is not None and not order_by:
-            partition = F.lit(0).cast("bigint")
-            return messages.withColumns({"record_partition": partition, "_position": position})
+        if self.partitions == 1:
+            routed = messages.withColumn("record_partition", F.lit(0).cast("bigint"))
+            if position is None or order_by:
+                return with_sequence(routed, "_position", order_by)
+            return routed.withColumn("_position", position)
         routing = F.xxhash64(F.coalesce("record_key", "record_value"))
         routed = messages.withColumn("record_partition", F.pmod(routing, F.lit(self.partitions)))
         order = list(order_by) or ([] if position is None else [position])
@@ -177,8 +189,8 @@ class KafkaTopic:
 
     ``name`` is a topic, a comma-separated list, or None for every topic. The connector wants
     explicit start offsets for all partitions, so give ``partitions`` if a saved position may lack
-    some. ``options`` go to the connector, for example ``minPartitions`` or
-    ``maxOffsetsPerTrigger``. A broker that allows it creates the topic on the first send.
+    some. ``options`` go to the connector, for example ``maxOffsetsPerTrigger``. A broker that
+    allows it creates the topic on the first send.
     """
 
     bootstrap_servers: str
@@ -193,7 +205,7 @@ class KafkaTopic:
             saved = self._by_topic(start)
             names = self.name.split(",") if self.name else saved
             start = json.dumps({name: unread | saved.get(name, {}) for name in names})
-        options = {**self._connection(), **self._subscription(), "startingOffsets": start}
+        options = {**self._read_options(spark), **self._subscription(), "startingOffsets": start}
         return self._as_records(spark.readStream.format(KAFKA_FORMAT).options(**options).load())
 
     def read(self, spark: SparkSession, before: DataFrame | None = None) -> DataFrame:
@@ -204,7 +216,7 @@ class KafkaTopic:
                 return spark.createDataFrame([], schemas.RECORD)
             assigned = {name: sorted(partitions) for name, partitions in ends.items()}
             selection = {"assign": json.dumps(assigned), "endingOffsets": json.dumps(ends)}
-        options = {**self._connection(), **selection, "startingOffsets": EARLIEST}
+        options = {**self._read_options(spark), **selection, "startingOffsets": EARLIEST}
         return self._as_records(spark.read.format(KAFKA_FORMAT).options(**options).load())
 
     def send(
@@ -230,6 +242,14 @@ class KafkaTopic:
     def _connection(self) -> dict[str, str]:
         return {**self.options, "kafka.bootstrap.servers": self.bootstrap_servers}
 
+    def _read_options(self, spark: SparkSession) -> dict[str, str]:
+        """By itself, the connector would read a partition in one task however much it holds."""
+        splitting = {
+            "minPartitions": str(spark.sparkContext.defaultParallelism),
+            "maxRecordsPerPartition": str(MAX_RECORDS_PER_TASK),
+        }
+        return splitting | self._connection()
+
     def _subscription(self) -> dict[str, str]:
         return {"subscribe": self.name} if self.name else {"subscribePattern": ".*"}
 

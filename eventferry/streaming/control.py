@@ -9,19 +9,26 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from eventferry.sources import folders
-from eventferry.sources.commit_log import has_commits
+from eventferry.sources.commit_log import last_batch, last_commit
 from eventferry.sources.tables import PartedTable
 
 DEFAULT_INTERVAL = "30 seconds"
 # As a trigger: process what has arrived, then stop.
 AVAILABLE_NOW = "available-now"
 
-# State that is never evicted has to live on disk, and is checkpointed by its changes.
+_STREAMING = "org.apache.spark.sql.execution.streaming"
+# State that is never evicted has to live on disk, and is checkpointed by its changes. Counting
+# its rows would cost a lookup per write.
 STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
+    "spark.sql.streaming.stateStore.providerClass": f"{_STREAMING}.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+# On a mounted volume, the default manager starts several processes for every file it renames.
+MOUNTED_CHECKPOINT_SETTINGS = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        f"{_STREAMING}.checkpointing.FileSystemBasedCheckpointFileManager"
+    )
 }
 
 
@@ -29,19 +36,32 @@ class LostCheckpointError(RuntimeError):
     """The output holds batches that the checkpoint knows nothing about."""
 
 
-def require_checkpoint(spark: SparkSession, checkpoint: str, output: str) -> None:
-    """Refuse to go on with ``output``, which holds batches, unless ``checkpoint`` does too.
+class LostOutputError(RuntimeError):
+    """The checkpoint has committed batches that the output does not hold."""
+
 
-    A new checkpoint counts batches from 0 again. The output would take them for retries of the
-    batches it has, and drop their rows without any error.
+def require_checkpoint(spark: SparkSession, checkpoint: str, output: str, written: int) -> None:
+    """Refuse to go on with ``output``, whose newest batch is ``written``, from an older checkpoint.
+
+    A new or restored checkpoint would use those batch ids again. The output would take them for
+    retries of the batches it has, and drop their rows without any error.
     """
-    if not any(name.isdigit() for name in folders.child_names(spark, f"{checkpoint}/offsets")):
+    if written > last_batch(spark, f"{checkpoint}/offsets"):
         raise LostCheckpointError(
-            f"{output} holds committed batches, but checkpoint {checkpoint} has none; "
+            f"{output} holds batch {written}, which checkpoint {checkpoint} never planned; "
             "restore the checkpoint, or recover into a new folder"
         )
 
 
+def _require_pair(spark: SparkSession, checkpoint: str, output: str, written: int) -> None:
+    require_checkpoint(spark, checkpoint, output, written)
+    if written < last_batch(spark, f"{checkpoint}/commits"):
+        raise LostOutputError(
+            f"checkpoint {checkpoint} has committed batches that {output} lacks; "
+            "a new output needs a new checkpoint"
+        )
+
+
 def _writer(stream: DataFrame, checkpoint: str, trigger: str) -> DataStreamWriter:
     if not checkpoint:
         raise ValueError("a stream needs a checkpoint folder on durable storage")
@@ -65,9 +85,10 @@ def start_file_sink(
     if not folder:
         raise ValueError("a file sink needs a folder")
     writer = _writer(stream, checkpoint, trigger).format(file_format).options(**(options or {}))
-    if has_commits(stream.sparkSession, folder):
-        require_checkpoint(stream.sparkSession, checkpoint, folder)
-    return writer.start(folder, outputMode="append", partitionBy=list(partition_by) or None)
+    spark = stream.sparkSession
+    _require_pair(spark, checkpoint, folder, last_commit(spark, folder))
+    with _stream_defaults(spark, checkpoint):
+        return writer.start(folder, outputMode="append", partitionBy=list(partition_by) or None)
 
 
 def start_batches(
@@ -85,8 +106,8 @@ def start_batches(
     """
     spark = stream.sparkSession
     writer = _writer(stream, checkpoint, trigger).outputMode("update")
-    if output is not None and output.part_numbers():
-        require_checkpoint(spark, checkpoint, output.path)
+    if output is not None:
+        _require_pair(spark, checkpoint, output.path, output.last_part())
 
     def handle_once(rows: DataFrame, batch_id: int) -> None:
         if output is not None and output.has_part(batch_id):
@@ -95,13 +116,15 @@ def start_batches(
         else:
             handle(rows, batch_id)
 
-    with _defaults(spark, STATE_SETTINGS):
+    with _stream_defaults(spark, checkpoint):
         return writer.foreachBatch(handle_once).start()
 
 
 @contextmanager
-def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+def _stream_defaults(spark: SparkSession, checkpoint: str) -> Iterator[None]:
     """Apply the settings that the session leaves open. A query copies them when it starts."""
+    is_mounted = folders.qualified(spark, checkpoint).startswith("file:")
+    settings = STATE_SETTINGS | (MOUNTED_CHECKPOINT_SETTINGS if is_mounted else {})
     unset = [key for key in settings if spark.conf.get(key, None) is None]
     for key in unset:
         spark.conf.set(key, settings[key])

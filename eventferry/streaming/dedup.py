@@ -8,7 +8,7 @@ from eventferry.functions.fields import has_id
 from eventferry.jobs.ingest import json_table
 from eventferry.operators.decode import decode, events_of
 from eventferry.schemas import ARRIVAL, POSITION, POSITIONED_EVENT
-from eventferry.streaming.control import DEFAULT_INTERVAL, cached, start_batches
+from eventferry.streaming.control import DEFAULT_INTERVAL, start_batches
 from eventferry.streaming.state import first_arrivals
 
 _RECORD = ("topic", *POSITION)
@@ -17,8 +17,8 @@ _RECORD = ("topic", *POSITION)
 class DeduplicatingIngest:
     """Lands the first record of each event id, however late a copy comes, and all without an id.
 
-    The state holds ids and positions, not events: each batch carries its events next to markers
-    for the positions that are firsts, and keeps the events that have one.
+    The state holds ids and positions, not events: each batch carries its records next to markers
+    for the positions that are firsts, and one shuffle by position brings the two together.
     """
 
     def __init__(self, spark: SparkSession, landing: str):
@@ -29,16 +29,16 @@ class DeduplicatingIngest:
     ) -> StreamingQuery:
         order = [*ARRIVAL, "topic"]
         ids = events_of(records, ["event_id"], keep=order).where(has_id())
-        markers = first_arrivals(ids, ["event_id"], order).select(*_RECORD)
-        both = decode(records, keep=_RECORD).unionByName(
-            markers.withColumn("is_marker", F.lit(True)), allowMissingColumns=True
-        )
+        firsts = first_arrivals(ids, ["event_id"], order)
+        markers = firsts.select(*_RECORD, F.lit(True).alias("is_first"))
+        values = records.select(*_RECORD, "record_value")
+        both = values.unionByName(markers, allowMissingColumns=True)
         return start_batches(both, self._land, checkpoint, output=self.landed, trigger=trigger)
 
     def _land(self, both: DataFrame, batch_id: int) -> None:
-        with cached(both):
-            markers = both.where("is_marker").select(*_RECORD, "is_marker")
-            events = both.where(F.col("is_marker").isNull()).drop("is_marker")
-            marked = events.join(markers, list(_RECORD), "left")
-            survivors = marked.where(F.col("is_marker") | ~has_id("eventId"))
-            self.landed.append(survivors.select(POSITIONED_EVENT.names), batch_id)
+        marked = both.groupBy(*_RECORD).agg(
+            F.max("record_value").alias("record_value"), F.max("is_first").alias("is_first")
+        )
+        events = decode(marked, keep=[*POSITION, "is_first"])
+        survivors = events.where(F.col("is_first") | ~has_id("eventId"))
+        self.landed.append(survivors.drop("is_first"), batch_id)

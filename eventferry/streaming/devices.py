@@ -8,7 +8,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from eventferry.operators.decode import events_of, sightings, timed_sightings
 from eventferry.schemas import ARRIVAL
-from eventferry.sources.tables import AppendTable, SnapshotTable, UpsertTable
+from eventferry.sources import feeds
+from eventferry.sources.tables import AppendTable, UpsertTable
 from eventferry.streaming.control import DEFAULT_INTERVAL, start_batches
 from eventferry.streaming.state import first_arrivals
 
@@ -60,7 +61,11 @@ class DeviceStates:
 
 
 class NewDevices:
-    """Announces each device once, when it first appears on the topic without being known."""
+    """Announces each device once, when it first appears on the topic without being known.
+
+    The known devices enter the state with the first batch, as appearances without a record, which
+    sort before all others. No later batch reads them again.
+    """
 
     ANNOUNCEMENT = (
         "device_id string, first_seen timestamp_ntz, event_id string, event_publisher string, "
@@ -68,30 +73,30 @@ class NewDevices:
     )
 
     def __init__(self, spark: SparkSession, path: str):
-        self.known = SnapshotTable(spark, f"{path}/known", "device_id string")
         self.announcements = AppendTable(spark, f"{path}/announcements", self.ANNOUNCEMENT)
+        self._known = f"{path}/known"
 
     def initialize(self, archived_events: DataFrame) -> None:
-        """Store the archive's devices as the known ones. Call this before the first start."""
-        self.known.write(sightings(archived_events).select("device_id").distinct())
+        """Store the archive's devices as the known ones, unless that was done before."""
+        if not feeds.segment_names(archived_events.sparkSession, self._known):
+            feeds.deliver(sightings(archived_events).select("device_id").distinct(), self._known)
 
     def start(
         self, records: DataFrame, checkpoint: str, trigger: str = DEFAULT_INTERVAL
     ) -> StreamingQuery:
-        known = self.known.read()
         described = ["event_id", "event_publisher"]
         events = events_of(records, [*described, "event_data"], keep=ARRIVAL)
+        known = feeds.stream_feed(records.sparkSession, self._known, "device_id string")
         firsts = first_arrivals(
-            sightings(events, [*ARRIVAL, *described]),
+            sightings(events, [*ARRIVAL, *described]).unionByName(known, allowMissingColumns=True),
             ["device_id"],
             [*ARRIVAL, "entry_index", *described, "device_name"],
-        ).selectExpr("device_id", "record_timestamp AS first_seen", *described, "device_name")
-
-        def announce(devices: DataFrame, batch_id: int) -> None:
-            self.announcements.append(devices.join(known, "device_id", "left_anti"), batch_id)
-
+        )
+        new = firsts.where(F.col("record_offset").isNotNull()).selectExpr(
+            "device_id", "record_timestamp AS first_seen", *described, "device_name"
+        )
         return start_batches(
-            firsts, announce, checkpoint, output=self.announcements, trigger=trigger
+            new, self.announcements.append, checkpoint, output=self.announcements, trigger=trigger
         )
 
 
@@ -124,7 +129,9 @@ class HeavyDevices:
             F.expr(f"approx_top_k(device_id, {most_possible}, {counters})").alias("top"),
             F.count("*").alias("total_sightings"),
         )
-        return start_batches(summary, self._report, checkpoint, output=self.reports, trigger=trigger)
+        return start_batches(
+            summary, self._report, checkpoint, output=self.reports, trigger=trigger
+        )
 
     def read(self) -> DataFrame:
         """The newest report, which covers the whole stream so far."""

@@ -1,38 +1,57 @@
 """Replay captured rows through a streaming job in waves, to rehearse batches and restarts."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
+from dataclasses import dataclass
 from datetime import datetime
-from itertools import pairwise
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from eventferry.functions.times import moment
-from eventferry.sources import folders
-from eventferry.sources.feeds import deliver
-from eventferry.sources.offsets import end_offsets, records_before, records_from
+from eventferry.sources import feeds, folders
+from eventferry.sources.offsets import end_offsets, is_unread, with_end_offset
 from eventferry.streaming.control import AVAILABLE_NOW, catch_up, finish
 
 # Starts the job with the trigger it is given.
 StartJob = Callable[[str], StreamingQuery]
 
-REPLAY_INTERVAL = "50 milliseconds"
+REPLAY_INTERVAL = "20 milliseconds"
 
 
-def waves_at(rows: DataFrame, time: str, cuts: Sequence[str | datetime]) -> list[DataFrame]:
+@dataclass(frozen=True)
+class Wave:
+    """Rows that wait in a scratch folder until they are delivered."""
+
+    spark: SparkSession
+    path: str
+    schema: StructType
+
+    def deliver(self, feed: str) -> None:
+        """Hand the wave's files over to the feed, all at once. Even an empty wave makes a batch."""
+        if folders.exists(self.spark, self.path):
+            with feeds.new_segment(self.spark, feed) as segment:
+                folders.move(self.spark, self.path, segment)
+        else:
+            feeds.deliver(self.spark.createDataFrame([], self.schema), feed)
+
+
+def _stored_waves(numbered: DataFrame, count: int) -> list[Wave]:
+    """Write all waves in one pass, by the column ``wave``."""
+    spark, schema = numbered.sparkSession, numbered.drop("wave").schema
+    path = f"{folders.scratch(spark, 'waves')}/rows"
+    numbered.write.partitionBy("wave").parquet(path)
+    return [Wave(spark, f"{path}/wave={number}", schema) for number in range(count)]
+
+
+def waves_at(rows: DataFrame, time: str, cuts: Sequence[str | datetime]) -> list[Wave]:
     """Split ``rows`` at ascending times. Each row is in one wave; null times are in the last."""
-    if not cuts:
-        return [rows]
-    column, bounds = F.col(time), [moment(cut) for cut in cuts]
-    return [
-        rows.where(column < bounds[0]),
-        *(rows.where((column >= low) & (column < high)) for low, high in pairwise(bounds)),
-        rows.where((column >= bounds[-1]) | column.isNull()),
-    ]
+    passed = (F.when(F.col(time) < moment(cut), 0).otherwise(1) for cut in cuts)
+    return _stored_waves(rows.withColumn("wave", sum(passed, F.lit(0))), len(cuts) + 1)
 
 
-def even_waves(rows: DataFrame, time: str, count: int = 2) -> list[DataFrame]:
+def even_waves(rows: DataFrame, time: str, count: int = 2) -> list[Wave]:
     """Split ``rows`` into ``count`` waves that span equally long times."""
     first, last = rows.agg(F.min(time), F.max(time)).first()
     if first is None:
@@ -40,37 +59,33 @@ def even_waves(rows: DataFrame, time: str, count: int = 2) -> list[DataFrame]:
     return waves_at(rows, time, [first + (last - first) / count * i for i in range(1, count)])
 
 
-def log_split_at(records: DataFrame, cut: str | datetime) -> list[DataFrame]:
+def log_split_at(records: DataFrame, cut: str | datetime) -> list[Wave]:
     """The log as it stood at ``cut``, and what was appended afterwards.
 
     Senders' timestamps can run against the offsets, so each partition is split after its highest
     offset stamped before ``cut``.
     """
     stamped_before = records.where(F.col("record_timestamp") < moment(cut))
-    ends = folders.materialize(end_offsets(stamped_before), "ends")
-    return [records_before(records, ends), records_from(records, ends)]
+    placed = with_end_offset(records, folders.materialize(end_offsets(stamped_before), "ends"))
+    return _stored_waves(placed.select(*records.columns, is_unread().cast("int").alias("wave")), 2)
 
 
-def replay_with_restarts(
-    waves: Sequence[DataFrame], feed: str, start_job: StartJob
-) -> list[StreamingQuery]:
+def replay_with_restarts(waves: Iterable[Wave], feed: str, start_job: StartJob) -> None:
     """Deliver each wave while the job is stopped, then run the job until it has caught up."""
-    runs = []
     for wave in waves:
-        deliver(wave, feed)
-        runs.append(finish(start_job(AVAILABLE_NOW)))
-    return runs
+        wave.deliver(feed)
+        finish(start_job(AVAILABLE_NOW))
 
 
 def replay_live(
-    waves: Sequence[DataFrame], feed: str, start_job: StartJob, interval: str = REPLAY_INTERVAL
+    waves: Sequence[Wave], feed: str, start_job: StartJob, interval: str = REPLAY_INTERVAL
 ) -> None:
     """Start the job once, deliver each wave when the one before is processed, then stop it."""
-    folders.create(waves[0].sparkSession, feed)
+    folders.create(waves[0].spark, feed)
     query = start_job(interval)
     try:
         for wave in waves:
-            deliver(wave, feed)
+            wave.deliver(feed)
             catch_up(query)
     finally:
         query.stop()

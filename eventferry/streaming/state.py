@@ -1,24 +1,27 @@
-"""Stateful building blocks for streaming jobs."""
+"""Stateful building blocks for streaming jobs. All of them need update mode."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def first_arrivals(rows: DataFrame, keys: Sequence[str], fields: Sequence[str] = ()) -> DataFrame:
+def touched_keys(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
+    """The keys in each micro-batch with their ``aggregates`` so far, and whether each ``is_new``.
+
+    A key is new while all its rows carry the time of one batch. Spark logs that time, so a retried
+    batch gives the same answers.
+    """
+    is_new = F.min("_batch_time") == F.max("_batch_time")
+    stamped = rows.withColumn("_batch_time", F.current_timestamp())
+    return stamped.groupBy(*keys).agg(is_new.alias("is_new"), *aggregates)
+
+
+def first_arrivals(rows: DataFrame, keys: Sequence[str], fields: Sequence[str]) -> DataFrame:
     """Emit each key once, in the micro-batch that first holds it, with its least ``fields``.
 
     ``dropDuplicates`` would keep an arbitrary row, and shuffle every row of a hot key to one task.
-    An aggregation combines them before the shuffle. Its state remembers the time of the key's
-    first batch; Spark logs that time, so a retried batch emits the same keys. Needs update mode.
+    An aggregation combines them before the shuffle.
     """
-    batch_time = F.current_timestamp()
-    least = [F.min(F.struct(*fields)).alias("_least")] if fields else []
-    return (
-        rows.withColumn("_batch_time", batch_time)
-        .groupBy(*keys)
-        .agg(F.min("_batch_time").alias("_first_batch_time"), *least)
-        .where(F.col("_first_batch_time") == batch_time)
-        .select(*keys, *(f"_least.{name}" for name in fields))
-    )
+    touched = touched_keys(rows, keys, F.min(F.struct(*fields)).alias("least"))
+    return touched.where("is_new").select(*keys, "least.*")

@@ -19,7 +19,7 @@ from eventferry.operators.decode import decode, events_of, timed_sightings
 from eventferry.schemas import ARRIVAL, POSITIONED_EVENT
 from eventferry.sources.tables import UpsertTable
 from eventferry.streaming.control import DEFAULT_INTERVAL, cached, start_batches
-from eventferry.streaming.state import first_arrivals
+from eventferry.streaming.state import touched_keys
 
 
 def _sums(*names: str) -> list[Column]:
@@ -61,7 +61,8 @@ class WindowCounts:
     ) -> StreamingQuery:
         events = decode(records, keep=ARRIVAL).withColumn("event_ts", valid_time("eventTime"))
         delay = F.col("record_timestamp") - F.col("event_ts")
-        reason = F.when(delay.isNull(), "no_valid_time").when(delay > F.lit(self.late_after), "late")
+        is_late = delay > F.lit(self.late_after)
+        reason = F.when(delay.isNull(), "no_valid_time").when(is_late, "late")
         judged = events.withColumn("reason", reason)
         return start_batches(judged, self._count, checkpoint, output=self.counts, trigger=trigger)
 
@@ -87,6 +88,7 @@ class ActiveDevices:
     """Keeps the exact number of distinct devices, and of sightings, per sliding window.
 
     The state store remembers which devices each window has seen, so a batch only adds the new ones.
+    Under a null device it keeps the window's count of all sightings, which can only grow.
     """
 
     TABLE = "window_start timestamp_ntz, active_devices bigint, sightings bigint"
@@ -108,9 +110,11 @@ class ActiveDevices:
     ) -> StreamingQuery:
         window = F.window("event_ts", interval_text(self.width), interval_text(self.slide))
         seen = _sightings_of(records).select(window["start"].alias("window_start"), "device_id")
-        new = first_arrivals(seen, ["window_start", "device_id"])
-        changes = seen.selectExpr("window_start", "0L AS active_devices", "1L AS sightings").union(
-            new.selectExpr("window_start", "1L AS active_devices", "0L AS sightings")
+        counted = seen.withColumn("device_id", F.explode(F.array("device_id", F.lit(None))))
+        touched = touched_keys(counted, seen.columns, F.count("*").alias("sightings"))
+        is_newcomer = F.col("is_new") & F.col("device_id").isNotNull()
+        changes = touched.select(
+            "window_start", is_newcomer.cast("bigint").alias("active_devices"), "sightings"
         )
         return start_batches(
             changes, self.table.upsert, checkpoint, output=self.table, trigger=trigger
@@ -118,7 +122,8 @@ class ActiveDevices:
 
     @staticmethod
     def _merge(changes: DataFrame) -> DataFrame:
-        return changes.groupBy("window_start").agg(*_sums("active_devices", "sightings"))
+        sightings = F.max("sightings").alias("sightings")
+        return changes.groupBy("window_start").agg(*_sums("active_devices"), sightings)
 
 
 def merge_sessions(pieces: DataFrame, pause: timedelta) -> DataFrame:

@@ -29,16 +29,10 @@ STAMP = datetime(2025, 3, 9, 2, 30)
 def connector(spark):
     """Reading gives one record whose value holds the options; writing saves options and rows."""
 
-    class Echo(DataSourceReader, DataSourceStreamReader, DataSourceWriter):
+    class Echo:
         def __init__(self, options):
             self.options = dict(options)
 
-        def initialOffset(self):
-            return {"n": 0}
-
-        def latestOffset(self):
-            return {"n": 1}
-
         def partitions(self, *_):
             return [InputPartition(0)]
 
@@ -46,6 +40,20 @@ def connector(spark):
             value = json.dumps(self.options).encode()
             yield b"key", value, "devices", 3, 42, STAMP.replace(tzinfo=UTC), 1
 
+    class Reader(Echo, DataSourceReader):
+        pass
+
+    class StreamReader(Echo, DataSourceStreamReader):
+        def initialOffset(self):
+            return {"n": 0}
+
+        def latestOffset(self):
+            return {"n": 1}
+
+    class Writer(DataSourceWriter):
+        def __init__(self, options):
+            self.options = dict(options)
+
         def write(self, rows):
             pairs = [(row.key.decode(), json.loads(row.value)) for row in rows]
             saved = Path(self.options["saveto"], uuid.uuid4().hex)
@@ -63,10 +71,14 @@ def connector(spark):
                 "timestamp timestamp, timestampType int"
             )
 
-        def reader(self, *_):
-            return Echo(self.options)
+        def reader(self, schema):
+            return Reader(self.options)
+
+        def streamReader(self, schema):
+            return StreamReader(self.options)
 
-        streamReader = writer = reader
+        def writer(self, schema, overwrite):
+            return Writer(self.options)
 
     spark.dataSource.register(StandIn)
     with pytest.MonkeyPatch.context() as patch:
