@@ -1,6 +1,7 @@
 """The command line: one subcommand per job. Errors are raised, so a failure exits non-zero."""
 
 import inspect
+import json
 import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
@@ -21,7 +22,13 @@ from eventferry.session import build_session
 from eventferry.sources.commit_log import committed_files, read_commit_log, stream_commit_log
 from eventferry.sources.feeds import stream_feed
 from eventferry.sources.files import list_folder
-from eventferry.sources.stores import FolderStore, HttpStore, ObjectStore
+from eventferry.sources.stores import (
+    TOKEN_HEADER,
+    FolderStore,
+    HttpStore,
+    ObjectStore,
+    PasswordLogin,
+)
 from eventferry.sources.tables import SnapshotTable
 from eventferry.sources.topics import DEVICE_TOPIC, EARLIEST, LATEST, FolderTopic, KafkaTopic, Topic
 from eventferry.streaming.alerts import SilenceAlerts
@@ -95,7 +102,11 @@ def _producer_options(parser: ArgumentParser) -> None:
 def _store_options(parser: ArgumentParser) -> None:
     parser.add_argument("--store", required=True, help="an HTTP(S) address, or a folder")
     parser.add_argument("--container", default=export.DEFAULT_CONTAINER, help="default: %(default)s")
-    parser.add_argument("--token-file", type=Path, help="holds the X-Auth-Token of an HTTP store")
+    credentials = parser.add_mutually_exclusive_group()
+    credentials.add_argument("--token-file", type=Path, help="holds the token of an HTTP store")
+    credentials.add_argument(
+        "--login-file", type=Path, help="JSON with address, tenant, user and password of a login"
+    )
 
 
 def _file_options(parser: ArgumentParser) -> None:
@@ -131,7 +142,9 @@ def _producer(args: Namespace) -> publish.Producer:
 def _store(args: Namespace) -> ObjectStore:
     if not args.store.startswith(("http://", "https://")):
         return FolderStore(args.store)
-    headers = {"X-Auth-Token": args.token_file.read_text().strip()} if args.token_file else {}
+    if args.login_file:
+        return HttpStore(args.store, login=PasswordLogin(**json.loads(args.login_file.read_text())))
+    headers = {TOKEN_HEADER: args.token_file.read_text().strip()} if args.token_file else {}
     return HttpStore(args.store, headers)
 
 
@@ -145,10 +158,6 @@ def _files(spark: SparkSession, args: Namespace) -> DataFrame:
     return list_folder(spark, args.landing)
 
 
-def _committed_files(spark: SparkSession, folder: str) -> DataFrame:
-    return committed_files(list_folder(spark, folder), read_commit_log(spark, folder))
-
-
 def run_publish(spark: SparkSession, args: Namespace) -> None:
     """Publish a table of readings as numbered JSON events."""
     send = publish.publish_batched if args.batched else publish.publish_readings
@@ -232,7 +241,7 @@ def run_backfill(spark: SparkSession, args: Namespace) -> None:
 
 def run_recover(spark: SparkSession, args: Namespace) -> None:
     """After a lost checkpoint, land what the old folder lacks in a new one."""
-    held = _committed_files(spark, args.old_landing)
+    held = committed_files(spark, args.old_landing)
     query = recovery.start_recovery(
         _topic(args), held, args.landing, args.checkpoint, trigger=_trigger(args)
     )
@@ -253,8 +262,7 @@ def run_export_resume(spark: SparkSession, args: Namespace) -> None:
 
 def run_export_commits(spark: SparkSession, args: Namespace) -> None:
     """Follow a landing folder's commit log and upload each committed file once."""
-    files = list_folder(spark, args.landing)
-    job = export.CommittedExport(files, _store(args), args.output, args.container)
+    job = export.CommittedExport(spark, args.landing, _store(args), args.output, args.container)
     commits = stream_commit_log(spark, args.landing)
     run_until_stopped(job.start(commits, args.checkpoint, _trigger(args)))
 
@@ -278,13 +286,12 @@ def run_flow(spark: SparkSession, args: Namespace) -> None:
 
 def run_compact(spark: SparkSession, args: Namespace) -> None:
     """Merge a landing folder's committed files into large ones per day."""
-    compact(_committed_files(spark, args.landing), args.output, max_bytes=args.max_bytes)
+    compact(committed_files(spark, args.landing), args.output, max_bytes=args.max_bytes)
 
 
 def run_archive(spark: SparkSession, args: Namespace) -> None:
     """Append a landing folder's newly committed files to the archive."""
-    files, commits = list_folder(spark, args.landing), read_commit_log(spark, args.landing)
-    number = Archive(spark, args.output).load(files, commits)
+    number = Archive(spark, args.output).load(args.landing, read_commit_log(spark, args.landing))
     print("nothing to load" if number is None else f"wrote load {number}")
 
 

@@ -21,7 +21,7 @@ from eventferry.sources.files import (
 from eventferry.sources.folders import materialize, scratch_scope
 from eventferry.sources.stores import FolderStore, ObjectStore
 from eventferry.sources.tables import AppendTable, SnapshotTable
-from eventferry.streaming.control import DEFAULT_INTERVAL, cached, start_batches
+from eventferry.streaming.control import DEFAULT_INTERVAL, start_batches
 from eventferry.streaming.state import first_arrivals
 
 DEFAULT_CONTAINER = "landing"
@@ -165,9 +165,11 @@ class CommittedExport:
         return self.ledger.read().where(F.col("status") != "uploaded")
 
     def _upload(self, commits: DataFrame, batch_id: int) -> None:
-        with scratch_scope(commits.sparkSession), cached(commits):
+        with scratch_scope(commits.sparkSession):
+            # Stored first: the batch comes out of the state store, and is joined to itself below.
+            commits = materialize(commits, "commits")
             files = files_named(self.source, commits)
-            checked = materialize(check_commits(commits, files, "uploaded"), "commits")
+            checked = materialize(check_commits(commits, files, "uploaded"), "checked")
             intact = checked.where(F.col("status") == "uploaded")
             upload(files_named(self.source, intact), self.store, self.container)
             self.ledger.append(checked, batch_id)

@@ -45,7 +45,8 @@ def checkpoint(tmp_path: Path) -> str:
 
 
 @pytest.fixture
-def many_chunks(spark: SparkSession):
+def many_chunks(spark: SparkSession, monkeypatch: pytest.MonkeyPatch):
     """Keep shuffles apart however small they are, so that keys straddle several chunks."""
+    monkeypatch.setattr("eventferry.operators.parallelism.MIN_TASK_BYTES", 1)
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         yield

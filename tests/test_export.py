@@ -79,10 +79,16 @@ def test_compressed_files_are_neither_packed_nor_unpacked(spark, route):
     assert stored(route) == LEFT_OUT
 
 
-def test_long_files_are_read_line_by_line(spark, route):
-    fill(route.landing, {"long": b"\n\n".join(b"%d\r" % n for n in range(1, 25_001))})
-    lines = lines_of(list_folder(spark, route.landing))
-    assert sorted(tuples(lines)) == [("long", n, b"%d\r" % n) for n in range(1, 25_001)]
+@pytest.mark.parametrize("block_bytes", [7, 1000, 1 << 20])
+def test_long_files_are_read_in_blocks_that_give_each_line_once(
+    spark, route, monkeypatch, block_bytes
+):
+    monkeypatch.setattr("eventferry.sources.files.BLOCK_BYTES", block_bytes)
+    written = [b"%d\r" % n for n in range(1, 25_001)] + [b"x" * 5000, b"last"]
+    fill(route.landing, {"long": b"\n\n".join(written)})
+    _, places, lines = zip(*sorted(tuples(lines_of(list_folder(spark, route.landing)))))
+    assert list(lines) == written
+    assert len(set(places)) == len(written)
 
 
 def test_a_failed_upload_fails_the_job(spark, blocked_store):
@@ -119,8 +125,7 @@ def test_resuming_sends_only_what_is_missing_and_then_nothing(spark, route, awkw
 
 
 def test_following_a_real_commit_log_through_its_compaction(spark, route, tmp_path):
-    files = list_folder(spark, route.landing, missing_ok=True)
-    job = export.CommittedExport(files, route.store, str(tmp_path / "ledger"))
+    job = export.CommittedExport(spark, route.landing, route.store, str(tmp_path / "ledger"))
     own_checkpoint = str(tmp_path / "export-checkpoint")
 
     def follow():

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from eventferry.functions.envelope import keyed_uuid
-from eventferry.functions.files import is_exportable, object_url, split_lines
+from eventferry.functions.files import is_exportable, line_bytes, object_url, split_lines
 from eventferry.functions.times import (
     micros,
     micros_between,
@@ -83,4 +83,5 @@ def test_object_urls_are_not_escaped_and_never_lack_a_part(spark):
 def test_lines_split_at_line_feeds_only_and_keep_any_bytes(spark):
     every_other_byte = bytes(range(256)).replace(b"\n", b"")
     content = b"\n\na\r\n" + every_other_byte + b"\n\nlast"
-    assert values(spark, split_lines(F.lit(content))) == [[b"a\r", every_other_byte, b"last"]]
+    lines = F.transform(split_lines(F.lit(content)), line_bytes)
+    assert values(spark, lines) == [[b"a\r", every_other_byte, b"last"]]

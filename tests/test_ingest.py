@@ -13,9 +13,8 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from eventferry.jobs import ingest, recovery
-from eventferry.sources.commit_log import committed_files, read_commit_log
+from eventferry.sources.commit_log import committed_files
 from eventferry.sources.feeds import deliver
-from eventferry.sources.files import list_folder
 from eventferry.sources.landing import read_landed
 from eventferry.sources.topics import EARLIEST, LATEST, FolderTopic
 from eventferry.streaming.control import (
@@ -122,7 +121,7 @@ def test_a_lost_checkpoint_is_refused_and_then_recovered(spark, topic, landing,
     with pytest.raises(LostCheckpointError):
         run(checkpoint=str(tmp_path / "blank"))
 
-    held = committed_files(list_folder(spark, landing), read_commit_log(spark, landing))
+    held = committed_files(spark, landing)
     paths = str(tmp_path / "recovered"), str(tmp_path / "new-checkpoint")
     for _ in range(2):
         finish(recovery.start_recovery(topic, held, *paths, trigger=AVAILABLE_NOW))

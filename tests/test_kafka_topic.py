@@ -114,6 +114,7 @@ def test_a_stream_subscribes_from_the_latest_offsets(spark, checkpoint):
         "subscribe": "devices",
         "startingoffsets": "latest",
         "minpartitions": "64",
+        "maxrecordsperpartition": "2000000",
     }
 
 

@@ -90,11 +90,13 @@ def test_runs_join_up_across_chunks(skewed, value):
     assert sorted(map(tuple, runs.collect()), key=repr) == sorted(expected, key=repr)
 
 
-@pytest.mark.parametrize("how", ["inner", "left"])
-@pytest.mark.parametrize("max_broadcast_rows", [1, 100])
-def test_lookup_join_equals_a_plain_join(spark, skewed, how, max_broadcast_rows):
-    names = spark.createDataFrame([(0, "a"), (0, "b"), (1, "c"), (None, "d")], "key int, name string")
-    joined = lookup_join(skewed, names, ["key"], how, max_broadcast_rows=max_broadcast_rows)
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+@pytest.mark.parametrize("broadcast_bytes", [1, 10_000], ids=["salted", "broadcast"])
+def test_lookup_join_equals_a_plain_join(spark, skewed, monkeypatch, how, broadcast_bytes):
+    monkeypatch.setattr("eventferry.operators.joins.MAX_BROADCAST_BYTES", broadcast_bytes)
+    pairs = [(0, "a"), (0, "b"), (1, "c"), (None, "d")]
+    names = spark.createDataFrame(pairs, "key int, name string")
+    joined = lookup_join(skewed, names, ["key"], how)
     assert bag(joined) == bag(skewed.join(names, "key", how))
 
 

@@ -48,8 +48,9 @@ def feed(spark, tmp_path, checkpoint):
     return run
 
 
-def in_time_order(data):
-    return even_waves(data.records(), "record_timestamp", 4)
+def in_time_order(data, count=4):
+    waves = even_waves(data.records(), "record_timestamp", count)
+    return [data.spark.read.parquet(wave.path) for wave in waves]
 
 
 def shuffled(data):
@@ -123,7 +124,7 @@ def test_new_devices(spark, data, out, feed):
 
 
 def test_silence_alerts(spark, data, out, feed):
-    job = feed(SilenceAlerts(spark, out), even_waves(data.records(), "record_timestamp", 7))
+    job = feed(SilenceAlerts(spark, out), in_time_order(data, 7))
     assert_result(job.alerts.read(), streams_sql.SILENCE_ALERTS, data)
 
 

@@ -23,7 +23,7 @@ def test_compacted_files_hold_every_line_within_the_limit(spark, tmp_path, many_
         lines.append(rng.randbytes(rng.randint(1, longest)).replace(b"\n", b"\r"))
     sources = [landed_file(f"{n}.json", b"\n".join(lines[n::20])) for n in range(20)]
     for _ in range(2):
-        new = compact(table(spark, "landed_files", sources), str(tmp_path), max_bytes=1000, shard_bytes=1)
+        new = compact(table(spark, "landed_files", sources), str(tmp_path), max_bytes=1000)
     contents = column(with_content(new), "file_content")
     assert Counter(b"".join(contents).split(b"\n")) == Counter([*lines, b""])
     assert all(content.endswith(b"\n") for content in contents)
