@@ -26,9 +26,14 @@ def micros_between(start: Column, end: Column) -> Column:
     return ((end - start).cast("decimal(18,6)") * 1_000_000).cast("bigint")
 
 
+def in_utc(instant: Column) -> Column:
+    """An instant as a zone-less UTC time."""
+    return F.timestamp_add("MICROSECOND", F.unix_micros(instant), moment("1970-01-01"))
+
+
 def utc_now() -> Column:
     """The start of the query or micro-batch, as a zone-less UTC time."""
-    return F.convert_timezone(None, F.lit("UTC"), F.localtimestamp())
+    return in_utc(F.current_timestamp())
 
 
 def slot_start(time: Column, width: timedelta) -> Column:

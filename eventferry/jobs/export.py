@@ -19,7 +19,7 @@ from eventferry.sources.files import (
     upload,
 )
 from eventferry.sources.folders import materialize, scratch_scope
-from eventferry.sources.stores import FolderStore, ObjectStore
+from eventferry.sources.stores import ObjectStore
 from eventferry.sources.tables import AppendTable, SnapshotTable
 from eventferry.streaming.control import DEFAULT_INTERVAL, start_batches
 from eventferry.streaming.state import first_arrivals
@@ -45,13 +45,6 @@ def export_folder(
     return export_files(files, store, container)
 
 
-def list_container(
-    spark: SparkSession, store: FolderStore, container: str = DEFAULT_CONTAINER
-) -> DataFrame:
-    """What a folder store's container holds, as a files table."""
-    return list_folder(spark, f"{store.address}/{container}", recursive=True, missing_ok=True)
-
-
 def objects_in(objects: DataFrame, container: str) -> DataFrame:
     """One container's rows of a store listing."""
     return objects.where(F.col("container") == container)
@@ -107,8 +100,7 @@ def resume_export(
     """Upload only missing and stale objects, write the new ``listing`` and return the plan."""
     plan = materialize(plan_resume(files, objects, container), "export-plan")
     wanted = plan.where(F.col("action").isin("created", "replaced"))
-    same_name = F.col("file_path") == F.col("object_name")
-    upload(files.join(wanted, same_name, "left_semi"), store, container)
+    upload(files_named(files, wanted.selectExpr("object_name AS file_path")), store, container)
     contained = plan.withColumn("container", F.lit(container))
     listing.write(contained.select("object_name", "container", "size_bytes", "etag", "uploaded_at"))
     return plan.drop("uploaded_at")
@@ -157,6 +149,7 @@ class CommittedExport:
     def start(
         self, commits: DataFrame, checkpoint: str, trigger: str = DEFAULT_INTERVAL
     ) -> StreamingQuery:
+        """Follow a stream of log entries, which may repeat."""
         new = first_arrivals(commits, ["file_path"], ["batch_id", "size_bytes"])
         return start_batches(new, self._upload, checkpoint, output=self.ledger, trigger=trigger)
 

@@ -82,8 +82,8 @@ def device_rows(records: DataFrame) -> DataFrame:
     events = events_of(records, keep=POSITION).withColumns(
         {"event_counter": counter(), "event_ts": valid_time()}
     )
-    rows = sightings(events, [*POSITION, "event_id", "event_counter", "event_publisher", "event_ts"])
-    return rows.withColumn("event_date", F.col("event_ts").cast("date"))
+    described = [*POSITION, "event_id", "event_counter", "event_publisher", "event_ts"]
+    return sightings(events, described).withColumn("event_date", F.col("event_ts").cast("date"))
 
 
 def start_device_table(
@@ -135,13 +135,18 @@ class ValidatingIngest:
     def start(
         self, records: DataFrame, checkpoint: str, trigger: str = DEFAULT_INTERVAL
     ) -> StreamingQuery:
+        """Follow a stream of records."""
         return start_batches(
             with_verdict(records), self._route, checkpoint, output=self.landed, trigger=trigger
         )
 
-    def _route(self, judged: DataFrame, batch_id: int) -> None:
+    def read(self) -> DataFrame:
+        """The valid events landed so far, with their positions."""
+        return self.landed.read()
+
+    def _route(self, checked: DataFrame, batch_id: int) -> None:
         valid = F.col("verdict") == VALID
-        with cached(judged):
-            rejected = judged.where(~valid).withColumn("event_id", F.col("event.eventId"))
+        with cached(checked):
+            rejected = checked.where(~valid).withColumn("event_id", F.col("event.eventId"))
             self.quarantine.append(rejected.drop("event"), batch_id)
-            self.landed.append(judged.where(valid).select(*POSITION, "event.*"), batch_id)
+            self.landed.append(checked.where(valid).select(*POSITION, "event.*"), batch_id)

@@ -68,7 +68,7 @@ def reading_events(readings: DataFrame, producer: Producer) -> DataFrame:
 def batched_events(
     readings: DataFrame, producer: Producer, slot: timedelta, max_entries: int
 ) -> DataFrame:
-    """``position`` and ``event`` of envelopes that hold up to ``max_entries`` readings of a slot."""
+    """``position`` and ``event`` of envelopes with up to ``max_entries`` readings of a slot."""
     if max_entries < 1:
         raise ValueError("an envelope must have room for at least one reading")
     slotted = readings.withColumn("slot", slot_start(F.col("reading_time"), slot))
@@ -136,8 +136,8 @@ def replay_archive(events: DataFrame, topic: Topic, key: str = DEFAULT_PUBLISHER
     """
 
     def wire_entry(entry: Column) -> Column:
-        device_id = number_or_text(entry["device_id"])
-        return F.when(entry.isNotNull(), device_entry(device_id, entry["device_name"], entry["age"]))
+        wire = device_entry(number_or_text(entry["device_id"]), entry["device_name"], entry["age"])
+        return F.when(entry.isNotNull(), wire)
 
     data = F.col("event_data")
     event = envelope(

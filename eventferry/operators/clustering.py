@@ -51,5 +51,5 @@ def _nearest(features: Sequence[str], centres: Centres) -> Column:
 
 
 def _distance_to_own(features: Sequence[str], centres: Centres, labels: Column) -> Column:
-    own = [F.when(labels == label, _distance(features, centre)) for label, centre in centres.items()]
+    own = [F.when(labels == label, _distance(features, centres[label])) for label in centres]
     return F.coalesce(*own, F.lit(None).cast("double"))

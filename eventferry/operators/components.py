@@ -33,7 +33,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
     ranked = [F.struct(F.xxhash64(end, F.lit(seed)), F.col(end).alias("node")) for end in "ab"]
-    offers = edges.select(F.least(*ranked).alias("offer"), F.explode(F.array("a", "b")).alias("node"))
+    either_end = F.explode(F.array("a", "b")).alias("node")
+    offers = edges.select(F.least(*ranked).alias("offer"), either_end)
     return offers.groupBy("node").agg(F.min("offer")["node"].alias("target"))
 
 

@@ -3,6 +3,12 @@
 import math
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from eventferry.session import is_local
+
+SHUFFLE_SETTING = "spark.sql.shuffle.partitions"
+ADAPTIVE_SHUFFLE_SETTING = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
 
 # Parquet bytes per task. Events inflate about fivefold, and JSON costs far more than the scan.
 MIN_TASK_BYTES = 256 << 10
@@ -12,10 +18,15 @@ SMALLEST_SPLIT_BYTES = 4 << 20
 
 
 def shuffle_width(spark: SparkSession) -> int:
-    """The most tasks that the session wants a shuffle to have, and at least one per core."""
-    configured = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
-    partitions = int(configured or spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(partitions, spark.sparkContext.defaultParallelism)
+    """The most tasks that the session wants a shuffle to have, and at least one per core.
+
+    A local session that says nothing about it gets one per core, rather than Spark's 200.
+    """
+    cores = spark.sparkContext.defaultParallelism
+    wanted = spark.conf.get(ADAPTIVE_SHUFFLE_SETTING, None) or spark.conf.get(SHUFFLE_SETTING, None)
+    if wanted is None and is_local(spark):
+        return cores
+    return max(int(wanted or spark.conf.get(SHUFFLE_SETTING)), cores)
 
 
 def task_count(rows: DataFrame) -> int:
@@ -27,18 +38,26 @@ def task_count(rows: DataFrame) -> int:
 
 
 def fan_out(table: DataFrame) -> int | None:
-    """The tasks to share a table among if its own splits would leave cores idle, else None."""
-    cores = table.sparkSession.sparkContext.defaultParallelism
-    if 2 * MIN_TASK_BYTES < _estimated_bytes(table) < cores * SMALLEST_SPLIT_BYTES:
-        return task_count(table)
-    return None
+    """The tasks to share a stored table among if its own splits leave cores idle, else None."""
+    cores, size = table.sparkSession.sparkContext.defaultParallelism, _estimated_bytes(table)
+    if not 2 * MIN_TASK_BYTES < size < cores * MAX_TASK_BYTES:
+        return None
+    if size >= cores * SMALLEST_SPLIT_BYTES and 2 * _filled_splits(table) > cores:
+        return None
+    return task_count(table)
 
 
 def spread(table: DataFrame) -> DataFrame:
-    """Prepare a table for costly work per row. One with a split for every core is not shuffled."""
+    """Prepare a stored table for costly work per row. A large one is never shuffled for this."""
     tasks = fan_out(table)
     return table.repartition(tasks) if tasks else table
 
 
+def _filled_splits(table: DataFrame) -> int:
+    """A Parquet row group is read by one task, so the other splits of a large one stay empty."""
+    return table.select(F.spark_partition_id()).distinct().count()
+
+
 def _estimated_bytes(rows: DataFrame) -> int:
+    """The size that ``explain("cost")`` shows, for which Python has no accessor of its own."""
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())

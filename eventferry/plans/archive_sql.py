@@ -36,7 +36,8 @@ WITH incoming AS (
     SELECT {_EVENT} FROM {TOPIC_EVENTS} WHERE event_id <> ''
     QUALIFY row_number() OVER (PARTITION BY event_id
         ORDER BY record_timestamp DESC, record_partition DESC, record_offset DESC) = 1),
-held AS (SELECT event_id, list(DISTINCT json_array({_EVENT})) versions FROM landed_events GROUP BY 1),
+held AS (
+    SELECT event_id, list(DISTINCT json_array({_EVENT})) versions FROM landed_events GROUP BY 1),
 merged AS (
     SELECT {_EVENT}, 'kept' AS action FROM landed_events ANTI JOIN incoming USING (event_id)
     UNION ALL

@@ -22,20 +22,21 @@ def project_value_string(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def json_parse_typed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every record's value parsed down to its typed leaves, one row per devices element."""
-    events = decode.events_of(Dataset(spark, data_dir).table("topic_records"), keep=_RECORD)
+    events = decode.events_of(Dataset(spark, data_dir).spread("topic_records"), keep=_RECORD)
     return decode.entries(events, [*_RECORD, "readable", *decode.HEADER])
 
 
 def project_struct_expand(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five columns that the ingest writes; ``data`` stays nested and is shown as JSON."""
-    events = decode.decode(Dataset(spark, data_dir).table("topic_records"), keep=_RECORD)
+    events = decode.decode(Dataset(spark, data_dir).spread("topic_records"), keep=_RECORD)
     return events.withColumn("data", F.to_json("data", {"ignoreNullFields": "true"}))
 
 
 def sequence_event_offset(spark: SparkSession, data_dir: str) -> DataFrame:
     """The counter that publishing gives each reading."""
-    readings = Dataset(spark, data_dir).table("device_readings").select("reading_id", "reading_time")
-    return with_sequence(readings, "event_offset", reading_order(), start=FIRST_COUNTER)
+    readings = Dataset(spark, data_dir).table("device_readings")
+    times = readings.select("reading_id", "reading_time")
+    return with_sequence(times, "event_offset", reading_order(), start=FIRST_COUNTER)
 
 
 def event_id_uuid(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,7 +52,8 @@ def event_time_text(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _previewed_events(spark: SparkSession, data_dir: str, run_id: str) -> DataFrame:
-    return reading_events(Dataset(spark, data_dir).table("device_readings"), Producer(run_id=run_id))
+    readings = Dataset(spark, data_dir).table("device_readings")
+    return reading_events(readings, Producer(run_id=run_id))
 
 
 def project_event_envelope(

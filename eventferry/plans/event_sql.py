@@ -39,7 +39,8 @@ def parsed(source: str, data: str) -> str:
     return rf"""(
     WITH texts AS (SELECT *, {utf8(data)} AS text FROM {source}),
     tokenized AS (
-        SELECT *, CASE WHEN NOT json_valid(text) THEN regexp_extract_all(text, '{_TOKEN}') END tokens
+        SELECT *,
+            CASE WHEN NOT json_valid(text) THEN regexp_extract_all(text, '{_TOKEN}') END tokens
         FROM texts),
     closed AS (
         SELECT *, list_position(list_transform(tokens, lambda token, place: token = '}}'

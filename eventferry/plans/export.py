@@ -38,21 +38,21 @@ def _restore_landing(work: Workspace, files: DataFrame) -> None:
 def job_export(spark: SparkSession, data_dir: str, *, address: str = STORE_ADDRESS) -> DataFrame:
     """Upload the landing folder's top-level JSON files; one row per object read back."""
     work = Workspace(spark, "export")
-    export.export_files(Dataset(spark, data_dir).spread("landed_files"), work.store)
+    export.export_files(Dataset(spark, data_dir).table("landed_files"), work.store)
     return digests(work.stored(), "sha256").select(*_name_and_url(address), "size_bytes", "sha256")
 
 
 def sink_object_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """Back up the whole landing folder, subfolders included, and list the container afterwards."""
     work = Workspace(spark, "backup")
-    upload(Dataset(spark, data_dir).spread("landed_files"), work.store, DEFAULT_CONTAINER)
+    upload(Dataset(spark, data_dir).table("landed_files"), work.store, DEFAULT_CONTAINER)
     return export.as_objects(work.stored())
 
 
 def source_landed_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read a real landing folder as names and bytes, marking what an export would take."""
     work = Workspace(spark, "folder")
-    _restore_landing(work, Dataset(spark, data_dir).spread("landed_files"))
+    _restore_landing(work, Dataset(spark, data_dir).table("landed_files"))
     files = digests(list_folder(spark, work.landing), "sha256")
     marked = files.withColumn("is_json", file_functions.is_exportable())
     return marked.withColumnRenamed("file_path", "file_name")
@@ -80,7 +80,7 @@ def job_export_resume(spark: SparkSession, data_dir: str) -> DataFrame:
 def export_committed_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow the commit log, with a restart half way; each logged file with its stored object."""
     data, work = Dataset(spark, data_dir), Workspace(spark, "export-commits")
-    files = data.spread("landed_files")
+    files = data.table("landed_files")
     job = export.CommittedExport(spark, files, work.store, work.path("ledger"))
     log = work.path("commits")
     replay_with_restarts(
@@ -96,7 +96,7 @@ def export_committed_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def job_export_then_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Start the export-then-ingest service twice; stored lines per origin and event id."""
     data, work = Dataset(spark, data_dir), Workspace(spark, "service")
-    _restore_landing(work, data.spread("landed_files"))
+    _restore_landing(work, data.table("landed_files"))
     route = work.route(data.topic())
     for _ in range(2):
         finish(flows.export_then_ingest(spark, route, start=EARLIEST, trigger=AVAILABLE_NOW))

@@ -34,7 +34,8 @@ SELECT coalesce(file_path, o.object_name) AS object_name,
     coalesce(md5(file_content), o.etag) AS etag,
     CASE WHEN action IN ('created', 'replaced') THEN {_SIZE} ELSE 0 END AS bytes_sent
 FROM {EXPORTABLE_FILES}
-FULL JOIN (SELECT * FROM stored_objects WHERE container = 'landing') o ON o.object_name = file_path"""
+FULL JOIN (SELECT * FROM stored_objects WHERE container = 'landing') o
+    ON o.object_name = file_path"""
 
 COMMITTED_UPLOADS = f"""
 SELECT file_path, batch_id,

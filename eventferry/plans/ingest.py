@@ -12,6 +12,7 @@ from eventferry.functions.json_text import utf8_text
 from eventferry.functions.times import interval_text
 from eventferry.jobs import ingest, recovery
 from eventferry.operators.decode import HEADER, entries, event_columns
+from eventferry.operators.parallelism import task_count
 from eventferry.plans.workspace import Workspace, line_headers
 from eventferry.schemas import POSITION, POSITIONED_EVENT, event_schema
 from eventferry.sources.commit_log import last_commit
@@ -192,9 +193,9 @@ def stream_progress_metrics(
     """Let a rate-limited ingest work off the whole topic, and return its metrics per batch."""
     work = Workspace(spark, "progress")
     records = Dataset(spark, data_dir).records()
-    file_count = batches * len(records.inputFiles())
-    deliver(records.repartition(file_count, *POSITION), work.topic.path)
-    topic = FolderTopic(work.topic.path, options={"maxFilesPerTrigger": str(file_count // batches)})
+    files_per_batch = task_count(records)
+    deliver(records.repartition(batches * files_per_batch, *POSITION), work.topic.path)
+    topic = FolderTopic(work.topic.path, options={"maxFilesPerTrigger": str(files_per_batch)})
     recorder = ProgressRecorder(spark, topic, work.checkpoint, work.path("metrics"), interval)
     observed, trigger = recorder.observe(work.records(topic)), interval_text(interval)
     with recorder.recording():

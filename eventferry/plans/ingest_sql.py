@@ -72,9 +72,10 @@ SELECT {POSITION},
         WHEN NOT readable THEN 'unreadable'
         WHEN coalesce(event_id, '') = '' THEN 'no_id'
         WHEN {VALID_TIME} IS NULL THEN 'bad_time'
-        WHEN coalesce(len(list_filter(event_data.devices, lambda e: e.device_id IS NOT NULL)), 0) = 0
-            THEN 'no_device'
-        WHEN len(list_filter(elements, lambda element: json_type({member("element", "age")}) <> 'NULL'
+        WHEN coalesce(len(list_filter(event_data.devices, lambda e: e.device_id IS NOT NULL)), 0)
+            = 0 THEN 'no_device'
+        WHEN len(list_filter(elements, lambda element:
+            json_type({member("element", "age")}) <> 'NULL'
             AND {int_member("element", "age")} IS NULL)) > 0 THEN 'bad_age'
         ELSE 'ok' END AS verdict,
     event_id,

@@ -17,7 +17,8 @@ FROM {FOLDER_EVENTS}"""
 FILE_INDEX = f"""
 WITH lines AS (SELECT *, {VALID_TIME} AS event_ts FROM {FOLDER_EVENTS})
 SELECT file_path, count(line) AS line_count, count(*) FILTER (NOT readable) AS unreadable_lines,
-    count(event_ts) AS timed_lines, min(event_ts) AS min_event_time, max(event_ts) AS max_event_time,
+    count(event_ts) AS timed_lines,
+    min(event_ts) AS min_event_time, max(event_ts) AS max_event_time,
     list_unique(flatten(list(list_transform(event_data.devices, lambda e: e.device_id))))::BIGINT
         AS distinct_devices
 FROM {COMMITTED_FILES} LEFT JOIN lines USING (file_path) GROUP BY 1"""

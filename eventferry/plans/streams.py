@@ -32,7 +32,7 @@ def stream_dedup_events(spark: SparkSession, data_dir: str) -> DataFrame:
     data, work = Dataset(spark, data_dir), Workspace(spark, "dedup")
     job = DeduplicatingIngest(spark, work.landing)
     _replay_topic(data, work, job.start)
-    return line_headers(job.landed.read(), POSITION)
+    return line_headers(job.read(), POSITION)
 
 
 def stream_window_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,7 +40,7 @@ def stream_window_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     data, work = Dataset(spark, data_dir), Workspace(spark, "windows")
     job = WindowCounts(spark, work.path("counts"), work.path("set-aside"))
     _replay_topic(data, work, job.start)
-    return job.counts.read()
+    return job.read()
 
 
 def stream_active_devices(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,7 +48,7 @@ def stream_active_devices(spark: SparkSession, data_dir: str) -> DataFrame:
     data, work = Dataset(spark, data_dir), Workspace(spark, "active")
     job = ActiveDevices(spark, work.path("active"))
     _replay_topic(data, work, job.start)
-    return job.table.read()
+    return job.read()
 
 
 def stream_device_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,7 +56,7 @@ def stream_device_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     data, work = Dataset(spark, data_dir), Workspace(spark, "sessions")
     job = DeviceSessions(spark, work.path("sessions"))
     _replay_topic(data, work, job.start)
-    return job.table.read()
+    return job.read()
 
 
 def stream_device_state_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,7 +65,7 @@ def stream_device_state_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     job = DeviceStates(spark, work.path("states"))
     job.initialize(data.table("landed_events"))
     _replay_topic(data, work, job.start)
-    return job.table.read()
+    return job.read()
 
 
 def stream_silence_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,7 +73,7 @@ def stream_silence_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     data, work = Dataset(spark, data_dir), Workspace(spark, "silence")
     job = SilenceAlerts(spark, work.path("silence"))
     _replay_topic(data, work, job.start)
-    return job.alerts.read()
+    return job.read()
 
 
 def stream_new_devices(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,7 +82,7 @@ def stream_new_devices(spark: SparkSession, data_dir: str) -> DataFrame:
     job = NewDevices(spark, work.path("newcomers"))
     job.initialize(data.table("landed_events"))
     _replay_topic(data, work, job.start)
-    return job.announcements.read()
+    return job.read()
 
 
 def approx_heavy_devices(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,4 +99,4 @@ def stream_export_deadline(spark: SparkSession, data_dir: str) -> DataFrame:
     job = ExportDeadline(spark, work.path("deadlines"))
     commits, objects = data.stream("sink_commits"), data.stream("stored_objects")
     finish(job.start(commits, objects, work.checkpoint, AVAILABLE_NOW))
-    return job.table.read()
+    return job.read()

@@ -36,7 +36,8 @@ WITH marked AS (
         + INTERVAL 5 MINUTE AS after_pause
     FROM ({_SIGHTINGS})),
 numbered AS (
-    SELECT *, count(*) FILTER (after_pause) OVER (PARTITION BY device_id ORDER BY event_ts) AS number
+    SELECT *,
+        count(*) FILTER (after_pause) OVER (PARTITION BY device_id ORDER BY event_ts) AS number
     FROM marked)
 SELECT device_id, min(event_ts) AS session_start, max(event_ts) AS session_end, count(*) sightings
 FROM numbered GROUP BY device_id, number"""

@@ -55,7 +55,7 @@ def delivery_delay_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated percentiles of the delivery delay per topic and day."""
-    return delivery.estimated_delays(Dataset(spark, data_dir).table("topic_records"))
+    return delivery.estimated_delays(Dataset(spark, data_dir).spread("topic_records"))
 
 
 def out_of_order_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,5 +79,5 @@ def traffic_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def traffic_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every hour of every topic, judged against its usual level."""
+    """Every hour of every topic, held against its usual level."""
     return traffic.anomalies(Dataset(spark, data_dir).table("topic_records"))

@@ -6,13 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from eventferry.jobs.export import list_container
+from eventferry.jobs.export import DEFAULT_CONTAINER
 from eventferry.jobs.flows import Route
 from eventferry.jobs.ingest import start_ingest
 from eventferry.operators.decode import event_columns, events_of, headers
 from eventferry.schemas import EVENT
 from eventferry.sources import folders
-from eventferry.sources.files import lines_of
+from eventferry.sources.files import lines_of, list_container
 from eventferry.sources.landing import read_landed
 from eventferry.sources.stores import FolderStore
 from eventferry.sources.topics import EARLIEST, FolderTopic, Start, Topic
@@ -59,7 +59,7 @@ class Workspace:
 
     def stored(self) -> DataFrame:
         """The store's default container as a files table."""
-        return list_container(self.spark, self.store)
+        return list_container(self.spark, self.store, DEFAULT_CONTAINER)
 
     def stored_events(self) -> DataFrame:
         """One event per line of the stored objects."""

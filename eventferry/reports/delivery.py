@@ -40,7 +40,9 @@ def _daily_percentiles(measured: DataFrame, **percents: int) -> DataFrame:
 
 def daily_delays(records: DataFrame) -> DataFrame:
     """Exact percentiles of the delay, per publisher and record date."""
-    daily = _daily_percentiles(delays(records), min_us=0, p50_us=50, p95_us=95, p99_us=99, max_us=100)
+    daily = _daily_percentiles(
+        delays(records), min_us=0, p50_us=50, p95_us=95, p99_us=99, max_us=100
+    )
     return daily.withColumnRenamed("row_count", "event_count")
 
 

@@ -11,14 +11,13 @@ from eventferry.functions.times import moment
 from eventferry.jobs.export import DEFAULT_CONTAINER, as_objects, commit_status, objects_in
 from eventferry.operators.decode import entries, events_of, headers
 from eventferry.operators.joins import lookup_join
-from eventferry.sources.files import actual_size, digests, lines_of, with_content
+from eventferry.sources.files import actual_size, digests, lines_of, numbered_lines
 from eventferry.sources.folders import materialize
 
 
 def landed_lines(files: DataFrame) -> DataFrame:
     """Every line of the files as a flat event, with its file, line number and readability."""
-    lines = lines_of(with_content(files)).withColumn("line_number", F.col("line_place") + 1)
-    events = events_of(lines, keep=["file_path", "line_number"], value="line")
+    events = events_of(numbered_lines(files), keep=["file_path", "line_number"], value="line")
     first_device = F.get("event_data.devices", 0)["device_id"].alias("first_device_id")
     return headers(events, ["file_path", "line_number", "readable"], [first_device])
 

@@ -80,7 +80,7 @@ def _lower_median(values: Column) -> Column:
 
 
 def anomalies(records: DataFrame, factor: int = 5) -> DataFrame:
-    """Judge every hour of every topic against the median for that topic and hour of the day.
+    """Hold every hour of every topic against the median for that topic and hour of the day.
 
     An hour is ``high`` or ``low`` if it is off by more than ``factor`` median absolute deviations,
     which replay bursts and outages cannot inflate.
@@ -91,17 +91,18 @@ def anomalies(records: DataFrame, factor: int = 5) -> DataFrame:
         F.map_from_entries(F.collect_list(F.struct("day", "records"))).alias("by_day")
     )
     series, usual = F.col("series"), F.col("usual_count")
-    judged = (
+    deviations = F.transform(series, lambda count: F.abs(count - usual))
+    hours = (
         _with_idle_hours(per_hour, "topic")
         .withColumn("series", F.transform(all_days, lambda d: F.zeroifnull(F.col("by_day")[d])))
         .withColumn("usual_count", _lower_median(series))
-        .withColumn("usual_deviation", _lower_median(F.transform(series, lambda n: F.abs(n - usual))))
+        .withColumn("usual_deviation", _lower_median(deviations))
         .select("*", F.inline(F.arrays_zip(all_days, series)).alias("day", "record_count"))
     )
     excess = F.col("record_count") - usual
     limit = factor * F.greatest("usual_deviation", F.lit(1))
     verdict = F.when(excess > limit, "high").when(excess < -limit, "low").otherwise("normal")
-    return judged.select(
+    return hours.select(
         "topic",
         _hour_start(F.col("day")).alias("hour_start"),
         "record_count",

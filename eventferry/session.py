@@ -20,3 +20,8 @@ def build_session(
     if master:
         builder = builder.master(master)
     return builder.config(map={**SETTINGS, **(settings or {})}).getOrCreate()
+
+
+def is_local(spark: SparkSession) -> bool:
+    """Whether everything runs in one process, with one disk and a fixed number of cores."""
+    return spark.sparkContext.master.partition("[")[0] == "local"

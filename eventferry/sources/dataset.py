@@ -43,7 +43,8 @@ class Dataset:
 
     def committed_files(self) -> DataFrame:
         """The landed files that the commit log lists."""
-        return files_named(self.spread("landed_files"), self.table("sink_commits"))
+        logged = self.table("sink_commits").select("file_path").distinct()
+        return files_named(self.table("landed_files"), logged)
 
     def topic(self, name: str | None = DEVICE_TOPIC) -> FolderTopic:
         """The captured records as a topic to subscribe to, in place."""

@@ -8,7 +8,8 @@ fetch them from. The second kind is streamed, so a file need not fit in memory.
 """
 
 import hashlib
-from collections.abc import Callable, Iterator, Sequence
+import logging
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from functools import cache
 from io import BytesIO
@@ -17,20 +18,22 @@ from itertools import batched
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_type
+from pyspark.sql.pandas.types import from_arrow_type, to_arrow_schema
 from pyspark.sql.types import BinaryType, StructField, StructType
 
 from eventferry.functions.files import line_bytes, split_lines
-from eventferry.operators.parallelism import shuffle_width
-from eventferry.schemas import LISTED_FILE
+from eventferry.operators.parallelism import shuffle_width, spread
+from eventferry.schemas import LISTED_FILE, STORED_OBJECT
 from eventferry.sources import folders
-from eventferry.sources.stores import ObjectStore, Root
+from eventferry.sources.stores import FolderStore, HttpStore, ObjectStore, Root
+
+logger = logging.getLogger(__name__)
 
 Batches = Iterator[pa.RecordBatch]
 # A files table, or the path of a real folder.
 FileSource = DataFrame | str
 
-BLOCK_BYTES = 16 << 20
+BLOCK_BYTES = 8 << 20
 # Uploading a small file is mostly waiting, so each task keeps several under way.
 UPLOADS_PER_TASK = 8
 
@@ -50,23 +53,32 @@ def list_folder(
     if not missing_ok and not folders.exists(spark, folder):
         raise FileNotFoundError(f"there is no folder {folder}")
     folder = folders.qualified(spark, folder)
-
-    def listing(seeds: Batches) -> Batches:
-        for _ in seeds:
-            for chunk in batched(Root.open(folder).files(recursive), _LISTING_ROWS):
-                paths, times, sizes = zip(*chunk)
-                columns = [pa.array(paths), pa.array(times, pa.timestamp("us")), pa.array(sizes)]
-                yield pa.record_batch(columns, ["file_path", "modified_at", "size_bytes"])
-
-    # Spark has no size for this seed. From ``range(1)`` it would conclude that the listing, and
-    # everything read through it, is a few bytes, and broadcast it.
-    seed = spark.createDataFrame(spark.sparkContext.parallelize([(folder,)], 1), "folder string")
-    return seed.mapInArrow(listing, LISTED_FILE).withColumn("folder", F.lit(folder))
+    files = _listing(spark, lambda: Root.open(folder).files(recursive), LISTED_FILE)
+    return files.withColumn("folder", F.lit(folder))
+
+
+def list_container(spark: SparkSession, store: FolderStore, container: str) -> DataFrame:
+    """What a folder store's container holds, as a files table."""
+    return list_folder(spark, f"{store.address}/{container}", recursive=True, missing_ok=True)
+
+
+def list_objects(spark: SparkSession, store: FolderStore | HttpStore, container: str) -> DataFrame:
+    """A container's listing. A folder keeps no etags, so its objects are read to compute them."""
+    if isinstance(store, HttpStore):
+        client = store.logged_in()
+        return _listing(spark, lambda: client.objects(container), STORED_OBJECT)
+    return digests(list_container(spark, store, container), "md5", ["modified_at"]).select(
+        F.col("file_path").alias("object_name"),
+        F.lit(container).alias("container"),
+        "size_bytes",
+        F.col("md5").alias("etag"),
+        F.col("modified_at").alias("uploaded_at"),
+    )
 
 
 def files_named(source: FileSource, names: DataFrame) -> DataFrame:
-    """The files of ``source`` whose ``file_path`` is in ``names``, each once."""
-    names = names.select("file_path").distinct()
+    """The files of ``source`` whose ``file_path`` is in ``names``, which holds no path twice."""
+    names = names.select("file_path")
     if isinstance(source, DataFrame):
         return source.join(names, "file_path", "left_semi")
     status_type = pa.struct({"modified_at": pa.timestamp("us"), "size_bytes": pa.int64()})
@@ -82,7 +94,7 @@ def files_named(source: FileSource, names: DataFrame) -> DataFrame:
 def with_content(files: DataFrame) -> DataFrame:
     """The files table with each file's bytes in ``file_content``. Nothing is decompressed."""
     if _has_content(files):
-        return files
+        return spread(files)
 
     def whole(root: Root, file: dict) -> bytes:
         with root.read(file["file_path"]) as source:
@@ -103,7 +115,7 @@ def actual_size(files: DataFrame) -> Column:
     return F.col("size_bytes")
 
 
-def digests(files: DataFrame, algorithm: str) -> DataFrame:
+def digests(files: DataFrame, algorithm: str, keep: Sequence[str] = ()) -> DataFrame:
     """``file_path``, the actual ``size_bytes`` and, in lower-case hex, ``md5`` or ``sha256``."""
 
     def streamed(root: Root, name: str) -> str:
@@ -114,25 +126,24 @@ def digests(files: DataFrame, algorithm: str) -> DataFrame:
     if not _has_content(files):
         files, digest = _shared_out(files), _of_each_file(streamed, pa.string())
     size = actual_size(files).alias("size_bytes")
-    return files.select("file_path", size, digest.alias(algorithm))
+    return files.select("file_path", size, digest.alias(algorithm), *keep)
 
 
 def lines_of(files: DataFrame, keep: Sequence[str] = ("file_path",)) -> DataFrame:
     """One row per non-empty ``line`` of each file, as bytes, with a rising ``line_place``.
 
-    A large real file is read in blocks by many tasks. In a table with content, the places count
-    each file's lines from 0.
+    A large real file is read in blocks by many tasks.
     """
     if _has_content(files):
-        blocks = files.withColumn("block_start", F.lit(0).cast("bigint"))
-    else:
-        blocks = _line_blocks(files.select(*dict.fromkeys([*keep, *_LOCATION, "size_bytes"])))
-    pieces = F.posexplode(split_lines(F.col("file_content"))).alias("index", "piece")
-    return blocks.select(*keep, "block_start", pieces).select(
-        *keep,
-        (F.col("block_start") + F.col("index")).alias("line_place"),
-        line_bytes(F.col("piece")).alias("line"),
-    )
+        return numbered_lines(files, keep).withColumnRenamed("line_number", "line_place")
+    located = files.select(*dict.fromkeys([*keep, *_LOCATION, "size_bytes"]))
+    return _split(_line_blocks(located).withColumnRenamed("block_start", "first_place"), keep)
+
+
+def numbered_lines(files: DataFrame, keep: Sequence[str] = ("file_path",)) -> DataFrame:
+    """``lines_of`` with a ``line_number`` from 1, for which each file is read in one piece."""
+    whole = with_content(files).withColumn("first_place", F.lit(1).cast("bigint"))
+    return _split(whole, keep).withColumnRenamed("line_place", "line_number")
 
 
 def upload(files: DataFrame, store: ObjectStore, container: str) -> int:
@@ -166,19 +177,51 @@ def upload(files: DataFrame, store: ObjectStore, container: str) -> int:
         yield pa.record_batch({"sent": [sent]})
 
     if _has_content(files):
-        outgoing = files.select("file_path", "file_content")
+        outgoing = spread(files).select("file_path", "file_content")
     else:
         outgoing = _shared_out(files.select(*_LOCATION))
-    return sum(task.sent for task in outgoing.mapInArrow(send, "sent bigint").collect())
+    count = sum(task.sent for task in outgoing.mapInArrow(send, "sent bigint").collect())
+    logger.info("uploaded %d files to container %s", count, container)
+    return count
 
 
 def _has_content(files: DataFrame) -> bool:
     return "file_content" in files.columns
 
 
-def _shared_out(files: DataFrame, *keys: str) -> DataFrame:
-    """An explicit number of tasks, because adaptive execution would size them by the names."""
-    return files.repartition(shuffle_width(files.sparkSession), "file_path", *keys)
+def _listing(spark: SparkSession, entries: Callable[[], Iterable[tuple]], schema: str) -> DataFrame:
+    """The rows that ``entries`` yields, streamed through an executor a few thousand at a time."""
+    row_type = pa.struct(to_arrow_schema(StructType.fromDDL(schema)))
+
+    def stream(seeds: Batches) -> Batches:
+        for _ in seeds:
+            for chunk in batched(entries(), _LISTING_ROWS):
+                yield pa.RecordBatch.from_struct_array(pa.array(chunk, row_type))
+
+    # Spark has no size for this seed. From ``range(1)`` it would conclude that the listing, and
+    # everything read through it, is a few bytes, and broadcast it.
+    seed = spark.createDataFrame(spark.sparkContext.parallelize([(0,)], 1), "seed int")
+    return seed.mapInArrow(stream, schema)
+
+
+def _shared_out(files: DataFrame, piece: Column | int = 0) -> DataFrame:
+    """Deal the files out to tasks, and the numbered pieces of one file to neighbouring tasks.
+
+    Adaptive execution would size the tasks by the names, which say nothing of the work.
+    """
+    tasks = shuffle_width(files.sparkSession)
+    task = F.pmod(F.hash("file_path"), F.lit(tasks)) + piece
+    return files.repartitionById(tasks, task.cast("int"))
+
+
+def _split(contents: DataFrame, keep: Sequence[str]) -> DataFrame:
+    """The lines of each ``file_content``, counted on from ``first_place``."""
+    pieces = F.posexplode(split_lines(F.col("file_content"))).alias("index", "piece")
+    return contents.select(*keep, "first_place", pieces).select(
+        *keep,
+        (F.col("first_place") + F.col("index")).alias("line_place"),
+        line_bytes(F.col("piece")).alias("line"),
+    )
 
 
 def _line_blocks(files: DataFrame) -> DataFrame:
@@ -188,7 +231,8 @@ def _line_blocks(files: DataFrame) -> DataFrame:
         return root.whole_lines(file["file_path"], file["block_start"], BLOCK_BYTES)
 
     starts = F.explode(F.sequence(F.lit(0), "size_bytes", F.lit(BLOCK_BYTES)))
-    return _fetched(_shared_out(files.withColumn("block_start", starts), "block_start"), block)
+    blocks = files.withColumn("block_start", starts)
+    return _fetched(_shared_out(blocks, F.col("block_start") / BLOCK_BYTES), block)
 
 
 def _of_each_file(read: Callable[[Root, str], object], result_type: pa.DataType) -> Column:

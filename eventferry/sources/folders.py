@@ -15,6 +15,8 @@ from typing import Any
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
+from eventferry.session import is_local
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _made_in_scope: ContextVar[list[str]] = ContextVar("made_in_scope")
@@ -53,7 +55,11 @@ def child_names(spark: SparkSession, path: str) -> list[str]:
     file_system, location = _resolve(spark, path)
     if not file_system.exists(location):
         return []
-    return sorted(status.getPath().getName() for status in file_system.listStatus(location))
+    # Joined in the JVM: a stream's folders get an entry per batch, too many for a call each.
+    file_tools = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil")
+    children = file_tools.stat2Paths(file_system.listStatus(location))
+    joined = getattr(spark._jvm, "scala.Predef").genericWrapArray(children).mkString("\n")
+    return sorted(child.rpartition("/")[2] for child in joined.splitlines())
 
 
 def move(spark: SparkSession, source: str, target: str) -> None:
@@ -131,7 +137,7 @@ def _shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
-    if context.master.partition("[")[0] != "local":
+    if not is_local(spark):
         raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="eventferry-"))
     return context.getCheckpointDir()

@@ -1,11 +1,48 @@
 """Positions on a topic, as tables of ``(topic, record_partition, end_offset)``."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from eventferry.functions.times import in_utc
 from eventferry.operators.joins import lookup_join
 from eventferry.schemas import PARTITION
 
+# The batch that stands for a consumer's start position in its offset log.
+START_MARKER = -1
+
+
+def read_offset_log(spark: SparkSession, checkpoint: str) -> DataFrame:
+    """The checkpoint of any Spark stream with one Kafka source, as a row per batch and partition.
+
+    An unfinished batch has no ``committed_at``. Spark keeps the start position for good, but only
+    the newest batches (``spark.sql.streaming.minBatchesToRetain``).
+    """
+    start = _log_entries(spark, f"{checkpoint}/sources/0").selectExpr(
+        f"{START_MARKER}L AS batch_id", "last_line", "written_at", "written_at AS committed_at"
+    )
+    commits = _log_entries(spark, f"{checkpoint}/commits").selectExpr(
+        "batch_id", "written_at AS committed_at"
+    )
+    batches = _log_entries(spark, f"{checkpoint}/offsets").join(commits, "batch_id", "left")
+    position = F.from_json("last_line", "map<string, map<string, bigint>>", {"mode": "FAILFAST"})
+    return (
+        batches.unionByName(start)
+        .select("*", F.explode(position).alias("topic", "ends"))
+        .select("*", F.explode("ends").alias("record_partition", "end_offset"))
+        .withColumn("record_partition", F.col("record_partition").cast("bigint"))
+        .withColumnRenamed("written_at", "planned_at")
+        .select("batch_id", *PARTITION, "end_offset", "planned_at", "committed_at")
+    )
+
+
+def _log_entries(spark: SparkSession, log: str) -> DataFrame:
+    entries = spark.read.text(log, wholetext=True).select(
+        F.col("_metadata.file_name").try_cast("bigint").alias("batch_id"),
+        F.substring_index("value", "\n", -1).alias("last_line"),
+        in_utc(F.col("_metadata.file_modification_time")).alias("written_at"),
+    )
+    return entries.where(F.col("batch_id").isNotNull())
+
 
 def end_offsets(records: DataFrame) -> DataFrame:
     """The offset after the last record of each partition."""

@@ -1,6 +1,5 @@
 """Folders and object stores as a task sees them, through Arrow's file systems or HTTP."""
 
-import http.client
 import io
 import json
 import os
@@ -11,9 +10,11 @@ import uuid
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import AbstractContextManager, closing, contextmanager, suppress
 from dataclasses import dataclass, field, replace
+from datetime import datetime
 from functools import cache
+from http.client import HTTPConnection, HTTPException, HTTPSConnection
 from typing import BinaryIO, Protocol, Self
-from urllib.parse import quote, urlsplit
+from urllib.parse import quote, urlencode, urlsplit
 from urllib.request import Request, urlopen
 
 import pyarrow as pa
@@ -30,6 +31,7 @@ Qualify = Callable[[str], str]
 TOKEN_HEADER = "X-Auth-Token"
 
 _BUFFER_BYTES = 1 << 20
+_READ_AHEAD_BYTES = 64 << 10
 # Hadoop's scheme, then Arrow's name for the same file system.
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 
@@ -79,7 +81,7 @@ class Root:
 
     def whole_lines(self, name: str, start: int, length: int) -> bytes:
         """The lines that begin in a range of bytes. Adjoining ranges give each line once."""
-        with io.BufferedReader(self.read(name), _BUFFER_BYTES) as source:
+        with io.BufferedReader(self.read(name), _READ_AHEAD_BYTES) as source:
             if start:
                 source.seek(start - 1)
                 source.readline()
@@ -190,44 +192,67 @@ class HttpStore:
             raise ValueError("an upload needs at least one attempt")
 
     def for_tasks(self, qualify: Qualify) -> Self:
+        return self.logged_in()
+
+    def logged_in(self) -> Self:
+        """The store with a fresh token in place of its ``login``."""
         if self.login is None:
             return self
         token = self.login.token(self.timeout_seconds)
         return replace(self, headers={**self.headers, TOKEN_HEADER: token}, login=None)
 
-    def open_connection(self) -> http.client.HTTPConnection:
+    def open_connection(self) -> HTTPConnection:
         url = urlsplit(self.address)
-        kind = http.client.HTTPSConnection if url.scheme == "https" else http.client.HTTPConnection
+        kind = HTTPSConnection if url.scheme == "https" else HTTPConnection
         return kind(url.netloc, timeout=self.timeout_seconds, blocksize=_BUFFER_BYTES)
 
     @contextmanager
     def connect(self, container: str) -> Iterator[Put]:
-        prefix = f"{urlsplit(self.address).path.rstrip('/')}/{quote(container)}"
+        def put(name: str, source: BinaryIO, size: int) -> None:
+            path = f"{self._path_of(container)}/{quote(_checked_name(name))}"
+            self._request(connection, "PUT", path, source, size)
+
+        with closing(self.open_connection()) as connection:
+            yield put
+
+    def objects(self, container: str) -> Iterator[tuple[str, str, int, str, datetime]]:
+        """Name, container, size, etag and upload time of each object, fetched page by page."""
+
+        def page_after(name: str) -> list[dict]:
+            path = f"{self._path_of(container)}?{urlencode({'format': 'json', 'marker': name})}"
+            return json.loads(self._request(connection, "GET", path, io.BytesIO(), 0) or b"[]")
+
         with closing(self.open_connection()) as connection:
-            yield lambda name, source, size: self._put(
-                connection, f"{prefix}/{quote(_checked_name(name))}", source, size
-            )
-
-    def _put(
-        self, connection: http.client.HTTPConnection, path: str, source: BinaryIO, size: int
-    ) -> None:
-        """Send one object, trying again after a broken connection or a busy server."""
+            page = page_after("")
+            while page:
+                for entry in page:
+                    uploaded_at = datetime.fromisoformat(entry["last_modified"])
+                    yield entry["name"], container, entry["bytes"], entry.get("hash"), uploaded_at
+                page = page_after(page[-1]["name"])
+
+    def _path_of(self, container: str) -> str:
+        return f"{urlsplit(self.address).path.rstrip('/')}/{quote(container)}"
+
+    def _request(
+        self, connection: HTTPConnection, method: str, path: str, body: BinaryIO, size: int
+    ) -> bytes:
+        """Return the reply's body, trying again after a broken connection or a busy server."""
         headers = {**self.headers, "Content-Length": str(size)}
         for attempt in range(self.attempts):
             if attempt:
                 time.sleep(self.backoff_seconds * 2 ** (attempt - 1))
-                source.seek(0)
+                body.seek(0)
             try:
-                connection.request("PUT", path, source, headers)
+                connection.request(method, path, body, headers)
                 response = connection.getresponse()
-                response.read()
-            except (OSError, http.client.HTTPException) as error:
+                reply = response.read()
+            except (OSError, HTTPException) as error:
                 connection.close()
                 problem = repr(error)
                 continue
             if 200 <= response.status < 300:
-                return
+                return reply
             problem = f"HTTP {response.status} {response.reason}"
             if response.status < 500 and response.status not in (408, 429):
                 break
-        raise OSError(f"upload of {path} failed: {problem}")
+        raise OSError(f"{method} {path} failed: {problem}")

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventferry import schemas
-from eventferry.functions.times import utc_now
+from eventferry.functions.times import in_utc, utc_now
 from eventferry.operators.joins import sample_of
 from eventferry.operators.ordering import with_sequence
 from eventferry.schemas import PARTITION, POSITION
@@ -264,13 +264,12 @@ class KafkaTopic:
 
     @staticmethod
     def _as_records(rows: DataFrame) -> DataFrame:
-        return rows.selectExpr(
-            "offset AS record_offset",
-            "CAST(partition AS BIGINT) AS record_partition",
+        return rows.select(
+            F.col("offset").alias("record_offset"),
+            F.col("partition").cast("bigint").alias("record_partition"),
             "topic",
-            "key AS record_key",
-            "value AS record_value",
-            "timestampadd(MICROSECOND, unix_micros(timestamp), TIMESTAMP_NTZ'1970-01-01')"
-            " AS record_timestamp",
-            "timestampType AS timestamp_type",
+            F.col("key").alias("record_key"),
+            F.col("value").alias("record_value"),
+            in_utc(F.col("timestamp")).alias("record_timestamp"),
+            F.col("timestampType").alias("timestamp_type"),
         )

@@ -31,9 +31,14 @@ class SilenceAlerts:
     def start(
         self, records: DataFrame, checkpoint: str, trigger: str = DEFAULT_INTERVAL
     ) -> StreamingQuery:
+        """Follow a stream of records."""
         signs = records.select("record_key", "record_timestamp")
         return start_batches(signs, self._update, checkpoint, output=self.alerts, trigger=trigger)
 
+    def read(self) -> DataFrame:
+        """The open and the closed alerts."""
+        return self.alerts.read()
+
     def _update(self, signs: DataFrame, batch_id: int) -> None:
         earlier = self.last_heard.read(as_of=batch_id - 1).selectExpr(
             "key_hex", "last AS first", "last", "false AS is_new"
@@ -110,6 +115,7 @@ class ExportDeadline:
         checkpoint: str,
         trigger: str = DEFAULT_INTERVAL,
     ) -> StreamingQuery:
+        """Follow a stream of log entries and a stream of stored objects."""
         uploads = objects_in(objects, self.container).selectExpr(
             "object_name AS file_path", "uploaded_at"
         )
@@ -131,6 +137,10 @@ class ExportDeadline:
             verdicts, self.table.upsert, checkpoint, output=self.table, trigger=trigger
         )
 
+    def read(self) -> DataFrame:
+        """One row per committed file."""
+        return self.table.read()
+
     @staticmethod
     def _merge(verdicts: DataFrame) -> DataFrame:
         """A match outranks the overdue row that was written before the upload arrived."""

@@ -8,6 +8,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from eventferry.operators.parallelism import SHUFFLE_SETTING, shuffle_width
 from eventferry.sources import folders
 from eventferry.sources.commit_log import last_batch, last_commit
 from eventferry.sources.tables import PartedTable
@@ -123,8 +124,9 @@ def start_batches(
 @contextmanager
 def _stream_defaults(spark: SparkSession, checkpoint: str) -> Iterator[None]:
     """Apply the settings that the session leaves open. A query copies them when it starts."""
-    is_mounted = folders.qualified(spark, checkpoint).startswith("file:")
-    settings = STATE_SETTINGS | (MOUNTED_CHECKPOINT_SETTINGS if is_mounted else {})
+    settings = {**STATE_SETTINGS, SHUFFLE_SETTING: str(shuffle_width(spark))}
+    if folders.qualified(spark, checkpoint).startswith("file:"):
+        settings |= MOUNTED_CHECKPOINT_SETTINGS
     unset = [key for key in settings if spark.conf.get(key, None) is None]
     for key in unset:
         spark.conf.set(key, settings[key])

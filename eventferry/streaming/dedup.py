@@ -27,6 +27,7 @@ class DeduplicatingIngest:
     def start(
         self, records: DataFrame, checkpoint: str, trigger: str = DEFAULT_INTERVAL
     ) -> StreamingQuery:
+        """Follow a stream of records."""
         order = [*ARRIVAL, "topic"]
         ids = events_of(records, ["event_id"], keep=order).where(has_id())
         firsts = first_arrivals(ids, ["event_id"], order)
@@ -35,6 +36,10 @@ class DeduplicatingIngest:
         both = values.unionByName(markers, allowMissingColumns=True)
         return start_batches(both, self._land, checkpoint, output=self.landed, trigger=trigger)
 
+    def read(self) -> DataFrame:
+        """The events landed so far, with their positions."""
+        return self.landed.read()
+
     def _land(self, both: DataFrame, batch_id: int) -> None:
         marked = both.groupBy(*_RECORD).agg(
             F.max("record_value").alias("record_value"), F.max("is_first").alias("is_first")

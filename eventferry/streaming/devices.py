@@ -32,11 +32,16 @@ class DeviceStates:
     def start(
         self, records: DataFrame, checkpoint: str, trigger: str = DEFAULT_INTERVAL
     ) -> StreamingQuery:
+        """Follow a stream of records."""
         states = self._states(events_of(records, ["event_data", "event_time"]))
         return start_batches(
             states, self.table.upsert, checkpoint, output=self.table, trigger=trigger
         )
 
+    def read(self) -> DataFrame:
+        """One row per device."""
+        return self.table.read()
+
     @staticmethod
     def _states(events: DataFrame) -> DataFrame:
         return timed_sightings(events).selectExpr(
@@ -84,6 +89,7 @@ class NewDevices:
     def start(
         self, records: DataFrame, checkpoint: str, trigger: str = DEFAULT_INTERVAL
     ) -> StreamingQuery:
+        """Follow a stream of records, after ``initialize``."""
         described = ["event_id", "event_publisher"]
         events = events_of(records, [*described, "event_data"], keep=ARRIVAL)
         known = feeds.stream_feed(records.sparkSession, self._known, "device_id string")
@@ -99,6 +105,10 @@ class NewDevices:
             new, self.announcements.append, checkpoint, output=self.announcements, trigger=trigger
         )
 
+    def read(self) -> DataFrame:
+        """The announcements so far."""
+        return self.announcements.read()
+
 
 class HeavyDevices:
     """Finds the devices that flood the topic, keeping only a frequent-items sketch as state.
@@ -123,6 +133,7 @@ class HeavyDevices:
     def start(
         self, records: DataFrame, checkpoint: str, trigger: str = DEFAULT_INTERVAL
     ) -> StreamingQuery:
+        """Follow a stream of records."""
         most_possible = math.ceil(1 / (self.share - self.error))
         counters = max(math.ceil(self.COUNTERS_PER_INVERSE_ERROR / self.error), most_possible)
         summary = sightings(events_of(records, ["event_data"])).agg(

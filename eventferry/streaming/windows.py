@@ -16,7 +16,7 @@ from eventferry.functions.fields import valid_time
 from eventferry.functions.times import interval_text, slot_start
 from eventferry.jobs.ingest import json_table
 from eventferry.operators.decode import decode, events_of, timed_sightings
-from eventferry.schemas import ARRIVAL, POSITIONED_EVENT
+from eventferry.schemas import ARRIVAL, POSITION, POSITIONED_EVENT
 from eventferry.sources.tables import UpsertTable
 from eventferry.streaming.control import DEFAULT_INTERVAL, cached, start_batches
 from eventferry.streaming.state import touched_keys
@@ -59,20 +59,35 @@ class WindowCounts:
     def start(
         self, records: DataFrame, checkpoint: str, trigger: str = DEFAULT_INTERVAL
     ) -> StreamingQuery:
-        events = decode(records, keep=ARRIVAL).withColumn("event_ts", valid_time("eventTime"))
+        """Follow a stream of records."""
+        events = self._with_reason(records)
+        return start_batches(events, self._count, checkpoint, output=self.counts, trigger=trigger)
+
+    def read(self) -> DataFrame:
+        """The counts so far, the newest windows included."""
+        return self.counts.read()
+
+    def _with_reason(self, records: DataFrame) -> DataFrame:
+        """Only the few records with a ``reason`` to be set aside keep their value."""
+        events = events_of(records, ["event_publisher", "event_time"], [*ARRIVAL, "record_value"])
         delay = F.col("record_timestamp") - F.col("event_ts")
         is_late = delay > F.lit(self.late_after)
-        reason = F.when(delay.isNull(), "no_valid_time").when(is_late, "late")
-        judged = events.withColumn("reason", reason)
-        return start_batches(judged, self._count, checkpoint, output=self.counts, trigger=trigger)
+        kept_value = F.when(F.col("reason").isNotNull(), F.col("record_value"))
+        return (
+            events.withColumn("event_ts", valid_time())
+            .withColumn("reason", F.when(delay.isNull(), "no_valid_time").when(is_late, "late"))
+            .withColumn("record_value", kept_value)
+            .select(*POSITION, "event_publisher", "event_ts", "reason", "record_value")
+        )
 
     def _count(self, events: DataFrame, batch_id: int) -> None:
         has_reason = F.col("reason").isNotNull()
         with cached(events):
-            self.set_aside.append(events.where(has_reason).select(self.SET_ASIDE.names), batch_id)
+            unusual = decode(events.where(has_reason), keep=["reason", *POSITION])
+            self.set_aside.append(unusual, batch_id)
             counted = events.where(F.col("event_ts").isNotNull()).select(
                 slot_start(F.col("event_ts"), self.width).alias("window_start"),
-                F.col("eventPublisher").alias("event_publisher"),
+                "event_publisher",
                 (~has_reason).cast("bigint").alias("on_time_count"),
                 has_reason.cast("bigint").alias("late_count"),
             )
@@ -108,6 +123,7 @@ class ActiveDevices:
     def start(
         self, records: DataFrame, checkpoint: str, trigger: str = DEFAULT_INTERVAL
     ) -> StreamingQuery:
+        """Follow a stream of records."""
         window = F.window("event_ts", interval_text(self.width), interval_text(self.slide))
         seen = _sightings_of(records).select(window["start"].alias("window_start"), "device_id")
         counted = seen.withColumn("device_id", F.explode(F.array("device_id", F.lit(None))))
@@ -120,6 +136,10 @@ class ActiveDevices:
             changes, self.table.upsert, checkpoint, output=self.table, trigger=trigger
         )
 
+    def read(self) -> DataFrame:
+        """The counts so far, the newest windows included."""
+        return self.table.read()
+
     @staticmethod
     def _merge(changes: DataFrame) -> DataFrame:
         sightings = F.max("sightings").alias("sightings")
@@ -163,9 +183,14 @@ class DeviceSessions:
     def start(
         self, records: DataFrame, checkpoint: str, trigger: str = DEFAULT_INTERVAL
     ) -> StreamingQuery:
+        """Follow a stream of records."""
         pieces = _sightings_of(records).selectExpr(
             "device_id", "event_ts AS session_start", "event_ts AS session_end", "1L AS sightings"
         )
         return start_batches(
             pieces, self.table.upsert, checkpoint, output=self.table, trigger=trigger
         )
+
+    def read(self) -> DataFrame:
+        """The sessions so far, open ones included."""
+        return self.table.read()

@@ -11,8 +11,9 @@ from tests.support import settings
 
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
+    """A local session that, like a cluster, tries a failed task again."""
     session = build_session(
-        "local[*]",
+        "local[*, 2]",
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "6g",

@@ -244,7 +244,8 @@ def _records(rng: random.Random) -> list[tuple]:
         key = _mostly(rng, b"device", [None, b"", b"\xff", b"\x7f", b"gw1", b"GW1", b"gw2"])
         stamp = _mostly(rng, time, [time, time - timedelta(hours=30)])
         value = None if rng.random() < 0.05 else value
-        rows.append(record(next_offset[place], value, stamp, partition=partition, key=key, topic=topic))
+        offset = next_offset[place]
+        rows.append(record(offset, value, stamp, partition=partition, key=key, topic=topic))
     rows.append(record(2**40, event_value("same"), partition=2))
     rng.shuffle(rows)
     return rows
@@ -329,6 +330,7 @@ def _offset_log(rng: random.Random) -> list[tuple]:
 def _any_rows(rng: random.Random) -> list[tuple]:
     values = [None, 0.1 + 0.2, -0.0, 5e-324, 1.7976931348623157e308]
     values += map(float, ("nan", "inf", "-inf"))
-    times = [None, START, datetime(2025, 3, 9, 2, 30, 0, 1), datetime(1, 1, 2), datetime(1582, 10, 10)]
+    times = [None, START, datetime(2025, 3, 9, 2, 30, 0, 1)]
+    times += [datetime(1, 1, 2), datetime(1582, 10, 10)]
     choices = [[1, 2], times, [None, 5, -(2**63)], ODD_TEXTS, values, ['{"k": 1}', *ODD_TEXTS]]
     return [tuple(map(rng.choice, choices)) for _ in range(100)]

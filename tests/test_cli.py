@@ -1,24 +1,37 @@
 """Every subcommand, driven through the command line against folders."""
 
 import shlex
+from functools import partial
 
 import pytest
 
 from eventferry import cli
+from eventferry.cli.jobs import TRACKERS
 from eventferry.sources.dataset import Dataset
+from eventferry.sources.feeds import deliver
+from eventferry.sources.files import list_objects
+from eventferry.sources.stores import FolderStore
 from eventferry.sources.topics import FolderTopic
-from tests.support import bag, column, folder_bytes
+from tests.support import bag, column, folder_bytes, tuples
 
+CAPTURED = "--record-folder DATA/topic_records.parquet"
+OFFSET_LOG = "--offset-log DATA/checkpoint_offsets.parquet"
+TOPIC = "--record-folder TMP/topic"
+LANDING = "--landing TMP/in"
+STORE = "--store TMP/store"
+ONCE = "--checkpoint TMP/checkpoint --once"
+CONSUME_ALL = f"{CAPTURED} {ONCE} --start earliest"
 
-@pytest.fixture
-def run(spark, captured_dir, tmp_path):
-    """Run a command line in which DATA and TMP stand for the dataset and a fresh folder."""
 
-    def run_line(line):
-        words = [word.replace("DATA", captured_dir) for word in shlex.split(line)]
-        cli.main([word.replace("TMP", str(tmp_path)) for word in words])
+def run_line(line, data_dir, folder):
+    """Run a command line in which DATA and TMP stand for the dataset and a folder to write to."""
+    words = [word.replace("DATA", data_dir) for word in shlex.split(line)]
+    cli.main([word.replace("TMP", str(folder)) for word in words])
 
-    return run_line
+
+@pytest.fixture
+def run(spark, captured_dir, tmp_path):
+    return partial(run_line, data_dir=captured_dir, folder=tmp_path)
 
 
 @pytest.fixture
@@ -26,41 +39,101 @@ def data(spark, captured_dir):
     return Dataset(spark, captured_dir)
 
 
-CAPTURED = "--record-folder DATA/topic_records.parquet"
-ONCE = "--checkpoint TMP/checkpoint --once"
-
-
 def line_count(folder):
     files = folder_bytes(folder).items()
     return sum(content.count(b"\n") for name, content in files if f"/{name}".count("/part-"))
 
 
-def test_from_readings_to_store_and_archive(spark, run, data, tmp_path):
+@pytest.fixture(scope="module")
+def deployment(spark, captured_dir, tmp_path_factory):
+    """The readings after they were published, ingested, exported and archived."""
+    folder = tmp_path_factory.mktemp("deployment")
+    for line in [
+        f"publish --table DATA/device_readings.parquet {TOPIC} --first-counter 1",
+        f"ingest {TOPIC} {LANDING} {ONCE} --start earliest --metrics TMP/metrics",
+        f"export-commits {LANDING} {STORE} --output TMP/ledger --checkpoint TMP/export --once",
+        f"archive {LANDING} --output TMP/archive",
+    ]:
+        run_line(line, captured_dir, folder)
+    return folder
+
+
+def test_from_readings_to_store_and_archive(spark, data, deployment):
+    run = partial(run_line, data_dir=data.folder, folder=deployment)
     readings = data.table("device_readings").count()
-    run("publish --table DATA/device_readings.parquet --record-folder TMP/topic --first-counter 1")
-    run(f"ingest --record-folder TMP/topic --landing TMP/in {ONCE} --start earliest --metrics TMP/m")
-    run("export --landing TMP/in --store TMP/store --container all")
-    run("export-commits --landing TMP/in --store TMP/store --output TMP/l --checkpoint TMP/c --once")
-    run("compact --landing TMP/in --output TMP/compacted")
-    run("archive --landing TMP/in --output TMP/archive")
-    for folder in ("store/all", "store/landing", "compacted"):
-        assert line_count(tmp_path / folder) == readings
-    counters = column(spark.read.parquet(str(tmp_path / "archive")), "event_offset")
+    run(f"export {LANDING} {STORE} --container all")
+    run(f"export --committed TMP/in {STORE} --container logged")
+    run(f"compact {LANDING} --output TMP/compacted")
+    for folder in ("store/all", "store/logged", "store/landing", "compacted"):
+        assert line_count(deployment / folder) == readings
+    counters = column(spark.read.parquet(str(deployment / "archive")), "event_offset")
     assert sorted(map(int, counters)) == list(range(1, readings + 1))
-    assert column(spark.read.json(str(tmp_path / "m")), "total_records") == [readings]
+    assert column(spark.read.json(str(deployment / "metrics")), "total_records") == [readings]
+
+    again = "--record-folder TMP/again"
+    run(f"replay --archive TMP/archive {again}")
+    run(f"publish --table DATA/device_readings.parquet {again} --batched")
+    run(f"recover {again} --old-landing TMP/in --landing TMP/new --checkpoint TMP/recovery --once")
+    on_topic = FolderTopic(str(deployment / "again")).read(spark).count()
+    assert 0 < line_count(deployment / "new") == on_topic - readings
+
+
+@pytest.fixture
+def report(spark, data, deployment, tmp_path):
+    """Run a report on the deployment and read its stored result."""
+
+    def stored_report(line):
+        run_line(f"report {line} --output {tmp_path}/report", data.folder, deployment)
+        return spark.read.parquet(f"{tmp_path}/report")
+
+    return stored_report
 
-    run("replay --archive TMP/archive --record-folder TMP/topic")
-    run("publish --table DATA/device_readings.parquet --record-folder TMP/topic --batched")
-    run("recover --record-folder TMP/topic --old-landing TMP/in --landing TMP/new --checkpoint TMP/n --once")
-    on_topic = FolderTopic(str(tmp_path / "topic")).read(spark).count()
-    assert 0 < line_count(tmp_path / "new") == on_topic - 2 * readings
+
+@pytest.mark.parametrize(
+    ("line", "expected"),
+    [
+        (f"commit-audit {LANDING}", "status = IF(file_path LIKE '%.json', 'ok', 'other')"),
+        (f"export-backlog {LANDING} {STORE}", "files_landed + files_exported > 0"),
+        (f"event-copies {TOPIC} {LANDING} --archive TMP/archive", "folder_copies = topic_copies"),
+        (f"landed-lines {LANDING}", "readable AND line_number > 0"),
+        (f"file-index {LANDING}", "line_count > 0 AND unreadable_lines = 0"),
+        (f"partition-skew {TOPIC}", "top_key_records = record_count"),
+        (f"lag {CAPTURED} {OFFSET_LOG}", "log_end_offset > 0"),
+        ("producer-runs --archive TMP/archive", "run_number = 1 AND first_counter = 1"),
+        ("dropout-risk --archive TMP/archive --week-from 2025-03-22", "risk BETWEEN 0 AND 1"),
+    ],
+    ids=lambda text: text.split()[0],
+)
+def test_reports_read_a_live_deployment(report, line, expected):
+    assert set(tuples(report(line).selectExpr(expected))) == {(True,)}
+
+
+def test_resuming_asks_the_store_what_it_holds(spark, data, deployment, tmp_path):
+    line = f"export-resume {LANDING} --store {tmp_path}/store --output {tmp_path}/listing"
+    run_line(line, data.folder, deployment)
+    [stored] = (tmp_path / "store/landing").iterdir()
+    intact, written = stored.read_bytes(), stored.stat().st_mtime_ns
+    run_line(line, data.folder, deployment)
+    assert stored.stat().st_mtime_ns == written
+    stored.write_bytes(intact[::-1])
+    run_line(line, data.folder, deployment)
+    assert stored.read_bytes() == intact
+
+
+def test_the_deadline_watch_follows_a_real_commit_log(spark, data, deployment, report):
+    uploads = list_objects(spark, FolderStore(str(deployment / "store")), "landing")
+    deliver(uploads, str(deployment / "uploads"))
+    watch = f"export-deadline {LANDING} --uploads TMP/uploads --output TMP/deadlines"
+    run_line(f"{watch} --checkpoint TMP/watch --once", data.folder, deployment)
+    assert column(report("tracked export-deadline --table TMP/deadlines"), "overdue") == [False]
 
 
 def test_any_table_under_its_own_schema(spark, run, data, tmp_path):
     topic = "--record-folder TMP/topic --topic clicks --partitions 3"
     run(f"publish-rows --table DATA/events.parquet {topic} --key-column user_id --order-by ts")
     run(f"ingest {topic} --landing TMP/in {ONCE} --start earliest --schema 'event_id bigint'")
-    assert bag(spark.read.json(str(tmp_path / "in"))) == bag(data.table("events").select("event_id"))
+    landed = spark.read.json(str(tmp_path / "in"))
+    assert bag(landed) == bag(data.table("events").select("event_id"))
 
 
 def test_streamed_publish(spark, run, data, tmp_path):
@@ -85,14 +158,15 @@ def test_services_deliver_the_topic_by_their_second_start(run, data, tmp_path, c
 @pytest.mark.parametrize(
     "line",
     [
-        *(f"track {what} {CAPTURED} {ONCE} --start earliest --output TMP/out" for what in cli.TRACKERS),
-        f"capture {CAPTURED} {ONCE} --start earliest --topic devices,Devices --output TMP/out",
-        f"device-table {CAPTURED} {ONCE} --start earliest --output TMP/out",
-        f"take-over {CAPTURED} {ONCE} --offset-log DATA/checkpoint_offsets.parquet --landing TMP/out",
-        f"backfill {CAPTURED} --offset-log DATA/checkpoint_offsets.parquet --output TMP/out",
+        *(f"track {what} {CONSUME_ALL} --output TMP/out" for what in TRACKERS),
+        f"capture {CONSUME_ALL} --topic devices,Devices --output TMP/out",
+        f"device-table {CONSUME_ALL} --output TMP/out",
+        f"take-over {CAPTURED} {ONCE} {OFFSET_LOG} --landing TMP/out",
+        f"backfill {CAPTURED} {OFFSET_LOG} --output TMP/out",
         "export --file-table DATA/landed_files.parquet --store TMP/out",
         "export-resume --file-table DATA/landed_files.parquet --store TMP/out"
         " --listing DATA/stored_objects.parquet --output TMP/listing",
+        f"merge {CAPTURED} --archive DATA/landed_events.parquet --output TMP/out",
         "plan consumer_lag DATA --output TMP/out",
     ],
     ids=lambda line: line.partition(" --")[0],
@@ -105,3 +179,10 @@ def test_command_writes_its_output(run, tmp_path, line):
 def test_a_topic_is_either_on_a_broker_or_in_a_folder(run):
     with pytest.raises(SystemExit):
         run(f"ingest {CAPTURED} --brokers broker.example:9092 --landing TMP/in {ONCE}")
+
+
+@pytest.mark.parametrize("words", [[], ["report"], ["ingest"], ["report", "lag"], ["plan"]])
+def test_help(words, capsys):
+    with pytest.raises(SystemExit, match="0"):
+        cli.main([*words, "--help"])
+    assert capsys.readouterr().out.startswith("usage: eventferry")

@@ -21,7 +21,10 @@ def with_devices(devices):
 
 # A record's value, then the line that it lands as; None where the value is unreadable.
 CASES = [
-    (with_devices('[{"deviceId":1},{"deviceId":2}]'), with_devices('[{"deviceId":"1"},{"deviceId":"2"}]')),
+    (
+        with_devices('[{"deviceId":1},{"deviceId":2}]'),
+        with_devices('[{"deviceId":"1"},{"deviceId":"2"}]'),
+    ),
     (with_devices("[]"), with_devices("[]")),
     (with_devices("[null]"), with_devices("[null]")),
     (with_devices('[{"age":"7","name":"a"}]'), with_devices('[{"name":"a"}]')),
@@ -124,7 +127,7 @@ wire_events = st.fixed_dictionaries(
 @given(st.lists(wire_events, min_size=5, max_size=20))
 def test_decoding_undoes_encoding_but_reads_numbers_as_text(spark, events):
     rows = spark.createDataFrame(events, WIRE_EVENT).select(F.struct("*").alias("sent"))
-    records = rows.select(F.col("sent").cast(EVENT), encode_json(F.col("sent")).alias("record_value"))
+    records = rows.select(rows.sent.cast(EVENT), encode_json(rows.sent).alias("record_value"))
     decoded = decode(records, keep=["sent", "record_value"]).collect()
     assert [json.loads(row.record_value) for row in decoded] == events
     assert [row[2:] for row in decoded] == [tuple(row.sent) for row in decoded]

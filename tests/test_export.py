@@ -20,7 +20,8 @@ from eventferry.streaming.control import AVAILABLE_NOW, LostCheckpointError, cat
 from tests.samples import event_value, landed_file, record, table
 from tests.support import column, folder_bytes, forget_last_commit, settings, tuples
 
-EXPORTED = {"a.json": b"{}\n", "_b.json": b"\xff\x00", ".c.json": b"{}\n", "사본 [1]%20+#.json": b""}
+EXPORTED = {"a.json": b"{}\n", "_b.json": b"\xff\x00", ".c.json": b"{}\n"}
+EXPORTED["사본 [1]%20+#.json"] = b""
 LEFT_OUT = {"A.JSON": b"{}", "a.json.gz": gzip.compress(b"{}"), "old/d.json": b"{}"}
 
 

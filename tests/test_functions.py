@@ -74,7 +74,8 @@ def test_only_top_level_json_files_are_exportable(spark):
 
 
 def test_object_urls_are_not_escaped_and_never_lack_a_part(spark):
-    urls = [object_url("https://store.example/v1/", "c", F.lit(name)) for name in ("a %#.json", None)]
+    names = ("a %#.json", None)
+    urls = [object_url("https://store.example/v1/", "c", F.lit(name)) for name in names]
     assert values(spark, *urls) == ["https://store.example/v1/c/a %#.json", None]
     with pytest.raises(ValueError):
         object_url("https://store.example", "", F.lit("a"))

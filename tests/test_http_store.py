@@ -1,11 +1,14 @@
 """The requests that ``HttpStore`` makes, seen by a stand-in for the connection."""
 
 import io
+import json
+from dataclasses import replace
+from datetime import datetime
 from types import SimpleNamespace
 
 import pytest
 
-from eventferry.sources.stores import HttpStore
+from eventferry.sources.stores import HttpStore, PasswordLogin
 
 # Made up for the test.
 TOKEN = "not-a-real-token"
@@ -13,7 +16,7 @@ STORE = HttpStore("https://store.example/v1/acct/", {"X-Auth-Token": TOKEN}, bac
 
 
 class Connection:
-    """Answers each request with the next status, or raises it if it is an error."""
+    """Answers each request with the next status or JSON list, or raises it if it is an error."""
 
     def __init__(self, answers):
         self.answers = list(answers)
@@ -26,6 +29,8 @@ class Connection:
         answer = self.answers.pop(0)
         if isinstance(answer, Exception):
             raise answer
+        if isinstance(answer, list):
+            return SimpleNamespace(status=200, read=json.dumps(answer).encode)
         return SimpleNamespace(status=answer, reason="", read=bytes)
 
     def close(self):
@@ -68,3 +73,38 @@ def test_the_connection_follows_the_address_and_the_token_stays_out_of_logs():
     assert TOKEN not in repr(STORE)
     with pytest.raises(ValueError):
         HttpStore("store.example")
+
+
+def test_a_container_is_listed_page_by_page(monkeypatch):
+    def page(*names):
+        stamp = "2025-03-01T10:00:00.250000"
+        return [{"name": name, "bytes": 2, "hash": "e", "last_modified": stamp} for name in names]
+
+    connection = Connection([page("a", "b&+"), 503, page("c"), 204])
+    monkeypatch.setattr(HttpStore, "open_connection", lambda _: connection)
+    described = ("landing", 2, "e", datetime(2025, 3, 1, 10, 0, 0, 250_000))
+    assert list(STORE.objects("landing")) == [(name, *described) for name in ("a", "b&+", "c")]
+    markers = [path.partition("?format=json&marker=")[2] for _, path, _, _ in connection.requests]
+    assert markers == ["", "b%26%2B", "b%26%2B", "c"]
+
+
+def test_tasks_get_a_fresh_token_and_never_the_password(monkeypatch):
+    requests = []
+
+    def identity_service(request, timeout):
+        requests.append((request.get_method(), request.full_url, json.loads(request.data)))
+        return io.BytesIO(json.dumps({"access": {"token": {"id": str(len(requests))}}}).encode())
+
+    monkeypatch.setattr("eventferry.sources.stores.urlopen", identity_service)
+    # An account made up for the test.
+    login = PasswordLogin("https://identity.example/v2.0/", "tenant", "user", "not-a-password")
+    store = replace(STORE, headers={}, login=login)
+    sent = [store.for_tasks(str) for _ in range(2)]
+    assert [(each.login, each.headers["X-Auth-Token"]) for each in sent] == [
+        (None, "1"),
+        (None, "2"),
+    ]
+    account = {"username": "user", "password": "not-a-password"}
+    body = {"auth": {"tenantId": "tenant", "passwordCredentials": account}}
+    assert requests[0] == ("POST", "https://identity.example/v2.0/tokens", body)
+    assert login.password not in repr(store)

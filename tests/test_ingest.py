@@ -3,6 +3,7 @@
 import json
 import logging
 import os
+import shutil
 import signal
 import threading
 from datetime import timedelta
@@ -20,6 +21,7 @@ from eventferry.sources.topics import EARLIEST, LATEST, FolderTopic
 from eventferry.streaming.control import (
     AVAILABLE_NOW,
     LostCheckpointError,
+    LostOutputError,
     catch_up,
     finish,
     run_until_stopped,
@@ -112,7 +114,9 @@ def test_an_existing_checkpoint_overrides_latest(arrive, run):
     assert run(LATEST) == ["0/0", "0/1"]
 
 
-def test_a_lost_checkpoint_is_refused_and_then_recovered(spark, topic, landing, arrive, run, tmp_path):
+def test_a_lost_checkpoint_is_refused_and_then_recovered(
+    spark, topic, landing, arrive, run, tmp_path
+):
     arrive(0, 1)
     run()
     arrive(2)
@@ -129,6 +133,23 @@ def test_a_lost_checkpoint_is_refused_and_then_recovered(spark, topic, landing,
     assert folder_bytes(landing) == before
 
 
+def test_a_checkpoint_restored_from_an_old_backup_is_refused(arrive, run, checkpoint):
+    arrive(0)
+    run()
+    backup = shutil.copytree(checkpoint, f"{checkpoint}-backup")
+    arrive(1)
+    run()
+    with pytest.raises(LostCheckpointError):
+        run(checkpoint=backup)
+
+
+def test_a_used_checkpoint_is_refused_for_another_folder(spark, topic, arrive, run, checkpoint):
+    arrive(0)
+    run()
+    with pytest.raises(LostOutputError):
+        ingest.start_ingest(topic.stream(spark, checkpoint), f"{checkpoint}-landing", checkpoint)
+
+
 @pytest.fixture
 def offset_log(spark):
     """A consumer that started at offset 1, finished up to 2 and died on the way to 4."""
@@ -137,11 +158,15 @@ def offset_log(spark):
     return table(spark, "checkpoint_offsets", rows)
 
 
-def test_takeover_redoes_the_unfinished_batch_once(spark, topic, landing, checkpoint, arrive, offset_log):
+def test_takeover_redoes_the_unfinished_batch_once(
+    spark, topic, landing, checkpoint, arrive, offset_log
+):
     arrive(0, 1, 2, 3)
     arrive(0, partition=1)
     for _ in range(2):
-        finish(recovery.start_takeover(topic, offset_log, landing, checkpoint, trigger=AVAILABLE_NOW))
+        finish(
+            recovery.start_takeover(topic, offset_log, landing, checkpoint, trigger=AVAILABLE_NOW)
+        )
     assert column(read_landed(spark, landing), "eventId") == ["0/2", "0/3", "1/0"]
 
 
@@ -207,7 +232,9 @@ def test_errors_are_raised(spark, topic, landing, checkpoint, arrive):
         run_until_stopped(ingest.land_json(broken, landing, checkpoint))
 
 
-def test_progress_goes_on_across_restarts_and_warns(spark, topic, landing, checkpoint, arrive, caplog):
+def test_progress_goes_on_across_restarts_and_warns(
+    spark, topic, landing, checkpoint, arrive, caplog
+):
     folder = f"{landing}-metrics"
     arrive(0, 1, 2)
     for offsets in [(), (3, 4), (5,)]:
@@ -216,9 +243,11 @@ def test_progress_goes_on_across_restarts_and_warns(spark, topic, landing, check
         records = recorder.observe(topic.stream(spark, checkpoint, LATEST))
         with recorder.recording():
             finish(ingest.start_ingest(records, landing, checkpoint, trigger=AVAILABLE_NOW))
-    metrics = recorder.read().select("batch_id", "input_records", "total_records", "backlog_records")
+    counts = ["input_records", "total_records", "backlog_records"]
+    metrics = recorder.read().select("batch_id", *counts)
     assert sorted(tuples(metrics)) == [(0, 0, 0, 0), (1, 2, 2, 0), (2, 1, 3, 0)]
-    assert [entry.levelno for entry in caplog.records if "eventferry" in entry.name] == [logging.WARNING] * 3
+    levels = [entry.levelno for entry in caplog.records if "eventferry" in entry.name]
+    assert levels == [logging.WARNING] * 3
 
 
 def test_backlog_of_a_broker_is_the_distance_between_its_positions():

@@ -16,10 +16,11 @@ from pyspark.sql.datasource import (
 )
 
 from eventferry.jobs.publish import publish_rows
-from eventferry.schemas import END_OFFSET, RECORD
+from eventferry.schemas import END_OFFSET, OFFSET_LOG, RECORD
+from eventferry.sources.offsets import committed_offsets, read_offset_log, starting_offsets
 from eventferry.sources.topics import KafkaTopic
 from eventferry.streaming.control import AVAILABLE_NOW, finish, start_batches
-from tests.support import folder_bytes, settings, tuples
+from tests.support import folder_bytes, forget_last_commit, settings, tuples
 
 BROKERS = "broker.example:9092"
 STAMP = datetime(2025, 3, 9, 2, 30)
@@ -45,10 +46,10 @@ def connector(spark):
 
     class StreamReader(Echo, DataSourceStreamReader):
         def initialOffset(self):
-            return {"n": 0}
+            return {"devices": {"3": 42}}
 
         def latestOffset(self):
-            return {"n": 1}
+            return {"devices": {"3": 43, "4": int(self.options.get("added", 0))}}
 
     class Writer(DataSourceWriter):
         def __init__(self, options):
@@ -124,6 +125,25 @@ def test_saved_offsets_cover_every_partition(spark, checkpoint, offsets):
     assert start == {"devices": {"0": -2, "1": 50, "2": -2}}
 
 
+def test_a_consumers_checkpoint_reads_as_an_offset_log(spark, checkpoint):
+    for added in ("5", "9"):
+        stream = KafkaTopic(BROKERS, options={"added": added}).stream(spark, checkpoint)
+        stream_options(stream, checkpoint)
+    forget_last_commit(checkpoint)
+    # The connector keeps its start position in this form, which the stand-in does not.
+    Path(checkpoint, "sources/0").mkdir(parents=True, exist_ok=True)
+    Path(checkpoint, "sources/0/0").write_text('\0v1\n{"devices":{"3":42}}')
+
+    log = read_offset_log(spark, checkpoint)
+    assert log.dtypes == spark.createDataFrame([], OFFSET_LOG).dtypes
+    assert sorted(tuples(log.where("committed_at IS NULL").select("batch_id", "end_offset"))) == [
+        (1, 9),
+        (1, 43),
+    ]
+    assert sorted(tuples(committed_offsets(log))) == [("devices", 3, 43), ("devices", 4, 5)]
+    assert tuples(starting_offsets(log)) == [("devices", 3, 42)]
+
+
 def test_a_bounded_read_is_assigned_only_the_listed_partitions(spark, offsets):
     options = json.loads(KafkaTopic(BROKERS).read(spark, before=offsets).first().record_value)
     assert json.loads(options["assign"]) == {"devices": [1]}
@@ -138,6 +158,7 @@ def test_an_ordered_send_gives_each_key_to_one_producer(spark, tmp_path, many_ch
     publish_rows(rows, topic, "device", order_by=["time"])
     tasks = [json.loads(saved) for saved in folder_bytes(tmp_path).values()]
     assert all(task["options"]["topic"] == "devices" for task in tasks)
+    sent = [task["pairs"] for task in tasks]
     for device in range(3):
-        times = [[row["time"] for key, row in task["pairs"] if key == str(device)] for task in tasks]
+        times = [[row["time"] for key, row in pairs if key == str(device)] for pairs in sent]
         assert list(filter(None, times)) == [sorted(-n for n in range(device, 60, 3))]

@@ -184,7 +184,7 @@ def sighting_times(data_dir):
 def test_clusters_are_stable_and_beat_grouping_by_busiest_quarter(spark, data_dir):
     rows = sorted(tuples(archive.device_activity_clusters(spark, data_dir)))
     times = dict(sorted(sighting_times(data_dir).items()))
-    quarters = [np.bincount([t.hour // 6 for t in stamps], minlength=4) for stamps in times.values()]
+    quarters = [np.bincount([t.hour // 6 for t in times[device]], minlength=4) for device in times]
     shares = np.array([counts / counts.sum() for counts in quarters])
     assert [row[0] for row in rows] == list(times)
     assert np.allclose([row[1:5] for row in rows], shares)
@@ -211,7 +211,8 @@ def test_dropout_risk_equals_a_fit_by_newtons_method(spark, data_dir):
         for device, stamps in sorted(times.items()):
             ages = [(cutoff - stamp.date()).days for stamp in stamps]
             if max(ages) > 0:
-                recent, idle = sum(0 < age <= 7 for age in ages), min(age for age in ages if age > 0)
+                recent = sum(0 < age <= 7 for age in ages)
+                idle = min(age for age in ages if age > 0)
                 yield device, recent, idle, not any(-7 < age <= 0 for age in ages)
 
     def design(rows):

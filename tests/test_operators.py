@@ -44,7 +44,8 @@ def test_sequence_equals_row_number(skewed, keys, input_partitions):
 
 
 def test_sequence_splits_a_flood_of_equal_rows(spark):
-    numbered = with_sequence(spark.range(0, 800, 1, 8).select(F.lit(1).alias("same")), "n", ["same"])
+    flood = spark.range(0, 800, 1, 8).select(F.lit(1).alias("same"))
+    numbered = with_sequence(flood, "n", ["same"])
     assert column(numbered, "n") == list(range(800))
     assert len(numbered.inputFiles()) > 4
 
@@ -64,18 +65,20 @@ def test_preceding_equals_a_running_window(skewed, extreme):
     rows = skewed.withColumn("value", F.hash("position")).withColumn(
         "position", F.expr("position DIV 3")
     )
-    earlier = Window.partitionBy("key").orderBy("position").rangeBetween(Window.unboundedPreceding, -1)
+    in_order = Window.partitionBy("key").orderBy("position")
+    earlier = in_order.rangeBetween(Window.unboundedPreceding, -1)
     blocked = with_preceding(
-        rows, "seen", extreme, F.col("value"), keys=["key"], position=F.col("position"), block_bits=4
+        rows, "seen", extreme, rows.value, keys=["key"], position=rows.position, block_bits=4
     )
     assert bag(blocked) == bag(rows.withColumn("seen", extreme("value").over(earlier)))
 
 
-@pytest.mark.parametrize("value", ["value", "CAST(position DIV 2500 AS INT)"], ids=["short", "long"])
+@pytest.mark.parametrize("value", ["value", "int(position DIV 2500)"], ids=["short", "long"])
 def test_runs_join_up_across_chunks(skewed, value):
     rows = skewed.withColumn("value", F.expr(value))
     expected = []
-    for key, members in rows.groupBy("key").agg(F.collect_list(F.struct("position", "value"))).collect():
+    groups = rows.groupBy("key").agg(F.collect_list(F.struct("position", "value")))
+    for key, members in groups.collect():
         runs = [list(run) for _, run in groupby(sorted(members), lambda row: row.value)]
         for number, (run, after) in enumerate(zip(runs, [*runs[1:], [None]]), 1):
             negative = sum(row.position < 0 for row in run)

@@ -1,3 +1,5 @@
+"""Publishing to a folder topic, with readings made up for the tests."""
+
 import json
 from datetime import timedelta
 
@@ -34,7 +36,8 @@ def test_the_wire_form(spark, topic):
     producer = publish.Producer(publisher="gw", key="k", first_counter=7)
     publish.publish_readings(readings(spark, 4), topic, producer)
     [row] = topic.read(spark).collect()
-    assert (row.record_offset, row.record_partition, row.topic, row.record_key) == (0, 0, "devices", b"k")
+    assert (row.topic, row.record_partition, row.record_offset) == ("devices", 0, 0)
+    assert row.record_key == b"k"
     event = json.loads(row.record_value)
     assert list(event.items())[1:] == [
         ("eventOffset", 7),
@@ -66,8 +69,10 @@ def test_a_failed_send_fails_the_job(spark, tmp_path):
 def test_envelopes_are_cut_by_slot_and_size(spark, topic):
     rows = readings(spark, 0, 1, 2, 3, 4, 10, 25)
     publish.publish_batched(rows, topic, slot=timedelta(seconds=10), max_entries=2)
-    shapes = [(e["eventOffset"], e["eventTime"][-2:], len(e["data"]["devices"])) for e in sent(spark, topic)]
-    assert shapes == [(100, "00", 2), (101, "00", 2), (102, "00", 1), (103, "10", 1), (104, "20", 1)]
+    events = sent(spark, topic)
+    assert [event["eventOffset"] for event in events] == [100, 101, 102, 103, 104]
+    assert [event["eventTime"][-2:] for event in events] == ["00", "00", "00", "10", "20"]
+    assert [len(event["data"]["devices"]) for event in events] == [2, 2, 1, 1, 1]
 
 
 def test_ingesting_a_replay_gives_the_archive_back(spark, topic, awkward_dir):

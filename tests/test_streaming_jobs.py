@@ -64,18 +64,18 @@ def assert_result(rows, sql, data):
 
 def test_deduplication(spark, data, out, feed):
     job = feed(DeduplicatingIngest(spark, out), in_time_order(data))
-    assert_result(line_headers(job.landed.read(), POSITION), streams_sql.FIRST_COPIES, data)
+    assert_result(line_headers(job.read(), POSITION), streams_sql.FIRST_COPIES, data)
 
 
 def test_a_copy_stamped_earlier_but_arriving_later_is_still_dropped(spark, out, feed):
     copies = [record(0, event_value("e")), record(1, event_value("e"), START - timedelta(days=9))]
     waves = [table(spark, "topic_records", [copy]) for copy in copies]
-    assert column(feed(DeduplicatingIngest(spark, out), waves).landed.read(), "record_offset") == [0]
+    assert column(feed(DeduplicatingIngest(spark, out), waves).read(), "record_offset") == [0]
 
 
 def test_quarantine_keeps_the_original_records(spark, data, out, feed):
     job = feed(ValidatingIngest(spark, f"{out}/ok", f"{out}/bad"), shuffled(data))
-    landed, quarantined = job.landed.read(), job.quarantine.read()
+    landed, quarantined = job.read(), job.quarantine.read()
     assert bag(landed.select(*POSITION)) + bag(quarantined.select(*POSITION)) == bag(
         data.records().select(*POSITION)
     )
@@ -85,7 +85,7 @@ def test_quarantine_keeps_the_original_records(spark, data, out, feed):
 
 def test_window_counts(spark, data, out, feed):
     job = feed(WindowCounts(spark, f"{out}/counts", f"{out}/aside"), shuffled(data))
-    assert_result(job.counts.read(), streams_sql.WINDOW_COUNTS, data)
+    assert_result(job.read(), streams_sql.WINDOW_COUNTS, data)
     late_or_untimed = f"""SELECT record_partition, record_offset FROM {TOPIC_EVENTS}
         WHERE coalesce(record_timestamp > {VALID_TIME} + INTERVAL 2 HOUR, true)"""
     assert_result(job.set_aside.read().select(*POSITION), late_or_untimed, data)
@@ -93,12 +93,12 @@ def test_window_counts(spark, data, out, feed):
 
 def test_active_devices(spark, data, out, feed):
     job = feed(ActiveDevices(spark, out), shuffled(data))
-    assert_result(job.table.read(), streams_sql.ACTIVE_DEVICES, data)
+    assert_result(job.read(), streams_sql.ACTIVE_DEVICES, data)
 
 
 def test_sessions(spark, data, out, feed):
     job = feed(DeviceSessions(spark, out), shuffled(data))
-    assert_result(job.table.read(), streams_sql.DEVICE_SESSIONS, data)
+    assert_result(job.read(), streams_sql.DEVICE_SESSIONS, data)
 
 
 def test_a_late_event_bridges_two_sessions(spark, out, feed):
@@ -107,25 +107,25 @@ def test_a_late_event_bridges_two_sessions(spark, out, feed):
         return [table(spark, "topic_records", [record(n, value) for n, value in values.items()])]
 
     job = DeviceSessions(spark, out)
-    assert column(feed(job, sighted_at(0, 8, 13)).table.read(), "sightings") == [1, 1, 1]
-    assert column(feed(job, sighted_at(4)).table.read(), "sightings") == [1, 3]
+    assert column(feed(job, sighted_at(0, 8, 13)).read(), "sightings") == [1, 1, 1]
+    assert column(feed(job, sighted_at(4)).read(), "sightings") == [1, 3]
 
 
 def test_device_states(spark, data, out, feed):
     job = DeviceStates(spark, out)
     job.initialize(data.table("landed_events"))
-    assert_result(feed(job, shuffled(data)).table.read(), streams_sql.DEVICE_STATES, data)
+    assert_result(feed(job, shuffled(data)).read(), streams_sql.DEVICE_STATES, data)
 
 
 def test_new_devices(spark, data, out, feed):
     job = NewDevices(spark, out)
     job.initialize(data.table("landed_events"))
-    assert_result(feed(job, in_time_order(data)).announcements.read(), streams_sql.NEW_DEVICES, data)
+    assert_result(feed(job, in_time_order(data)).read(), streams_sql.NEW_DEVICES, data)
 
 
 def test_silence_alerts(spark, data, out, feed):
     job = feed(SilenceAlerts(spark, out), in_time_order(data, 7))
-    assert_result(job.alerts.read(), streams_sql.SILENCE_ALERTS, data)
+    assert_result(job.read(), streams_sql.SILENCE_ALERTS, data)
 
 
 def test_an_alert_opens_by_the_topics_time_and_closes_on_return(spark, out, feed):
@@ -133,7 +133,7 @@ def test_an_alert_opens_by_the_topics_time_and_closes_on_return(spark, out, feed
 
     def alerts_after(hours, key):
         heard = record(hours, None, START + timedelta(hours=hours), key=key)
-        return tuples(feed(job, [table(spark, "topic_records", [heard])]).alerts.read())
+        return tuples(feed(job, [table(spark, "topic_records", [heard])]).read())
 
     assert alerts_after(0, b"a") == alerts_after(24, None) == []
     assert alerts_after(25, None) == alerts_after(26, None) == [("61", START, None)]
@@ -151,7 +151,7 @@ def test_export_deadline(spark, data, out, checkpoint, tmp_path, step):
         both = [stream_feed(spark, str(tmp_path / each), data.table(each).schema) for each in names]
         finish(job.start(*both, checkpoint, AVAILABLE_NOW))
         forget_last_commit(checkpoint)
-    assert_result(job.table.read(), streams_sql.EXPORT_DEADLINES, data)
+    assert_result(job.read(), streams_sql.EXPORT_DEADLINES, data)
 
 
 def test_heavy_devices_stand_out_among_more_devices_than_the_sketch_holds(spark, out, feed):

@@ -1,3 +1,5 @@
+"""Output tables and scratch folders under retries and failures."""
+
 import shutil
 from pathlib import Path
 from urllib.parse import urlsplit
@@ -13,7 +15,7 @@ from tests.support import column, tuples
 
 def failing(rows):
     """The same rows, but the last of them cannot be computed."""
-    return rows.select(F.when(F.col("id") == 9, F.raise_error("lost")).otherwise(rows.id).alias("id"))
+    return rows.withColumn("id", F.when(rows.id == 9, F.raise_error("lost")).otherwise(rows.id))
 
 
 def test_a_retried_batch_is_appended_once(spark, tmp_path):
