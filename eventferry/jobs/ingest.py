@@ -136,17 +136,17 @@ class ValidatingIngest:
         self, records: DataFrame, checkpoint: str, trigger: str = DEFAULT_INTERVAL
     ) -> StreamingQuery:
         """Follow a stream of records."""
-        return start_batches(
-            with_verdict(records), self._route, checkpoint, output=self.landed, trigger=trigger
-        )
+        evidence = F.struct(*records.columns, "verdict", F.col("event.eventId").alias("event_id"))
+        rejected = F.when(F.col("verdict") != VALID, evidence).alias("rejected")
+        checked = with_verdict(records).select(*POSITION, "event", rejected)
+        return start_batches(checked, self._route, checkpoint, output=self.landed, trigger=trigger)
 
     def read(self) -> DataFrame:
         """The valid events landed so far, with their positions."""
         return self.landed.read()
 
     def _route(self, checked: DataFrame, batch_id: int) -> None:
-        valid = F.col("verdict") == VALID
+        valid = F.col("rejected").isNull()
         with cached(checked):
-            rejected = checked.where(~valid).withColumn("event_id", F.col("event.eventId"))
-            self.quarantine.append(rejected.drop("event"), batch_id)
+            self.quarantine.append(checked.where(~valid).select("rejected.*"), batch_id)
             self.landed.append(checked.where(valid).select(*POSITION, "event.*"), batch_id)

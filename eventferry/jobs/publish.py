@@ -82,15 +82,13 @@ def batched_events(
     return numbered.select("position", event.alias("event"))
 
 
-def _with_message(rows: DataFrame, key: Column, value: Column) -> DataFrame:
-    key_bytes = key.cast("string").cast("binary")
-    return rows.withColumns({"record_key": key_bytes, "record_value": encode_json(value)})
+def _text_bytes(key: Column) -> Column:
+    return key.cast("string").cast("binary")
 
 
 def _send_events(events: DataFrame, topic: Topic, key: str, token: str | None = None) -> None:
-    messages = _with_message(events, F.lit(key), F.col("event"))
-    messages = messages.select("position", "record_key", "record_value")
-    topic.send(messages, position=F.col("position"), token=token)
+    value = encode_json(F.col("event"))
+    topic.send(events, _text_bytes(F.lit(key)), value, position=F.col("position"), token=token)
 
 
 def publish_readings(readings: DataFrame, topic: Topic, producer: Producer | None = None) -> None:
@@ -124,9 +122,9 @@ def publish_rows(
 
     With ``order_by``, the records of each key follow those columns, nulls last.
     """
-    messages = _with_message(rows, F.col(key), F.struct("*"))
-    messages = messages.select("record_key", "record_value", *order_by)
-    topic.send(messages, order_by=[F.asc_nulls_last(name) for name in order_by], token=token)
+    value = encode_json(F.struct(*(f"`{name}`" for name in rows.columns)))
+    order = [F.asc_nulls_last(name) for name in order_by]
+    topic.send(rows, _text_bytes(F.col(key)), value, order_by=order, token=token)
 
 
 def replay_archive(events: DataFrame, topic: Topic, key: str = DEFAULT_PUBLISHER) -> None:
@@ -147,8 +145,8 @@ def replay_archive(events: DataFrame, topic: Topic, key: str = DEFAULT_PUBLISHER
         F.when(data.isNotNull(), payload(F.transform(data["devices"], wire_entry))),
         F.col("event_time"),
     )
-    messages = _with_message(events.dropna("all", subset=list(EVENT_COLUMNS)), F.lit(key), event)
-    topic.send(messages.select("record_key", "record_value"))
+    readable = events.select(*EVENT_COLUMNS).dropna("all")
+    topic.send(readable, _text_bytes(F.lit(key)), encode_json(event))
 
 
 def start_publish(

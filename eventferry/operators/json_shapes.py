@@ -1,7 +1,7 @@
 """The paths and types inside JSON documents of unknown schema.
 
-Documents differ in their values but share few *shapes*. The JVM reduces each document to its
-shape, so that a job can aggregate by shape first, and Python walks each distinct shape once.
+Documents differ in their values but share few *shapes*. A job reduces each document to its shape
+and aggregates by that, so that only the distinct shapes have to be parsed and walked.
 """
 
 import json
@@ -12,23 +12,30 @@ from pyspark.sql import functions as F
 
 from eventferry.functions.json_text import is_readable
 
-_STRING_BODY = r'(?:[^"\\]++|\\.)*+'
-_NAME_OR_STRING = rf'("{_STRING_BODY}":)|("){_STRING_BODY}(")'
-_NEXT_DIGITS = rf'\G((?:"{_STRING_BODY}"|[^"0-9]++)*+)[0-9]++'
+_ESCAPE = r'\\["\\/bfnrt]|\\u[0-9a-fA-F]{4}'
+_QUOTED = "|".join(rf"{quote}(?:[^{quote}\\]++|\\.)*+{quote}" for quote in "\"'")
+_WELL_FORMED = "|".join(
+    rf"({quote})(?:[^{quote}\\\x00-\x1f]++|{_ESCAPE})*+({quote})" for quote in "\"'"
+)
+# Both patterns go on where their last match ended, and so stop for good at any broken string.
+_NEXT_STRING_VALUE = rf"""\G((?:[^"']++|(?:{_QUOTED})\s*+:)*+)(?:{_WELL_FORMED})"""
+_NEXT_DIGITS = rf"""\G((?:[^"'1-9]++|{_QUOTED})*+)[1-9][0-9]*+"""
 
 
 def json_shape(text: Column) -> Column:
-    """The leading object of ``text`` in compact form, with strings emptied and digits set to 1.
+    """``text`` with its string values emptied and its numbers' significant digits set to 1.
 
-    Null where the text is unreadable.
+    The shape has the same paths and types as the text, and is readable exactly if the text is.
     """
-    compact = F.when(is_readable(text), F.get_json_object(text, "$"))
-    without_strings = F.regexp_replace(compact, _NAME_OR_STRING, "$1$2$3")
+    without_strings = F.regexp_replace(text, _NEXT_STRING_VALUE, "$1$2$3$4$5")
     return F.regexp_replace(without_strings, _NEXT_DIGITS, r"$1\1")
 
 
 def shape_fields(shape: Column) -> Column:
-    """The distinct ``(field_path, json_type)`` of all members and elements, at any depth."""
+    """The distinct ``(field_path, json_type)`` of all members and elements, at any depth.
+
+    They are those of the leading object, and there are none if the shape is unreadable.
+    """
     type_names = {
         dict: "object",
         list: "array",
@@ -55,4 +62,5 @@ def shape_fields(shape: Column) -> Column:
         field = pa.struct({"field_path": pa.string(), "json_type": pa.string()})
         return pa.array(map(fields, shapes.to_pylist()), pa.list_(field))
 
-    return fields_of_each(shape)
+    strict = F.when(is_readable(shape), F.get_json_object(shape, "$"))
+    return fields_of_each(F.coalesce(strict, F.lit("{}")))

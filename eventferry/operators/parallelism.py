@@ -11,7 +11,7 @@ SHUFFLE_SETTING = "spark.sql.shuffle.partitions"
 ADAPTIVE_SHUFFLE_SETTING = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
 
 # Parquet bytes per task. Events inflate about fivefold, and JSON costs far more than the scan.
-MIN_TASK_BYTES = 256 << 10
+MIN_TASK_BYTES = 96 << 10
 MAX_TASK_BYTES = 64 << 20
 # Spark does not cut a file into splits smaller than this (``spark.sql.files.openCostInBytes``).
 SMALLEST_SPLIT_BYTES = 4 << 20
@@ -40,7 +40,7 @@ def task_count(rows: DataFrame) -> int:
 def fan_out(table: DataFrame) -> int | None:
     """The tasks to share a stored table among if its own splits leave cores idle, else None."""
     cores, size = table.sparkSession.sparkContext.defaultParallelism, _estimated_bytes(table)
-    if not 2 * MIN_TASK_BYTES < size < cores * MAX_TASK_BYTES:
+    if not 4 * MIN_TASK_BYTES < size < cores * MAX_TASK_BYTES:
         return None
     if size >= cores * SMALLEST_SPLIT_BYTES and 2 * _filled_splits(table) > cores:
         return None

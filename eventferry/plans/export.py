@@ -110,7 +110,7 @@ def job_ingest_to_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the device topic through to the store, batch by batch; one row per stored line."""
     work = Workspace(spark, "to-store")
     replay_live(
-        even_waves(Dataset(spark, data_dir).records(), "record_timestamp"),
+        even_waves(Dataset(spark, data_dir).stored_records(), "record_timestamp"),
         work.topic.path,
         lambda trigger: flows.start_ingest_to_store(
             spark, work.route(), start=EARLIEST, trigger=trigger

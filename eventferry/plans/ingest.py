@@ -94,7 +94,7 @@ def job_ingest_from_latest(
 ) -> DataFrame:
     """Start at the topic's end, stop, and restart after the remaining records have arrived."""
     work = Workspace(spark, "from-latest")
-    waves = log_split_at(Dataset(spark, data_dir).records(), first_start)
+    waves = log_split_at(Dataset(spark, data_dir).stored_records(), first_start)
     replay_with_restarts(
         waves, work.topic.path, lambda trigger: work.start_ingest(trigger, start=LATEST)
     )
@@ -106,7 +106,7 @@ def stream_start_latest(
 ) -> DataFrame:
     """Start at the topic's end and keep running; the range of offsets landed per partition."""
     work = Workspace(spark, "start-latest")
-    backlog, later = log_split_at(Dataset(spark, data_dir).records(), first_start)
+    backlog, later = log_split_at(Dataset(spark, data_dir).stored_records(), first_start)
     backlog.deliver(work.topic.path)
     replay_live(
         [later],
@@ -130,7 +130,7 @@ def job_ingest_restart(
     """Ingest in three runs on one checkpoint, the last of them idle; each line with its run."""
     work = Workspace(spark, "restart")
     run_number = F.lit(1)
-    for wave in log_split_at(Dataset(spark, data_dir).records(), stop_at):
+    for wave in log_split_at(Dataset(spark, data_dir).stored_records(), stop_at):
         replay_with_restarts([wave], work.topic.path, work.start_ingest)
         run_number += (F.col("batch_id") > last_commit(spark, work.landing)).cast("int")
     finish(work.start_ingest())
@@ -143,7 +143,7 @@ def stream_checkpoint_resume(
 ) -> DataFrame:
     """The offsets landed per partition before and after a restart: no hole and no overlap."""
     work = Workspace(spark, "resume")
-    waves = log_split_at(Dataset(spark, data_dir).records(), stop_at)
+    waves = log_split_at(Dataset(spark, data_dir).stored_records(), stop_at)
     replay_with_restarts(
         waves, work.topic.path, lambda trigger: work.start_ingest(trigger, keep=POSITION)
     )
@@ -153,7 +153,7 @@ def stream_checkpoint_resume(
 def stream_append_mode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines per event id after two batches: a resend is appended and never revises a line."""
     work = Workspace(spark, "append")
-    waves = even_waves(Dataset(spark, data_dir).records(), "record_timestamp")
+    waves = even_waves(Dataset(spark, data_dir).stored_records(), "record_timestamp")
     replay_live(waves, work.topic.path, work.start_ingest)
     per_id = work.landed().groupBy(F.col("eventId").alias("event_id"))
     return per_id.agg(F.count("*").alias("line_count"))
@@ -168,7 +168,7 @@ def stream_trigger_interval(
 ) -> DataFrame:
     """Feed one running ingest in waves, and report what each of its batches landed."""
     work = Workspace(spark, "interval")
-    waves = waves_at(Dataset(spark, data_dir).records(), "record_timestamp", cuts)
+    waves = waves_at(Dataset(spark, data_dir).stored_records(), "record_timestamp", cuts)
     replay_live(waves, work.topic.path, work.start_ingest, interval)
     batches = (
         read_landed_batches(spark, work.landing)
@@ -192,7 +192,7 @@ def stream_progress_metrics(
 ) -> DataFrame:
     """Let a rate-limited ingest work off the whole topic, and return its metrics per batch."""
     work = Workspace(spark, "progress")
-    records = Dataset(spark, data_dir).records()
+    records = Dataset(spark, data_dir).stored_records()
     files_per_batch = task_count(records)
     deliver(records.repartition(batches * files_per_batch, *POSITION), work.topic.path)
     topic = FolderTopic(work.topic.path, options={"maxFilesPerTrigger": str(files_per_batch)})
@@ -212,7 +212,7 @@ def ingest_schema_upgrade(
 ) -> DataFrame:
     """Restart an ingest with a wider schema, and read its old and new files together."""
     work = Workspace(spark, "upgrade")
-    before, after = log_split_at(Dataset(spark, data_dir).records(), upgrade_at)
+    before, after = log_split_at(Dataset(spark, data_dir).stored_records(), upgrade_at)
     before.deliver(work.topic.path)
     finish(work.start_ingest())
     after.deliver(work.topic.path)

@@ -21,7 +21,7 @@ def _replay_topic(
 ) -> None:
     """Run a job over the first half of the device topic's time, stop, and resume for the rest."""
     replay_with_restarts(
-        even_waves(data.records(), "record_timestamp"),
+        even_waves(data.stored_records(), "record_timestamp"),
         work.topic.path,
         lambda trigger: start(work.records(), work.checkpoint, trigger),
     )

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StructType
 
 from eventferry.functions.fields import hex_text, value_bytes
-from eventferry.operators.decode import computed_once
 from eventferry.operators.json_shapes import json_shape, shape_fields
 from eventferry.operators.ordering import with_preceding
 from eventferry.schemas import ARRIVAL, EVENT, PARTITION
@@ -68,9 +67,8 @@ def latest_by_key(records: DataFrame) -> DataFrame:
 
 def field_census(records: DataFrame, schema: StructType = EVENT) -> DataFrame:
     """Every JSON path and type in the readable values, and whether ``schema`` would keep it."""
-    shape = computed_once(json_shape(F.col("record_value").cast("string")))
-    seen = records.select(shape.alias("shape"), "record_timestamp")
-    per_shape = seen.where(F.col("shape").isNotNull()).groupBy("shape").agg(
+    shape = json_shape(F.col("record_value").cast("string"))
+    per_shape = records.groupBy(shape.alias("shape")).agg(
         F.count("*").alias("record_count"),
         F.min("record_timestamp").alias("first_seen"),
         F.max("record_timestamp").alias("last_seen"),

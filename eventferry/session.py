@@ -9,6 +9,9 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Recording the Python call site of every Column call triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A micro-batch that runs several queries can need more than the default 100 generated
+    # classes, and would then compile all of them again in every batch.
+    "spark.sql.codegen.cache.maxEntries": "1000",
 }
 
 

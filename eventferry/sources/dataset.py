@@ -52,5 +52,9 @@ class Dataset:
         return FolderTopic(self.path("topic_records"), name, tasks=tasks)
 
     def records(self) -> DataFrame:
-        """The records of the device topic."""
+        """The records of the device topic, ready to be parsed on all cores."""
         return self.topic().read(self.spark)
+
+    def stored_records(self) -> DataFrame:
+        """The records of the device topic in the table's own splits."""
+        return FolderTopic(self.path("topic_records")).read(self.spark)

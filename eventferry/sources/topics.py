@@ -12,7 +12,7 @@ from eventferry import schemas
 from eventferry.functions.times import in_utc, utc_now
 from eventferry.operators.joins import sample_of
 from eventferry.operators.ordering import with_sequence
-from eventferry.schemas import PARTITION, POSITION
+from eventferry.schemas import PARTITION
 from eventferry.sources import feeds, folders
 from eventferry.sources.offsets import end_offsets, records_before, records_from
 
@@ -27,6 +27,7 @@ Start = str | DataFrame
 KAFKA_FORMAT = "kafka"
 MAX_RECORDS_PER_TASK = 2_000_000
 _KAFKA_EARLIEST = -2
+_RUN_BITS = 9
 
 
 class Topic(Protocol):
@@ -40,13 +41,15 @@ class Topic(Protocol):
 
     def send(
         self,
-        messages: DataFrame,
+        rows: DataFrame,
+        key: Column,
+        value: Column,
         *,
         order_by: Sequence[Column | str] = (),
         position: Column | None = None,
         token: str | None = None,
     ) -> None:
-        """Append one record per row of ``record_key`` and ``record_value``; raise on failure.
+        """Append one record per row, with the bytes of ``key`` and ``value``; raise on failure.
 
         ``order_by`` orders the records of each key. Without it the order is open, and
         ``position`` may offer one: a count from 0 without gaps that the rows already carry.
@@ -96,26 +99,28 @@ class FolderTopic:
 
     def send(
         self,
-        messages: DataFrame,
+        rows: DataFrame,
+        key: Column,
+        value: Column,
         *,
         order_by: Sequence[Column | str] = (),
         position: Column | None = None,
         token: str | None = None,
     ) -> None:
-        spark = messages.sparkSession
+        spark = rows.sparkSession
         name = _single_name(self.name)
         suffix = f"-{token}" if token else ""
         segments = feeds.segment_names(spark, self.path)
         if token and any(segment.endswith(suffix) for segment in segments):
             return
         first_offsets = self._next_offsets(spark, segments)
-        first_offset = F.get(F.lit(first_offsets), F.col("record_partition").cast("int"))
-        records = self._placed(messages, order_by, position).select(
+        first_offset = F.get(F.lit(first_offsets), F.col("_partition").cast("int"))
+        records = self._placed(rows, F.coalesce(key, value), order_by, position).select(
             (first_offset + F.col("_position")).cast("bigint").alias("record_offset"),
-            "record_partition",
+            F.col("_partition").cast("bigint").alias("record_partition"),
             F.lit(name).alias("topic"),
-            "record_key",
-            "record_value",
+            key.alias("record_key"),
+            value.alias("record_value"),
             utc_now().alias("record_timestamp"),
             F.lit(0).alias("timestamp_type"),
         )
@@ -127,7 +132,11 @@ class FolderTopic:
         return self._subscribed(feeds.read_feed(spark, self.path, schemas.RECORD))
 
     def _shared_out(self, records: DataFrame) -> DataFrame:
-        return records.repartition(self.tasks, *POSITION) if self.tasks else records
+        """Deal out runs of offsets, so that a task meets few dates and writes few files."""
+        if not self.tasks:
+            return records
+        run = F.shiftright("record_offset", _RUN_BITS) + F.col("record_partition")
+        return records.repartitionById(self.tasks, F.pmod(run, F.lit(self.tasks)).cast("int"))
 
     def _subscribed(self, records: DataFrame) -> DataFrame:
         if self.name is None:
@@ -154,18 +163,21 @@ class FolderTopic:
         return records_from(records, offsets, sample_of(self._held(spark)))
 
     def _placed(
-        self, messages: DataFrame, order_by: Sequence[Column | str], position: Column | None
+        self,
+        rows: DataFrame,
+        routing: Column,
+        order_by: Sequence[Column | str],
+        position: Column | None,
     ) -> DataFrame:
-        """Add ``record_partition`` and ``_position``, the place within it from 0."""
+        """Add ``_partition``, by the hash of ``routing``, and ``_position`` within it from 0."""
         if self.partitions == 1:
-            routed = messages.withColumn("record_partition", F.lit(0).cast("bigint"))
+            routed = rows.withColumn("_partition", F.lit(0))
             if position is None or order_by:
                 return with_sequence(routed, "_position", order_by)
             return routed.withColumn("_position", position)
-        routing = F.xxhash64(F.coalesce("record_key", "record_value"))
-        routed = messages.withColumn("record_partition", F.pmod(routing, F.lit(self.partitions)))
+        routed = rows.withColumn("_partition", F.pmod(F.xxhash64(routing), F.lit(self.partitions)))
         order = list(order_by) or ([] if position is None else [position])
-        return with_sequence(routed, "_position", order, partition_by=["record_partition"])
+        return with_sequence(routed, "_position", order, partition_by=["_partition"])
 
     def _next_offsets(self, spark: SparkSession, segments: list[str]) -> list[int]:
         """Where each partition goes on. After a send of ours, only that segment is scanned."""
@@ -221,7 +233,9 @@ class KafkaTopic:
 
     def send(
         self,
-        messages: DataFrame,
+        rows: DataFrame,
+        key: Column,
+        value: Column,
         *,
         order_by: Sequence[Column | str] = (),
         position: Column | None = None,
@@ -233,9 +247,8 @@ class KafkaTopic:
         task. Event publishing does not ask for it: there the counter carries the order.
         """
         if order_by:
-            routing = F.coalesce("record_key", "record_value")
-            messages = messages.repartition(routing).sortWithinPartitions(*order_by)
-        pairs = messages.selectExpr("record_key AS key", "record_value AS value")
+            rows = rows.repartition(F.coalesce(key, value)).sortWithinPartitions(*order_by)
+        pairs = rows.select(key.alias("key"), value.alias("value"))
         options = {**self._connection(), "topic": _single_name(self.name)}
         pairs.write.format(KAFKA_FORMAT).options(**options).mode("append").save()
 

@@ -10,9 +10,10 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from eventferry.functions.times import moment
+from eventferry.operators.parallelism import spread
 from eventferry.sources import feeds, folders
 from eventferry.sources.offsets import end_offsets, is_unread, with_end_offset
-from eventferry.streaming.control import AVAILABLE_NOW, catch_up, finish
+from eventferry.streaming.control import AVAILABLE_NOW, cached, catch_up, finish
 
 # Starts the job with the trigger it is given.
 StartJob = Callable[[str], StreamingQuery]
@@ -48,7 +49,7 @@ def _stored_waves(numbered: DataFrame, count: int) -> list[Wave]:
 def waves_at(rows: DataFrame, time: str, cuts: Sequence[str | datetime]) -> list[Wave]:
     """Split ``rows`` at ascending times. Each row is in one wave; null times are in the last."""
     passed = (F.when(F.col(time) < moment(cut), 0).otherwise(1) for cut in cuts)
-    return _stored_waves(rows.withColumn("wave", sum(passed, F.lit(0))), len(cuts) + 1)
+    return _stored_waves(spread(rows).withColumn("wave", sum(passed, F.lit(0))), len(cuts) + 1)
 
 
 def even_waves(rows: DataFrame, time: str, count: int = 2) -> list[Wave]:
@@ -66,8 +67,10 @@ def log_split_at(records: DataFrame, cut: str | datetime) -> list[Wave]:
     offset stamped before ``cut``.
     """
     stamped_before = records.where(F.col("record_timestamp") < moment(cut))
-    placed = with_end_offset(records, folders.materialize(end_offsets(stamped_before), "ends"))
-    return _stored_waves(placed.select(*records.columns, is_unread().cast("int").alias("wave")), 2)
+    wave = is_unread().cast("int").alias("wave")
+    with cached(end_offsets(stamped_before)) as ends:
+        placed = with_end_offset(spread(records), ends)
+        return _stored_waves(placed.select(*records.columns, wave), 2)
 
 
 def replay_with_restarts(waves: Iterable[Wave], feed: str, start_job: StartJob) -> None:

@@ -1,6 +1,7 @@
 """The parsing rules. The damaged values here are made up for the tests."""
 
 import json
+import random
 from datetime import datetime
 
 from hypothesis import given
@@ -9,8 +10,9 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from eventferry.functions.fields import counter, valid_time
-from eventferry.functions.json_text import encode_json
+from eventferry.functions.json_text import encode_json, is_readable
 from eventferry.operators.decode import decode, events_of, expand
+from eventferry.operators.json_shapes import json_shape, shape_fields
 from eventferry.schemas import EVENT, WIRE_EVENT
 from tests.support import tuples
 
@@ -81,6 +83,31 @@ def test_a_value_cut_off_anywhere_keeps_no_field(spark):
     assert set(tuples(events_of(records, ["event_id"]))) == {(False, None)}
 
 
+def test_a_shape_stands_for_its_document_however_that_is_damaged(spark):
+    """The documents are made up for the test, and corrupted at random."""
+    whole = r"""{"a1": "x\"2é:", 'b"' : ['y"3', -10.05e-2, 0, 170, {"c": "it's"}], "d": true}"""
+    rng, documents = random.Random(3), [whole]
+    for _ in range(3000):
+        place, insert = rng.randrange(len(whole)), rng.choice(["", *"\"'\\:,{}[]019.e- \n"])
+        documents.append(whole[:place] + insert + whole[place + rng.randrange(3) :])
+    text = F.col("record_value").cast("string")
+    records = records_of(spark, documents).sort("number")
+    of_texts, of_shapes = (
+        tuples(records.select(is_readable(each), shape_fields(each)))
+        for each in (text, json_shape(text))
+    )
+    assert of_shapes == of_texts
+    assert 500 < sum(readable for readable, _ in of_texts) < 2500
+    assert records.select(json_shape(text)).first()[0] == (
+        """{"a1": "", 'b"' : ['', -1.01e-1, 0, 1, {"c": ""}], "d": true}"""
+    )
+
+
+def test_numbers_keep_their_kind_however_large_they_are(spark):
+    fields = shape_fields(json_shape(F.lit('{"a": 1e999, "b": %s}' % ("9" * 40))))
+    assert tuples(spark.range(1).select(F.inline(fields))) == [("a", "float"), ("b", "integer")]
+
+
 def test_expand_goes_one_level_deep_and_keeps_the_column_order(spark):
     rows = spark.sql("SELECT 1 AS `a.b`, named_struct('data', struct(2), 'x', 3) AS data, 4 AS z")
     assert expand(rows, "data").dtypes == [

@@ -49,7 +49,7 @@ def feed(spark, tmp_path, checkpoint):
 
 
 def in_time_order(data, count=4):
-    waves = even_waves(data.records(), "record_timestamp", count)
+    waves = even_waves(data.stored_records(), "record_timestamp", count)
     return [data.spark.read.parquet(wave.path) for wave in waves]
 
 
