@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 from eventferry import schemas
 from eventferry.cli import options
 from eventferry.cli.options import AddOptions, Command, Run, option, path
-from eventferry.jobs import export, flows, ingest, publish, recovery
+from eventferry.jobs import export, flows, ingest, publish, recovery, redrive
 from eventferry.jobs.archive import Archive, merge_events
 from eventferry.jobs.compaction import DEFAULT_FILE_BYTES, compact
 from eventferry.jobs.ingest import ValidatingIngest
@@ -190,6 +190,21 @@ def run_recover(spark: SparkSession, args: Namespace) -> None:
     run_until_stopped(query)
 
 
+@job(
+    "redrive",
+    path("--quarantine", "the quarantine folder of track validated"),
+    options.add_trigger,
+    options.add_landing,
+)
+def run_redrive(spark: SparkSession, args: Namespace) -> None:
+    """Mend quarantined records, and land those that are valid then."""
+    records = stream_feed(spark, args.quarantine, ingest.QUARANTINED_RECORD)
+    query = redrive.start_redrive(
+        records, args.landing, args.checkpoint, trigger=options.trigger(args)
+    )
+    run_until_stopped(query)
+
+
 @job("export", options.add_files, options.add_store)
 def run_export(spark: SparkSession, args: Namespace) -> None:
     """Upload the top-level .json files of a folder."""

@@ -14,6 +14,7 @@ from eventferry.functions.times import interval_text
 from eventferry.jobs.export import DEFAULT_CONTAINER
 from eventferry.jobs.flows import Route
 from eventferry.jobs.publish import Producer
+from eventferry.reports.store import BACKUP_CONTAINER
 from eventferry.sources.commit_log import committed_files
 from eventferry.sources.files import list_folder, list_objects
 from eventferry.sources.offsets import read_offset_log
@@ -148,6 +149,17 @@ def objects(spark: SparkSession, args: Namespace) -> DataFrame:
     return list_objects(spark, store(args), args.container)
 
 
+def add_backed_up_objects(parser: ArgumentParser) -> None:
+    add_objects(parser)
+    parser.add_argument("--backup-container", default=BACKUP_CONTAINER, help="default: %(default)s")
+
+
+def backed_up_objects(spark: SparkSession, args: Namespace) -> DataFrame:
+    if args.listing:
+        return objects(spark, args)
+    return objects(spark, args).union(list_objects(spark, store(args), args.backup_container))
+
+
 def add_files(parser: ArgumentParser) -> None:
     source = parser.add_mutually_exclusive_group(required=True)
     source.add_argument("--landing", metavar="PATH", help="every file in this folder")

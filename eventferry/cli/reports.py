@@ -11,7 +11,7 @@ from eventferry.cli import options
 from eventferry.cli.jobs import TRACKERS
 from eventferry.cli.options import AddOptions, Command, option
 from eventferry.plans.catalog import PLANS
-from eventferry.reports import archive, consumer, delivery, devices, landing, topic, traffic
+from eventferry.reports import archive, consumer, delivery, devices, landing, store, topic, traffic
 from eventferry.sources.commit_log import committed_files, read_commit_log
 from eventferry.sources.files import list_folder
 from eventferry.streaming.alerts import ExportDeadline
@@ -34,6 +34,9 @@ COMMITS = Input(options.add_landing, lambda spark, args: read_commit_log(spark,
 COMMITTED = Input(options.add_landing, lambda spark, args: committed_files(spark, args.landing))
 OBJECTS = Input(options.add_objects, options.objects)
 CONTAINER = Input(options.add_objects, lambda _, args: args.container)
+BACKED_UP = Input(options.add_backed_up_objects, options.backed_up_objects)
+ORIGINAL = Input(options.add_backed_up_objects, lambda _, args: args.container)
+BACKUP = Input(options.add_backed_up_objects, lambda _, args: args.backup_container)
 ARCHIVE = Input(options.add_archive, lambda spark, args: spark.read.parquet(args.archive))
 WEEK_START = Input(
     option("--week-from", type=date.fromisoformat, required=True, metavar="DATE"),
@@ -82,9 +85,12 @@ REPORTS = [
     _report("landed-lines", landing.landed_lines, COMMITTED),
     _report("file-index", landing.file_index, COMMITTED),
     _report("commit-audit", landing.commit_audit, FILES, COMMITS),
-    _report("removable-files", landing.removable_files, FILES, OBJECTS, CONTAINER),
-    _report("export-backlog", landing.export_backlog, FILES, OBJECTS, CONTAINER),
     _report("event-copies", landing.event_copies, RECORDS, COMMITTED, ARCHIVE),
+    _report("removable-files", store.removable_files, FILES, OBJECTS, CONTAINER),
+    _report("export-backlog", store.export_backlog, FILES, OBJECTS, CONTAINER),
+    _report("freshness", store.freshness, COMMITTED, COMMITS, OBJECTS, CONTAINER),
+    _report("backup-audit", store.backup_audit, BACKED_UP, ORIGINAL, BACKUP),
+    _report("restore-plan", store.restore_plan, FILES, COMMITS, BACKED_UP, ORIGINAL, BACKUP),
     _report("field-quality", archive.field_quality, ARCHIVE),
     _report("activity", archive.activity_rollup, ARCHIVE),
     _report("producer-runs", archive.producer_runs, ARCHIVE),

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
@@ -40,7 +40,7 @@ def lookup_join(
         return rows.join(F.broadcast(table), list(on), how)
     width = shuffle_width(rows.sparkSession)
     hot = _hot_key_hashes(sample_of(rows) if sample is None else sample, on, width)
-    salts = F.when(F.xxhash64(*on).isin(hot), width).otherwise(1)
+    salts = F.when(_key_hash(on).isin(hot), width).otherwise(1)
     salted = rows.withColumn("_salt", F.spark_partition_id() % salts)
     copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return salted.join(copies.hint("merge"), [*on, "_salt"], how).drop("_salt")
@@ -59,9 +59,14 @@ def _measured_bytes(table: DataFrame) -> int:
     return table.agg(F.sum(size)).first()[0] or 0
 
 
+def _key_hash(on: Sequence[str]) -> Column:
+    """Hashed as text, so that both sides agree where one has an int and the other a bigint."""
+    return F.xxhash64(*(F.col(name).cast("string") for name in on))
+
+
 def _hot_key_hashes(sample: DataFrame, on: Sequence[str], tasks: int) -> list[int]:
     """The keys that may hold more than one task's share of the rows: about one per task."""
-    hashes = sample.select(F.xxhash64(*on).alias("key"))
+    hashes = sample.select(_key_hash(on).alias("key"))
     return hashes.freqItems(["key"], support=max(1 / (tasks + 1), MIN_HOT_SHARE)).first()[0]
 
 

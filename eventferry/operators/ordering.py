@@ -14,7 +14,7 @@ from eventferry.operators.joins import join_null_safe
 from eventferry.operators.parallelism import task_count
 from eventferry.sources.folders import materialize
 
-BLOCK_BITS = 18
+BLOCK_BITS = 14
 
 
 def _chunked(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:

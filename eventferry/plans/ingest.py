@@ -10,17 +10,23 @@ from pyspark.sql.types import IntegerType, StringType, StructField
 from eventferry.functions.fields import entry_count, has_id
 from eventferry.functions.json_text import utf8_text
 from eventferry.functions.times import interval_text
-from eventferry.jobs import ingest, recovery
+from eventferry.jobs import ingest, recovery, redrive
 from eventferry.operators.decode import HEADER, entries, event_columns
 from eventferry.operators.parallelism import task_count
 from eventferry.plans.workspace import Workspace, line_headers
 from eventferry.schemas import POSITION, POSITIONED_EVENT, event_schema
-from eventferry.sources.commit_log import last_commit
+from eventferry.sources.commit_log import NO_BATCH, last_commit
 from eventferry.sources.dataset import Dataset
-from eventferry.sources.feeds import deliver
+from eventferry.sources.feeds import deliver, stream_feed
 from eventferry.sources.landing import read_landed_batches
 from eventferry.sources.topics import LATEST, FolderTopic
-from eventferry.streaming.control import AVAILABLE_NOW, catch_up, finish
+from eventferry.streaming.control import (
+    AVAILABLE_NOW,
+    LostCheckpointError,
+    catch_up,
+    finish,
+    require_checkpoint,
+)
 from eventferry.streaming.progress import ProgressRecorder
 from eventferry.streaming.replay import (
     even_waves,
@@ -75,12 +81,15 @@ def ingest_device_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.load(work.landing, "parquet", ingest.DEVICE_ROW)
 
 
+def _validate(work: Workspace, data: Dataset) -> ingest.ValidatingIngest:
+    job = ingest.ValidatingIngest(work.spark, work.path("valid"), work.path("quarantine"))
+    finish(job.start(work.records(data.topic()), work.checkpoint, AVAILABLE_NOW))
+    return job
+
+
 def ingest_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate while ingesting; one row per record, from the output that it went to."""
-    work = Workspace(spark, "quarantine")
-    job = ingest.ValidatingIngest(spark, work.landing, work.path("quarantine"))
-    records = work.records(Dataset(spark, data_dir).topic())
-    finish(job.start(records, work.checkpoint, AVAILABLE_NOW))
+    job = _validate(Workspace(spark, "quarantine"), Dataset(spark, data_dir))
     landed = job.landed.read().select(
         *POSITION, F.lit(ingest.VALID).alias("verdict"), F.col("eventId").alias("event_id")
     )
@@ -89,6 +98,17 @@ def ingest_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     return landed.unionByName(quarantined, allowMissingColumns=True)
 
 
+def quarantine_redrive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Validate the topic, then mend the quarantine; one row per devices element won back."""
+    work = Workspace(spark, "redrive")
+    quarantine = _validate(work, Dataset(spark, data_dir)).quarantine
+    records = stream_feed(spark, quarantine.path, quarantine.schema)
+    checkpoint = work.path("redrive-checkpoint")
+    finish(redrive.start_redrive(records, work.landing, checkpoint, trigger=AVAILABLE_NOW))
+    events = work.landed(POSITIONED_EVENT).select(*POSITION, *event_columns())
+    return entries(events, [*POSITION, *HEADER])
+
+
 def job_ingest_from_latest(
     spark: SparkSession, data_dir: str, *, first_start: str = "2025-03-10"
 ) -> DataFrame:
@@ -249,12 +269,19 @@ def ingest_backfill_skipped(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ingest_after_lost_checkpoint(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Recover the captured landing folder, whose checkpoint is gone, into a new folder."""
+    """Go on with the captured landing folder although its checkpoint is gone.
+
+    If the folder has any commit, a plain start is refused, and what it lacks lands in a new one.
+    """
     data, work = Dataset(spark, data_dir), Workspace(spark, "recovery")
-    held = data.committed_files()
-    finish(
-        recovery.start_recovery(
+    written = NO_BATCH if data.table("sink_commits").isEmpty() else 0
+    try:
+        require_checkpoint(spark, work.checkpoint, data.path("landed_files"), written)
+        query = work.start_ingest(topic=data.topic())
+    except LostCheckpointError:
+        held = data.committed_files()
+        query = recovery.start_recovery(
             data.topic(), held, work.landing, work.checkpoint, trigger=AVAILABLE_NOW
         )
-    )
+    finish(query)
     return line_headers(work.landed())

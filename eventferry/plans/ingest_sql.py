@@ -4,6 +4,7 @@ from eventferry.plans.event_sql import (
     COUNTER,
     DEVICE_RECORDS,
     FOLDER_EVENTS,
+    HEADER,
     HEADERS,
     POSITION,
     TOPIC_EVENTS,
@@ -11,6 +12,7 @@ from eventferry.plans.event_sql import (
     entries,
     int_member,
     member,
+    parsed,
     sightings,
     text_member,
     utf8,
@@ -82,6 +84,31 @@ SELECT {POSITION},
     CASE WHEN verdict <> 'ok' THEN octet_length(record_value) END AS quarantined_bytes
 FROM {TOPIC_EVENTS}"""
 
+_RENAMED_QUARANTINE = rf"""(
+    SELECT {POSITION}, encode(list_reduce(
+        ['eventId', 'eventOffset', 'eventPublisher', 'data', 'eventTime', 'devices', 'deviceId',
+            'name', 'age'],
+        lambda json, name: regexp_replace(json, '"' || name || '"\s*:', '"' || name || '":', 'gi'),
+        {utf8("record_value")})) AS renamed
+    FROM {DEVICE_RECORDS}
+    SEMI JOIN (SELECT * FROM ({RECORD_VERDICTS}) WHERE verdict <> 'ok') USING ({POSITION}))"""
+
+MENDED_ENTRIES = rf"""
+WITH mended AS (
+    SELECT * REPLACE (
+        CASE WHEN regexp_full_match(event_time, '[\d-]{{10}}[T ][\d:]{{8}}(\.\d{{1,6}})?Z?')
+            THEN replace(event_time[:19], 'T', ' ')
+                || replace('.' || rpad(rtrim(event_time[21:], 'Z'), 6, '0'), '.000000', '')
+            END AS event_time),
+        {text_member("elements[entry_index + 1]", "age")} AS written_age,
+        try_cast(regexp_extract(written_age, '^(-?\d+)(\.0+)?$', 1) AS INTEGER) AS whole_age
+    FROM {entries(parsed(_RENAMED_QUARANTINE, "renamed"))})
+SELECT {POSITION}, {HEADER}, entry_index, device_id, device_name, whole_age AS age
+FROM mended WHERE event_id <> '' AND {VALID_TIME} IS NOT NULL
+WINDOW record AS (PARTITION BY {POSITION})
+QUALIFY count(device_id) OVER record > 0
+    AND count(written_age) OVER record = count(whole_age) OVER record"""
+
 LINES_AFTER_BACKLOG = f"SELECT {HEADERS} FROM {TOPIC_EVENTS} QUALIFY NOT {_in_log_at('2025-03-10')}"
 
 RANGES_AFTER_BACKLOG = f"""

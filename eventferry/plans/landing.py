@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from eventferry.jobs.compaction import compact
-from eventferry.reports import landing
+from eventferry.reports import landing, store
 from eventferry.sources.dataset import Dataset
 from eventferry.sources.folders import scratch
 from eventferry.sources.tables import SnapshotTable
@@ -36,14 +36,33 @@ def landing_commit_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def landing_cleanup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the list of files that are old and safely exported."""
     data = Dataset(spark, data_dir)
-    removable = landing.removable_files(data.table("landed_files"), data.table("stored_objects"))
+    removable = store.removable_files(data.table("landed_files"), data.table("stored_objects"))
     return SnapshotTable(spark, scratch(spark, "removable")).replace(removable)
 
 
 def export_backlog_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """The files and bytes that were waiting for export at the end of each day."""
     data = Dataset(spark, data_dir)
-    return landing.export_backlog(data.table("landed_files"), data.table("stored_objects"))
+    return store.export_backlog(data.table("landed_files"), data.table("stored_objects"))
+
+
+def event_freshness_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How old events were when they reached the landing folder and the store, per day."""
+    data = Dataset(spark, data_dir)
+    commits, objects = data.table("sink_commits"), data.table("stored_objects")
+    return store.freshness(data.committed_files(), commits, objects)
+
+
+def store_backup_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The objects that the backup container lacks, or holds with other bytes."""
+    return store.backup_audit(Dataset(spark, data_dir).table("stored_objects"))
+
+
+def landing_restore_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The missing and damaged files, each with a container that still holds it whole."""
+    data = Dataset(spark, data_dir)
+    commits, objects = data.table("sink_commits"), data.table("stored_objects")
+    return store.restore_plan(data.table("landed_files"), commits, objects)
 
 
 def reconcile_event_copies(spark: SparkSession, data_dir: str) -> DataFrame:

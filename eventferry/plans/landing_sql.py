@@ -74,3 +74,43 @@ FROM (
     UNION ALL SELECT event_id, 'folder' FROM {FOLDER_EVENTS}
     UNION ALL SELECT event_id, 'archive' FROM landed_events)
 WHERE event_id <> '' GROUP BY 1"""
+
+EVENT_FRESHNESS = f"""
+WITH events AS (
+    SELECT committed_at::DATE AS commit_date, {VALID_TIME} AS event_ts, committed_at AS landed,
+        uploaded_at AS exported
+    FROM {FOLDER_EVENTS}
+    JOIN (SELECT DISTINCT file_path, committed_at FROM sink_commits) USING (file_path)
+    LEFT JOIN stored_objects ON object_name = file_path AND container = 'landing'
+    WHERE event_ts IS NOT NULL),
+daily AS (
+    SELECT commit_date, stage, count(*) AS n,
+        list_sort(list(epoch_us(reached_at) - epoch_us(event_ts))) AS ages
+    FROM events UNPIVOT (reached_at FOR stage IN (landed, exported)) GROUP BY ALL)
+SELECT commit_date, stage, n AS event_count, ages[(n * 50 + 99) // 100] AS p50_us,
+    ages[(n * 95 + 99) // 100] AS p95_us, ages[(n * 99 + 99) // 100] AS p99_us
+FROM daily"""
+
+BACKUP_STATUSES = """
+SELECT object_name,
+    CASE WHEN backup.container IS NULL THEN 'not_backed_up'
+        WHEN original.container IS NULL THEN 'only_in_backup'
+        WHEN original.size_bytes <> backup.size_bytes THEN 'different'
+        WHEN original.etag <> backup.etag THEN 'different'
+        WHEN original.etag = backup.etag THEN 'identical' ELSE 'unverified' END AS status,
+    original.size_bytes, backup.size_bytes AS backup_bytes
+FROM (SELECT * FROM stored_objects WHERE container = 'landing') original
+FULL JOIN (SELECT * FROM stored_objects WHERE container = 'landing-backup') backup
+    USING (object_name)"""
+
+RESTORE_SOURCES = """
+WITH lost AS (
+    SELECT DISTINCT file_path, c.size_bytes AS logged_bytes,
+        octet_length(file_content) AS actual_bytes
+    FROM sink_commits c LEFT JOIN landed_files USING (file_path)
+    WHERE actual_bytes IS DISTINCT FROM logged_bytes)
+SELECT *, CASE WHEN actual_bytes IS NULL THEN 'missing' ELSE 'damaged' END AS status,
+    (SELECT min(container) FROM stored_objects
+        WHERE object_name = file_path AND size_bytes = logged_bytes
+            AND container IN ('landing', 'landing-backup')) AS restore_from
+FROM lost"""

@@ -1,17 +1,14 @@
-"""The landing folder: what its files hold, whether they match the log, and what is exported."""
+"""The landing folder: what its files hold, and whether they match the log and the topic."""
 
-from datetime import timedelta
-
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventferry.functions.fields import has_id, valid_time
 from eventferry.functions.files import is_exportable
-from eventferry.functions.times import moment
-from eventferry.jobs.export import DEFAULT_CONTAINER, as_objects, commit_status, objects_in
+from eventferry.jobs.export import commit_status
 from eventferry.operators.decode import entries, events_of, headers
 from eventferry.operators.joins import lookup_join
-from eventferry.sources.files import actual_size, digests, lines_of, numbered_lines
+from eventferry.sources.files import digests, lines_of, numbered_lines
 from eventferry.sources.folders import materialize
 
 
@@ -72,65 +69,6 @@ def commit_audit(files: DataFrame, commits: DataFrame) -> DataFrame:
     )
 
 
-def removable_files(
-    files: DataFrame,
-    objects: DataFrame,
-    container: str = DEFAULT_CONTAINER,
-    min_age: timedelta = timedelta(hours=72),
-) -> DataFrame:
-    """Old files that the store provably holds, and their checksum files. Nothing is removed here.
-
-    Age counts from the newest file, so that a stopped ingest does not make everything old.
-    """
-    (newest,) = files.agg(F.max("modified_at")).first()
-    old = files.where(is_exportable() & (F.col("modified_at") < moment(newest) - F.lit(min_age)))
-    exported = as_objects(old).join(
-        objects_in(objects, container), ["object_name", "size_bytes", "etag"], "left_semi"
-    )
-    candidates = exported.selectExpr(
-        "stack(2, object_name, 'exported', size_bytes,"
-        " concat('.', object_name, '.crc'), 'checksum', NULL) AS (file_path, reason, own_bytes)"
-    )
-    checksums = files.where(is_exportable(suffix=".crc")).select(
-        "file_path", actual_size(files).alias("checksum_bytes")
-    )
-    freed = F.coalesce("own_bytes", "checksum_bytes").alias("freed_bytes")
-    found = candidates.join(checksums, "file_path", "left").select("file_path", "reason", freed)
-    return found.dropna(subset="freed_bytes")
-
-
-def export_backlog(
-    files: DataFrame, objects: DataFrame, container: str = DEFAULT_CONTAINER
-) -> DataFrame:
-    """Day by day, the files landed and exported, and the files and bytes still waiting."""
-    uploads = objects_in(objects, container).selectExpr("object_name AS file_path", "uploaded_at")
-    sized = files.where(is_exportable()).select(
-        "file_path", "modified_at", actual_size(files).alias("size")
-    )
-    moves = sized.join(uploads, "file_path", "left").selectExpr(
-        "stack(2, modified_at, 1, 0, size,"
-        " nvl2(uploaded_at, greatest(uploaded_at, modified_at), NULL), 0, 1, -size)"
-        " AS (time, landed, exported, size)"
-    )
-    daily = (
-        moves.where(F.col("time").isNotNull())
-        .groupBy(F.col("time").cast("date").alias("report_date"))
-        .agg(
-            F.sum("landed").alias("files_landed"),
-            F.sum("exported").alias("files_exported"),
-            F.sum("size").alias("net_bytes"),
-        )
-    )
-    # One row per calendar day is left, so a single window is enough.
-    so_far = Window.orderBy("report_date")
-    return daily.withColumns(
-        {
-            "files_pending": F.sum(F.col("files_landed") - F.col("files_exported")).over(so_far),
-            "bytes_pending": F.sum("net_bytes").over(so_far),
-        }
-    ).drop("net_bytes")
-
-
 def event_copies(records: DataFrame, files: DataFrame, archived_events: DataFrame) -> DataFrame:
     """Count each event id on the topic, in the files and in the archive, with a single shuffle.
 

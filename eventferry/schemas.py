@@ -13,15 +13,17 @@ from pyspark.sql.types import (
 )
 
 TEXT = StringType()
+INTEGER = IntegerType()
 
 
 def event_schema(
     number_type: DataType = TEXT,
     extra_fields: Iterable[StructField] = (),
     extra_device_fields: Iterable[StructField] = (),
+    age_type: DataType = INTEGER,
 ) -> StructType:
     """The JSON event, optionally widened. ``number_type`` types the counter and the device id."""
-    device = StructType().add("deviceId", number_type).add("name", TEXT).add("age", IntegerType())
+    device = StructType().add("deviceId", number_type).add("name", TEXT).add("age", age_type)
     devices = ArrayType(StructType([*device, *extra_device_fields]))
     event = (
         StructType()

@@ -21,21 +21,22 @@ from eventferry.sources.stores import Root
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 COMMIT_LOG = "_spark_metadata"
+NO_BATCH = -1
 
 
 def _batch_of(log_file: str) -> int:
-    """The batch that ``7`` or ``9.compact`` commits; -1 for checksums and unfinished writes."""
+    """The batch that ``7`` or ``9.compact`` commits. Checksums and unfinished writes have none."""
     stem = log_file.removesuffix(".compact")
-    return int(stem) if stem.isdigit() else -1
+    return int(stem) if stem.isdigit() else NO_BATCH
 
 
 def last_batch(spark: SparkSession, log: str) -> int:
-    """The newest batch in one of Spark's log folders, or -1 without any."""
-    return max(map(_batch_of, folders.child_names(spark, log)), default=-1)
+    """The newest batch in one of Spark's log folders, or ``NO_BATCH``."""
+    return max(map(_batch_of, folders.child_names(spark, log)), default=NO_BATCH)
 
 
 def last_commit(spark: SparkSession, folder: str) -> int:
-    """The id of the newest batch committed to this folder, or -1 without any."""
+    """The id of the newest batch committed to this folder, or ``NO_BATCH``."""
     return last_batch(spark, f"{folder}/{COMMIT_LOG}")
 
 
@@ -96,11 +97,11 @@ class _LogReader(DataSourceStreamReader):
         self.log = log
 
     def initialOffset(self) -> dict:
-        return {"batch": -1}
+        return {"batch": NO_BATCH}
 
     def latestOffset(self) -> dict:
         batches = (_batch_of(name) for name, _, _ in Root.open(self.log).files())
-        return {"batch": max(batches, default=-1)}
+        return {"batch": max(batches, default=NO_BATCH)}
 
     def partitions(self, start: dict, end: dict) -> list[InputPartition]:
         return [

@@ -15,6 +15,7 @@ from eventferry.operators.ordering import with_sequence
 from eventferry.schemas import PARTITION
 from eventferry.sources import feeds, folders
 from eventferry.sources.offsets import end_offsets, records_before, records_from
+from eventferry.sources.tables import SnapshotTable
 
 DEVICE_TOPIC = "devices"
 EARLIEST = "earliest"
@@ -62,6 +63,12 @@ def _check_start(start: Start) -> None:
         raise ValueError(f"start must be {EARLIEST!r}, {LATEST!r} or a table, not {start!r}")
 
 
+def _saved_start(spark: SparkSession, checkpoint: str) -> SnapshotTable:
+    if not checkpoint:
+        raise ValueError("a stream needs a checkpoint folder on durable storage")
+    return SnapshotTable(spark, f"{checkpoint}/start-offsets", schemas.END_OFFSET)
+
+
 def _single_name(name: str | None) -> str:
     if not name or "," in name:
         raise ValueError("records can be sent to exactly one topic")
@@ -144,23 +151,24 @@ class FolderTopic:
         return records.where(F.col("topic").isin(self.name.split(",")))
 
     def _save_start(self, spark: SparkSession, checkpoint: str, start: Start) -> None:
-        """Fix the start position beside the checkpoint, so that restarts do not move it."""
-        if {"start-offsets", "metadata"} & set(folders.child_names(spark, checkpoint)):
+        """Save the start position in the checkpoint. It is final once a query has run on that."""
+        if folders.exists(spark, f"{checkpoint}/metadata"):
             return
-        if isinstance(start, str):
-            if start == EARLIEST:
-                return
-            start = end_offsets(self._held(spark))
-        numbers = [F.col(name).cast("bigint") for name in ("record_partition", "end_offset")]
-        with folders.staged(spark, f"{checkpoint}/start-offsets") as staging:
-            start.select("topic", *numbers).write.parquet(staging)
+        saved = _saved_start(spark, checkpoint)
+        if isinstance(start, DataFrame):
+            numbers = [F.col(name).cast("bigint") for name in ("record_partition", "end_offset")]
+            saved.write(start.select("topic", *numbers))
+        elif start == LATEST:
+            saved.write(end_offsets(self._held(spark)))
+        elif saved.part_numbers():
+            saved.write(saved.read().limit(0))
 
     def _from_saved_start(self, records: DataFrame, checkpoint: str) -> DataFrame:
-        spark, saved = records.sparkSession, f"{checkpoint}/start-offsets"
-        if not folders.exists(spark, saved):
+        spark = records.sparkSession
+        saved = _saved_start(spark, checkpoint)
+        if not saved.part_numbers():
             return records
-        offsets = spark.read.schema(schemas.END_OFFSET).parquet(saved)
-        return records_from(records, offsets, sample_of(self._held(spark)))
+        return records_from(records, saved.read(), sample_of(self._held(spark)))
 
     def _placed(
         self,

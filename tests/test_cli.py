@@ -12,6 +12,7 @@ from eventferry.sources.feeds import deliver
 from eventferry.sources.files import list_objects
 from eventferry.sources.stores import FolderStore
 from eventferry.sources.topics import FolderTopic
+from tests.samples import record, table
 from tests.support import bag, column, folder_bytes, tuples
 
 CAPTURED = "--record-folder DATA/topic_records.parquet"
@@ -95,6 +96,8 @@ def report(spark, data, deployment, tmp_path):
         (f"commit-audit {LANDING}", "status = IF(file_path LIKE '%.json', 'ok', 'other')"),
         (f"export-backlog {LANDING} {STORE}", "files_landed + files_exported > 0"),
         (f"event-copies {TOPIC} {LANDING} --archive TMP/archive", "folder_copies = topic_copies"),
+        (f"freshness {LANDING} {STORE}", "p50_us BETWEEN 0 AND p99_us"),
+        (f"backup-audit {STORE}", "status = 'not_backed_up'"),
         (f"landed-lines {LANDING}", "readable AND line_number > 0"),
         (f"file-index {LANDING}", "line_count > 0 AND unreadable_lines = 0"),
         (f"partition-skew {TOPIC}", "top_key_records = record_count"),
@@ -142,6 +145,23 @@ def test_streamed_publish(spark, run, data, tmp_path):
     assert sent.count() == data.table("device_readings").count()
 
 
+def test_redriving_twice_lands_a_mended_record_once(spark, run, tmp_path):
+    # Faulty values made up for the test: the first can be mended, the second cannot.
+    values = [
+        b'{"EVENTID":"a","eventTime":"2025-03-08T10:00:00.25Z",'
+        b'"data":{"devices":[{"deviceId":1,"age":%s}]}}' % age
+        for age in (b'"7"', b"7.5")
+    ]
+    deliver(table(spark, "topic_records", map(record, [0, 1], values)), str(tmp_path / "topic"))
+    run(f"track validated {TOPIC} {ONCE} --start earliest --output TMP/out")
+    for _ in range(2):
+        run(f"redrive --quarantine TMP/out/quarantine {LANDING} --checkpoint TMP/redrive --once")
+    assert column(spark.read.text(str(tmp_path / "in")), "value") == [
+        '{"record_partition":0,"record_offset":0,"eventId":"a",'
+        '"data":{"devices":[{"deviceId":"1","age":7}]},"eventTime":"2025-03-08 10:00:00.250000"}'
+    ]
+
+
 def test_whole_flow(run, data, tmp_path):
     places = "--record-folder TMP/topic --landing TMP/in --checkpoint TMP/c --store TMP/store"
     run(f"flow --table DATA/device_readings.parquet {places}")

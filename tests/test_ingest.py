@@ -114,9 +114,17 @@ def test_an_existing_checkpoint_overrides_latest(arrive, run):
     assert run(LATEST) == ["0/0", "0/1"]
 
 
+def test_a_start_that_never_ran_does_not_fix_the_position(spark, topic, checkpoint, arrive, run):
+    arrive(0, 1)
+    topic.stream(spark, checkpoint, LATEST)
+    assert run(EARLIEST) == ["0/0", "0/1"]
+
+
+@pytest.mark.parametrize("broadcast_bytes", [1, 10_000], ids=["salted", "broadcast"])
 def test_a_lost_checkpoint_is_refused_and_then_recovered(
-    spark, topic, landing, arrive, run, tmp_path
+    spark, topic, landing, arrive, run, tmp_path, monkeypatch, broadcast_bytes
 ):
+    monkeypatch.setattr("eventferry.operators.joins.MAX_BROADCAST_BYTES", broadcast_bytes)
     arrive(0, 1)
     run()
     arrive(2)
@@ -132,6 +140,10 @@ def test_a_lost_checkpoint_is_refused_and_then_recovered(
     assert column(read_landed(spark, paths[0]), "eventId") == ["0/2"]
     assert folder_bytes(landing) == before
 
+    arrive(3)
+    finish(ingest.start_ingest(topic.stream(spark, paths[1]), *paths, trigger=AVAILABLE_NOW))
+    assert column(read_landed(spark, paths[0]), "eventId") == ["0/2", "0/3"]
+
 
 def test_a_checkpoint_restored_from_an_old_backup_is_refused(arrive, run, checkpoint):
     arrive(0)

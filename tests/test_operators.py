@@ -98,7 +98,7 @@ def test_runs_join_up_across_chunks(skewed, value):
 def test_lookup_join_equals_a_plain_join(spark, skewed, monkeypatch, how, broadcast_bytes):
     monkeypatch.setattr("eventferry.operators.joins.MAX_BROADCAST_BYTES", broadcast_bytes)
     pairs = [(0, "a"), (0, "b"), (1, "c"), (None, "d")]
-    names = spark.createDataFrame(pairs, "key int, name string")
+    names = spark.createDataFrame(pairs, "key bigint, name string")
     joined = lookup_join(skewed, names, ["key"], how)
     assert bag(joined) == bag(skewed.join(names, "key", how))
 

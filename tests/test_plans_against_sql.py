@@ -28,6 +28,7 @@ EXACT = [
     (ingest.source_topic_stream, ingest_sql.CAPTURED_RECORDS),
     (ingest.ingest_device_table, ingest_sql.DEVICE_ROWS),
     (ingest.ingest_quarantine, ingest_sql.RECORD_VERDICTS),
+    (ingest.quarantine_redrive, ingest_sql.MENDED_ENTRIES),
     (ingest.job_ingest_from_latest, ingest_sql.LINES_AFTER_BACKLOG),
     (ingest.stream_start_latest, ingest_sql.RANGES_AFTER_BACKLOG),
     (ingest.job_ingest_restart, ingest_sql.LINES_BY_RUN),
@@ -74,6 +75,9 @@ EXACT = [
     (landing.landing_commit_audit, landing_sql.COMMIT_AUDIT),
     (landing.landing_cleanup, landing_sql.REMOVABLE_FILES),
     (landing.export_backlog_daily, landing_sql.EXPORT_BACKLOG),
+    (landing.event_freshness_daily, landing_sql.EVENT_FRESHNESS),
+    (landing.store_backup_audit, landing_sql.BACKUP_STATUSES),
+    (landing.landing_restore_plan, landing_sql.RESTORE_SOURCES),
     (landing.reconcile_event_copies, landing_sql.EVENT_COPIES),
     (archive.archive_load_files, archive_sql.LOAD_SUMMARY),
     (archive.archive_merge_events, archive_sql.MERGED_EVENTS),
