@@ -12,6 +12,7 @@ from eventferry.session import build_session
 
 
 def build_parser() -> ArgumentParser:
+    """The parser, which leaves the chosen command's function in ``run``."""
     parser = ArgumentParser(prog="eventferry", description="Move and monitor device events.")
     subcommands = parser.add_subparsers(required=True, metavar="COMMAND")
     _add_commands(subcommands, [*JOBS, PLAN])
@@ -31,6 +32,7 @@ def _add_commands(subcommands, commands: Iterable[Command]) -> None:
 
 
 def main(argv: Sequence[str] | None = None) -> None:
+    """Run one command line; by default, that of the process."""
     args = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("eventferry").setLevel(logging.INFO)

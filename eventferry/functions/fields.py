@@ -38,4 +38,5 @@ def value_bytes() -> Column:
 
 def hex_text(data: Column | str) -> Column:
     """Bytes as lower-case hex, which shows any record key and sorts like the bytes."""
-    return F.lower(F.hex(data))
+    # ``F.lower`` would have every executor load ICU's case tables first, which takes seconds.
+    return F.translate(F.hex(data), "ABCDEF", "abcdef")

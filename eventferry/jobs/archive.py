@@ -55,6 +55,7 @@ class Archive(PartedTable):
         return number
 
     def read(self) -> DataFrame:
+        """The events of all finished loads."""
         return self.spark.read.schema(self.schema).parquet(self.path)
 
     def loaded_files(self) -> DataFrame:

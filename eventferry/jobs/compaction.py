@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventferry.operators.joins import lookup_join
-from eventferry.sources.files import lines_of, list_folder
+from eventferry.sources.files import actual_size, lines_of, list_folder
 from eventferry.sources.folders import materialize
 from eventferry.sources.tables import SnapshotTable
 
@@ -16,7 +16,7 @@ FILES_PER_SHARD = 8
 def _sharded_lines(files: DataFrame, shard_bytes: int) -> DataFrame:
     """The lines, with each date spread over as many shards as its size calls for."""
     dated = files.withColumn("file_date", F.col("modified_at").cast("date"))
-    shard_count = F.greatest(F.ceil(F.sum("size_bytes") / shard_bytes), F.lit(1))
+    shard_count = F.greatest(F.ceil(F.sum(actual_size(files)) / shard_bytes), F.lit(1))
     shards = materialize(dated.groupBy("file_date").agg(shard_count.alias("shards")), "shards")
     lines = lookup_join(lines_of(dated, ["file_date", "file_path"]), shards, ["file_date"])
     # Neighbouring lines stay together, but a huge file is still split.

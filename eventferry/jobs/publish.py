@@ -41,6 +41,7 @@ class Producer:
     run_id: str = field(default_factory=lambda: uuid.uuid4().hex)
 
     def event_id(self, counter: Column) -> Column:
+        """The id of the run's event with this counter."""
         return keyed_uuid(self.run_id, counter)
 
     def event(self, position: Column, devices: Column, time: Column) -> Column:

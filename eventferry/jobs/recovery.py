@@ -1,7 +1,6 @@
 """Pick up after a consumer that stopped, skipped its backlog or lost its checkpoint."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from eventferry.functions.fields import has_id

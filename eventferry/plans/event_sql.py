@@ -27,10 +27,12 @@ def member(document: str, name: str) -> str:
 
 
 def text_member(document: str, name: str) -> str:
+    """A member as text, whatever its JSON type."""
     return f"json_extract_string({member(document, name)}, '$')"
 
 
 def int_member(document: str, name: str) -> str:
+    """A member that is written as a 32-bit integer, else null."""
     return f"try_cast(regexp_extract({member(document, name)}, '^-?[0-9]+$') AS INTEGER)"
 
 
@@ -86,14 +88,17 @@ def entries(events: str) -> str:
 
 
 def sightings(events: str) -> str:
+    """The ``entries`` that name a device."""
     return f"(SELECT * FROM {entries(events)} WHERE device_id IS NOT NULL)"
 
 
 def timed(events: str) -> str:
+    """A subquery with the events that have a valid time, as ``event_ts``."""
     return f"(SELECT *, {VALID_TIME} AS event_ts FROM {events} WHERE event_ts IS NOT NULL)"
 
 
 def time_text(time: str) -> str:
+    """A timestamp as the text that events carry."""
     return rf"regexp_replace(strftime({time}, '%Y-%m-%d %H:%M:%S.%f'), '\.000000$', '')"
 
 

@@ -31,9 +31,11 @@ class Workspace:
         self.store = FolderStore(self.path("store"))
 
     def path(self, name: str) -> str:
+        """A place for further output."""
         return f"{self.root}/{name}"
 
     def route(self, topic: Topic | None = None) -> Route:
+        """From ``topic``, by default the workspace's own, to this landing folder and store."""
         return Route(topic or self.topic, self.landing, self.checkpoint, self.store)
 
     def records(self, topic: Topic | None = None, start: Start = EARLIEST) -> DataFrame:
@@ -49,12 +51,14 @@ class Workspace:
         schema: StructType = EVENT,
         keep: Sequence[str] = (),
     ) -> StreamingQuery:
+        """Start or resume the plain ingest into this landing folder."""
         records = self.records(topic, start)
         return start_ingest(
             records, self.landing, self.checkpoint, schema=schema, keep=keep, trigger=trigger
         )
 
     def landed(self, schema: StructType = EVENT) -> DataFrame:
+        """The committed lines of the landing folder."""
         return read_landed(self.spark, self.landing, schema)
 
     def stored(self) -> DataFrame:

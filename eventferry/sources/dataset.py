@@ -23,10 +23,13 @@ TABLE_SCHEMAS = {
 
 @dataclass(frozen=True)
 class Dataset:
+    """Tables captured from a deployment, which the plans read in place of the live sources."""
+
     spark: SparkSession
     folder: str
 
     def path(self, table: str) -> str:
+        """Where a table is kept."""
         return f"{str(self.folder).rstrip('/')}/{table}.parquet"
 
     def table(self, name: str) -> DataFrame:

@@ -34,11 +34,13 @@ def qualified(spark: SparkSession, path: str) -> str:
 
 
 def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at ``path``."""
     file_system, location = _resolve(spark, path)
     return file_system.exists(location)
 
 
 def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file, rather than a folder or nothing, at ``path``."""
     file_system, location = _resolve(spark, path)
     return file_system.isFile(location)
 

@@ -45,6 +45,7 @@ class Root:
 
     @classmethod
     def open(cls, folder: str) -> "Root":
+        """Open an address as Hadoop qualifies it, with nothing escaped."""
         scheme, _, rest = folder.partition(":")
         if scheme == "file":
             return cls(fs.LocalFileSystem(), "/" + rest.strip("/"))
@@ -52,6 +53,7 @@ class Root:
         return cls(*fs.FileSystem.from_uri(uri))
 
     def child(self, name: str) -> str:
+        """The path of a file in the folder. A name that would lead out of it is refused."""
         return f"{self.path}/{_checked_name(name)}"
 
     def files(self, recursive: bool = False) -> Iterator[tuple[str, int, int]]:
@@ -128,10 +130,12 @@ class FolderStore:
             raise ValueError("a store needs an address")
 
     def for_tasks(self, qualify: Qualify) -> Self:
+        """The store under an address that means the same on every machine."""
         return replace(self, address=qualify(self.address))
 
     @contextmanager
     def connect(self, container: str) -> Iterator[Put]:
+        """Yield a ``put`` whose objects appear whole or not at all."""
         root = Root.open(self.address)
         file_system = root.file_system
         make_folder = cache(file_system.create_dir)
@@ -192,6 +196,7 @@ class HttpStore:
             raise ValueError("an upload needs at least one attempt")
 
     def for_tasks(self, qualify: Qualify) -> Self:
+        """The store with a token that the job's tasks share."""
         return self.logged_in()
 
     def logged_in(self) -> Self:
@@ -202,12 +207,15 @@ class HttpStore:
         return replace(self, headers={**self.headers, TOKEN_HEADER: token}, login=None)
 
     def open_connection(self) -> HTTPConnection:
+        """A connection that reopens itself after it was closed."""
         url = urlsplit(self.address)
         kind = HTTPSConnection if url.scheme == "https" else HTTPConnection
         return kind(url.netloc, timeout=self.timeout_seconds, blocksize=_BUFFER_BYTES)
 
     @contextmanager
     def connect(self, container: str) -> Iterator[Put]:
+        """Yield a ``put`` that sends its objects over one connection."""
+
         def put(name: str, source: BinaryIO, size: int) -> None:
             path = f"{self._path_of(container)}/{quote(_checked_name(name))}"
             self._request(connection, "PUT", path, source, size)

@@ -38,12 +38,15 @@ class PartedTable:
         self.options = dict(options or {})
 
     def part_path(self, number: int) -> str:
+        """Where a part is, or will be."""
         return f"{self.path}/{self.label}={number}"
 
     def has_part(self, number: int) -> bool:
+        """Whether that part was written to its end."""
         return folders.exists(self.spark, self.part_path(number))
 
     def part_numbers(self) -> list[int]:
+        """The finished parts, oldest first."""
         prefix = f"{self.label}="
         names = folders.child_names(self.spark, self.path)
         return sorted(int(name.removeprefix(prefix)) for name in names if name.startswith(prefix))
@@ -53,6 +56,7 @@ class PartedTable:
         return max(self.part_numbers(), default=-1)
 
     def read_parts(self, numbers: Iterable[int]) -> DataFrame:
+        """The rows of these parts as they are stored."""
         return self._load([self.part_path(number) for number in numbers])
 
     def _load(self, paths: list[str]) -> DataFrame:
@@ -68,10 +72,12 @@ class AppendTable(PartedTable):
     """An exactly-once ``foreachBatch`` sink: each micro-batch adds one part."""
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
+        """Add a micro-batch's rows, unless an earlier attempt has."""
         if not self.has_part(batch_id):
             self._store(rows, self.part_path(batch_id))
 
     def read(self) -> DataFrame:
+        """The rows of all batches."""
         return self.read_parts(self.part_numbers())
 
 
@@ -91,15 +97,18 @@ class SnapshotTable(PartedTable):
         return self.spark.read.load(self.write(rows), self.file_format, rows.schema)
 
     def current_path(self) -> str:
+        """The newest version, a plain folder of files that any tool can read."""
         numbers = self.part_numbers()
         if not numbers:
             raise FileNotFoundError(f"{self.path} holds no version yet")
         return self.part_path(numbers[-1])
 
     def read(self) -> DataFrame:
+        """The rows of the newest version."""
         return self._load([self.current_path()])
 
     def superseded(self) -> list[str]:
+        """All versions but the newest."""
         return [self.part_path(number) for number in self.part_numbers()[:-1]]
 
 

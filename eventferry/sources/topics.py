@@ -91,12 +91,14 @@ class FolderTopic:
     tasks: int | None = None
 
     def stream(self, spark: SparkSession, checkpoint: str, start: Start = LATEST) -> DataFrame:
+        """Follow the folder's files. The file source has no start position, so a join skips."""
         _check_start(start)
         records = feeds.stream_feed(spark, self.path, schemas.RECORD, self.options)
         self._save_start(spark, checkpoint, start)
         return self._shared_out(self._from_saved_start(self._subscribed(records), checkpoint))
 
     def read(self, spark: SparkSession, before: DataFrame | None = None) -> DataFrame:
+        """The records held now; with ``before``, only those below a listed ``end_offset``."""
         records = self._held(spark)
         return self._shared_out(records if before is None else records_before(records, before))
 
@@ -114,6 +116,7 @@ class FolderTopic:
         position: Column | None = None,
         token: str | None = None,
     ) -> None:
+        """Send exactly once: all the records appear together, as one segment of the folder."""
         spark = rows.sparkSession
         name = _single_name(self.name)
         suffix = f"-{token}" if token else ""
@@ -219,6 +222,7 @@ class KafkaTopic:
     options: Mapping[str, str] = field(default_factory=dict)
 
     def stream(self, spark: SparkSession, checkpoint: str, start: Start = LATEST) -> DataFrame:
+        """Subscribe. The connector itself lets an existing checkpoint override ``start``."""
         _check_start(start)
         if not isinstance(start, str):
             unread = dict.fromkeys(range(self.partitions), _KAFKA_EARLIEST)
@@ -229,6 +233,7 @@ class KafkaTopic:
         return self._as_records(spark.readStream.format(KAFKA_FORMAT).options(**options).load())
 
     def read(self, spark: SparkSession, before: DataFrame | None = None) -> DataFrame:
+        """The records held now; with ``before``, only those below a listed ``end_offset``."""
         selection = self._subscription()
         if before is not None:
             ends = self._by_topic(before)

@@ -83,6 +83,7 @@ class ProgressRecorder(StreamingQueryListener):
             self._session.streams.removeListener(self)
 
     def read(self) -> DataFrame:
+        """One row of metrics per batch so far, across restarts."""
         return self._session.read.schema(BATCH_METRICS).json(self._folder)
 
     def onQueryStarted(self, event: QueryStartedEvent) -> None:

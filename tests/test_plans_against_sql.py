@@ -101,3 +101,28 @@ EXACT = [
 def test_plan_matches_sql(spark, data_dir, plan, sql):
     assert_same_rows(plan(spark, data_dir).toArrow(), run_sql(sql, data_dir))
     assert spark.streams.active == []
+
+
+# The plans that take another path once their input is cut into ranges or too large to broadcast.
+SIZE_DEPENDENT = [
+    ingest.job_ingest_restart,
+    ingest.ingest_from_saved_offsets,
+    publish.publish_batched_envelopes,
+    publish.publish_archive_replay,
+    export.job_export_resume,
+    topic.consumer_lag,
+    topic.delivery_delay_daily,
+    landing.landing_commit_audit,
+    archive.archive_merge_events,
+    archive.producer_runs,
+    archive.device_history,
+    archive.device_sites,
+]
+
+
+@pytest.mark.parametrize("plan", SIZE_DEPENDENT)
+def test_plan_matches_sql_on_the_paths_for_large_input(
+    spark, awkward_dir, many_chunks, monkeypatch, plan
+):
+    monkeypatch.setattr("eventferry.operators.joins.MAX_BROADCAST_BYTES", 0)
+    assert_same_rows(plan(spark, awkward_dir).toArrow(), run_sql(dict(EXACT)[plan], awkward_dir))
