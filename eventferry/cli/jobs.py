@@ -50,6 +50,12 @@ def job(name: str, *option_groups: AddOptions) -> Callable[[Run], Run]:
     return register
 
 
+def _show_problems(files: DataFrame) -> None:
+    if count := files.count():
+        print(f"{count} committed files are missing or damaged:")
+        files.show(truncate=False)
+
+
 @job(
     "publish",
     options.add_producer,
@@ -233,6 +239,7 @@ def run_export_commits(spark: SparkSession, args: Namespace) -> None:
     follower = export.CommittedExport(spark, args.landing, store, args.output, args.container)
     commits = stream_commit_log(spark, args.landing)
     run_until_stopped(follower.start(commits, args.checkpoint, options.trigger(args)))
+    _show_problems(follower.problems())
 
 
 @job(
@@ -288,8 +295,10 @@ def run_compact(spark: SparkSession, args: Namespace) -> None:
 @job("archive", options.add_landing, options.add_output)
 def run_archive(spark: SparkSession, args: Namespace) -> None:
     """Append a landing folder's newly committed files to the archive."""
-    number = Archive(spark, args.output).load(args.landing, read_commit_log(spark, args.landing))
+    archive = Archive(spark, args.output)
+    number = archive.load(args.landing, read_commit_log(spark, args.landing))
     print("nothing to load" if number is None else f"wrote load {number}")
+    _show_problems(archive.rejected())
 
 
 @job(

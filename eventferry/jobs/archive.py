@@ -24,7 +24,7 @@ class Archive(PartedTable):
 
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path, f"{ARCHIVED_EVENT}, load_number int, event_date date")
-        self.rejected = SnapshotTable(spark, f"{self.path}/_rejected")
+        self._statuses = SnapshotTable(spark, f"{self.path}/_file-statuses")
 
     def initialize(self, events: DataFrame) -> None:
         """Store events from an earlier archive as load 0, unless that exists."""
@@ -35,25 +35,26 @@ class Archive(PartedTable):
     def load(self, source: FileSource, commits: DataFrame) -> int | None:
         """Append the committed files not loaded yet; return the load's number, or None if idle.
 
-        Logged files that are missing or of the wrong length go to ``rejected``, and are looked at
+        Logged files that are missing or of the wrong length are ``rejected``, and are looked at
         again by the next load.
         """
         logged = commits.select("file_path", "size_bytes").distinct()
         pending = logged.join(self.loaded_files(), "file_path", "left_anti")
-        files = files_named(source, pending)
-        with folders.scratch_scope(self.spark):
-            checked = folders.materialize(check_commits(pending, files, "loadable"), "load")
-            self.rejected.write(checked.where(F.col("status") != "loadable"))
-            loadable = checked.where(F.col("status") == "loadable").select("file_path")
-            if loadable.isEmpty():
-                return None
-            lines = lines_of(files_named(source, loadable), keep=())
-            number = max(self.last_part(), 0) + 1
-            with folders.staged(self.spark, self.part_path(number)) as staging:
-                self._write_events(events_of(lines, value="line"), staging)
-                loadable.write.parquet(f"{staging}/_source/files")
+        statuses = check_commits(pending, files_named(source, pending), "loadable")
+        loadable = self._statuses.replace(statuses).where("status = 'loadable'").select("file_path")
+        if loadable.isEmpty():
+            return None
+        lines = lines_of(files_named(source, loadable), keep=())
+        number = max(self.last_part(), 0) + 1
+        with folders.staged(self.spark, self.part_path(number)) as staging:
+            self._write_events(events_of(lines, value="line"), staging)
+            loadable.write.parquet(f"{staging}/_source/files")
         return number
 
+    def rejected(self) -> DataFrame:
+        """The logged files that the latest load found ``missing`` or ``damaged``."""
+        return self._statuses.read().where("status != 'loadable'")
+
     def read(self) -> DataFrame:
         """The events of all finished loads."""
         return self.spark.read.schema(self.schema).parquet(self.path)

@@ -1,5 +1,6 @@
 """K-means that refines a given grouping, which MLlib's estimator cannot start from."""
 
+import json
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -25,31 +26,28 @@ def refine_clusters(
     means = F.array(*map(F.avg, features))
     labels = initial
     centres = dict(points.groupBy(labels).agg(means).collect())
-    while centres:
-        nearest = _nearest(features, centres)
-        excess = _distance_to_own(features, centres, labels) - nearest["distance"]
-        step = points.groupBy(nearest["label"]).agg(means, F.max(excess)).collect()
+    while True:
+        measured = points.withColumns(
+            {"cluster_id": labels, "_distances": _distances(features, centres)}
+        ).withColumn("squared_distance", F.col("_distances")[F.col("cluster_id")])
+        excess = F.col("squared_distance") - F.array_min(F.map_values("_distances"))
+        step = measured.groupBy(_nearest(F.col("_distances"))).agg(means, F.max(excess)).collect()
         if all(worst <= tolerance for _, _, worst in step):
-            break
-        labels, centres = nearest["label"], {label: centre for label, centre, _ in step}
-    return points.withColumns(
-        {"cluster_id": labels, "squared_distance": _distance_to_own(features, centres, labels)}
-    )
+            return measured.drop("_distances")
+        labels = _nearest(_distances(features, centres))
+        centres = {label: centre for label, centre, _ in step}
 
 
-def _distance(features: Sequence[str], centre: Sequence[float]) -> Column:
-    differences = [f"(`{name}` - {value!r}D)" for name, value in zip(features, centre)]
-    return F.expr(" + ".join(f"{difference} * {difference}" for difference in differences))
+def _distances(features: Sequence[str], centres: Centres) -> Column:
+    """A map from each cluster's label to the point's squared distance from its centre."""
 
+    def squared_distance(_: Column, centre: Column) -> Column:
+        return sum((F.col(name) - centre[axis]) ** 2 for axis, name in enumerate(features))
 
-def _nearest(features: Sequence[str], centres: Centres) -> Column:
-    candidates = [
-        F.struct(_distance(features, centre).alias("distance"), F.lit(label).alias("label"))
-        for label, centre in centres.items()
-    ]
-    return F.array_min(F.array(*candidates))
+    by_label = F.from_json(F.lit(json.dumps(centres)), "map<string, array<double>>")
+    return F.transform_values(by_label.cast("map<int, array<double>>"), squared_distance)
 
 
-def _distance_to_own(features: Sequence[str], centres: Centres, labels: Column) -> Column:
-    own = [F.when(labels == label, _distance(features, centres[label])) for label in centres]
-    return F.coalesce(*own, F.lit(None).cast("double"))
+def _nearest(distances: Column) -> Column:
+    values = F.map_values(distances)
+    return F.get(F.map_keys(distances), F.array_position(values, F.array_min(values)) - 1)

@@ -51,10 +51,10 @@ def test_an_interrupted_load_is_redone_without_doubling(spark, tmp_path, monkeyp
     assert archive.read().count() == 0
 
     assert [archive.load(present, commits) for _ in range(2)] == [1, None]
-    assert tuples(archive.rejected.read().select("file_path", "status")) == [("late", "missing")]
+    assert tuples(archive.rejected().select("file_path", "status")) == [("late", "missing")]
     assert Archive(spark, str(tmp_path)).load(files, commits) == 2
     assert column(archive.read(), "event_id") == column(archive.loaded_files(), "file_path")
-    assert archive.rejected.read().count() == 0
+    assert archive.rejected().count() == 0
     assert Path(archive.part_path(2), "event_date=2025-03-08").is_dir()
 
 
