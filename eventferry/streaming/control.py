@@ -32,6 +32,8 @@ MOUNTED_CHECKPOINT_SETTINGS = {
     )
 }
 
+_one_start_at_a_time = threading.Lock()
+
 
 class LostCheckpointError(RuntimeError):
     """The output holds batches that the checkpoint knows nothing about."""
@@ -127,14 +129,15 @@ def _stream_defaults(spark: SparkSession, checkpoint: str) -> Iterator[None]:
     settings = {**STATE_SETTINGS, SHUFFLE_SETTING: str(shuffle_width(spark))}
     if folders.qualified(spark, checkpoint).startswith("file:"):
         settings |= MOUNTED_CHECKPOINT_SETTINGS
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, settings[key])
-    try:
-        yield
-    finally:
+    with _one_start_at_a_time:
+        unset = [key for key in settings if spark.conf.get(key, None) is None]
         for key in unset:
-            spark.conf.unset(key)
+            spark.conf.set(key, settings[key])
+        try:
+            yield
+        finally:
+            for key in unset:
+                spark.conf.unset(key)
 
 
 @contextmanager

@@ -1,6 +1,9 @@
 import os
+from collections.abc import Callable
+from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import SparkSession
 
@@ -38,12 +41,41 @@ def awkward_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     return samples.write_awkward_dataset(tmp_path_factory.mktemp("awkward"))
 
 
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
+    return samples.write_dataset(tmp_path_factory.mktemp("empty"))
+
+
 @pytest.fixture(params=["captured", "awkward"])
 def data_dir(request: pytest.FixtureRequest) -> str:
     """The smallest captured dataset, and one built from edge cases."""
     return request.getfixturevalue(f"{request.param}_dir")
 
 
+@pytest.fixture(scope="module")
+def plan_runs(request: pytest.FixtureRequest, spark: SparkSession) -> dict[tuple, Future]:
+    """Run the plans of a module's selected tests side by side; on small tables they mostly wait."""
+
+    def run(plan: Callable, folder: str) -> pa.Table:
+        return plan(spark, folder).toArrow()
+
+    runs = {}
+    with ThreadPoolExecutor(spark.sparkContext.defaultParallelism) as pool:
+        for test in request.session.items:
+            if test.module is request.module and "plan_result" in test.fixturenames:
+                plan, dataset = test.callspec.params["plan"], test.callspec.params["data_dir"]
+                folder = request.getfixturevalue(f"{dataset}_dir")
+                runs[plan, folder] = pool.submit(run, plan, folder)
+    assert spark.streams.active == []
+    return runs
+
+
+@pytest.fixture
+def plan_result(plan_runs: dict[tuple, Future], plan: Callable, data_dir: str) -> pa.Table:
+    """What the test's ``plan`` gives on its ``data_dir``."""
+    return plan_runs[plan, data_dir].result()
+
+
 @pytest.fixture
 def checkpoint(tmp_path: Path) -> str:
     return str(tmp_path / "checkpoint")

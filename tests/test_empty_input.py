@@ -1,17 +1,15 @@
+"""Every ready-made run copes with tables that have no rows."""
+
+import pyarrow.compute as pc
 import pytest
 
+from eventferry.plans import ingest
 from eventferry.plans.catalog import PLANS
-from tests.samples import write_dataset
-
-
-@pytest.fixture(scope="module")
-def empty_dir(tmp_path_factory):
-    return write_dataset(tmp_path_factory.mktemp("empty"))
 
 
-@pytest.mark.parametrize("name", PLANS)
-def test_empty_tables_give_an_empty_result(spark, empty_dir, name):
-    result = PLANS[name](spark, empty_dir)
-    if name == "stream_progress_metrics":
-        result = result.where("input_records > 0")
-    assert result.collect() == []
+@pytest.mark.parametrize("data_dir", ["empty"], indirect=True)
+@pytest.mark.parametrize("plan", PLANS.values())
+def test_empty_tables_give_an_empty_result(plan, plan_result):
+    if plan is ingest.stream_progress_metrics:
+        plan_result = plan_result.filter(pc.field("input_records") > 0)
+    assert plan_result.num_rows == 0

@@ -98,9 +98,8 @@ EXACT = [
 
 
 @pytest.mark.parametrize(("plan", "sql"), EXACT, ids=[plan.__name__ for plan, _ in EXACT])
-def test_plan_matches_sql(spark, data_dir, plan, sql):
-    assert_same_rows(plan(spark, data_dir).toArrow(), run_sql(sql, data_dir))
-    assert spark.streams.active == []
+def test_plan_matches_sql(data_dir, plan, sql, plan_result):
+    assert_same_rows(plan_result, run_sql(sql, data_dir))
 
 
 # The plans that take another path once their input is cut into ranges or too large to broadcast.
