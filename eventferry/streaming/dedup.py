@@ -6,19 +6,18 @@ from pyspark.sql.streaming import StreamingQuery
 
 from eventferry.functions.fields import has_id
 from eventferry.jobs.ingest import json_table
-from eventferry.operators.decode import decode, events_of
+from eventferry.operators.decode import events_of, parse_values
 from eventferry.schemas import ARRIVAL, POSITION, POSITIONED_EVENT
 from eventferry.streaming.control import DEFAULT_INTERVAL, start_batches
-from eventferry.streaming.state import first_arrivals
-
-_RECORD = ("topic", *POSITION)
+from eventferry.streaming.state import touched_keys
 
 
 class DeduplicatingIngest:
     """Lands the first record of each event id, however late a copy comes, and all without an id.
 
-    The state holds ids and positions, not events: each batch carries its records next to markers
-    for the positions that are firsts, and one shuffle by position brings the two together.
+    The state holds ids, not events. Each batch carries its events next to a marker for every id
+    that an earlier batch had, and one aggregation by id picks the first copy of the unmarked ones.
+    A flood of copies is thus combined before any shuffle.
     """
 
     def __init__(self, spark: SparkSession, landing: str):
@@ -28,12 +27,16 @@ class DeduplicatingIngest:
         self, records: DataFrame, checkpoint: str, trigger: str = DEFAULT_INTERVAL
     ) -> StreamingQuery:
         """Follow a stream of records."""
-        order = [*ARRIVAL, "topic"]
-        ids = events_of(records, ["event_id"], keep=order).where(has_id())
-        firsts = first_arrivals(ids, ["event_id"], order)
-        markers = firsts.select(*_RECORD, F.lit(True).alias("is_first"))
-        values = records.select(*_RECORD, "record_value")
-        both = values.unionByName(markers, allowMissingColumns=True)
+        ids = touched_keys(events_of(records, ["event_id"]).where(has_id()), ["event_id"])
+        markers = ids.where("NOT is_new").select("event_id", F.lit(True).alias("was_landed"))
+        # Without an id, a record is a group of its own.
+        loner = F.when(~has_id("event.eventId"), F.struct("topic", *POSITION))
+        copies = parse_values(records, keep=["topic", *ARRIVAL]).select(
+            F.col("event.eventId").alias("event_id"),
+            loner.alias("loner"),
+            F.struct(*ARRIVAL, "event").alias("copy"),
+        )
+        both = copies.unionByName(markers, allowMissingColumns=True)
         return start_batches(both, self._land, checkpoint, output=self.landed, trigger=trigger)
 
     def read(self) -> DataFrame:
@@ -41,9 +44,8 @@ class DeduplicatingIngest:
         return self.landed.read()
 
     def _land(self, both: DataFrame, batch_id: int) -> None:
-        marked = both.groupBy(*_RECORD).agg(
-            F.max("record_value").alias("record_value"), F.max("is_first").alias("is_first")
+        groups = both.groupBy("event_id", "loner").agg(
+            F.min("copy").alias("first"), F.count("was_landed").alias("markers")
         )
-        events = decode(marked, keep=[*POSITION, "is_first"])
-        survivors = events.where(F.col("is_first") | ~has_id("eventId"))
-        self.landed.append(survivors.drop("is_first"), batch_id)
+        firsts = groups.where("markers = 0").select("first.*")
+        self.landed.append(firsts.select(*POSITION, "event.*"), batch_id)
