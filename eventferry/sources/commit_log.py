@@ -46,6 +46,8 @@ def read_commit_log(spark: SparkSession, folder: str) -> DataFrame:
     Spark folds old log files into later ones and then drops them, so for old files ``batch_id``
     and ``committed_at`` are those of the oldest log file that still lists them.
     """
+    if not folders.exists(spark, folder):
+        raise FileNotFoundError(f"there is no folder {folder}")
     logs = list_folder(spark, f"{folder}/{COMMIT_LOG}", missing_ok=True)
     finished = logs.where(F.col("file_path").rlike(r"^[0-9]+(\.compact)?$"))
     entries = _entries(lines_of(finished, ["file_path", "modified_at"]))

@@ -86,4 +86,7 @@ def records_from(
 
 def records_before(records: DataFrame, offsets: DataFrame) -> DataFrame:
     """The records that a consumer at ``offsets`` has left behind."""
-    return with_end_offset(records, offsets).where(~is_unread()).select(records.columns)
+    # Unlike the join, a plain bound reaches the scan and lets it skip the newer row groups.
+    (highest,) = offsets.agg(F.max("end_offset")).first()
+    older = records.where(F.col("record_offset") < F.lit(highest))
+    return with_end_offset(older, offsets).where(~is_unread()).select(records.columns)

@@ -98,9 +98,10 @@ def test_a_failed_upload_fails_the_job(spark, blocked_store):
         export.export_files(files, blocked_store)
 
 
-def test_a_missing_folder_is_an_error(spark, route):
+@pytest.mark.parametrize("committed_only", [False, True])
+def test_a_missing_folder_is_an_error(spark, route, committed_only):
     with pytest.raises(FileNotFoundError):
-        export.export_folder(spark, route.landing, route.store)
+        export.export_folder(spark, route.landing, route.store, committed_only=committed_only)
 
 
 def test_a_name_cannot_leave_the_container(spark, route):

@@ -12,6 +12,7 @@ from eventferry.operators.decode import decode
 from eventferry.operators.joins import lookup_join
 from eventferry.operators.parallelism import fan_out
 from eventferry.reports import delivery, topic
+from eventferry.schemas import END_OFFSET
 from eventferry.sources.dataset import Dataset
 from eventferry.sources.files import read_folder
 from tests.support import column, settings
@@ -49,6 +50,11 @@ def test_the_ingest_reads_only_the_values_of_its_topic(data, explain):
     assert "ReadSchema: struct<topic:string,record_value:binary>" in plan
 
 
+def test_a_backfill_pushes_its_upper_bound_into_the_scan(spark, data, explain):
+    ends = spark.createDataFrame([("devices", 0, 5), ("devices", 1, 70)], END_OFFSET)
+    assert "LessThan(record_offset,70)" in explain(data.topic().read(spark, ends), "formatted")
+
+
 def test_a_report_parses_only_the_fields_it_needs(data, explain):
     assert "deviceId" not in explain(delivery.delays(data.records()))
 
@@ -65,7 +71,7 @@ def test_resuming_an_export_shuffles_no_content(data, explain):
     assert shuffled and not any("file_content" in columns for columns in shuffled)
 
 
-def test_the_files_of_a_real_folder_are_never_taken_for_small(spark, explain, tmp_path):
+def test_a_folder_of_unknown_size_is_not_planned_as_small(spark, explain, tmp_path):
     files = read_folder(spark, str(tmp_path))
     assert "Broadcast" not in explain(files.join(read_folder(spark, str(tmp_path)), "file_path"))
 
