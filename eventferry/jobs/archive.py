@@ -85,20 +85,37 @@ def merge_events(archive: SnapshotTable, records: DataFrame) -> DataFrame:
     An event replaces all rows with its id. Each row's ``action`` tells what this merge did to it:
     ``inserted``, ``updated``, ``unchanged`` or, if it was not touched, ``kept``.
     """
-    incoming = folders.materialize(latest_events(records), "incoming")
-    incoming_ids = incoming.select("event_id", F.lit(True).alias("is_replaced"))
-    current = lookup_join(archive.read().select(*EVENT_COLUMNS), incoming_ids, ["event_id"], "left")
-    kept = current.where("is_replaced IS NULL").selectExpr(*EVENT_COLUMNS, "'kept' AS action")
+    with folders.scratch_scope(archive.spark):
+        incoming = folders.materialize(latest_events(records), "incoming")
+        kept, replaced = _split_by_id(archive.read().select(*EVENT_COLUMNS), incoming)
+        untouched = kept.withColumn("action", F.lit("kept"))
+        return archive.replace(untouched.unionByName(_with_action(incoming, replaced)))
+
+
+def _split_by_id(archived: DataFrame, incoming: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The archived rows whose id is not among the incoming events, and those whose id is.
+
+    Most incoming events are new. The ids that both sides have are found first, from the id column
+    alone, and are usually few enough to be broadcast, so that the archive's rows stay in place.
+    """
+    key = ["event_id"]
+    shared = lookup_join(archived.select(key), incoming.select(key), key, "left_semi").distinct()
+    marks = folders.materialize(shared, "shared-ids").withColumn("is_replaced", F.lit(True))
+    marked = lookup_join(archived, marks, key, "left")
+    kept, replaced = marked.where("is_replaced IS NULL"), marked.where("is_replaced")
+    return kept.drop("is_replaced"), replaced.drop("is_replaced")
+
+
+def _with_action(incoming: DataFrame, replaced: DataFrame) -> DataFrame:
+    """All of an id's rows equal the event if their least and their greatest do."""
     event = F.struct(*EVENT_COLUMNS)
-    replaced = (
-        current.where("is_replaced")
-        .groupBy("event_id")
-        .agg(F.min(event).alias("lowest"), F.max(event).alias("highest"))
+    extremes = replaced.groupBy("event_id").agg(
+        F.min(event).alias("lowest"), F.max(event).alias("highest")
     )
     action = (
         F.when(F.col("lowest").isNull(), "inserted")
         .when((F.col("lowest") == event) & (F.col("highest") == event), "unchanged")
         .otherwise("updated")
     )
-    merged = incoming.join(replaced, "event_id", "left").withColumn("action", action)
-    return archive.replace(kept.unionByName(merged.select(kept.columns)))
+    compared = incoming.join(extremes, "event_id", "left")
+    return compared.select(*EVENT_COLUMNS, action.alias("action"))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from eventferry.operators.joins import lookup_join
 from eventferry.sources.files import actual_size, lines_of, list_folder
-from eventferry.sources.folders import materialize
+from eventferry.sources.folders import materialize, scratch_scope
 from eventferry.sources.tables import SnapshotTable
 
 DEFAULT_FILE_BYTES = 32 << 20
@@ -65,7 +65,8 @@ def compact(files: DataFrame, folder: str, *, max_bytes: int = DEFAULT_FILE_BYTE
     table = SnapshotTable(
         spark, folder, file_format="text", partition_by=["file_date"], options=options
     )
-    version = table.write(pack_lines(files, max_bytes))
+    with scratch_scope(spark):
+        version = table.write(pack_lines(files, max_bytes))
     folder_date = F.regexp_extract("file_path", "^file_date=([^/]+)/part-", 1).try_cast("date")
     written = list_folder(spark, version, recursive=True).withColumn("file_date", folder_date)
     return written.where(F.col("file_date").isNotNull())

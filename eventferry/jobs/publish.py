@@ -95,7 +95,8 @@ def _send_events(events: DataFrame, topic: Topic, key: str, token: str | None =
 def publish_readings(readings: DataFrame, topic: Topic, producer: Producer | None = None) -> None:
     """Send one numbered, stamped event per reading."""
     producer = producer or Producer()
-    _send_events(reading_events(readings, producer), topic, producer.key)
+    with folders.scratch_scope(readings.sparkSession):
+        _send_events(reading_events(readings, producer), topic, producer.key)
 
 
 def publish_batched(
@@ -108,7 +109,8 @@ def publish_batched(
 ) -> None:
     """Send the readings in multi-device envelopes, one or more per time slot, to save records."""
     producer = producer or Producer()
-    _send_events(batched_events(readings, producer, slot, max_entries), topic, producer.key)
+    with folders.scratch_scope(readings.sparkSession):
+        _send_events(batched_events(readings, producer, slot, max_entries), topic, producer.key)
 
 
 def publish_rows(
@@ -187,12 +189,10 @@ def start_publish_rows(
     trigger: str = DEFAULT_INTERVAL,
 ) -> StreamingQuery:
     """``publish_rows`` for a stream; ``order_by`` applies within each micro-batch."""
-    spark = rows.sparkSession
-    run_id = _saved(spark, checkpoint, "run-id", uuid.uuid4().hex)
+    run_id = _saved(rows.sparkSession, checkpoint, "run-id", uuid.uuid4().hex)
 
     def publish_batch(batch: DataFrame, batch_id: int) -> None:
-        with folders.scratch_scope(spark):
-            publish_rows(batch, topic, key, order_by=order_by, token=f"{run_id}-{batch_id}")
+        publish_rows(batch, topic, key, order_by=order_by, token=f"{run_id}-{batch_id}")
 
     return start_batches(rows, publish_batch, checkpoint, trigger=trigger)
 

@@ -125,7 +125,7 @@ class FolderTopic:
             return
         first_offsets = self._next_offsets(spark, segments)
         first_offset = F.get(F.lit(first_offsets), F.col("_partition").cast("int"))
-        records = self._placed(rows, F.coalesce(key, value), order_by, position).select(
+        record = [
             (first_offset + F.col("_position")).cast("bigint").alias("record_offset"),
             F.col("_partition").cast("bigint").alias("record_partition"),
             F.lit(name).alias("topic"),
@@ -133,9 +133,10 @@ class FolderTopic:
             value.alias("record_value"),
             utc_now().alias("record_timestamp"),
             F.lit(0).alias("timestamp_type"),
-        )
-        with feeds.new_segment(spark, self.path, suffix) as segment:
-            records.write.parquet(segment)
+        ]
+        with folders.scratch_scope(spark), feeds.new_segment(spark, self.path, suffix) as segment:
+            placed = self._placed(rows, F.coalesce(key, value), order_by, position)
+            placed.select(record).write.parquet(segment)
             folders.write_note(spark, f"{segment}/_first-offsets-{name}", first_offsets)
 
     def _held(self, spark: SparkSession) -> DataFrame:

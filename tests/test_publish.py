@@ -60,6 +60,15 @@ def test_sends_go_on_after_the_highest_offset_and_leave_earlier_files(spark, tmp
     assert all(sorted(offsets) == list(range(41, 41 + len(offsets))) for _, offsets in tuples(logs))
 
 
+def test_publishing_leaves_no_intermediate_table_behind(spark, topic, tmp_path, monkeypatch):
+    shared = tmp_path / "shared"
+    monkeypatch.setattr("eventferry.sources.folders._shared_folder", lambda _: str(shared))
+    publish.publish_readings(readings(spark, 1, 2), topic)
+    publish.publish_rows(readings(spark, 3), topic, "device_id")
+    assert len(sent(spark, topic)) == 3
+    assert list(shared.iterdir()) == []
+
+
 def test_a_failed_send_fails_the_job(spark, tmp_path):
     (tmp_path / "file").touch()
     with pytest.raises(Exception, match="not a directory|Mkdirs failed"):
