@@ -199,10 +199,9 @@ def start_publish_rows(
 
 def _saved(spark: SparkSession, checkpoint: str, name: str, value: str | int) -> str | int:
     """The value noted in the checkpoint under ``name``, which is ``value`` the first time."""
-    if not checkpoint:
-        raise ValueError("a stream needs a checkpoint folder on durable storage")
-    noted = folders.read_note(spark, f"{checkpoint}/{name}")
+    path = folders.in_checkpoint(checkpoint, name)
+    noted = folders.read_note(spark, path)
     if noted is not None:
         return noted
-    folders.write_note(spark, f"{checkpoint}/{name}", value)
+    folders.write_note(spark, path, value)
     return value

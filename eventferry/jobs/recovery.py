@@ -59,7 +59,7 @@ def start_recovery(
     take over its folder and checkpoint.
     """
     spark = landed_files.sparkSession
-    stored_ids = f"{checkpoint}/known-ids"
+    stored_ids = folders.in_checkpoint(checkpoint, "known-ids")
     if not folders.exists(spark, stored_ids):
         ids = events_of(lines_of(landed_files, ()), ["event_id"], value="line").where(has_id())
         with folders.staged(spark, stored_ids) as staging:

@@ -32,6 +32,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 
 def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
+    """Each node's ``target``: of itself and its neighbours, the one of least hash."""
     ranked = [F.struct(F.xxhash64(end, F.lit(seed)), F.col(end).alias("node")) for end in "ab"]
     either_end = F.explode(F.array("a", "b")).alias("node")
     offers = edges.select(F.least(*ranked).alias("offer"), either_end)
@@ -46,6 +47,7 @@ def _followed(first: DataFrame, second: DataFrame) -> DataFrame:
 
 
 def _contracted(edges: DataFrame, targets: DataFrame) -> DataFrame:
+    """The distinct edges between different targets."""
     moved = edges.join(targets.selectExpr("node AS a", "target AS new_a"), "a").join(
         targets.selectExpr("node AS b", "target AS new_b"), "b"
     )

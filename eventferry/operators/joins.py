@@ -52,6 +52,7 @@ def sample_of(rows: DataFrame) -> DataFrame:
 
 
 def _measured_bytes(table: DataFrame) -> int:
+    """The memory that the table would take if it were broadcast, from a scan of all its rows."""
     size = F.lit(_ROW_BYTES + _FIELD_BYTES * len(table.columns)).cast("bigint")
     for field in table.schema:
         if isinstance(field.dataType, _VARIABLE_WIDTH):

@@ -14,6 +14,9 @@ from eventferry.operators.joins import join_null_safe
 from eventferry.operators.parallelism import task_count
 from eventferry.sources.folders import materialize
 
+# Tells from a row and the one after it whether a new run starts between them.
+Breaks = Callable[[Column, Column], Column]
+
 BLOCK_BITS = 14
 
 
@@ -137,7 +140,7 @@ def collapse_runs(
     rows: DataFrame,
     keys: Sequence[str],
     fields: Sequence[str],
-    breaks: Callable[[Column, Column], Column],
+    breaks: Breaks,
     tallies: Mapping[str, Callable[[Column], Column]] | None = None,
 ) -> DataFrame:
     """Cut each key's rows into runs wherever ``breaks(previous, current)`` holds.
@@ -148,53 +151,57 @@ def collapse_runs(
     """
     counts = {"row_count": F.count("*")}
     counts |= {name: F.count_if(test(F.col("_row"))) for name, test in (tallies or {}).items()}
-    in_chunk = Window.partitionBy(*keys, "_chunk").orderBy("_row")
-    so_far = in_chunk.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    marked = (
-        _chunked(rows.select(*keys, *fields), [*keys, *fields])
-        .select(*keys, F.spark_partition_id().alias("_chunk"), F.struct(*fields).alias("_row"))
-        .withColumns(
-            {"_previous": F.lag("_row").over(in_chunk), "_next": F.lead("_row").over(in_chunk)}
+    chunks = _chunked(rows.select(*keys, *fields), [*keys, *fields]).select(
+        *keys, F.spark_partition_id().alias("_chunk"), F.struct(*fields).alias("_row")
+    )
+    pieces = materialize(_runs_within_chunks(chunks, keys, breaks, counts), "runs")
+    return (
+        join_null_safe(pieces, _seams(pieces, keys, breaks), [*keys, "_chunk"])
+        .groupBy(*keys, (F.col("_first_run") + F.col("_piece")).alias("run_number"))
+        .agg(
+            *(F.sum(name).alias(name) for name in counts),
+            F.min("first").alias("first"),
+            F.max("last").alias("last"),
+            F.max_by(F.coalesce("following", "_after_chunk"), "_chunk").alias("following"),
         )
     )
+
+
+def _runs_within_chunks(
+    chunks: DataFrame, keys: Sequence[str], breaks: Breaks, counts: Mapping[str, Column]
+) -> DataFrame:
+    """One row per ``_piece``: a run, or the part of it that a chunk holds, counted from 0."""
+    in_chunk = Window.partitionBy(*keys, "_chunk").orderBy("_row")
+    so_far = in_chunk.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    neighbours = {"_previous": F.lag("_row").over(in_chunk), "_next": F.lead("_row").over(in_chunk)}
     is_break = F.col("_previous").isNotNull() & breaks(F.col("_previous"), F.col("_row"))
-    pieces = materialize(
-        marked.withColumn("_piece", F.count_if(is_break).over(so_far))
+    return (
+        chunks.withColumns(neighbours)
+        .withColumn("_piece", F.count_if(is_break).over(so_far))
         .groupBy(*keys, "_chunk", "_piece")
         .agg(
             *(count.alias(name) for name, count in counts.items()),
             F.min("_row").alias("first"),
             F.max("_row").alias("last"),
             F.max_by("_next", "_row").alias("following"),
-        ),
-        "runs",
+        )
     )
 
+
+def _seams(pieces: DataFrame, keys: Sequence[str], breaks: Breaks) -> DataFrame:
+    """Per key and chunk, the run that its first piece belongs to, and the row after the chunk.
+
+    The first piece carries on the last run of the chunk before, unless there is a break between.
+    """
     across = Window.partitionBy(*keys).orderBy("_chunk")
     before = F.lag("last").over(across)
     opens_run = (before.isNull() | breaks(before, F.col("first"))).cast("int")
-    seams = (
-        pieces.groupBy(*keys, "_chunk")
-        .agg(
-            F.min("first").alias("first"),
-            F.max("last").alias("last"),
-            F.max("_piece").alias("_breaks"),
-        )
-        .withColumn("_runs", opens_run + F.col("_breaks"))
-        .select(
-            *keys,
-            "_chunk",
-            (F.sum("_runs").over(across) - F.col("_breaks")).alias("_first_run"),
-            F.lead("first").over(across).alias("_after_chunk"),
-        )
+    chunks = pieces.groupBy(*keys, "_chunk").agg(
+        F.min("first").alias("first"), F.max("last").alias("last"), F.max("_piece").alias("_breaks")
     )
-    return (
-        join_null_safe(pieces, seams, [*keys, "_chunk"])
-        .groupBy(*keys, (F.col("_first_run") + F.col("_piece")).alias("run_number"))
-        .agg(
-            *(F.sum(name).alias(name) for name in counts),
-            F.min("first").alias("first"),
-            F.max("last").alias("last"),
-            F.max_by(F.coalesce("following", "_after_chunk"), "_chunk").alias("following"),
-        )
+    return chunks.withColumn("_runs", opens_run + F.col("_breaks")).select(
+        *keys,
+        "_chunk",
+        (F.sum("_runs").over(across) - F.col("_breaks")).alias("_first_run"),
+        F.lead("first").over(across).alias("_after_chunk"),
     )

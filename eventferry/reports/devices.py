@@ -139,6 +139,7 @@ def _features_at(cutoff: date) -> Column:
 
 
 def _fitted_risk(examples: DataFrame, penalty: float) -> Column:
+    """The fitted model as an expression. Labels that all agree, or none, leave nothing to fit."""
     lowest, highest = examples.agg(F.min("label"), F.max("label")).first()
     if lowest == highest:
         return F.lit(lowest).cast("double")

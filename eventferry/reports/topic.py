@@ -86,6 +86,7 @@ def field_census(records: DataFrame, schema: StructType = EVENT) -> DataFrame:
 
 
 def _paths_in(data_type: DataType, path: str = "") -> Iterator[str]:
+    """The paths that a schema keeps, spelled as the census spells them."""
     if path:
         yield path
     if isinstance(data_type, StructType):

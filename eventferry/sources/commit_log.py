@@ -68,6 +68,7 @@ def committed_files(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _entries(lines: DataFrame) -> DataFrame:
+    """The files that the lines of log files list. A log file's name tells the batch."""
     text = F.col("line").cast("string")
     entry = F.from_json(text, "path string, size bigint")
     # Paths are logged as URIs, in which a plus sign stands for itself.

@@ -108,6 +108,13 @@ def read_note(spark: SparkSession, path: str) -> Any:
         stream.close()
 
 
+def in_checkpoint(checkpoint: str, *names: str) -> str:
+    """A stream's checkpoint folder, or a path in it. Without one, Spark would use a local one."""
+    if not checkpoint:
+        raise ValueError("a stream needs a checkpoint folder on durable storage")
+    return "/".join([checkpoint, *names])
+
+
 def scratch(spark: SparkSession, label: str) -> str:
     """Make a new folder that every executor can reach and that goes when the application ends."""
     folder = f"{_shared_folder(spark)}/eventferry-{label}-{uuid.uuid4().hex}"

@@ -36,6 +36,7 @@ def read_offset_log(spark: SparkSession, checkpoint: str) -> DataFrame:
 
 
 def _log_entries(spark: SparkSession, log: str) -> DataFrame:
+    """One row per file of a checkpoint's log. With one source, its position is the last line."""
     entries = spark.read.text(log, wholetext=True).select(
         F.col("_metadata.file_name").try_cast("bigint").alias("batch_id"),
         F.substring_index("value", "\n", -1).alias("last_line"),

@@ -163,10 +163,12 @@ class UpsertTable(PartedTable):
 
 
 def _first_batch_in(part: int) -> int:
+    """A part ends with its own batch. Part 5 holds batches 4 and 5, 6 only itself, and 7 all 8."""
     return part & (part + 1)
 
 
 def _parts_between(first_batch: int, last_batch: int) -> Iterator[int]:
+    """The parts that hold each of these batches exactly once, newest first."""
     part = last_batch
     while part >= first_batch:
         yield part

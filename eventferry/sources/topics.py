@@ -64,9 +64,8 @@ def _check_start(start: Start) -> None:
 
 
 def _saved_start(spark: SparkSession, checkpoint: str) -> SnapshotTable:
-    if not checkpoint:
-        raise ValueError("a stream needs a checkpoint folder on durable storage")
-    return SnapshotTable(spark, f"{checkpoint}/start-offsets", schemas.END_OFFSET)
+    path = folders.in_checkpoint(checkpoint, "start-offsets")
+    return SnapshotTable(spark, path, schemas.END_OFFSET)
 
 
 def _single_name(name: str | None) -> str:

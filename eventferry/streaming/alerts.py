@@ -60,6 +60,7 @@ class SilenceAlerts:
         return spans.select(key_hex, "first", "last", F.lit(True).alias("is_new"))
 
     def _changed_alerts(self, spans: DataFrame) -> DataFrame:
+        """The alerts that this batch opens or closes. Those that just stay open are left out."""
         is_old = ~F.col("is_new")
         now, before = spans.agg(F.max("last"), F.max(F.when(is_old, F.col("last")))).first()
         in_time = Window.partitionBy("key_hex").orderBy("first")

@@ -57,6 +57,7 @@ def require_checkpoint(spark: SparkSession, checkpoint: str, output: str, writte
 
 
 def _require_pair(spark: SparkSession, checkpoint: str, output: str, written: int) -> None:
+    """Refuse a checkpoint that is behind its output, or ahead of it."""
     require_checkpoint(spark, checkpoint, output, written)
     if written < last_batch(spark, f"{checkpoint}/commits"):
         raise LostOutputError(
@@ -66,9 +67,7 @@ def _require_pair(spark: SparkSession, checkpoint: str, output: str, written: in
 
 
 def _writer(stream: DataFrame, checkpoint: str, trigger: str) -> DataStreamWriter:
-    if not checkpoint:
-        raise ValueError("a stream needs a checkpoint folder on durable storage")
-    writer = stream.writeStream.option("checkpointLocation", checkpoint)
+    writer = stream.writeStream.option("checkpointLocation", folders.in_checkpoint(checkpoint))
     if trigger == AVAILABLE_NOW:
         return writer.trigger(availableNow=True)
     return writer.trigger(processingTime=trigger)
