@@ -15,7 +15,7 @@ from eventferry.jobs.archive import Archive, merge_events
 from eventferry.jobs.compaction import DEFAULT_FILE_BYTES, compact
 from eventferry.jobs.ingest import ValidatingIngest
 from eventferry.sources.commit_log import committed_files, read_commit_log, stream_commit_log
-from eventferry.sources.feeds import stream_feed
+from eventferry.sources.feeds import read_feed, stream_feed
 from eventferry.sources.tables import SnapshotTable
 from eventferry.streaming.alerts import ExportDeadline, SilenceAlerts
 from eventferry.streaming.control import run_until_stopped
@@ -80,19 +80,27 @@ def run_publish_stream(spark: SparkSession, args: Namespace) -> None:
     run_until_stopped(query)
 
 
-@job(
-    "publish-rows",
-    path("--table", "any Parquet table"),
-    options.add_topic,
-    option("--key-column", required=True),
-    option("--order-by", nargs="*", default=[], metavar="COLUMN", help="the order within a key"),
-)
+@job("publish-rows", options.add_keyed_table)
 def run_publish_rows(spark: SparkSession, args: Namespace) -> None:
     """Publish the rows of any table as JSON objects, keyed by a column."""
     rows = spark.read.parquet(args.table)
     publish.publish_rows(rows, options.topic(args), args.key_column, order_by=args.order_by)
 
 
+@job("publish-rows-stream", options.add_keyed_table, options.add_trigger)
+def run_publish_rows_stream(spark: SparkSession, args: Namespace) -> None:
+    """Publish the rows of any table as its files arrive, under the schema of those it has."""
+    query = publish.start_publish_rows(
+        stream_feed(spark, args.table, read_feed(spark, args.table).schema),
+        options.topic(args),
+        args.checkpoint,
+        args.key_column,
+        order_by=args.order_by,
+        trigger=options.trigger(args),
+    )
+    run_until_stopped(query)
+
+
 @job("replay", options.add_archive, options.add_topic)
 def run_replay(spark: SparkSession, args: Namespace) -> None:
     """Publish archived events again, with their ids and times."""

@@ -1,4 +1,4 @@
-"""Groups of options that commands share. Each ``add_x`` is followed by what reads its values."""
+"""Groups of options that commands share, and the functions that open what they name."""
 
 import json
 from argparse import ArgumentParser, Namespace
@@ -112,6 +112,15 @@ def producer(args: Namespace) -> Producer:
     return Producer(args.publisher, args.key, args.first_counter)
 
 
+def add_keyed_table(parser: ArgumentParser) -> None:
+    path("--table", "any Parquet table")(parser)
+    add_topic(parser)
+    parser.add_argument("--key-column", required=True)
+    parser.add_argument(
+        "--order-by", nargs="*", default=[], metavar="COLUMN", help="the order within a key"
+    )
+
+
 def add_store(parser: ArgumentParser) -> None:
     parser.add_argument("--store", required=True, help="an HTTP(S) address, or a folder")
     add_container(parser)

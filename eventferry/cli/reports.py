@@ -98,6 +98,14 @@ REPORTS = [
     _report("sites", devices.sites, ARCHIVE),
     _report("activity-clusters", devices.activity_clusters, ARCHIVE),
     _report("dropout-risk", devices.dropout_risk, ARCHIVE, WEEK_START),
+    _answering(
+        "distinct-devices",
+        "Estimated distinct devices per date, and in the week that ends on it.",
+        lambda spark, args: devices.distinct_estimates(
+            devices.daily_sketches(ARCHIVE.read(spark, args))
+        ),
+        ARCHIVE.add_options,
+    ),
     _answering(
         "tracked",
         "The current rows of a table that a streaming job keeps.",

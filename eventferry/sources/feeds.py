@@ -11,9 +11,9 @@ from eventferry.sources import folders
 _SEGMENT_PREFIX = "segment-"
 
 
-def read_feed(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
-    """Everything the feed holds now."""
-    return spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(path)
+def read_feed(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
+    """Everything the feed holds now; without ``schema``, under that of its files."""
+    return spark.read.load(path, "parquet", schema, recursiveFileLookup=True)
 
 
 def stream_feed(

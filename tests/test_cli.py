@@ -1,12 +1,15 @@
 """Every subcommand, driven through the command line against folders."""
 
 import shlex
+from concurrent.futures import ThreadPoolExecutor
 from functools import partial
 
 import pytest
 
 from eventferry import cli
+from eventferry.cli import options
 from eventferry.cli.jobs import TRACKERS
+from eventferry.cli.reports import REPORTS, WEEK_START
 from eventferry.sources.dataset import Dataset
 from eventferry.sources.feeds import deliver
 from eventferry.sources.files import list_objects
@@ -111,6 +114,34 @@ def test_reports_read_a_live_deployment(report, line, expected):
     assert set(tuples(report(line).selectExpr(expected))) == {(True,)}
 
 
+def test_every_report_runs_with_the_options_it_asks_for(data, deployment, tmp_path):
+    answers = {
+        options.add_topic: CAPTURED,
+        options.add_offset_log: OFFSET_LOG,
+        options.add_landing: LANDING,
+        options.add_objects: STORE,
+        options.add_backed_up_objects: STORE,
+        options.add_archive: "--archive TMP/archive",
+        WEEK_START.add_options: "--week-from 2025-03-22",
+    }
+
+    def run_report(command):
+        given = " ".join(answers.get(group, "") for group in set(command.option_groups))
+        line = f"report {command.name} {given} --output {tmp_path / command.name}"
+        run_line(line, data.folder, deployment)
+        return (tmp_path / command.name / "_SUCCESS").exists()
+
+    with ThreadPoolExecutor(8) as pool:
+        assert all(pool.map(run_report, (each for each in REPORTS if each.name != "tracked")))
+
+
+@pytest.mark.parametrize("what", TRACKERS)
+def test_a_tracked_table_can_be_read_back(spark, run, tmp_path, what):
+    run(f"track {what} {CONSUME_ALL} --output TMP/table")
+    run(f"report tracked {what} --table TMP/table --output TMP/rows")
+    assert not spark.read.parquet(str(tmp_path / "rows")).isEmpty()
+
+
 def test_resuming_asks_the_store_what_it_holds(spark, data, deployment, tmp_path):
     line = f"export-resume {LANDING} --store {tmp_path}/store --output {tmp_path}/listing"
     run_line(line, data.folder, deployment)
@@ -139,8 +170,9 @@ def test_any_table_under_its_own_schema(spark, run, data, tmp_path):
     assert bag(landed) == bag(data.table("events").select("event_id"))
 
 
-def test_streamed_publish(spark, run, data, tmp_path):
-    run(f"publish-stream --table DATA/device_readings.parquet --record-folder TMP/topic {ONCE}")
+@pytest.mark.parametrize("command", ["publish-stream", "publish-rows-stream --key-column age"])
+def test_streamed_publish(spark, run, data, tmp_path, command):
+    run(f"{command} --table DATA/device_readings.parquet --record-folder TMP/topic {ONCE}")
     sent = FolderTopic(str(tmp_path / "topic")).read(spark)
     assert sent.count() == data.table("device_readings").count()
 
@@ -178,7 +210,6 @@ def test_services_deliver_the_topic_by_their_second_start(run, data, tmp_path, c
 @pytest.mark.parametrize(
     "line",
     [
-        *(f"track {what} {CONSUME_ALL} --output TMP/out" for what in TRACKERS),
         f"capture {CONSUME_ALL} --topic devices,Devices --output TMP/out",
         f"device-table {CONSUME_ALL} --output TMP/out",
         f"take-over {CAPTURED} {ONCE} {OFFSET_LOG} --landing TMP/out",
