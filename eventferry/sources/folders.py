@@ -85,17 +85,22 @@ def staged(spark: SparkSession, target: str) -> Iterator[str]:
     move(spark, staging, target)
 
 
-def write_note(spark: SparkSession, path: str, value: Any) -> None:
-    """Store a small JSON value in a new file."""
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Store a little content in a new file."""
     with staged(spark, path) as staging:
         file_system, location = _resolve(spark, staging)
         stream = file_system.create(location, False)
         try:
-            stream.write(json.dumps(value).encode() + b"\n")
+            stream.write(content)
         finally:
             stream.close()
 
 
+def write_note(spark: SparkSession, path: str, value: Any) -> None:
+    """Store a small JSON value in a new file."""
+    write_bytes(spark, path, json.dumps(value).encode() + b"\n")
+
+
 def read_note(spark: SparkSession, path: str) -> Any:
     """The value stored by ``write_note``; None if there is no such file."""
     file_system, location = _resolve(spark, path)
