@@ -29,10 +29,17 @@ SECOND_PERSON = """
     you your yours yourself you're u ur du dich dir dein deine euch tu toi ton tes vous votre tú
     usted ustedes vosotros
 """.split()
+# A word's first letters stand for its inflections and compounds, which are each too rare to learn.
+STEM_LENGTHS = (4, 5, 6, 7)
+# Rates count a neutral sentence along with the text, or those of very short texts would be extreme.
+PADDING_WORDS, PADDING_BYTES = 15, 84
 
 FEATURES = (
-    *(f"{name}_{measure}" for name in (*LEXICONS, "learned") for measure in ("hits", "density")),
-    "strongest_learned_word",
+    *(f"{name}_hits" for name in (*LEXICONS, "learned", "any")),
+    *(f"{name}_density" for name in (*LEXICONS, "learned", "any")),
+    "learned_evidence",
+    "learned_evidence_density",
+    "strongest_learned_term",
     "second_person_density",
     "second_person_proximity",
     "capital_rate",
@@ -76,18 +83,25 @@ def _bare(words: pa.Array) -> pa.Array:
     return pc.utf8_trim(pc.utf8_lower(words), string.punctuation + "¡¿«»“”„‘’…")
 
 
-def distinct_words(texts: pa.Array) -> pa.Array:
-    """Each text's different words, in lower case and without the punctuation around them."""
+def _terms(bare: pa.Array) -> pa.Array:
+    """All the words, then all their stems of one length after the other."""
+    stems = (pc.utf8_slice_codeunits(bare, 0, length) for length in STEM_LENGTHS)
+    return pa.concat_arrays([bare, *stems])
+
+
+def distinct_terms(texts: pa.Array) -> pa.Array:
+    """Each text's different words and stems, in lower case and without punctuation around them."""
     words = Words.of(texts)
-    bare = _bare(words.vocabulary).dictionary_encode()
-    pairs = np.sort(arrays.owners(words.bounds) << 32 | bare.indices.to_numpy()[words.codes])
-    first = np.diff(pairs, prepend=-1) > 0
-    spelled = bare.dictionary.take(pairs[first] & 0xFFFFFFFF)
-    return arrays.lists(spelled, arrays.bounds_after(first, words.bounds))
+    terms = _terms(_bare(words.vocabulary)).dictionary_encode()
+    terms_of_word = terms.indices.to_numpy().reshape(len(STEM_LENGTHS) + 1, -1)
+    pairs = np.sort(arrays.owners(words.bounds) << 32 | terms_of_word[:, words.codes], axis=None)
+    pairs = pairs[np.diff(pairs, prepend=-1) > 0]
+    bounds = np.searchsorted(pairs, np.arange(len(texts) + 1) << 32)
+    return arrays.lists(terms.dictionary.take(pairs & 0xFFFFFFFF), bounds)
 
 
 def feature_matrix(texts: pa.Array, learned: Mapping[str, float]) -> np.ndarray:
-    """One row of ``FEATURES`` per text; all zeros for an empty one."""
+    """One row of ``FEATURES`` per text, given the learned terms' weights; zeros if it is empty."""
     words = Words.of(texts)
     bare = _bare(words.vocabulary)
     obfuscated = pc.match_substring_regex(bare, _OBFUSCATED)
@@ -100,19 +114,25 @@ def feature_matrix(texts: pa.Array, learned: Mapping[str, float]) -> np.ndarray:
     def count(marked: np.ndarray) -> np.ndarray:
         return arrays.count_rows(marked, words.bounds)
 
-    places = pc.index_in(plain, pa.array(list(learned), pa.string())).fill_null(-1).to_numpy()
-    strength = np.array([*learned.values(), 0.0])[places][words.codes]
+    places = pc.index_in(_terms(plain), pa.array(list(learned), pa.string())).fill_null(-1)
+    by_term = np.array([*learned.values(), 0.0])[places.to_numpy()]
+    strength = by_term.reshape(len(STEM_LENGTHS) + 1, -1).max(0)[words.codes]
+    evidence = arrays.reduce_rows(np.add, strength, words.bounds)
     hits = {name: occurrences([*own, *(f"{w}s" for w in own)]) for name, own in LEXICONS.items()}
     hits["learned"] = strength > 0
-    abusive, addressing = np.logical_or.reduce(list(hits.values())), occurrences(SECOND_PERSON)
+    hits["any"] = abusive = np.logical_or.reduce(list(hits.values()))
+    addressing = occurrences(SECOND_PERSON)
     disguised = arrays.flags(obfuscated)[words.codes]
     data, byte_bounds = arrays.raw_bytes(texts)
-    word_count, byte_count = (np.maximum(np.diff(b), 1) for b in (words.bounds, byte_bounds))
+    word_count = np.diff(words.bounds) + PADDING_WORDS
+    byte_count = np.diff(byte_bounds) + PADDING_BYTES
 
     features = {
         **{f"{name}_hits": count(marked) for name, marked in hits.items()},
         **{f"{name}_density": count(marked) / word_count for name, marked in hits.items()},
-        "strongest_learned_word": arrays.reduce_rows(np.maximum, strength, words.bounds),
+        "learned_evidence": evidence,
+        "learned_evidence_density": evidence / word_count,
+        "strongest_learned_term": arrays.reduce_rows(np.maximum, strength, words.bounds),
         "second_person_density": count(addressing) / word_count,
         "second_person_proximity": _proximity(abusive, addressing, words.bounds),
         "capital_rate": arrays.count_rows(_CAPITAL[data], byte_bounds) / byte_count,

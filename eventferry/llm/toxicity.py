@@ -1,31 +1,39 @@
 """Toxicity by gradient-boosted trees over dense features, calibrated by isotonic regression."""
 
+import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
 from typing import Self
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import IsotonicRegression, IsotonicRegressionModel
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventferry.llm import arrays
+from eventferry.llm.arrays import Words
 from eventferry.llm.batches import ID, map_texts, packed, unpacked
 from eventferry.llm.labels import labelled_texts
-from eventferry.llm.toxic_features import FEATURES, distinct_words, feature_matrix
+from eventferry.llm.toxic_features import FEATURES, distinct_terms, feature_matrix
 from eventferry.sources.folders import materialize
 
 THRESHOLD = 0.7
-MAX_TRAINING_ROWS = 50_000
-MAX_LEARNED_WORDS = 5_000
-# One row in so many is kept from the trees to calibrate them, if that leaves enough of each label.
-CALIBRATION_FOLDS = 4
+MAX_TRAINING_ROWS = 30_000
+MAX_LEARNED_TERMS = 50_000
+# One fold is kept from the trees to calibrate them, if that leaves enough rows of each label.
+FOLDS = 5
 MIN_CALIBRATION_ROWS = 20
-# A word is learned if, at three standard errors, most texts that hold it are toxic.
-_STANDARD_ERRORS = 3.0
+# Smaller leaves would fit the few wrong labels that every sample has.
+MIN_LEAF_ROWS = 5
+MIN_LEAF_SHARE = 0.005
+
+_PRIOR_CLEAN_TEXTS = 1.5
+_FAMILY_WINDOW = 3
 
 
 @dataclass(frozen=True)
@@ -58,10 +66,16 @@ class ToxicityModel:
         sample = labelled_texts(
             docs, labels, label, max_training_rows, id_column=id_column, text=text
         )
-        set_aside = F.pmod("draw", F.lit(CALIBRATION_FOLDS)) == 0
-        lexicon = _learn_lexicon(sample.where(~set_aside))
+        sample = _one_per_family(sample)
+        lexicon, from_other_folds = _learn_lexicons(sample)
+        # No row is described by a lexicon that it helped to make, just like the texts to be scored.
+        folds = (
+            _with_features(sample.where(_fold() == fold), other)
+            for fold, other in enumerate(from_other_folds)
+        )
         # In one fixed order, so that the trees do not depend on how the input was split.
-        rows = _with_features(sample, lexicon).distinct().orderBy("draw", "features")
+        rows = reduce(DataFrame.union, folds).orderBy("draw", "features")
+        set_aside = _fold() == 0
         rows = materialize(rows.limit(max_training_rows), "features")
         tallies = rows.groupBy("label").agg(F.count_if(set_aside), F.count_if(~set_aside)).collect()
         if len(tallies) < 2:
@@ -70,7 +84,14 @@ class ToxicityModel:
         growing = calibrating = rows.withColumn("features", array_to_vector("features"))
         if all(min(folds) >= MIN_CALIBRATION_ROWS for _, *folds in tallies):
             growing, calibrating = growing.where(~set_aside), calibrating.where(set_aside)
-        boosting = GBTClassifier(maxIter=tree_count, maxDepth=tree_depth, stepSize=0.2, seed=0)
+        boosting = GBTClassifier(
+            maxIter=tree_count,
+            maxDepth=tree_depth,
+            minInstancesPerNode=MIN_LEAF_ROWS,
+            minWeightFractionPerNode=MIN_LEAF_SHARE,
+            maxBins=128,
+            seed=0,
+        )
         trees = boosting.fit(growing).setPredictionCol("")
         isotonic = IsotonicRegression(
             featuresCol="probability", featureIndex=1, predictionCol="score"
@@ -107,6 +128,10 @@ class ToxicityModel:
         return self.calibration.transform(self.trees.transform(vectors))
 
 
+def _fold() -> Column:
+    return F.pmod("draw", F.lit(FOLDS))
+
+
 def _with_features(rows: DataFrame, lexicon: Mapping[str, float]) -> DataFrame:
     def describe(texts: pa.Array) -> dict:
         bounds = np.arange(len(texts) + 1) * len(FEATURES)
@@ -115,12 +140,47 @@ def _with_features(rows: DataFrame, lexicon: Mapping[str, float]) -> DataFrame:
     return map_texts(rows, describe, "features array<double>")
 
 
-def _learn_lexicon(sample: DataFrame) -> dict[str, float]:
-    """The words that mark toxic texts, each with the Wilson lower bound of its toxic share."""
-    listed = map_texts(sample, lambda texts: {"words": distinct_words(texts)}, "words array<string>")
-    occurrences = listed.select("label", F.explode("words").alias("word"))
-    tallies = occurrences.groupBy("word").agg(F.count("*").alias("n"), F.sum("label").alias("toxic"))
-    n, toxic, z = F.col("n"), F.col("toxic"), _STANDARD_ERRORS
-    bound = (toxic + z * z / 2 - z * F.sqrt(toxic * (n - toxic) / n + z * z / 4)) / (n + z * z)
-    marking = tallies.select("word", bound.alias("bound")).where("bound > 0.5 AND word != ''")
-    return dict(marking.orderBy(F.desc("bound"), "word").limit(MAX_LEARNED_WORDS).collect())
+def _one_per_family(sample: DataFrame) -> DataFrame:
+    """Leave out most copies and near copies, which would vouch for every word of their original."""
+
+    def least_window(texts: pa.Array) -> dict:
+        words = Words.of(texts)
+        least = arrays.reduce_rows(np.minimum, words.window_hashes(_FAMILY_WINDOW), words.bounds)
+        return {"text": texts, "family": least.view(np.int64)}
+
+    marked = materialize(map_texts(sample, least_window, "text string, family bigint"), "sample")
+    firsts = marked.groupBy("family", "label").agg(F.min("draw").alias("draw")).select("draw")
+    return marked.join(F.broadcast(materialize(firsts, "families")), "draw")
+
+
+def _learn_lexicons(sample: DataFrame) -> tuple[dict[str, float], list[dict[str, float]]]:
+    """The lexicon of the whole sample, and for each fold that of all other folds.
+
+    A term's weight is the smoothed log odds that a text which holds it is toxic, if positive. Texts
+    with a word of the fixed lexicons are left out: their other words would be blamed for it.
+    """
+
+    def unexplained_terms(texts: pa.Array) -> dict:
+        explained = feature_matrix(texts, {})[:, FEATURES.index("any_hits")] > 0
+        return {"terms": distinct_terms(pc.if_else(explained, "", texts))}
+
+    listed = map_texts(sample, unexplained_terms, "terms array<string>")
+    cell = (2 * _fold() + F.col("label")).alias("cell")
+    tallies = (
+        listed.select(cell, F.explode("terms").alias("term"))
+        .groupBy("term")
+        .agg(F.array(*(F.count_if(F.col("cell") == n) for n in range(2 * FOLDS))).alias("texts"))
+    )
+    clean, toxic = (sum(tallies.texts[n] for n in range(own, 2 * FOLDS, 2)) for own in (0, 1))
+    odds = toxic / (clean + _PRIOR_CLEAN_TEXTS)
+    # Generous, so that a term's place among the candidates does not give a fold's labels away.
+    candidates = tallies.where((toxic > _PRIOR_CLEAN_TEXTS) & (odds > 0.4) & (tallies.term != ""))
+    table = candidates.orderBy(odds.desc(), "term").limit(MAX_LEARNED_TERMS).toArrow()
+    terms = table["term"].to_pylist()
+    texts = table["texts"].combine_chunks().flatten().to_numpy().reshape(-1, FOLDS, 2)
+
+    def lexicon(counts: np.ndarray) -> dict[str, float]:
+        ratios = counts[:, 1] / (counts[:, 0] + _PRIOR_CLEAN_TEXTS)
+        return {term: math.log(ratio) for term, ratio in zip(terms, ratios) if ratio > 1}
+
+    return lexicon(texts.sum(1)), [lexicon(texts.sum(1) - texts[:, fold]) for fold in range(FOLDS)]
