@@ -28,7 +28,7 @@ class ChainModel:
         labels: np.ndarray,
         bounds: np.ndarray,
         *,
-        penalty: float = 0.1,
+        penalty: float = 0.01,
         iterations: int = 120,
     ) -> Self:
         """Maximize the likelihood less an L2 ``penalty``, by resilient propagation."""

@@ -37,9 +37,10 @@ def fit_line_model(
 ) -> ChainModel:
     """Learn to label lines from labels of whole documents, where 1 is good.
 
-    The lines of a bad document count as boilerplate, and so do notices and duplicate lines in a
-    good one. Documents are cut into chains of ``CHAIN_LINES`` lines, of which at most
-    ``max_training_chains`` are drawn by hash. Without labels, the model takes all for content.
+    Notices and duplicate lines count as boilerplate. So do the lines of a bad document, except
+    those that a first model, of single lines, cannot tell from the lines of good ones. Documents
+    are cut into chains of ``CHAIN_LINES`` lines, of which at most ``max_training_chains`` are drawn
+    by hash. Without labels, the model takes every line for content.
     Lines that were labelled by hand can go straight to ``ChainModel.fit``.
     """
 
@@ -61,7 +62,10 @@ def fit_line_model(
     sizes = drawn.value_lengths().to_numpy() // len(FEATURES)
     features = drawn.flatten().to_numpy().reshape(-1, len(FEATURES))
     furniture = features[:, [FEATURES.index("notice"), FEATURES.index("duplicate")]].any(1)
-    content = np.repeat(table["label"].to_numpy() == 1, sizes) & ~furniture
+    good = np.repeat(table["label"].to_numpy() == 1, sizes)
+    singly = np.arange(len(features) + 1)
+    by_looks = ChainModel.fit(features, (good & ~furniture).astype(int), singly)
+    content = (good | by_looks.decode(features, singly)) & ~furniture
     return ChainModel.fit(features, content.astype(int), arrays.bounds_of(sizes))
 
 
