@@ -21,6 +21,8 @@ def register(spark: SparkSession) -> None:
     """Make ``format("warc")`` available in a session, with predicates pushed down."""
     ship_package(spark)
     spark.conf.set("spark.sql.python.filterPushdown.enabled", "true")
+    # Spark looks formats up in the session that is active in the calling thread, if there is one.
+    type(spark)._get_j_spark_session_class(spark._jvm).setActiveSession(spark._jsparkSession)
     spark.dataSource.register(WarcDataSource)
 
 
@@ -30,11 +32,15 @@ def read_records(
     """The records of an archive, or of all archives below a folder, for which ``where`` holds.
 
     See ``warc_source`` for the columns. Leave ``payload`` out of the schema unless it is needed.
+    ``where`` is pushed down; filters that are added to the result are not.
     """
     register(spark)
     cores = spark.sparkContext.defaultParallelism
     reader = spark.read.format("warc").schema(schema).option("min_partitions", cores)
-    return reader.load(folders.qualified(spark, path)).where(where)
+    records = reader.load(folders.qualified(spark, path)).where(where)
+    # Spark 4.1 applies the predicates last pushed into a Python source to every scan of it. No
+    # later filter is moved past a nondeterministic one, so all scans of this frame agree.
+    return records.where(F.spark_partition_id() >= 0)
 
 
 def write_pages(
