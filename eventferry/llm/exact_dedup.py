@@ -8,7 +8,6 @@ Texts are equal if they are identical once every run of ASCII white space is one
 trimmed, and null equals the empty text.
 """
 
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Self
@@ -20,9 +19,8 @@ from eventferry.llm.batches import ID, named, packed, unpacked
 from eventferry.operators.joins import lookup_join
 from eventferry.sources.folders import materialize
 
-# A hash picks one 64-bit word of the filter and sets one bit in each quarter of it.
+# The filter has a 64-bit word per row. A hash picks one and sets a bit in each quarter of it.
 BITS_PER_HASH = 4
-HASHES_PER_WORD = 2
 PAGE_WORDS = 64
 # 64 MiB, which tells some fifty million repeated texts from the rest with 2% false alarms. With
 # more of them, more unique rows take the shuffle too; the result stays the same.
@@ -57,7 +55,7 @@ class RepeatFilter:
     @classmethod
     def build(cls, digests: DataFrame) -> Self:
         """The first pass, over a stored table of ``text_sha256``."""
-        word_count = max(math.ceil(digests.count() / HASHES_PER_WORD), 1)
+        word_count = max(digests.count(), 1)
         marks = digests.select(_word(word_count).alias("word"), _mask().alias("mask"))
         words = marks.groupBy("word").agg(
             F.bit_or("mask").alias("seen"),
