@@ -119,3 +119,17 @@ def byte_token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2("decoded", 256).alias("decoded_sha256"),
         F.zeroifnull(F.try_element_at("ends", F.lit(-1))).cast("bigint").alias("covered_chars"),
     )
+
+
+PLANS = (
+    personal_data_spans,
+    toxicity_scores,
+    language_model_scores,
+    archived_pages,
+    secret_spans,
+    exact_copies,
+    quality_verdicts,
+    packed_pieces,
+    similar_documents,
+    byte_token_digests,
+)

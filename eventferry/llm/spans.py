@@ -6,6 +6,7 @@ from typing import NamedTuple
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from eventferry.llm.batches import Batches, map_batches, named, packed, slices, unpacked
 
@@ -81,7 +82,7 @@ def redact(docs: DataFrame, *, text: str = "text", spans: str = "spans") -> Data
             yield pa.record_batch({"row": batch["row"], "text": pa.array(texts, pa.string())})
 
     rows = packed(docs, text, docs.columns, spans=named(spans))
-    replaced = map_batches(rows, replace, rows.drop("spans").schema)
+    replaced = map_batches(rows, replace, StructType([rows.schema["row"]]).add("text", "string"))
     return with_new_text(replaced, text)
 
 
