@@ -2,6 +2,7 @@
 
 import io
 import zipfile
+from contextvars import Context
 from pathlib import Path
 from threading import Lock
 
@@ -25,7 +26,9 @@ def ship_package(spark: SparkSession) -> None:
         with zipfile.ZipFile(content, "w") as archive:
             for source in package.rglob("*.py"):
                 archive.writestr(source.relative_to(package.parent).as_posix(), source.read_bytes())
-        path = folders.qualified(spark, f"{folders.scratch(spark, 'code')}/{package.name}-code.zip")
+        # Outside any ``scratch_scope``: an executor that joins later fetches the file then.
+        folder = Context().run(folders.scratch, spark, "code")
+        path = folders.qualified(spark, f"{folder}/{package.name}-code.zip")
         folders.write_bytes(spark, path, content.getvalue())
         context.addPyFile(path)
         _applications_served.add(context.applicationId)
