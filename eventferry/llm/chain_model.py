@@ -38,7 +38,8 @@ class ChainModel:
             model = cls(point[:size], point[size:].reshape(2, 2))
             direction = np.sign(model.gradient(features, labels, bounds) - penalty * point)
             agreement = direction * last
-            stride = np.minimum(stride * np.select([agreement > 0, agreement < 0], [1.2, 0.5], 1), 1)
+            growth = np.select([agreement > 0, agreement < 0], [1.2, 0.5], 1)
+            stride = np.minimum(stride * growth, 1)
             last = np.where(agreement < 0, 0, direction)
             point = point + stride * last
         return cls(point[:size], point[size:].reshape(2, 2))

@@ -173,12 +173,13 @@ def score_texts(
     total, distinct, ends = (value or 0 for value in totals)
     n_tokens = F.col("n_words") + 1
     log_weights = F.col("log_weight") + math.log10(ends + SMOOTHING)
+    log_total = math.log10(total + SMOOTHING * (distinct + 1))
     return unpacked(
         scored,
         n_tokens.alias("n_tokens"),
         (F.col("n_known") + int(ends > 0)).alias("n_known"),
         F.lit(total).cast("bigint").alias("train_tokens"),
-        (log_weights - n_tokens * math.log10(total + SMOOTHING * (distinct + 1))).alias("base_score"),
+        (log_weights - n_tokens * log_total).alias("base_score"),
         "score",
         (-F.col("score") * math.log2(10) / F.col("n_bytes")).alias("bits_per_byte"),
     )

@@ -162,7 +162,7 @@ def padded_length(tokens: Column, sequence_length: int = SEQUENCE_LENGTH) -> Col
 def build_sequences(
     placed: DataFrame, *, pad_id: int = 0, sequence_length: int = SEQUENCE_LENGTH
 ) -> DataFrame:
-    """One row per sequence: its packed, padded ``ids``, ``n_tokens`` and its pieces' ``offsets``."""
+    """Per sequence: its packed and padded ``ids``, ``n_tokens`` and its pieces' ``offsets``."""
     sequences = placed.groupBy("sequence_id").agg(
         F.array_sort(F.collect_list(F.struct("offset", "ids"))).alias("pieces"),
         F.sum("length").alias("n_tokens"),

@@ -104,7 +104,7 @@ def _mention(text: str, kind: str | None, shape: str, start: int, end: int) -> t
     before = _LETTERS.findall(text[max(start - _CONTEXT_CHARS, 0) : start].lower())
     after = _LETTERS.findall(text[end : end + _CONTEXT_CHARS].lower())
     contexts = ((before[-1:], []), (before[-2:], []), (before[-1:], after[:1]), ([], after[:2]))
-    patterns = {" ".join([*left, f"<{shape}>", *right]) for left, right in contexts if left or right}
+    patterns = {" ".join([*left, f"<{shape}>", *right]) for left, right in filter(any, contexts)}
     # Hashed, so that the graph's tables do not spell the identifiers out.
     instance = xxh3_64_intdigest(text[start:end].lower().encode()) >> 1
     return kind, start, end, instance, sorted(patterns)

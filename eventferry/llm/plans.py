@@ -48,7 +48,7 @@ def packing_layout(docs: DataFrame) -> DataFrame:
 
 
 def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document, the seeds of each kind, their digest, and all spans with the discovered ones."""
+    """Per document, the seeds of each kind, their digest, and all spans, discovered ones too."""
     found = personal_data.find_personal_data(Dataset(spark, data_dir).table("documents"))
     ordered = found.withColumn("spans", spans.in_kind_order(found.spans, personal_data.KINDS))
     return ordered.select("doc_id", *spans.summary(ordered.spans, personal_data.KINDS))

@@ -30,7 +30,8 @@ spelled AS (
     SELECT doc_id, len(words) AS n, unnest(words) AS word, generate_subscripts(words, 1) AS place
     FROM texts),
 shingles AS (
-    SELECT DISTINCT doc_id, concat_ws(' ', word, lead(word) OVER own, lead(word, 2) OVER own) shingle
+    SELECT DISTINCT doc_id,
+        concat_ws(' ', word, lead(word) OVER own, lead(word, 2) OVER own) AS shingle
     FROM spelled WINDOW own AS (PARTITION BY doc_id ORDER BY place)
     QUALIFY place <= greatest(n - 2, 1)),
 sizes AS (SELECT doc_id, count(shingle) n FROM texts LEFT JOIN shingles USING (doc_id) GROUP BY 1),

@@ -17,7 +17,8 @@ from eventferry.llm.spans import SPANS, Span, with_new_text, without_spans
 # Each kind's pattern, whose last group is the secret, and the least length of that group.
 RULES = {
     "assign": (
-        r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
+        r"(?i:password|passwd|secret|token|api_?key)"
+        r"""["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
         12,
     ),
     "access": (r"(AKIA[A-Z0-9]+)", 18),
@@ -66,7 +67,8 @@ class SecretScanner:
         def replace(texts: pa.Array) -> dict:
             masks = ([span._replace(kind="secret") for span in row] for row in self._spans(texts))
             pairs = zip(texts, masks)
-            return {"text": [without_spans(old.as_py(), row) if row else None for old, row in pairs]}
+            changed = [without_spans(old.as_py(), row) if row else None for old, row in pairs]
+            return {"text": changed}
 
         replaced = map_texts(packed(docs, text, docs.columns), replace, "text string")
         return with_new_text(replaced, text)

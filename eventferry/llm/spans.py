@@ -87,6 +87,6 @@ def redact(docs: DataFrame, *, text: str = "text", spans: str = "spans") -> Data
 
 
 def with_new_text(rows: DataFrame, text: str) -> DataFrame:
-    """The kept columns in their order, with the column ``text`` changed where there is a new one."""
+    """The kept columns in their order, with ``text`` changed where there is a new one."""
     changed = unpacked(rows, F.coalesce("text", F.col("row")[text]).alias(text))
     return changed.select(*map(named, rows.schema["row"].dataType.names))

@@ -23,7 +23,7 @@ WORDS_PER_CALL = 4096
 _ASCII_SPACE = arrays.byte_class(" \t\n\v\f\r")
 # The last two UTF-8 bytes of the white space characters beyond ASCII, which end at U+3000.
 _WIDE_SPACE_ENDS = [
-    int.from_bytes(space.encode()[-2:]) for space in map(chr, range(0x80, 0x3001)) if space.isspace()
+    int.from_bytes(wide.encode()[-2:]) for wide in map(chr, range(0x80, 0x3001)) if wide.isspace()
 ]
 
 
@@ -81,7 +81,7 @@ class WordwiseEncoder:
         unknown = positions < 0
         new = words.filter(unknown)
         positions[unknown] = len(self._words) + np.arange(len(new))
-        calls = (new[start : start + WORDS_PER_CALL] for start in range(0, len(new), WORDS_PER_CALL))
+        calls = (new[at : at + WORDS_PER_CALL] for at in range(0, len(new), WORDS_PER_CALL))
         self._ids = pa.concat_arrays([self._ids, *map(self._tokenize, calls)])
         self._words = pa.concat_arrays([self._words, new])
         return self._ids.take(positions)

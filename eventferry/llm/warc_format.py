@@ -65,7 +65,8 @@ def _in_member(source: BinaryIO, start: bytes, end: int) -> Record:
     inflater = zlib.decompressobj(16 + zlib.MAX_WBITS)
     seen = inflater.decompress(start)
     while _BLANK_LINE not in seen:
-        more = inflater.unconsumed_tail or source.read(max(min(_HEADER_STEP, end - source.tell()), 0))
+        unread = max(end - source.tell(), 0)
+        more = inflater.unconsumed_tail or source.read(min(unread, _HEADER_STEP))
         if not more or len(seen) > MAX_HEADER_BYTES:
             raise DamagedArchiveError("a record's header does not end")
         seen += inflater.decompress(more, _HEADER_STEP)

@@ -120,7 +120,8 @@ class WarcReader(ds.DataSourceReader):
         """Deal whole files out by size, largest first. A gzip stream cannot be entered midway."""
         folder, sizes = _list_archives(self.options["path"])
         target = int(self.options.get("partition_bytes", PARTITION_BYTES))
-        wanted = max(math.ceil(sum(sizes.values()) / target), int(self.options.get("min_partitions", 1)))
+        least = int(self.options.get("min_partitions", 1))
+        wanted = max(math.ceil(sum(sizes.values()) / target), least)
         shares = [Archives(folder, []) for _ in range(max(min(wanted, len(sizes)), 1))]
         loads = [(0, number) for number in range(len(shares))]
         for name in sorted(sizes, key=lambda name: (-sizes[name], name)):

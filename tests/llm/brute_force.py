@@ -47,8 +47,12 @@ def personal_spans(text: str | None) -> list[tuple[str, int, int]]:
 
 
 def secret_spans(text: str | None) -> list[tuple[str, int, int]]:
-    assign = r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
-    rules = [("assign", assign, 2, 12), ("access", "AKIA[A-Z0-9]+", 0, 18), ("hex", "[0-9a-f]+", 0, 16)]
+    name = "(?ai)(password|passwd|secret|token|api_?key)"
+    rules = [
+        ("assign", name + r"""["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""", 2, 12),
+        ("access", "AKIA[A-Z0-9]+", 0, 18),
+        ("hex", "[0-9a-f]+", 0, 16),
+    ]
     found = [
         (kind, *match.span())
         for kind, pattern, group, least in rules
@@ -68,7 +72,7 @@ def quality_counts(text: str | None) -> tuple[int, int, int, int, int]:
     return len(own), len("".join(own)), symbols, len(lines) - len(set(lines)), len(repeated)
 
 
-def jaccard_components(texts: dict[int, str | None], width: int, similarity: str) -> dict[int, tuple]:
+def jaccard_components(texts: dict, width: int, similarity: str) -> dict[int, tuple]:
     """Per id: the size of its set, the smallest id that links lead to, and its number of links."""
     sets = {}
     for key, text in texts.items():

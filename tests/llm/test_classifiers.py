@@ -61,7 +61,8 @@ def test_features_see_through_disguises_and_stay_within_a_text():
     )
     assert not any(empty.values())
     assert (disguised["insult_hits"], disguised["obfuscation_rate"]) == (3, 4 / (5 + PADDING_WORDS))
-    assert (aimed["second_person_proximity"], aimed["capital_rate"]) == (1 / 3, 3 / (16 + PADDING_BYTES))
+    assert aimed["second_person_proximity"] == 1 / 3
+    assert aimed["capital_rate"] == 3 / (16 + PADDING_BYTES)
     assert [row["second_person_proximity"] for row in apart] == [0, 0]
 
 
@@ -82,18 +83,21 @@ def test_decoding_and_gradient_equal_those_over_all_labellings(seed):
         counts = np.array([statistics(features[start:end], path) for path in paths])
         weights = np.exp(counts @ np.concatenate([model.weights, model.transitions.ravel()]))
         best += paths[weights.argmax()]
-        gradient += statistics(features[start:end], labels[start:end]) - weights @ counts / sum(weights)
+        expected = weights @ counts / sum(weights)
+        gradient += statistics(features[start:end], labels[start:end]) - expected
     assert model.decode(features, bounds).tolist() == best
     assert model.gradient(features, labels, bounds) == pytest.approx(gradient)
 
 
 @pytest.fixture(scope="module")
 def line_model(corpus):
-    return fit_line_model(corpus.table("documents"), corpus.table("labels").where(f"NOT {HELD_OUT}"))
+    labels = corpus.table("labels").where(f"NOT {HELD_OUT}")
+    return fit_line_model(corpus.table("documents"), labels)
 
 
 def test_held_out_junk_goes_and_good_documents_stay(corpus, line_model):
-    judged = judge_quality(corpus.table("documents"), line_model).join(corpus.table("labels"), "doc_id")
+    judged = judge_quality(corpus.table("documents"), line_model)
+    judged = judged.join(corpus.table("labels"), "doc_id")
     outcomes = bag(judged.where(f"{HELD_OUT} AND NOT base_failed").select("quality", "kept"))
     assert outcomes[0, False] >= max(9 * outcomes[0, True], 1)
     assert outcomes[1, False] == 0
@@ -103,7 +107,8 @@ def test_counts_equal_brute_force(spark, line_model):
     rng = random.Random(0)
     pieces = ["a ", "b ", "\n", "é#\t"]
     texts = odd_texts() + ["".join(rng.choices(pieces, k=rng.randrange(50))) for _ in range(300)]
-    for text, row in zip(texts, by_id(judge_quality(documents(spark, texts), line_model)), strict=True):
+    judged = judge_quality(documents(spark, texts), line_model)
+    for text, row in zip(texts, by_id(judged), strict=True):
         words, *_, repeats = expected = quality_counts(text)
         assert tuple(row[name] for name in COUNTS) == expected
         assert row["base_failed"] == (words < 10 or 5 * repeats > words)
@@ -115,7 +120,9 @@ def test_the_share_of_content_lines_decides(spark, line_model):
 
     def page(content_words, menu_words):
         menu = " | ".join(prose(rng, menu_words).split())
-        return "\n".join([menu, "", " ".join(prose(rng, content_words).split()), "All rights reserved."])
+        content = " ".join(prose(rng, content_words).split())
+        return "\n".join([menu, "", content, "All rights reserved."])
 
     rows = by_id(judge_quality(documents(spark, [page(80, 12), page(30, 90)]), line_model))
-    assert [(row["boilerplate_lines"], row["kept"]) for row in rows] == [([0, 3], True), ([0, 3], False)]
+    assert [row["boilerplate_lines"] for row in rows] == [[0, 3], [0, 3]]
+    assert [row["kept"] for row in rows] == [True, False]

@@ -48,7 +48,8 @@ def test_the_filter_misses_no_repeat_and_lets_most_other_rows_pass(
 ):
     monkeypatch.setattr("eventferry.llm.exact_dedup.MAX_PAGES", max_pages)
     # Below 3,000: 500 texts twice, 300 three times and one 1,100 times.
-    text = "CASE WHEN id < 1000 THEN id DIV 2 WHEN id < 1900 THEN 1000 + id % 300 ELSE id * sign(id DIV 3000) - 1 END"
+    text = """CASE WHEN id < 1000 THEN id DIV 2 WHEN id < 1900 THEN 1000 + id % 300
+        WHEN id < 3000 THEN -1 ELSE id END"""
     digests = spark.range(30_000).withColumn("text_sha256", text_digest(F.expr(f"string({text})")))
     unique, suspects = RepeatFilter.build(digests).split(digests)
     assert column(suspects, "id")[:3000] == list(range(3000))

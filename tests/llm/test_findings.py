@@ -16,8 +16,8 @@ from tests.llm import brute_force
 from tests.llm.samples import by_id, documents, odd_texts
 from tests.support import bag
 
-PERSONAL_PIECES = "a b.c @ . _ - + ( ) 1 0255 256 1.2.3 4111111111111111 5550100 😀 ٣".split() + [" "]
-SECRET_PIECES = [*"Token API_KEY paſſword passwd = : ' \" . AKIA 😀 G".split(), " ", "0123abcd", "Z9Z9Z9Z"]
+PERSONAL_PIECES = "a|b.c|@|.|_|-|+|(|)|1|0255|256|1.2.3|4111111111111111|5550100|😀|٣| ".split("|")
+SECRET_PIECES = "Token|API_KEY|paſſword|passwd|=|:|'|\"|.|AKIA|😀|G| |0123abcd|Z9Z9Z9Z".split("|")
 
 
 def found_texts(texts, rows, *, by_rule):
@@ -46,7 +46,11 @@ def test_contexts_of_seeds_reveal_identifiers_that_reveal_further_contexts(spark
     texts += ["order +1 202 555 0199"] * 30
     docs = documents(spark, texts)
     added = found_texts(texts, find_personal_data(docs), by_rule=False)
-    assert added[:3] == [[("phone", "020 7946 0999")], [("email", "jo [at] mail [dot] example")], []]
+    assert added[:3] == [
+        [("phone", "020 7946 0999")],
+        [("email", "jo [at] mail [dot] example")],
+        [],
+    ]
     assert [len(row) for row in added[3:]] == [0] * 60 + [2] * 20 + [0] * 50
     at_first = found_texts(texts, find_personal_data(docs, Bootstrap(iterations=1)), by_rule=False)
     assert at_first == [[], *added[1:]]

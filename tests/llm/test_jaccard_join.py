@@ -66,5 +66,6 @@ def test_a_traversal_prunes_unrelated_sets_and_no_similar_ones():
     sets = ShingleSets.of(pa.array(texts), 3)
     bitmaps = sets.bitmaps(np.full(len(texts), 2048)).view(np.uint64).reshape(len(texts), -1)
     forest, tree = Forest(bitmaps, sets.sizes, np.array([0, len(texts)])), np.array([0])
-    pairs = [pair for some in forest.candidates((tree, tree), Fraction(1, 2)) for pair in zip(*some)]
+    found = forest.candidates((tree, tree), Fraction(1, 2))
+    pairs = [pair for some in found for pair in zip(*some)]
     assert sorted(pairs) == [(a, b) for a, b in combinations(range(120), 2) if a // 3 == b // 3]

@@ -40,7 +40,10 @@ def test_plan_matches_sql(data_dir, plan, sql, plan_result):
 @pytest.mark.parametrize("data_dir", ["captured", "odd_corpus"], indirect=True)
 @pytest.mark.parametrize(
     ("plan", "find"),
-    [(plans.personal_data_spans, brute_force.personal_spans), (plans.secret_spans, brute_force.secret_spans)],
+    [
+        (plans.personal_data_spans, brute_force.personal_spans),
+        (plans.secret_spans, brute_force.secret_spans),
+    ],
 )
 def test_span_summaries_match_the_plain_rules(data_dir, plan, find, plan_result):
     texts = dict(tuples(run_sql("SELECT doc_id, text FROM documents", data_dir)))
@@ -51,15 +54,20 @@ def test_span_summaries_match_the_plain_rules(data_dir, plan, find, plan_result)
         assert digest == hashlib.sha256(listed.encode()).hexdigest()
 
 
-@pytest.mark.parametrize(("data_dir", "rows"), [("odd_corpus", len(TEXTS)), ("empty_corpus", 0)], indirect=["data_dir"])
+@pytest.mark.parametrize(
+    ("data_dir", "rows"), [("odd_corpus", len(TEXTS)), ("empty_corpus", 0)], indirect=["data_dir"]
+)
 @pytest.mark.parametrize("plan", plans.PLANS)
 def test_every_row_is_answered_even_without_labels(plan, rows, plan_result):
     assert plan_result.num_rows == rows
-    assert not any(plan_result[name].null_count for name in set(plan_result.column_names) - {"refers_to"})
+    required = set(plan_result.column_names) - {"refers_to"}
+    assert not any(plan_result[name].null_count for name in required)
 
 
 @pytest.mark.parametrize(
-    ("data_dir", "kept"), [("odd_corpus", [0, 2, 4, 5, 7, 8, 9, 10, 13]), ("empty_corpus", [])], indirect=["data_dir"]
+    ("data_dir", "kept"),
+    [("odd_corpus", [0, 2, 4, 5, 7, 8, 9, 10, 13]), ("empty_corpus", [])],
+    indirect=["data_dir"],
 )
 @pytest.mark.parametrize("plan", [corpus_pipeline.run])
 def test_the_pipeline_packs_the_first_of_each_odd_text(plan, kept, plan_result):

@@ -64,7 +64,8 @@ def test_forgetting_words_changes_no_ids(codec, ranks, monkeypatch):
 def test_odd_texts_encode_like_tiktoken_and_decode_to_themselves(spark, ranks):
     texts = odd_texts()
     encoded = encode_texts(documents(spark, texts), ranks, round_trip=True)
-    for text, row, again in zip(texts, by_id(encoded), by_id(decode_ids(encoded, ranks)), strict=True):
+    decoded = decode_ids(encoded, ranks)
+    for text, row, again in zip(texts, by_id(encoded), by_id(decoded), strict=True):
         text = text or ""
         assert numbers(row["ids"]) == rank_encoding(ranks).encode_ordinary(text)
         assert row["decoded"] == again["decoded"] == text.encode()
@@ -76,7 +77,8 @@ def test_odd_texts_encode_like_tiktoken_and_decode_to_themselves(spark, ranks):
 def test_a_character_split_between_tokens_can_be_put_together(spark, ranks):
     encoded = encode_texts(documents(spark, ["a정b"]), ranks)
     assert tuples(encoded.select("starts", "ends")) == [([0, 1, 1, 1, 2], [1, 2, 2, 2, 3])]
-    cuts = "stack(4, 0, substr(ids, 1, 8), 1, substr(ids, 9), 2, NULL, 3, X'FFFFFF7F') AS (doc_id, ids)"
+    cuts = """stack(4, 0, substr(ids, 1, 8), 1, substr(ids, 9), 2, NULL, 3, X'FFFFFF7F')
+        AS (doc_id, ids)"""
     decoded = decode_ids(encoded.selectExpr(cuts), ranks).sort("doc_id")
     assert tuples(decoded.select("head", "text", "tail")) == [
         (b"", "a", b"\xec"),

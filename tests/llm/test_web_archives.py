@@ -18,7 +18,8 @@ from tests.support import bag, column, tuples
 
 FOREIGN_RECORDS = [
     b"WARC/1.0\r\nWARC-Type: warcinfo\r\nContent-Length: 4\r\n\r\ninfo\r\n\r\n",
-    b"WARC/1.0\r\nwarc-type:response\r\nWARC-Target-URI: http://a.example/\r\nX: 1\r\nX: 2\r\n 3\r\n"
+    b"WARC/1.0\r\nwarc-type:response\r\nWARC-Target-URI: http://a.example/\r\n"
+    b"X: 1\r\nX: 2\r\n 3\r\n"
     b"Content-Type: application/http\r\nContent-Length: 31\r\n\r\n"
     b"HTTP/1.0 200 OK\r\n\r\nWARC/1.0\r\n\r\n\r\n\r\n",
 ]
@@ -48,11 +49,15 @@ def test_large_equal_payloads_are_stored_once(spark, tmp_path):
 
 @pytest.mark.parametrize(
     "stored",
-    [b"".join(FOREIGN_RECORDS), gzip.compress(b"".join(FOREIGN_RECORDS)), b"".join(map(gzip.compress, FOREIGN_RECORDS))],
+    [
+        b"".join(FOREIGN_RECORDS),
+        gzip.compress(b"".join(FOREIGN_RECORDS)),
+        b"".join(map(gzip.compress, FOREIGN_RECORDS)),
+    ],
     ids=["plain", "zipped whole", "zipped by record"],
 )
 def test_archives_of_other_writers_are_read(stored):
-    payloads = [warc_format.payload_of(each) for each in warc_format.read_records(io.BytesIO(stored))]
+    payloads = list(map(warc_format.payload_of, warc_format.read_records(io.BytesIO(stored))))
     assert payloads == [b"info", b"WARC/1.0\r\n\r\n"]
     headers = [each.headers for each in warc_format.read_records(io.BytesIO(stored))]
     assert (headers[1]["warc-type"], headers[1]["x"]) == ("response", "1, 2 3")
@@ -60,7 +65,12 @@ def test_archives_of_other_writers_are_read(stored):
 
 @pytest.mark.parametrize(
     "stored",
-    [b"plain text\r\n\r\n", FOREIGN_RECORDS[0][:20], FOREIGN_RECORDS[1][:-9], warc_format.encode_record({}, bytes(range(256)) * 9, 0)[:-99]],
+    [
+        b"plain text\r\n\r\n",
+        FOREIGN_RECORDS[0][:20],
+        FOREIGN_RECORDS[1][:-9],
+        warc_format.encode_record({}, bytes(range(256)) * 9, 0)[:-99],
+    ],
     ids=["no record", "cut header", "cut block", "cut member"],
 )
 def test_damage_is_noticed_even_if_no_block_is_read(stored):
@@ -75,14 +85,15 @@ def test_unwanted_blocks_are_never_inflated(spark, tmp_path):
     intact = warc_format.encode_record({"WARC-Type": "metadata"}, b"wanted", 1)
     (tmp_path / "a.warc.gz").write_bytes(broken + intact)
     path = str(tmp_path / "a.warc.gz")
-    assert column(read_records(spark, path, where="record_type != 'resource'"), "payload") == [b"wanted"]
+    others = read_records(spark, path, where="record_type != 'resource'")
+    assert column(others, "payload") == [b"wanted"]
     assert tuples(read_records(spark, path, "content_length bigint")) == [(50_000,), (6,)]
     with pytest.raises(PySparkException, match="a.warc.gz"):
         read_records(spark, path).collect()
 
 
 def test_pushed_predicates_mean_what_they_mean_in_spark(spark, tmp_path):
-    rows = [(n or None, f"http://{'ab'[n % 2]}.example/{n}", "x" * 1000 * (n % 3)) for n in range(9)]
+    rows = [(n or None, f"http://{'ab'[n % 2]}.example/", "x" * 1000 * (n % 3)) for n in range(9)]
     write_pages(pages_of(spark, rows), str(tmp_path))
     schema = "page_id int, record_type string, target_uri string, refers_to string, payload binary"
     records = read_records(spark, str(tmp_path), schema)
@@ -93,7 +104,8 @@ def test_pushed_predicates_mean_what_they_mean_in_spark(spark, tmp_path):
         "NOT page_id <=> 4 AND target_uri LIKE 'http://a%' AND target_uri LIKE '%ex%'",
         "(page_id <= 3 OR page_id = 8) AND length(payload) > 0",
     ]:
-        assert bag(read_records(spark, str(tmp_path), schema, condition)) == bag(everything.where(condition))
+        pushed = read_records(spark, str(tmp_path), schema, condition)
+        assert bag(pushed) == bag(everything.where(condition))
     assert records.where("page_id = 1").count() == 1
     assert records.count() == len(rows)
 
