@@ -2,7 +2,14 @@
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import (
+    ArrayType,
+    DataType,
+    IntegralType,
+    StringType,
+    StructField,
+    StructType,
+)
 
 # Spark's default formats would cut timestamps to milliseconds.
 TIMESTAMP_FORMATS = {
@@ -12,6 +19,12 @@ TIMESTAMP_FORMATS = {
 
 _FLAGGED = StructField("_flagged_text", StringType())
 _PERMISSIVE = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _FLAGGED.name}
+_CHECKED_TYPES = (StructType, ArrayType, IntegralType)
+
+# The rest of a string after either kind of opening quote.
+_DOUBLE, _SINGLE = (rf"(?:[^{quote}\\]++|\\.)*+{quote}" for quote in "\"'")
+# A name with its colon as group 1, or else a value with its opening quote as group 2 or 3.
+_STRINGS = rf"""((?:"{_DOUBLE}|'{_SINGLE})\s*:)|("){_DOUBLE}|('){_SINGLE}"""
 
 
 def utf8_text(data: Column) -> Column:
@@ -30,15 +43,43 @@ def parse_leniently(text: Column, schema: StructType) -> Column:
     return F.from_json(text, StructType([*schema, _FLAGGED]), _PERMISSIVE)
 
 
-def unless_broken(parsed: Column) -> Column:
+def unless_broken(parsed: Column, schema: StructType) -> Column:
     """The fields that ``parse_leniently`` found; null where the text is unreadable.
 
     A value of the wrong type nulls only its own field. The parser would also keep the leading
-    fields of some cut-off documents, so the few values it flags are skimmed once more to tell a
-    wrong type from broken syntax. Clean values are parsed once.
+    fields of some cut-off documents, and an earlier value of a name whose last value is mistyped.
+    So the few values it flags are looked at again. Clean values are parsed once.
     """
     flagged = parsed[_FLAGGED.name]
-    return F.when(flagged.isNull() | is_readable(flagged), parsed.dropFields(_FLAGGED.name))
+    return F.when(flagged.isNull(), parsed.dropFields(_FLAGGED.name)).when(
+        is_readable(flagged), _unless_mistyped(parsed, outline(flagged), schema)
+    )
+
+
+def outline(text: Column) -> Column:
+    """JSON text with every string value emptied, so that a value read as text shows its type."""
+    return F.regexp_replace(text, _STRINGS, "$1$2$2$3$3")
+
+
+def _unless_mistyped(value: Column, written: Column, schema: StructType) -> Column:
+    """Null the fields of a struct whose last value in the outline ``written`` has another type."""
+    kinds = {f.name: f.dataType for f in schema if isinstance(f.dataType, _CHECKED_TYPES)}
+    last = F.from_json(written, StructType([StructField(name, StringType()) for name in kinds]))
+    checked = {name: _if_written_as(value[name], last[name], kind) for name, kind in kinds.items()}
+    return F.struct(*(checked.get(name, value[name]).alias(name) for name in schema.names))
+
+
+def _if_written_as(value: Column, written: Column, kind: DataType) -> Column:
+    if isinstance(kind, StructType):
+        is_object = written.startswith("{") & value.isNotNull()
+        return F.when(is_object, _unless_mistyped(value, written, kind))
+    if isinstance(kind, ArrayType):
+        elements, inner = F.from_json(written, "array<string>"), kind.elementType
+        checked = F.zip_with(value, elements, lambda one, text: _if_written_as(one, text, inner))
+        return F.when(written.startswith("["), checked)
+    if isinstance(kind, IntegralType):
+        return F.when(written.try_cast(kind).isNotNull(), value)
+    return value
 
 
 def encode_json(value: Column) -> Column:

@@ -3,14 +3,14 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import ArrayType, DataType, StructType
 
-from eventferry.functions.json_text import encode_json
+from eventferry.functions.json_text import encode_json, is_readable, outline
 from eventferry.jobs.ingest import VALID, land_json, with_verdict
-from eventferry.operators.decode import parse_values
-from eventferry.schemas import EVENT, POSITION, TEXT, event_schema
+from eventferry.operators.decode import computed_once
+from eventferry.schemas import POSITION, TEXT, event_schema
 from eventferry.streaming.control import DEFAULT_INTERVAL
 
-FIELD_NAMES = (*EVENT.names, "devices", "deviceId", "name", "age")
 ISO_TIME_PATTERN = r"\A(\d{4}-\d\d-\d\d)[T ](\d\d:\d\d:\d\d)(?:\.(\d{1,6}))?Z?\z"
 WHOLE_NUMBER_PATTERN = r"\A(-?\d+)(?:\.0+)?\z"
 
@@ -19,10 +19,13 @@ def mend(records: DataFrame) -> DataFrame:
     """Each record's position, and its value with three kinds of fault put right.
 
     They are field names in the wrong case, times in ISO 8601 form that name no other zone than
-    UTC, and whole ages written as text or with a fraction of zero. Nothing missing is made up.
+    UTC, and whole ages written as text or with a fraction of zero. Nothing missing is made up, and
+    a member in the wrong case counts only where the proper name is absent.
     """
-    renamed = records.withColumn("record_value", _with_proper_names(F.col("record_value")))
-    events = parse_values(renamed, event_schema(age_type=TEXT), keep=POSITION)
+    text = F.col("record_value").cast("string")
+    parsed = _in_any_case(text, outline(text), event_schema(age_type=TEXT))
+    readable = computed_once(F.when(is_readable(text), parsed))
+    events = records.select(*POSITION, readable.alias("event"))
     devices = F.transform(
         "event.data.devices", lambda entry: entry.withField("age", _whole_age(entry["age"]))
     )
@@ -34,11 +37,33 @@ def mend(records: DataFrame) -> DataFrame:
     return events.select(*POSITION, encode_json(event).alias("record_value"))
 
 
-def _with_proper_names(value: Column) -> Column:
-    text = value.cast("string")
-    for name in FIELD_NAMES:
-        text = F.regexp_replace(text, rf'(?i)"{name}"\s*:', f'"{name}":')
-    return text
+def _in_any_case(text: Column, shape: Column, kind: DataType) -> Column:
+    """Read JSON level by level as text. ``shape``, its outline, tells objects from strings."""
+    if isinstance(kind, ArrayType):
+        texts, shapes = (F.from_json(each, "array<string>") for each in (text, shape))
+        elements = F.zip_with(texts, shapes, lambda t, s: _in_any_case(t, s, kind.elementType))
+        has_other = F.exists(F.array_compact(shapes), lambda element: ~element.startswith("{"))
+        return F.when(shape.startswith("[") & ~has_other, elements)
+    if not isinstance(kind, StructType):
+        return text
+
+    def build(both: Column) -> Column:
+        def field(name: str, inner: DataType) -> Column:
+            return _in_any_case(_member(both[0], name), _member(both[1], name), inner).alias(name)
+
+        return F.struct(*(field(each.name, each.dataType) for each in kind))
+
+    maps = (F.from_json(each, "map<string, string>") for each in (text, shape))
+    members = F.array(*map(F.map_entries, maps))
+    # As the argument of a function, the members are parsed once rather than once per field.
+    return F.when(shape.rlike(r"\A\s*\{"), F.transform(F.array(members), build)[0])
+
+
+def _member(members: Column, name: str) -> Column:
+    """The last value under exactly this name, or else the last under it in any case."""
+    similar = F.filter(members, lambda member: member["key"].rlike(rf"(?i)\A{name}\z"))
+    exact = F.filter(members, lambda member: member["key"] == name)
+    return F.try_element_at(F.concat(similar, exact), F.lit(-1))["value"]
 
 
 def _proper_time(text: Column) -> Column:

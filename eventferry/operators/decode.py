@@ -37,7 +37,7 @@ def parse_values(
 ) -> DataFrame:
     """``keep`` and the struct ``event``, which is null where the value is unreadable."""
     parsed = rows.select(*keep, parse_leniently(F.col(value).cast("string"), schema).alias("event"))
-    return parsed.withColumn("event", computed_once(unless_broken(F.col("event"))))
+    return parsed.withColumn("event", computed_once(unless_broken(F.col("event"), schema)))
 
 
 def expand(rows: DataFrame, struct: str) -> DataFrame:

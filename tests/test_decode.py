@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 from eventferry.functions.fields import counter, valid_time
 from eventferry.functions.json_text import encode_json, is_readable
+from eventferry.jobs.ingest import with_verdict
+from eventferry.jobs.redrive import mend
 from eventferry.operators.decode import decode, events_of, expand
 from eventferry.operators.json_shapes import json_shape, shape_fields
 from eventferry.schemas import EVENT, WIRE_EVENT
@@ -40,6 +42,14 @@ CASES = [
     ('{"eventId":{"a": 1}}', r'{"eventId":"{\"a\":1}"}'),
     ('{"eventOffset":1.50}', '{"eventOffset":"1.5"}'),
     ('{"eventId":"a","eventId":"b"}', '{"eventId":"b"}'),
+    (with_devices('[{"age":3,"age":"7"},{"age":"7","age":4}]'), with_devices('[{},{"age":4}]')),
+    (
+        with_devices(r'[{"age":3,"age":"3","name":"a\":"},null]'),
+        with_devices(r'[{"name":"a\":"},null]'),
+    ),
+    (with_devices('[{"age":3}],"devices":"[{}]"'), '{"eventId":"e","data":{},"eventTime":"t"}'),
+    ('{"data":{"devices":[]},"data":7,"eventTime":"t"}', '{"eventTime":"t"}'),
+    ("{'data':{'devices':[]},'data':'{}'}", "{}"),
     ("{'eventId':'e'}", '{"eventId":"e"}'),
     ('{"eventId":"a"}{"eventId":"b"}', '{"eventId":"a"}'),
     ('\n {\n "eventId" : "a"\n}', '{"eventId":"a"}'),
@@ -158,3 +168,38 @@ def test_decoding_undoes_encoding_but_reads_numbers_as_text(spark, events):
     decoded = decode(records, keep=["sent", "record_value"]).collect()
     assert [json.loads(row.record_value) for row in decoded] == events
     assert [row[2:] for row in decoded] == [tuple(row.sent) for row in decoded]
+
+
+def valid_event(members):
+    return '{"eventId":"e","eventTime":"2025-03-08 10:00:00",%s}' % members
+
+
+def test_a_mistyped_last_value_decides_the_verdict(spark):
+    repeated = [
+        '"data":{"devices":[{"deviceId":1,"age":3,"age":"7"}]}',
+        '"data":{"devices":[{"deviceId":1}]},"data":7',
+        '"data":{"devices":[{"deviceId":1}],"devices":"x"}',
+        '"data":7,"data":{"devices":[{"deviceId":1}]}',
+    ]
+    judged = with_verdict(records_of(spark, map(valid_event, repeated))).sort("number")
+    verdicts = [row.verdict for row in judged.collect()]
+    assert verdicts == ["bad_age", "no_device", "no_device", "ok"]
+
+
+def test_mending_takes_a_name_in_the_wrong_case_only_where_the_proper_one_is_absent(spark):
+    values = [
+        '{"eventId":"good","EVENTID":"other","data":{"devices":[{"name":"a","Name":"b"}]}}',
+        "{'EventId':'quoted','DATA':{'Devices':[{'NAME':'a','Name':'b'}]}}",
+        '{"eventId":null,"EventId":"other","data":"{\\"devices\\":[{\\"name\\":\\"a\\"}]}"}',
+        '{"eventId":{"NAME":1}}',
+    ]
+    records = records_of(spark, values).selectExpr(
+        "0 AS record_partition", "number AS record_offset", "record_value"
+    )
+    mended = decode(mend(records), keep=["record_offset"]).sort("record_offset")
+    assert tuples(mended.select("eventId", "data.devices.name")) == [
+        ("good", ["a"]),
+        ("quoted", ["b"]),
+        (None, None),
+        ('{"NAME":1}', None),
+    ]
