@@ -1,17 +1,37 @@
 """Land each event id once, although producers resend."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from eventferry.functions.fields import has_id
 from eventferry.jobs.ingest import json_table
-from eventferry.operators.decode import events_of, parse_values
+from eventferry.operators.decode import parse_values
+from eventferry.operators.parallelism import shuffle_width
 from eventferry.schemas import ARRIVAL, POSITION, POSITIONED_EVENT
 from eventferry.streaming.control import DEFAULT_INTERVAL, start_batches
 from eventferry.streaming.state import touched_keys
 
 
+def with_markers(rows: DataFrame, event_id: Column) -> tuple[DataFrame, DataFrame]:
+    """A stream's rows with their ``event_id``, and a marker for each id that an earlier batch had.
+
+    Two branches of a stream would each fetch and parse its source. These two read the files of
+    one shuffle instead, which leaves every row with its neighbours and so cannot be skewed.
+    """
+    keyed = rows.withColumn("event_id", event_id)
+    shared = keyed.repartitionById(shuffle_width(rows.sparkSession), _run_of_offsets())
+    # Spark reuses a shuffle only if both branches want the same from it. An observation of all
+    # columns keeps their projections and filters from being pushed below it.
+    shared = shared.observe("parsed", *(F.count(name).alias(name) for name in shared.columns))
+    ids = touched_keys(shared.where("event_id IS NOT NULL"), ["event_id"])
+    return shared, ids.where("NOT is_new").select("event_id", F.lit(True).alias("was_landed"))
+
+
+def _run_of_offsets() -> Column:
+    return F.hash("record_partition", F.shiftright("record_offset", 8))
+
+
 class DeduplicatingIngest:
     """Lands the first record of each event id, however late a copy comes, and all without an id.
 
@@ -27,15 +47,12 @@ class DeduplicatingIngest:
         self, records: DataFrame, checkpoint: str, trigger: str = DEFAULT_INTERVAL
     ) -> StreamingQuery:
         """Follow a stream of records."""
-        ids = touched_keys(events_of(records, ["event_id"]).where(has_id()), ["event_id"])
-        markers = ids.where("NOT is_new").select("event_id", F.lit(True).alias("was_landed"))
+        events = parse_values(records, keep=["topic", *ARRIVAL])
+        event_id = F.when(has_id("event.eventId"), F.col("event.eventId"))
+        copies, markers = with_markers(events, event_id)
         # Without an id, a record is a group of its own.
-        loner = F.when(~has_id("event.eventId"), F.struct("topic", *POSITION))
-        copies = parse_values(records, keep=["topic", *ARRIVAL]).select(
-            F.col("event.eventId").alias("event_id"),
-            loner.alias("loner"),
-            F.struct(*ARRIVAL, "event").alias("copy"),
-        )
+        loner = F.when(F.isnull("event_id"), F.struct("topic", *POSITION)).alias("loner")
+        copies = copies.select("event_id", loner, F.struct(*ARRIVAL, "event").alias("copy"))
         both = copies.unionByName(markers, allowMissingColumns=True)
         return start_batches(both, self._land, checkpoint, output=self.landed, trigger=trigger)
 

@@ -67,6 +67,13 @@ def test_deduplication(spark, data, out, feed):
     assert_result(line_headers(job.read(), POSITION), streams_sql.FIRST_COPIES, data)
 
 
+def test_deduplication_reads_each_record_once(spark, data, out, checkpoint):
+    records = data.topic().stream(spark, checkpoint, EARLIEST)
+    query = finish(DeduplicatingIngest(spark, out).start(records, checkpoint, AVAILABLE_NOW))
+    read = sum(progress.numInputRows for progress in query.recentProgress)
+    assert read == data.table("topic_records").count()
+
+
 def test_a_copy_stamped_earlier_but_arriving_later_is_still_dropped(spark, out, feed):
     copies = [record(0, event_value("e")), record(1, event_value("e"), START - timedelta(days=9))]
     waves = [table(spark, "topic_records", [copy]) for copy in copies]
