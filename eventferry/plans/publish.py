@@ -124,11 +124,12 @@ def sink_topic_keyed(
     readings = Dataset(spark, data_dir).table("device_readings")
     topic = replace(Workspace(spark, "keyed").topic, partitions=partitions)
     publish.publish_rows(readings, topic, key, order_by=["reading_time", "reading_id"])
-    records = topic.read(spark).select("record_key", "record_value", *POSITION)
+    shown = ["reading_id", "device_name", "age"]
+    schema = readings.select(shown).schema
+    records = decode(topic.read(spark), schema, keep=["record_key", *POSITION])
     placed = with_sequence(records, "place", POSITION, partition_by=["record_key"], start=1)
     key_position = F.when(F.col("record_key").isNotNull(), F.col("place")).alias("key_position")
-    sent = decode(placed, readings.schema, keep=[_key_text(), key_position, *POSITION])
-    return sent.select("record_key", "key_position", "reading_id", "device_name", "age", *POSITION)
+    return placed.select(_key_text(), key_position, *shown, *POSITION)
 
 
 def json_round_trip_any_schema(
