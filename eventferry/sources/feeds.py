@@ -11,8 +11,10 @@ from eventferry.sources import folders
 _SEGMENT_PREFIX = "segment-"
 
 
-def read_feed(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
-    """Everything the feed holds now; without ``schema``, under that of its files."""
+def read_feed(
+    spark: SparkSession, path: str | list[str], schema: StructType | str | None = None
+) -> DataFrame:
+    """What the feed or some of its deliveries hold; without ``schema``, under the files' own."""
     return spark.read.load(path, "parquet", schema, recursiveFileLookup=True)
 
 
@@ -31,6 +33,13 @@ def stream_feed(
     return reader.options(**(options or {})).parquet(path)
 
 
+def deliveries(spark: SparkSession, path: str) -> set[str]:
+    """The paths of the files and folders that were added to the feed. None of them changes."""
+    if folders.is_file(spark, path):
+        return {path}
+    return {f"{path}/{name}" for name in folders.child_names(spark, path) if name[0] not in "._"}
+
+
 def segment_names(spark: SparkSession, path: str) -> list[str]:
     """The feed's deliveries, oldest first."""
     return [name for name in folders.child_names(spark, path) if name.startswith(_SEGMENT_PREFIX)]

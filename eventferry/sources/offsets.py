@@ -9,6 +9,8 @@ from eventferry.schemas import PARTITION
 
 # The batch that stands for a consumer's start position in its offset log.
 START_MARKER = -1
+# Bounds only spare the scan some work, so the ones that cover the most records are enough.
+MAX_SCAN_BOUNDS = 16
 
 
 def read_offset_log(spark: SparkSession, checkpoint: str) -> DataFrame:
@@ -82,7 +84,32 @@ def records_from(
     records: DataFrame, offsets: DataFrame, sample: DataFrame | None = None
 ) -> DataFrame:
     """The records that a consumer at ``offsets`` has yet to read. A stream needs a ``sample``."""
-    return with_end_offset(records, offsets, sample).where(is_unread()).select(records.columns)
+    newer = records.where(_lower_bounds(offsets))
+    return with_end_offset(newer, offsets, sample).where(is_unread()).select(records.columns)
+
+
+def _lower_bounds(offsets: DataFrame) -> Column:
+    """A plain condition that all unread records meet, and which therefore reaches the scan.
+
+    A stretch of consecutive partitions has no unread record below the least of its offsets.
+    Partitions outside it, unlisted ones among them, pass. Old partitions have come further than
+    added ones, so the beginnings of a stretch get higher bounds of their own.
+    """
+    ends = offsets.dropna().groupBy(*PARTITION).min("end_offset").collect()
+    stretches: list[tuple[str, int, int, int]] = []
+    for topic, partition, end in sorted(ends):
+        first, least = partition, end
+        if stretches and (stretches[-1][0], stretches[-1][2] + 1) == (topic, partition):
+            _, first, _, least = stretches[-1]
+            if least <= end:
+                stretches.pop()
+        stretches.append((topic, first, partition, min(least, end)))
+    stretches.sort(key=lambda stretch: (stretch[2] - stretch[1] + 1) * stretch[3], reverse=True)
+    number, condition = F.col("record_partition"), F.lit(True)
+    for topic, first, last, least in stretches[:MAX_SCAN_BOUNDS]:
+        outside = (F.col("topic") != topic) | (number < first) | (number > last)
+        condition &= outside | (F.col("record_offset") >= least)
+    return condition
 
 
 def records_before(records: DataFrame, offsets: DataFrame) -> DataFrame:

@@ -101,9 +101,10 @@ class FolderTopic:
         records = self._held(spark)
         return self._shared_out(records if before is None else records_before(records, before))
 
-    def read_since_start(self, spark: SparkSession, checkpoint: str) -> DataFrame:
-        """The records that the stream with this checkpoint has read or will read."""
-        return self._from_saved_start(self._held(spark), checkpoint)
+    def count_since_start(self, spark: SparkSession, checkpoint: str, paths: Sequence[str]) -> int:
+        """How many records in these deliveries the stream with this checkpoint is to read."""
+        records = self._subscribed(feeds.read_feed(spark, list(paths), schemas.RECORD))
+        return self._from_saved_start(records, checkpoint).count()
 
     def send(
         self,
@@ -171,7 +172,8 @@ class FolderTopic:
         saved = _saved_start(spark, checkpoint)
         if not saved.part_numbers():
             return records
-        return records_from(records, saved.read(), sample_of(self._held(spark)))
+        sample = sample_of(self._held(spark)) if records.isStreaming else None
+        return records_from(records, self._subscribed(saved.read()), sample)
 
     def _placed(
         self,
@@ -211,20 +213,22 @@ class KafkaTopic:
     """A topic on Kafka, through Spark's ``spark-sql-kafka`` connector.
 
     ``name`` is a topic, a comma-separated list, or None for every topic. The connector wants
-    explicit start offsets for all partitions, so give ``partitions`` if a saved position may lack
-    some. ``options`` go to the connector, for example ``maxOffsetsPerTrigger``. A broker that
-    allows it creates the topic on the first send.
+    explicit start offsets for all partitions, so a start from a saved position needs their
+    count, ``partitions``. ``options`` go to the connector, for example ``maxOffsetsPerTrigger``.
+    A broker that allows it creates the topic on the first send.
     """
 
     bootstrap_servers: str
     name: str | None = DEVICE_TOPIC
-    partitions: int = 1
+    partitions: int | None = None
     options: Mapping[str, str] = field(default_factory=dict)
 
     def stream(self, spark: SparkSession, checkpoint: str, start: Start = LATEST) -> DataFrame:
         """Subscribe. The connector itself lets an existing checkpoint override ``start``."""
         _check_start(start)
         if not isinstance(start, str):
+            if not self.partitions:
+                raise ValueError("a start from saved offsets needs the topic's partition count")
             unread = dict.fromkeys(range(self.partitions), _KAFKA_EARLIEST)
             saved = self._by_topic(start)
             names = self.name.split(",") if self.name else saved

@@ -17,7 +17,7 @@ from pyspark.sql.streaming.listener import (
     StreamingQueryProgress,
 )
 
-from eventferry.sources import folders
+from eventferry.sources import feeds, folders
 from eventferry.sources.topics import FolderTopic, Topic
 
 logger = logging.getLogger(__name__)
@@ -62,6 +62,8 @@ class ProgressRecorder(StreamingQueryListener):
         self._folder = folder
         self._interval = interval
         self._observation = f"intake of {checkpoint}"
+        self._counted: set[str] = set()
+        self._delivered = 0
         self._running: set[str] = set()
         self._changed = threading.Condition()
 
@@ -132,7 +134,10 @@ class ProgressRecorder(StreamingQueryListener):
         }
 
     def _backlog(self, progress: StreamingQueryProgress, total: int) -> int | None:
-        """Kafka reports how far the topic goes; a folder's records have to be counted."""
-        if isinstance(self._topic, FolderTopic):
-            return self._topic.read_since_start(self._session, self._checkpoint).count() - total
-        return offsets_behind(progress.sources[0].latestOffset, progress.sources[0].endOffset)
+        """Kafka reports how far the topic goes. Of a folder, each delivery is counted once."""
+        if not isinstance(self._topic, FolderTopic):
+            return offsets_behind(progress.sources[0].latestOffset, progress.sources[0].endOffset)
+        if new := sorted(feeds.deliveries(self._session, self._topic.path) - self._counted):
+            self._delivered += self._topic.count_since_start(self._session, self._checkpoint, new)
+            self._counted.update(new)
+        return self._delivered - total

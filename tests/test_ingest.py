@@ -262,6 +262,27 @@ def test_progress_goes_on_across_restarts_and_warns(
     assert levels == [logging.WARNING] * 3
 
 
+def test_the_backlog_counts_each_delivery_once(
+    spark, topic, landing, checkpoint, arrive, monkeypatch
+):
+    counted, count = [], FolderTopic.count_since_start
+
+    def count_and_note(self, spark, checkpoint, paths):
+        counted.extend(Path(path).name for path in paths)
+        return count(self, spark, checkpoint, paths)
+
+    monkeypatch.setattr(FolderTopic, "count_since_start", count_and_note)
+    for offset in range(3):
+        arrive(offset)
+    slow = FolderTopic(topic.path, options={"maxFilesPerTrigger": "1"})
+    recorder = ProgressRecorder(spark, slow, checkpoint, f"{landing}-metrics")
+    records = recorder.observe(slow.stream(spark, checkpoint, EARLIEST))
+    with recorder.recording():
+        finish(ingest.start_ingest(records, landing, checkpoint, trigger=AVAILABLE_NOW))
+    assert counted == [f"segment-{number:010d}" for number in range(3)]
+    assert column(recorder.read().where("input_records > 0"), "backlog_records") == [0, 1, 2]
+
+
 def test_backlog_of_a_broker_is_the_distance_between_its_positions():
     latest, reached = {"devices": {"0": 10, "1": 4}}, {"devices": {"0": 7, "1": 4}}
     assert offsets_behind(json.dumps(latest), json.dumps(reached)) == 3

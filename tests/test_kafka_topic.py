@@ -123,6 +123,8 @@ def test_saved_offsets_cover_every_partition(spark, checkpoint, offsets):
     stream = KafkaTopic(BROKERS, partitions=3).stream(spark, checkpoint, offsets)
     start = json.loads(stream_options(stream, checkpoint)["startingoffsets"])
     assert start == {"devices": {"0": -2, "1": 50, "2": -2}}
+    with pytest.raises(ValueError, match="partition count"):
+        KafkaTopic(BROKERS).stream(spark, checkpoint, offsets)
 
 
 def test_a_consumers_checkpoint_reads_as_an_offset_log(spark, checkpoint):
