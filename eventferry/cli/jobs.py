@@ -10,13 +10,15 @@ from pyspark.sql.types import StructType
 from eventferry import schemas
 from eventferry.cli import options
 from eventferry.cli.options import AddOptions, Command, Run, option, path
-from eventferry.jobs import export, flows, ingest, publish, recovery, redrive
-from eventferry.jobs.archive import Archive, merge_events
+from eventferry.jobs import erasure, export, flows, ingest, publish, recovery, redrive
+from eventferry.jobs.archive import Archive, read_archive
+from eventferry.jobs.clean_feed import CleanFeed
 from eventferry.jobs.compaction import DEFAULT_FILE_BYTES, compact
 from eventferry.jobs.ingest import ValidatingIngest
+from eventferry.jobs.restore import RestoredEvents
 from eventferry.sources.commit_log import committed_files, read_commit_log, stream_commit_log
 from eventferry.sources.feeds import read_feed, stream_feed
-from eventferry.sources.tables import SnapshotTable
+from eventferry.sources.tables import SnapshotTable, UpsertTable
 from eventferry.streaming.alerts import ExportDeadline, SilenceAlerts
 from eventferry.streaming.control import run_until_stopped
 from eventferry.streaming.dedup import DeduplicatingIngest
@@ -50,6 +52,12 @@ def job(name: str, *option_groups: AddOptions) -> Callable[[Run], Run]:
     return register
 
 
+def _starting_events(spark: SparkSession, args: Namespace) -> DataFrame:
+    if args.archive:
+        return read_archive(spark, args.archive)
+    return spark.createDataFrame([], schemas.ARCHIVED_EVENT)
+
+
 def _show_problems(files: DataFrame) -> None:
     if count := files.count():
         print(f"{count} committed files are missing or damaged:")
@@ -104,7 +112,7 @@ def run_publish_rows_stream(spark: SparkSession, args: Namespace) -> None:
 @job("replay", options.add_archive, options.add_topic)
 def run_replay(spark: SparkSession, args: Namespace) -> None:
     """Publish archived events again, with their ids and times."""
-    publish.replay_archive(spark.read.parquet(args.archive), options.topic(args))
+    publish.replay_archive(read_archive(spark, args.archive), options.topic(args))
 
 
 @job(
@@ -162,7 +170,7 @@ def run_track(spark: SparkSession, args: Namespace) -> None:
     """Keep a table derived from a topic current; ``report tracked`` reads it."""
     tracker = TRACKERS[args.what](spark, args.output)
     if isinstance(tracker, (DeviceStates, NewDevices)):
-        tracker.initialize(spark.read.load(args.archive or [], "parquet", schemas.ARCHIVED_EVENT))
+        tracker.initialize(_starting_events(spark, args))
     records = options.records(spark, args)
     run_until_stopped(tracker.start(records, args.checkpoint, options.trigger(args)))
 
@@ -316,8 +324,60 @@ def run_archive(spark: SparkSession, args: Namespace) -> None:
     option("--archive", metavar="PATH", help="the events that a new output starts with"),
 )
 def run_merge(spark: SparkSession, args: Namespace) -> None:
-    """Upsert a topic's events by id into a versioned table of events."""
-    merged = SnapshotTable(spark, args.output, schemas.ARCHIVED_EVENT)
-    if not merged.part_numbers():
-        merged.write(spark.read.load(args.archive or [], "parquet", schemas.ARCHIVED_EVENT))
-    merge_events(merged, options.topic(args).read(spark)).groupBy("action").count().show()
+    """Upsert a topic's events by id into the archive that ``archive`` loads."""
+    archive = Archive(spark, args.output)
+    archive.initialize(_starting_events(spark, args))
+    archive.merge(options.topic(args).read(spark)).groupBy("action").count().show()
+
+
+@job(
+    "clean-feed",
+    options.add_topic,
+    options.add_landing,
+    options.add_checkpoint,
+    options.add_store,
+    path("--output", "the folder for set-aside records and compacted files"),
+)
+def run_clean_feed(spark: SparkSession, args: Namespace) -> None:
+    """Validate, deduplicate and land what has arrived, then compact and export it."""
+    CleanFeed(spark, options.route(args), args.output).run()
+
+
+@job("restore", options.add_exported, options.add_output)
+def run_restore(spark: SparkSession, args: Namespace) -> None:
+    """Rebuild a table of events from exported objects, and list what is damaged."""
+    restored = RestoredEvents(spark, args.output)
+    restored.rebuild(spark.read.parquet(args.exported))
+    restored.problems.read().groupBy("problem").count().show()
+
+
+@job("erase", options.add_topic, options.add_archive, options.add_files, options.add_store)
+def run_erase(spark: SparkSession, args: Namespace) -> None:
+    """Erase deleted publishers from the archive, and store the files without their lines."""
+    archive = Archive(spark, args.archive)
+    if not archive.part_numbers():
+        raise FileNotFoundError(f"{args.archive} holds no load to erase from")
+    publishers = erasure.deleted_publishers(options.topic(args).read(spark))
+    erasure.erase_from_archive(archive, publishers).show()
+    files, store = options.files(spark, args), options.store(args)
+    erasure.erase_from_files(files, publishers, store, args.container).show(truncate=False)
+
+
+@job(
+    "superseded",
+    option("what", choices=["archive", "versions", "counters", *TRACKERS]),
+    path("--folder", "the job's output folder; for counters, the publisher's checkpoint"),
+)
+def run_superseded(spark: SparkSession, args: Namespace) -> None:
+    """Print the paths that no reader or retry needs any more, for housekeeping to remove."""
+    if args.what == "counters":
+        paths = publish.superseded_counters(spark, args.folder)
+    elif args.what in TRACKERS:
+        members = vars(TRACKERS[args.what](spark, args.folder)).values()
+        tables = (table for table in members if isinstance(table, SnapshotTable | UpsertTable))
+        paths = [part for table in tables for part in table.superseded()]
+    else:
+        kind = Archive if args.what == "archive" else SnapshotTable
+        paths = kind(spark, args.folder).superseded()
+    for each in paths:
+        print(each)

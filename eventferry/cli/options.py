@@ -15,8 +15,8 @@ from eventferry.jobs.export import DEFAULT_CONTAINER
 from eventferry.jobs.flows import Route
 from eventferry.jobs.publish import Producer
 from eventferry.reports.store import BACKUP_CONTAINER
-from eventferry.sources.commit_log import committed_files
-from eventferry.sources.files import list_folder, list_objects
+from eventferry.sources.commit_log import committed_files, landing_files
+from eventferry.sources.files import list_objects
 from eventferry.sources.offsets import read_offset_log
 from eventferry.sources.stores import TOKEN_HEADER, FolderStore, HttpStore, PasswordLogin
 from eventferry.sources.topics import DEVICE_TOPIC, EARLIEST, LATEST, FolderTopic, KafkaTopic, Topic
@@ -46,6 +46,7 @@ def path(name: str, meaning: str) -> AddOptions:
 
 add_archive = path("--archive", "Parquet table of archived events")
 add_checkpoint = path("--checkpoint", "durable folder for the stream's progress")
+add_exported = path("--exported", "Parquet table of exported objects with their bytes")
 add_landing = path("--landing", "the landing folder")
 add_output = path("--output", "where the job writes")
 add_container = option("--container", default=DEFAULT_CONTAINER, help="default: %(default)s")
@@ -56,7 +57,7 @@ def add_topic(parser: ArgumentParser) -> None:
     place.add_argument("--brokers", help="Kafka bootstrap servers")
     place.add_argument("--record-folder", metavar="PATH", help="Parquet records instead of Kafka")
     parser.add_argument("--topic", default=DEVICE_TOPIC, help="default: %(default)s")
-    parser.add_argument("--partitions", type=int, default=1, help="the topic's partition count")
+    parser.add_argument("--partitions", type=int, help="the topic's count; for a folder, 1")
     parser.add_argument(
         "--topic-option",
         action="append",
@@ -70,7 +71,7 @@ def topic(args: Namespace) -> Topic:
     settings = dict(setting.split("=", 1) for setting in args.topic_option)
     if args.brokers:
         return KafkaTopic(args.brokers, args.topic, args.partitions, settings)
-    return FolderTopic(args.record_folder, args.topic, args.partitions, settings)
+    return FolderTopic(args.record_folder, args.topic, args.partitions or 1, settings)
 
 
 def add_trigger(parser: ArgumentParser) -> None:
@@ -172,7 +173,7 @@ def backed_up_objects(spark: SparkSession, args: Namespace) -> DataFrame:
 def add_files(parser: ArgumentParser) -> None:
     source = parser.add_mutually_exclusive_group(required=True)
     source.add_argument("--landing", metavar="PATH", help="every file in this folder")
-    source.add_argument("--committed", metavar="PATH", help="the files in this folder's commit log")
+    source.add_argument("--committed", metavar="PATH", help="the committed files in this folder")
     source.add_argument("--file-table", metavar="PATH", help="Parquet table of paths and bytes")
 
 
@@ -181,7 +182,7 @@ def files(spark: SparkSession, args: Namespace) -> DataFrame:
         return spark.read.parquet(args.file_table)
     if args.committed:
         return committed_files(spark, args.committed)
-    return list_folder(spark, args.landing)
+    return landing_files(spark, args.landing)
 
 
 def add_offset_log(parser: ArgumentParser) -> None:

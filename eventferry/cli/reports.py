@@ -3,17 +3,18 @@
 from argparse import Namespace
 from collections.abc import Callable
 from dataclasses import dataclass
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
 from eventferry.cli import options
 from eventferry.cli.jobs import TRACKERS
 from eventferry.cli.options import AddOptions, Command, option
+from eventferry.jobs.archive import read_archive
+from eventferry.jobs.restore import DEFAULT_RETENTION, expired_dates
 from eventferry.plans.catalog import PLANS
 from eventferry.reports import archive, consumer, delivery, devices, landing, store, topic, traffic
-from eventferry.sources.commit_log import committed_files, read_commit_log
-from eventferry.sources.files import list_folder
+from eventferry.sources.commit_log import committed_files, landing_files, read_commit_log
 from eventferry.streaming.alerts import ExportDeadline
 
 TRACKED = {**TRACKERS, "export-deadline": ExportDeadline}
@@ -29,7 +30,7 @@ class Input:
 
 RECORDS = Input(options.add_topic, lambda spark, args: options.topic(args).read(spark))
 OFFSET_LOG = Input(options.add_offset_log, options.offset_log)
-FILES = Input(options.add_landing, lambda spark, args: list_folder(spark, args.landing))
+FILES = Input(options.add_landing, lambda spark, args: landing_files(spark, args.landing))
 COMMITS = Input(options.add_landing, lambda spark, args: read_commit_log(spark, args.landing))
 COMMITTED = Input(options.add_landing, lambda spark, args: committed_files(spark, args.landing))
 OBJECTS = Input(options.add_objects, options.objects)
@@ -37,7 +38,16 @@ CONTAINER = Input(options.add_objects, lambda _, args: args.container)
 BACKED_UP = Input(options.add_backed_up_objects, options.backed_up_objects)
 ORIGINAL = Input(options.add_backed_up_objects, lambda _, args: args.container)
 BACKUP = Input(options.add_backed_up_objects, lambda _, args: args.backup_container)
-ARCHIVE = Input(options.add_archive, lambda spark, args: spark.read.parquet(args.archive))
+ARCHIVE = Input(options.add_archive, lambda spark, args: read_archive(spark, args.archive))
+EXPORTED = Input(options.add_exported, lambda spark, args: spark.read.parquet(args.exported))
+TODAY = Input(
+    option("--today", type=date.fromisoformat, metavar="DATE", help="default: the current date"),
+    lambda _, args: args.today or date.today(),
+)
+RETENTION = Input(
+    option("--days", type=int, default=DEFAULT_RETENTION.days, help="default: %(default)s"),
+    lambda _, args: timedelta(days=args.days),
+)
 WEEK_START = Input(
     option("--week-from", type=date.fromisoformat, required=True, metavar="DATE"),
     lambda _, args: args.week_from,
@@ -91,6 +101,7 @@ REPORTS = [
     _report("freshness", store.freshness, COMMITTED, COMMITS, OBJECTS, CONTAINER),
     _report("backup-audit", store.backup_audit, BACKED_UP, ORIGINAL, BACKUP),
     _report("restore-plan", store.restore_plan, FILES, COMMITS, BACKED_UP, ORIGINAL, BACKUP),
+    _report("retention", expired_dates, ARCHIVE, EXPORTED, TODAY, RETENTION),
     _report("field-quality", archive.field_quality, ARCHIVE),
     _report("activity", archive.activity_rollup, ARCHIVE),
     _report("producer-runs", archive.producer_runs, ARCHIVE),

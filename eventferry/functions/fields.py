@@ -3,6 +3,9 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from eventferry.functions.json_text import encode_json
+from eventferry.schemas import EVENT_COLUMNS
+
 COUNTER_PATTERN = r"\A[0-9]{1,18}\z"
 TIME_PATTERN = (
     r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-5][0-9]:[0-5][0-9](?:\.[0-9]{6})?\z"
@@ -31,6 +34,11 @@ def entry_count() -> Column:
     return F.array_size("event_data.devices")
 
 
+def event_digest() -> Column:
+    """A SHA-256 that is equal exactly for events equal in all five fields, nulls included."""
+    return F.unhex(F.sha2(encode_json(F.struct(*EVENT_COLUMNS)), 256))
+
+
 def value_bytes() -> Column:
     """The length of a record's value, with a tombstone counting as 0."""
     return F.coalesce(F.octet_length("record_value"), F.lit(0)).cast("bigint")

@@ -24,6 +24,11 @@ def split_lines(content: Column) -> Column:
     return F.array_remove(F.split(F.decode(content, _BYTE_CHARSET), "\n"), "")
 
 
+def split_after_breaks(content: Column) -> Column:
+    """Like ``split_lines``, but each piece keeps its LF, so that together they are the content."""
+    return F.split(F.decode(content, _BYTE_CHARSET), "(?<=\n)")
+
+
 def line_bytes(piece: Column) -> Column:
     """The bytes of a piece from ``split_lines``, unchanged even where they are not UTF-8."""
     return F.encode(piece, _BYTE_CHARSET)

@@ -1,23 +1,43 @@
 """The event archive: incremental loads of landed files, and upserts of corrected events."""
 
-from pyspark.sql import DataFrame, SparkSession
+import json
+from collections.abc import Collection
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventferry.functions.fields import has_id, valid_time
+from eventferry.functions.fields import event_digest, has_id, valid_time
 from eventferry.jobs.export import check_commits
 from eventferry.operators.decode import events_of
-from eventferry.operators.joins import lookup_join
+from eventferry.operators.joins import lookup_join, sample_of
 from eventferry.schemas import ARCHIVED_EVENT, ARRIVAL, EVENT_COLUMNS
 from eventferry.sources import folders
-from eventferry.sources.files import FileSource, files_named, lines_of
+from eventferry.sources.commit_log import logged_files
+from eventferry.sources.files import FileSource, lines_of
 from eventferry.sources.tables import PartedTable, SnapshotTable
 
+UNDATED = "undated"
+
+
+def date_name() -> Column:
+    """An ``event_date`` as text, with a name of its own for the events without a valid time."""
+    return F.coalesce(F.col("event_date").cast("string"), F.lit(UNDATED))
+
+
+def by_date(events: DataFrame) -> DataFrame:
+    """Add ``event_date``, gathering each date into few tasks but splitting a very large one."""
+    dated = events.withColumn("event_date", valid_time().cast("date"))
+    return dated.hint("rebalance", "event_date")
+
 
 class Archive(PartedTable):
     """Nested events in Parquet, laid out as ``load_number=<n>/event_date=<date>``.
 
     A load's rows and its record of source files appear by one rename. An interrupted load
     therefore leaves no trace, and running it again doubles nothing.
+
+    A merge or an erasure is a load that holds some dates anew, and notes that earlier loads no
+    longer count for them. From then on, read the archive through ``read`` rather than as files.
     """
 
     label = "load_number"
@@ -27,10 +47,9 @@ class Archive(PartedTable):
         self._statuses = SnapshotTable(spark, f"{self.path}/_file-statuses")
 
     def initialize(self, events: DataFrame) -> None:
-        """Store events from an earlier archive as load 0, unless that exists."""
-        if not self.has_part(0):
-            with folders.staged(self.spark, self.part_path(0)) as staging:
-                self._write_events(events, staging)
+        """Store events from an earlier archive as load 0, unless the archive has any load."""
+        if not self.part_numbers():
+            self._add(0, by_date(events))
 
     def load(self, source: FileSource, commits: DataFrame) -> int | None:
         """Append the committed files not loaded yet; return the load's number, or None if idle.
@@ -38,37 +57,118 @@ class Archive(PartedTable):
         Logged files that are missing or of the wrong length are ``rejected``, and are looked at
         again by the next load.
         """
-        logged = commits.select("file_path", "size_bytes").distinct()
+        logged = commits.select("file_path", "batch_id", "size_bytes").distinct()
         pending = logged.join(self.loaded_files(), "file_path", "left_anti")
-        statuses = check_commits(pending, files_named(source, pending), "loadable")
-        loadable = self._statuses.replace(statuses).where("status = 'loadable'").select("file_path")
+        statuses = self._statuses.replace(check_commits(pending, source, "loadable"))
+        loadable = statuses.where("status = 'loadable'")
         if loadable.isEmpty():
             return None
-        lines = lines_of(files_named(source, loadable), keep=())
+        events = events_of(lines_of(logged_files(source, loadable), keep=()), value="line")
         number = max(self.last_part(), 0) + 1
-        with folders.staged(self.spark, self.part_path(number)) as staging:
-            self._write_events(events_of(lines, value="line"), staging)
-            loadable.write.parquet(f"{staging}/_source/files")
+        self._add(number, by_date(events), sources=loadable)
         return number
 
+    def merge(self, records: DataFrame) -> DataFrame:
+        """Upsert the records' events by id, and return each ``event_id`` with its ``action``.
+
+        An event replaces all rows with its id. It is ``inserted``, ``updated`` or, if all those
+        rows equalled it, ``unchanged``. Rows are compared by digest, so that only the dates that
+        lose a row are read whole, and these pass through one join.
+        """
+        key = ["event_id"]
+        incoming = folders.materialize(latest_events(records), "incoming")
+        ids = incoming.select("event_id", event_digest().alias("digest"))
+        held = self.read().select("event_id", "event_date", event_digest().alias("held"))
+        matches = lookup_join(held, ids, key, sample=sample_of(self.read())).groupBy("event_id")
+        found = matches.agg(
+            F.every(F.col("held") == F.col("digest")).alias("equal"),
+            F.count("*").alias("rows"),
+            F.collect_set(date_name()).alias("dates"),
+        )
+        outcomes = folders.materialize(ids.select(key).join(found, key, "left"), "outcomes")
+        changes = outcomes.where("equal IS NOT TRUE OR rows > 1")
+        if not changes.isEmpty():
+            dates = changes.select(F.explode("dates")).distinct().collect()
+            replaced = changes.where("rows > 0").select(key)
+            added = incoming.join(changes, key, "left_semi")
+            self.rewrite([name for (name,) in dates], without=replaced, added=added)
+        action = F.expr("CASE equal WHEN true THEN 'unchanged' WHEN false THEN 'updated' END")
+        return outcomes.select("event_id", F.coalesce(action, F.lit("inserted")).alias("action"))
+
+    def rewrite(
+        self, dates: Collection[str], without: DataFrame, added: DataFrame | None = None
+    ) -> None:
+        """In one step, drop the rows of some dates that match a row of ``without``, and add rows.
+
+        ``dates`` are as ``date_name`` gives them. The files of other dates are left alone.
+        """
+        rows = self.read().where(date_name().isin(list(dates))).drop("load_number")
+        rows = lookup_join(rows, without, without.columns, "left_anti")
+        if added is not None:
+            rows = rows.unionByName(by_date(added))
+        self._add(self.last_part() + 1, rows, renewed=dates)
+
     def rejected(self) -> DataFrame:
         """The logged files that the latest load found ``missing`` or ``damaged``."""
         return self._statuses.read().where("status != 'loadable'")
 
     def read(self) -> DataFrame:
-        """The events of all finished loads."""
-        return self.spark.read.schema(self.schema).parquet(self.path)
+        """The events as the newest finished load left them. Superseded folders are not opened."""
+        newest = self.last_part()
+        first_loads = F.from_json(F.lit(json.dumps(self._first_loads(newest))), "map<string, int>")
+        first = F.zeroifnull(F.try_element_at(first_loads, date_name()))
+        rows = self._load([self.path] if newest >= 0 else [])
+        return rows.where(F.col("load_number").between(first, newest))
+
+    def superseded(self) -> list[str]:
+        """The date folders that later loads hold anew. Erased rows stay on disk until they go."""
+        first_loads = self._first_loads(self.last_part())
+        return [
+            f"{self.part_path(number)}/{name}"
+            for number in self.part_numbers()
+            for name in folders.child_names(self.spark, self.part_path(number))
+            if name.startswith("event_date=") and number < first_loads.get(_named_date(name), 0)
+        ]
 
     def loaded_files(self) -> DataFrame:
         """The paths of all files loaded so far."""
         paths = [f"{self.part_path(n)}/_source/files" for n in self.part_numbers() if n > 0]
         return self.spark.read.load(paths, "parquet", "file_path string")
 
+    def _first_loads(self, number: int) -> dict[str, int]:
+        """As of a load, the first load that counts for each date that was ever written anew."""
+        return folders.read_note(self.spark, f"{self.part_path(number)}/_first-loads") or {}
+
+    def _add(
+        self,
+        number: int,
+        dated: DataFrame,
+        sources: DataFrame | None = None,
+        renewed: Collection[str] = (),
+    ) -> None:
+        first_loads = self._first_loads(number - 1) | dict.fromkeys(renewed, number)
+        with folders.staged(self.spark, self.part_path(number)) as staging:
+            self._write_events(dated, staging)
+            folders.create(self.spark, f"{staging}/_source/files")
+            if sources is not None:
+                sources.select("file_path").write.parquet(f"{staging}/_source/files", "append")
+            if first_loads:
+                folders.write_note(self.spark, f"{staging}/_first-loads", first_loads)
+
     @staticmethod
-    def _write_events(events: DataFrame, path: str) -> None:
-        dated = events.select(*EVENT_COLUMNS, valid_time().cast("date").alias("event_date"))
-        # Rebalancing gathers each date into few files, yet splits a date too large for one task.
-        dated.hint("rebalance", "event_date").write.partitionBy("event_date").parquet(path)
+    def _write_events(dated: DataFrame, path: str) -> None:
+        dated.select(*EVENT_COLUMNS, "event_date").write.partitionBy("event_date").parquet(path)
+
+
+def _named_date(folder_name: str) -> str:
+    value = folder_name.partition("=")[2]
+    return value if value[0].isdigit() else UNDATED
+
+
+def read_archive(spark: SparkSession, path: str) -> DataFrame:
+    """The events of an ``Archive``, or of any other Parquet table of events."""
+    archive = Archive(spark, path)
+    return archive.read() if archive.part_numbers() else spark.read.parquet(path)
 
 
 def latest_events(records: DataFrame) -> DataFrame:
@@ -77,45 +177,3 @@ def latest_events(records: DataFrame) -> DataFrame:
     fields = [name for name in EVENT_COLUMNS if name != "event_id"]
     latest = F.max_by(F.struct(*fields), F.struct(*ARRIVAL)).alias("latest")
     return events.groupBy("event_id").agg(latest).select("event_id", "latest.*")
-
-
-def merge_events(archive: SnapshotTable, records: DataFrame) -> DataFrame:
-    """Upsert the records' events into ``archive`` by id, and return its new version.
-
-    An event replaces all rows with its id. Each row's ``action`` tells what this merge did to it:
-    ``inserted``, ``updated``, ``unchanged`` or, if it was not touched, ``kept``.
-    """
-    with folders.scratch_scope(archive.spark):
-        incoming = folders.materialize(latest_events(records), "incoming")
-        kept, replaced = _split_by_id(archive.read().select(*EVENT_COLUMNS), incoming)
-        untouched = kept.withColumn("action", F.lit("kept"))
-        return archive.replace(untouched.unionByName(_with_action(incoming, replaced)))
-
-
-def _split_by_id(archived: DataFrame, incoming: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The archived rows whose id is not among the incoming events, and those whose id is.
-
-    Most incoming events are new. The ids that both sides have are found first, from the id column
-    alone, and are usually few enough to be broadcast, so that the archive's rows stay in place.
-    """
-    key = ["event_id"]
-    shared = lookup_join(archived.select(key), incoming.select(key), key, "left_semi").distinct()
-    marks = folders.materialize(shared, "shared-ids").withColumn("is_replaced", F.lit(True))
-    marked = lookup_join(archived, marks, key, "left")
-    kept, replaced = marked.where("is_replaced IS NULL"), marked.where("is_replaced")
-    return kept.drop("is_replaced"), replaced.drop("is_replaced")
-
-
-def _with_action(incoming: DataFrame, replaced: DataFrame) -> DataFrame:
-    """All of an id's rows equal the event if their least and their greatest do."""
-    event = F.struct(*EVENT_COLUMNS)
-    extremes = replaced.groupBy("event_id").agg(
-        F.min(event).alias("lowest"), F.max(event).alias("highest")
-    )
-    action = (
-        F.when(F.col("lowest").isNull(), "inserted")
-        .when((F.col("lowest") == event) & (F.col("highest") == event), "unchanged")
-        .otherwise("updated")
-    )
-    compared = incoming.join(extremes, "event_id", "left")
-    return compared.select(*EVENT_COLUMNS, action.alias("action"))

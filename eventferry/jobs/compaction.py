@@ -1,10 +1,10 @@
 """Merge many small landed files into a few large ones per day, without changing a line."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventferry.operators.joins import lookup_join
-from eventferry.sources.files import actual_size, lines_of, list_folder
+from eventferry.sources.files import lines_of, list_folder, restricted
 from eventferry.sources.folders import materialize, scratch_scope
 from eventferry.sources.tables import SnapshotTable
 
@@ -13,52 +13,78 @@ DEFAULT_FILE_BYTES = 32 << 20
 FILES_PER_SHARD = 8
 
 
-def _sharded_lines(files: DataFrame, shard_bytes: int) -> DataFrame:
-    """The lines, with each date spread over as many shards as its size calls for."""
+def _binned_lines(files: DataFrame, only: DataFrame | None, max_bytes: int) -> DataFrame:
+    """The lines with the ``bin`` of their date that they are packed in.
+
+    Short lines are spread over as many shards as they call for. Medium lines, of a quarter to half
+    the limit, are paired off across the date. A longer line has a bin of its own. The bins come
+    from a first pass that keeps only sizes.
+    """
     dated = files.withColumn("file_date", F.col("modified_at").cast("date"))
-    shard_count = F.greatest(F.ceil(F.sum(actual_size(files)) / shard_bytes), F.lit(1))
-    shards = materialize(dated.groupBy("file_date").agg(shard_count.alias("shards")), "shards")
-    lines = lookup_join(lines_of(dated, ["file_date", "file_path"]), shards, ["file_date"])
+    size = F.octet_length("line").cast("bigint") + 1
+    is_short, is_long = size * 4 <= max_bytes, size * 2 > max_bytes
+    lines = lines_of(dated, ["file_date", "file_path"]).withColumns(
+        {
+            "short_bytes": F.when(is_short, size),
+            "medium": F.when(~is_short & ~is_long, F.col("line_place")),
+        }
+    )
+    sizes = lines.groupBy("file_date", "file_path", "medium").agg(
+        F.sum("short_bytes").alias("short")
+    )
+    sizes = materialize(restricted(sizes, only), "sizes")
+    shard_count = F.ceil(F.sum("short") / (FILES_PER_SHARD * max_bytes)).alias("shards")
+    shards = materialize(sizes.groupBy("file_date").agg(shard_count), "shards")
+    lines = lookup_join(restricted(lines, only), shards, ["file_date"])
+
+    # A date has at most two medium lines per new file, few enough for a window.
+    number = F.row_number().over(Window.partitionBy("file_date").orderBy("file_path", "medium"))
+    pair = F.ceil(number / 2).alias("pair")
+    pairs = sizes.where("medium IS NOT NULL").select("file_path", "medium", pair)
+    lines = lookup_join(lines, pairs, ["file_path", "medium"], "left")
     # Neighbouring lines stay together, but a huge file is still split.
-    stretch = F.xxhash64("file_path", F.shiftright("line_place", 10))
-    return lines.withColumn("shard", F.pmod(stretch, "shards"))
+    shard = F.pmod(F.xxhash64("file_path", F.shiftright("line_place", 10)), "shards")
+    own = F.when(is_long, F.struct("file_path", "line_place"))
+    return lines.withColumn("bin", F.struct(F.when(is_short, shard), "pair", own))
 
 
-def pack_lines(files: DataFrame, max_bytes: int) -> DataFrame:
+def pack_lines(files: DataFrame, max_bytes: int, only: DataFrame | None = None) -> DataFrame:
     """One row per new file: its ``file_date`` and its lines joined by LF, in a single shuffle.
 
-    A line goes to the file in whose stretch of the shard it starts. Stretches are shorter than
-    ``max_bytes`` by the longest line, so the line that hangs over still fits. Lines of more than
-    half the limit would shorten the stretches too much, and get a file each.
+    A short line goes to the file in whose stretch of the shard it starts. Stretches are shorter
+    than ``max_bytes`` by the longest line, so the line that hangs over still fits, and are at least
+    three quarters of it. On the whole, new files are thus more than half full.
     """
     if max_bytes < 1:
         raise ValueError("the size limit must be positive")
-    lines = _sharded_lines(files, FILES_PER_SHARD * max_bytes)
-    size = F.octet_length("line").cast("bigint") + 1
-    shares_file = size * 2 <= max_bytes
-    shared_size = F.when(shares_file, size).otherwise(0)
-    in_order = Window.partitionBy("file_date", "shard").orderBy("file_path", "line_place")
-    whole_shard = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    in_order = Window.partitionBy("file_date", "bin").orderBy("file_path", "line_place")
+    whole_bin = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    stretch = max_bytes - F.max(shared_size).over(whole_shard) + 1
-    first_byte = F.sum(shared_size).over(so_far) - size
-    own_file = -F.row_number().over(in_order)
-    new_file = F.when(shares_file, F.floor(first_byte / stretch)).otherwise(own_file)
+    stretch = max_bytes - F.max("short_bytes").over(whole_bin) + 1
+    first_byte = F.sum("short_bytes").over(so_far) - F.col("short_bytes")
     # The cast to text neither checks nor changes the bytes.
     content = F.concat_ws("\n", F.collect_list(F.col("line").cast("string")))
     return (
-        lines.withColumn("new_file", new_file)
-        .groupBy("file_date", "shard", "new_file")
+        _binned_lines(files, only, max_bytes)
+        .withColumn("new_file", F.floor(first_byte / stretch))
+        .groupBy("file_date", "bin", "new_file")
         .agg(content.alias("value"))
         .select("value", "file_date")
     )
 
 
-def compact(files: DataFrame, folder: str, *, max_bytes: int = DEFAULT_FILE_BYTES) -> DataFrame:
+def compact(
+    files: DataFrame,
+    folder: str,
+    *,
+    only: DataFrame | None = None,
+    max_bytes: int = DEFAULT_FILE_BYTES,
+) -> DataFrame:
     """Rewrite the files' lines into one subfolder per date of ``modified_at``.
 
-    No new file exceeds ``max_bytes`` unless it holds a single line. The sources stay as they are,
-    and a rerun supersedes the earlier output. Returns the new files, with ``file_date``.
+    ``only`` may name the files to take. No new file exceeds ``max_bytes`` unless it holds a single
+    line. The sources stay as they are, and a rerun supersedes the earlier output. Returns the new
+    files, with ``file_date``.
     """
     spark = files.sparkSession
     options = {"maxRecordsPerFile": "1", "lineSep": "\n", "compression": "none"}
@@ -66,7 +92,13 @@ def compact(files: DataFrame, folder: str, *, max_bytes: int = DEFAULT_FILE_BYTE
         spark, folder, file_format="text", partition_by=["file_date"], options=options
     )
     with scratch_scope(spark):
-        version = table.write(pack_lines(files, max_bytes))
+        table.write(pack_lines(files, max_bytes, only))
+    return compacted_files(spark, folder)
+
+
+def compacted_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The files that the latest ``compact`` into this folder wrote, with ``file_date``."""
+    version = SnapshotTable(spark, folder).current_path()
     folder_date = F.regexp_extract("file_path", "^file_date=([^/]+)/part-", 1).try_cast("date")
     written = list_folder(spark, version, recursive=True).withColumn("file_date", folder_date)
     return written.where(F.col("file_date").isNotNull())

@@ -1,6 +1,6 @@
 """Export: copy landed files, names and bytes unchanged, to an object store container.
 
-``files`` is a files table throughout: a real folder's ``list_folder``, or a table with the bytes.
+``files`` is a files table throughout: a real folder's ``landing_files``, or one with the bytes.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -9,15 +9,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from eventferry.functions.files import is_exportable
 from eventferry.functions.times import utc_now
-from eventferry.sources.commit_log import committed_files
-from eventferry.sources.files import (
-    FileSource,
-    actual_size,
-    digests,
-    files_named,
-    list_folder,
-    upload,
-)
+from eventferry.sources.commit_log import committed_files, landing_files, logged_files
+from eventferry.sources.files import FileSource, actual_size, digests, files_named, upload
 from eventferry.sources.folders import materialize, scratch_scope
 from eventferry.sources.stores import ObjectStore
 from eventferry.sources.tables import AppendTable, SnapshotTable
@@ -41,7 +34,7 @@ def export_folder(
     committed_only: bool = False,
 ) -> int:
     """``export_files`` for a real folder. ``committed_only`` leaves out what failed tasks left."""
-    files = committed_files(spark, folder) if committed_only else list_folder(spark, folder)
+    files = committed_files(spark, folder) if committed_only else landing_files(spark, folder)
     return export_files(files, store, container)
 
 
@@ -115,8 +108,12 @@ def commit_status(intact: str) -> Column:
     )
 
 
-def check_commits(commits: DataFrame, files: DataFrame, intact: str) -> DataFrame:
-    """Compare distinct log entries with the files, adding both lengths and a ``status``."""
+def check_commits(commits: DataFrame, source: FileSource, intact: str) -> DataFrame:
+    """Compare distinct log entries with the files, adding both lengths and a ``status``.
+
+    Only names and lengths are joined. Of a real folder, only the logged names are looked up.
+    """
+    files = logged_files(source, commits) if isinstance(source, str) else source
     sizes = files.select("file_path", actual_size(files).alias("actual_bytes"))
     logged = commits.withColumnRenamed("size_bytes", "logged_bytes")
     return logged.join(sizes, "file_path", "left").withColumn("status", commit_status(intact))
@@ -161,8 +158,7 @@ class CommittedExport:
         with scratch_scope(commits.sparkSession):
             # Stored first: the batch comes out of the state store, and is joined to itself below.
             commits = materialize(commits, "commits")
-            files = files_named(self.source, commits)
-            checked = materialize(check_commits(commits, files, "uploaded"), "checked")
+            checked = materialize(check_commits(commits, self.source, "uploaded"), "checked")
             intact = checked.where(F.col("status") == "uploaded")
-            upload(files_named(self.source, intact), self.store, self.container)
+            upload(logged_files(self.source, intact), self.store, self.container)
             self.ledger.append(checked, batch_id)

@@ -23,6 +23,7 @@ from eventferry.functions.times import slot_start, time_text
 from eventferry.operators.ordering import with_sequence
 from eventferry.schemas import EVENT_COLUMNS
 from eventferry.sources import folders
+from eventferry.sources.commit_log import last_batch
 from eventferry.sources.topics import Topic
 from eventferry.streaming.control import DEFAULT_INTERVAL, start_batches
 
@@ -205,3 +206,10 @@ def _saved(spark: SparkSession, checkpoint: str, name: str, value: str | int) ->
         return noted
     folders.write_note(spark, path, value)
     return value
+
+
+def superseded_counters(spark: SparkSession, checkpoint: str) -> list[str]:
+    """The notes of ``start_publish`` on batches that can no longer be retried."""
+    notes, committed = f"{checkpoint}/counters", last_batch(spark, f"{checkpoint}/commits")
+    batches = (int(name) for name in folders.child_names(spark, notes) if name.isdigit())
+    return [f"{notes}/{batch}" for batch in sorted(batches) if 0 < batch < committed]

@@ -3,13 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from eventferry.functions.fields import has_id
 from eventferry.jobs.ingest import JSON_OPTIONS, land_json, start_ingest
-from eventferry.operators.decode import decode, events_of
+from eventferry.operators.decode import decode
 from eventferry.operators.joins import lookup_join, sample_of
 from eventferry.schemas import POSITION
 from eventferry.sources import folders
-from eventferry.sources.files import lines_of
+from eventferry.sources.landing import landed_ids
 from eventferry.sources.offsets import committed_offsets, starting_offsets
 from eventferry.sources.tables import SnapshotTable
 from eventferry.sources.topics import EARLIEST, Topic
@@ -49,6 +48,7 @@ def start_recovery(
     landing: str,
     checkpoint: str,
     *,
+    only: DataFrame | None = None,
     trigger: str = DEFAULT_INTERVAL,
 ) -> StreamingQuery:
     """Read the topic from its beginning, landing only events whose id ``landed_files`` lack.
@@ -56,14 +56,13 @@ def start_recovery(
     This is the way on from a ``LostCheckpointError``: pass the old folder's committed files, a
     new folder and a new checkpoint. The known ids are stored once, beside the checkpoint, so that
     batches do not parse the old folder again. Once this job has caught up, a plain ingest can
-    take over its folder and checkpoint.
+    take over its folder and checkpoint. ``only`` may name the files that count.
     """
     spark = landed_files.sparkSession
     stored_ids = folders.in_checkpoint(checkpoint, "known-ids")
     if not folders.exists(spark, stored_ids):
-        ids = events_of(lines_of(landed_files, ()), ["event_id"], value="line").where(has_id())
         with folders.staged(spark, stored_ids) as staging:
-            ids.select("event_id").distinct().write.parquet(staging)
+            landed_ids(landed_files, only).distinct().write.parquet(staging)
     known = spark.read.schema("event_id string").parquet(stored_ids).toDF("eventId")
     events = decode(topic.stream(spark, checkpoint, EARLIEST))
     sample = decode(sample_of(topic.read(spark)))

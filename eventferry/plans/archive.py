@@ -7,13 +7,13 @@ from pyspark.sql import functions as F
 
 from eventferry.functions.fields import has_id
 from eventferry.functions.times import moment
-from eventferry.jobs.archive import Archive, merge_events
+from eventferry.jobs.archive import Archive
 from eventferry.operators.bloom import BloomFilter
 from eventferry.operators.decode import events_of, headers
-from eventferry.operators.joins import sample_of
+from eventferry.operators.joins import lookup_join, sample_of
 from eventferry.reports import archive as summaries
 from eventferry.reports import devices
-from eventferry.schemas import ARCHIVED_EVENT, POSITION
+from eventferry.schemas import POSITION
 from eventferry.sources.dataset import Dataset
 from eventferry.sources.folders import scratch
 from eventferry.sources.tables import SnapshotTable
@@ -35,15 +35,16 @@ def archive_load_files(
 def archive_merge_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the device topic into a copy of the archive; one row per final archive row."""
     data = Dataset(spark, data_dir)
-    archive = SnapshotTable(spark, scratch(spark, "archive"), ARCHIVED_EVENT)
-    archive.write(data.table("landed_events"))
+    archive = Archive(spark, scratch(spark, "archive"))
+    archive.initialize(data.table("landed_events"))
+    actions = archive.merge(data.records())
     age_sum = F.aggregate(
         F.array_compact("event_data.devices.age"),
         F.lit(None).cast("bigint"),
         lambda total, age: F.zeroifnull(total) + age,
     )
-    merged = merge_events(archive, data.records())
-    return headers(merged, after=[age_sum.alias("age_sum"), "action"])
+    merged = headers(archive.read(), after=[age_sum.alias("age_sum")])
+    return lookup_join(merged, actions, ["event_id"], "left").fillna({"action": "kept"})
 
 
 def archive_field_quality(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,18 +15,14 @@ from eventferry.operators.decode import HEADER, entries, event_columns
 from eventferry.operators.parallelism import task_count
 from eventferry.plans.workspace import Workspace, line_headers
 from eventferry.schemas import POSITION, POSITIONED_EVENT, event_schema
-from eventferry.sources.commit_log import NO_BATCH, last_commit
+from eventferry.sources.commit_log import COMMIT_LOG, last_commit, log_files
 from eventferry.sources.dataset import Dataset
 from eventferry.sources.feeds import deliver, stream_feed
+from eventferry.sources.files import upload
 from eventferry.sources.landing import read_landed_batches
+from eventferry.sources.stores import FolderStore
 from eventferry.sources.topics import LATEST, FolderTopic
-from eventferry.streaming.control import (
-    AVAILABLE_NOW,
-    LostCheckpointError,
-    catch_up,
-    finish,
-    require_checkpoint,
-)
+from eventferry.streaming.control import AVAILABLE_NOW, LostCheckpointError, catch_up, finish
 from eventferry.streaming.progress import ProgressRecorder
 from eventferry.streaming.replay import (
     even_waves,
@@ -274,14 +270,17 @@ def ingest_after_lost_checkpoint(spark: SparkSession, data_dir: str) -> DataFram
     If the folder has any commit, a plain start is refused, and what it lacks lands in a new one.
     """
     data, work = Dataset(spark, data_dir), Workspace(spark, "recovery")
-    written = NO_BATCH if data.table("sink_commits").isEmpty() else 0
+    commits, old = data.table("sink_commits"), Workspace(spark, "lost")
+    # The newest batch of its log is all that a start looks at, so the folder needs no more.
+    newest = commits.where(F.col("batch_id") == F.lit(commits.agg(F.max("batch_id")).first()[0]))
+    upload(log_files(newest), FolderStore(old.landing), COMMIT_LOG)
     try:
-        require_checkpoint(spark, work.checkpoint, data.path("landed_files"), written)
-        query = work.start_ingest(topic=data.topic())
+        finish(old.start_ingest(topic=data.topic()))
+        return line_headers(old.landed())
     except LostCheckpointError:
-        held = data.committed_files()
+        files, names = data.table("landed_files"), data.committed_names()
         query = recovery.start_recovery(
-            data.topic(), held, work.landing, work.checkpoint, trigger=AVAILABLE_NOW
+            data.topic(), files, work.landing, work.checkpoint, only=names, trigger=AVAILABLE_NOW
         )
     finish(query)
     return line_headers(work.landed())

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from eventferry.jobs.compaction import compact
 from eventferry.reports import landing, store
 from eventferry.sources.dataset import Dataset
+from eventferry.sources.files import restricted
 from eventferry.sources.folders import scratch
 from eventferry.sources.tables import SnapshotTable
 
@@ -16,15 +17,17 @@ def landed_json_read(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def landed_file_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store an index of the committed files' counts and event-time ranges."""
-    index = landing.file_index(Dataset(spark, data_dir).committed_files())
+    data = Dataset(spark, data_dir)
+    index = restricted(landing.file_index(data.table("landed_files")), data.committed_names())
     return SnapshotTable(spark, scratch(spark, "file-index")).replace(index)
 
 
 def landed_compaction(spark: SparkSession, data_dir: str, *, max_bytes: int = 1 << 20) -> DataFrame:
     """Compact the committed files per day, and account for every line in the new files."""
-    sources = Dataset(spark, data_dir).committed_files()
-    compacted = compact(sources, scratch(spark, "compacted"), max_bytes=max_bytes)
-    return landing.compaction_summary(sources, compacted)
+    data = Dataset(spark, data_dir)
+    files, committed = data.table("landed_files"), data.committed_names()
+    compacted = compact(files, scratch(spark, "compacted"), only=committed, max_bytes=max_bytes)
+    return landing.compaction_summary(files, compacted, only=committed)
 
 
 def landing_commit_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,7 +53,7 @@ def event_freshness_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """How old events were when they reached the landing folder and the store, per day."""
     data = Dataset(spark, data_dir)
     commits, objects = data.table("sink_commits"), data.table("stored_objects")
-    return store.freshness(data.committed_files(), commits, objects)
+    return store.freshness(data.table("landed_files"), commits, objects)
 
 
 def store_backup_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,4 +71,5 @@ def landing_restore_plan(spark: SparkSession, data_dir: str) -> DataFrame:
 def reconcile_event_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every event id with its copies on the topic, in the folder and in the archive."""
     data = Dataset(spark, data_dir)
-    return landing.event_copies(data.records(), data.committed_files(), data.table("landed_events"))
+    files, archived = data.table("landed_files"), data.table("landed_events")
+    return landing.event_copies(data.records(), files, archived, only=data.committed_names())

@@ -76,12 +76,16 @@ FROM (
 WHERE event_id <> '' GROUP BY 1"""
 
 EVENT_FRESHNESS = f"""
-WITH events AS (
+WITH intact AS (
+    SELECT file_path, uploaded_at FROM landed_files JOIN stored_objects stored
+    ON object_name = file_path AND container = 'landing'
+        AND stored.size_bytes = octet_length(file_content) AND etag = md5(file_content)),
+events AS (
     SELECT committed_at::DATE AS commit_date, {VALID_TIME} AS event_ts, committed_at AS landed,
         uploaded_at AS exported
     FROM {FOLDER_EVENTS}
     JOIN (SELECT DISTINCT file_path, committed_at FROM sink_commits) USING (file_path)
-    LEFT JOIN stored_objects ON object_name = file_path AND container = 'landing'
+    LEFT JOIN intact USING (file_path)
     WHERE event_ts IS NOT NULL),
 daily AS (
     SELECT commit_date, stage, count(*) AS n,

@@ -8,8 +8,9 @@ from eventferry.functions.files import is_exportable
 from eventferry.jobs.export import commit_status
 from eventferry.operators.decode import entries, events_of, headers
 from eventferry.operators.joins import lookup_join
-from eventferry.sources.files import digests, lines_of, numbered_lines
+from eventferry.sources.files import digests, lines_of, numbered_lines, restricted
 from eventferry.sources.folders import materialize
+from eventferry.sources.landing import landed_ids
 
 
 def landed_lines(files: DataFrame) -> DataFrame:
@@ -69,14 +70,17 @@ def commit_audit(files: DataFrame, commits: DataFrame) -> DataFrame:
     )
 
 
-def event_copies(records: DataFrame, files: DataFrame, archived_events: DataFrame) -> DataFrame:
-    """Count each event id on the topic, in the files and in the archive, with a single shuffle.
+def event_copies(
+    records: DataFrame, files: DataFrame, archived_events: DataFrame, only: DataFrame | None = None
+) -> DataFrame:
+    """Count each event id on the topic, in the files and in the archive, shuffling only ids.
 
-    ``status`` is ``unlanded``, ``stored_once`` or ``stored_repeatedly``.
+    ``status`` is ``unlanded``, ``stored_once`` or ``stored_repeatedly``. ``only`` may name the
+    files that count.
     """
     places = {
         "topic": events_of(records, ["event_id"]),
-        "folder": events_of(lines_of(files, keep=()), ["event_id"], value="line"),
+        "folder": landed_ids(files, only),
         "archive": archived_events,
     }
     on_topic, in_folder, in_archive = (
@@ -94,17 +98,16 @@ def event_copies(records: DataFrame, files: DataFrame, archived_events: DataFram
     return everywhere.groupBy("event_id").agg(*copies).withColumn("status", status)
 
 
-def compaction_summary(sources: DataFrame, compacted: DataFrame) -> DataFrame:
+def compaction_summary(
+    sources: DataFrame, compacted: DataFrame, only: DataFrame | None = None
+) -> DataFrame:
     """Per date, how many files went into a compaction, and what the new files hold.
 
     ``line_checksum`` sums the lines' CRC-32, so it does not depend on their order.
     """
     dated = sources.withColumn("file_date", F.col("modified_at").cast("date"))
-    before = (
-        lines_of(dated, ["file_date", "file_path"])
-        .groupBy("file_date")
-        .agg(F.count_distinct("file_path").alias("source_files"))
-    )
+    givers = lines_of(dated, ["file_date", "file_path"]).select("file_date", "file_path").distinct()
+    before = restricted(givers, only).groupBy("file_date").agg(F.count("*").alias("source_files"))
     new_file = ["file_date", "file_path", "size_bytes"]
     after = (
         lines_of(compacted, new_file)

@@ -85,10 +85,12 @@ def freshness(
     """Exact percentiles of how old events were when they were ``landed`` and ``exported``.
 
     This is the delay that readers of the folder and of the store live with. It is reported per
-    commit date, for the events with a valid time.
+    commit date, for the events with a valid time in committed files. A file is exported only if
+    the store holds its length and MD5; a null etag proves nothing.
     """
     logged = commits.select("file_path", "committed_at").distinct()
-    times = materialize(logged.join(_upload_times(objects, container), "file_path", "left"), "log")
+    intact = objects.join(as_objects(files), ["object_name", "size_bytes", "etag"], "left_semi")
+    times = materialize(logged.join(_upload_times(intact, container), "file_path", "left"), "log")
     events = timed(events_of(lines_of(files), ["event_time"], ["file_path"], value="line"))
     stages = lookup_join(events.select("file_path", "event_ts"), times, ["file_path"]).selectExpr(
         "CAST(committed_at AS DATE) AS commit_date",

@@ -77,3 +77,7 @@ STORED_OBJECT = (
     "object_name string, container string, size_bytes bigint, etag string, "
     "uploaded_at timestamp_ntz"
 )
+EXPORTED_OBJECT = (
+    "object_id bigint, object_name string, uploaded_at timestamp_ntz, size_bytes bigint, "
+    "etag string, object_content binary"
+)

@@ -1,28 +1,43 @@
-"""The commit log of a file sink, which says which of a landing folder's files count.
+"""Which of a landing folder's files count, in either of its two layouts.
 
-Spark follows this log when it reads the folder, but refuses to read the log itself as data.
+A file sink writes a flat folder and lists its files in a commit log. Spark follows this log when
+it reads the folder, but refuses to read the log itself as data. The jobs that handle each batch
+themselves write a subfolder ``batch=<n>`` instead, which is committed by appearing. Either way a
+file is known by its bare name, which is unique and is also its name in the object store.
 """
 
+import json
 import sys
 from collections.abc import Iterator
-from datetime import datetime, timedelta
+from urllib.parse import quote
 
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.datasource import DataSource, DataSourceStreamReader, InputPartition
 from pyspark.sql.types import StructType
 
+from eventferry.functions.files import line_bytes, split_lines
 from eventferry.sources import folders
-from eventferry.sources.files import files_named, lines_of, list_folder
+from eventferry.sources.files import BLOCK_BYTES, FileSource, files_named, lines_of, list_folder
 from eventferry.sources.stores import Root
 
 # The stream source below runs in worker processes, which need no installed copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 COMMIT_LOG = "_spark_metadata"
+BATCH_FOLDER = "batch="
 NO_BATCH = -1
 
+_HIDDEN = (".", "_")
+_LOG_VERSION = b"v1"
+_IN_BATCH_FOLDER = rf"^{BATCH_FOLDER}([0-9]+)/([^/]+)$"
+
+
+class UnknownLayoutError(RuntimeError):
+    """A folder holds data, but nothing that says which of it is committed."""
+
 
 def _batch_of(log_file: str) -> int:
     """The batch that ``7`` or ``9.compact`` commits. Checksums and unfinished writes have none."""
@@ -36,48 +51,108 @@ def last_batch(spark: SparkSession, log: str) -> int:
 
 
 def last_commit(spark: SparkSession, folder: str) -> int:
-    """The id of the newest batch committed to this folder, or ``NO_BATCH``."""
+    """The id of the newest batch in this folder's commit log, or ``NO_BATCH``."""
     return last_batch(spark, f"{folder}/{COMMIT_LOG}")
 
 
+def _has_batch_folders(spark: SparkSession, folder: str) -> bool:
+    logged = folders.exists(spark, f"{folder}/{COMMIT_LOG}")
+    return not logged and folders.has_child(spark, folder, f"{BATCH_FOLDER}*")
+
+
+def _require_known_layout(spark: SparkSession, folder: str) -> None:
+    known = folders.exists(spark, f"{folder}/{COMMIT_LOG}") or _has_batch_folders(spark, folder)
+    if not known and folders.has_child(spark, folder, "[^._]*"):
+        raise UnknownLayoutError(f"{folder} holds data, but neither a commit log nor batch folders")
+
+
+def landing_files(spark: SparkSession, folder: str) -> DataFrame:
+    """A files table of the folder's top level and its batch folders, committed or not."""
+    if _has_batch_folders(spark, folder):
+        return _with_batch_folders(spark, folder).drop("batch_id")
+    return list_folder(spark, folder)
+
+
+def _with_batch_folders(spark: SparkSession, folder: str) -> DataFrame:
+    number, name = (F.regexp_extract("file_path", _IN_BATCH_FOLDER, group) for group in (1, 2))
+    nested = F.col("file_path").contains("/")
+    subfolder = F.when(nested, F.concat(F.lit(BATCH_FOLDER), number))
+    files = list_folder(spark, folder, recursive=True).where(~nested | (number != ""))
+    return files.withColumns(
+        {
+            "file_path": F.when(nested, name).otherwise(F.col("file_path")),
+            "folder": F.concat_ws("/", "folder", subfolder),
+            "batch_id": number.try_cast("bigint"),
+        }
+    )
+
+
 def read_commit_log(spark: SparkSession, folder: str) -> DataFrame:
-    """The folder's commit log as a table, one row per file.
+    """The folder's committed files as a table of log entries, one row per file.
 
     Spark folds old log files into later ones and then drops them, so for old files ``batch_id``
-    and ``committed_at`` are those of the oldest log file that still lists them.
+    and ``committed_at`` are those of the oldest log file that still lists them. Batch folders keep
+    no record besides their files, so a file that was removed or cut there is not noticed.
     """
     if not folders.exists(spark, folder):
         raise FileNotFoundError(f"there is no folder {folder}")
+    _require_known_layout(spark, folder)
+    if _has_batch_folders(spark, folder):
+        files = _with_batch_folders(spark, folder).withColumnRenamed("modified_at", "committed_at")
+        data = files.where("batch_id >= 0 AND size_bytes > 0 AND file_path RLIKE '^[^._]'")
+        return data.select("file_path", "batch_id", "size_bytes", "committed_at")
     logs = list_folder(spark, f"{folder}/{COMMIT_LOG}", missing_ok=True)
-    finished = logs.where(F.col("file_path").rlike(r"^[0-9]+(\.compact)?$"))
-    entries = _entries(lines_of(finished, ["file_path", "modified_at"]))
+    finished = logs.where(F.col("file_path").rlike(r"^[0-9]+(\.compact)?$")).withColumns(
+        {
+            "batch_id": F.substring_index("file_path", ".", 1).try_cast("bigint"),
+            "committed_at": F.col("modified_at"),
+        }
+    )
+    entries = _entries(lines_of(finished, ["batch_id", "committed_at"]))
     first = [F.min(name).alias(name) for name in ("batch_id", "size_bytes", "committed_at")]
     return entries.groupBy("file_path").agg(*first)
 
 
 def stream_commit_log(spark: SparkSession, folder: str) -> DataFrame:
-    """Follow the folder's commit log. Files are listed again whenever Spark compacts the log."""
+    """Follow the folder's commits. A file may be listed again after Spark has compacted the log."""
+    _require_known_layout(spark, folder)
     spark.dataSource.register(_LogSource)
-    log = folders.qualified(spark, f"{folder}/{COMMIT_LOG}")
-    return _entries(spark.readStream.format(_LogSource.name()).option("log", log).load())
+    reader = spark.readStream.format(_LogSource.name())
+    blocks = reader.option("folder", folders.qualified(spark, folder)).load()
+    pieces = blocks.withColumn("line", F.explode(split_lines(F.col("entries"))))
+    return _entries(pieces.withColumn("line", line_bytes(F.col("line"))))
+
+
+def logged_files(source: FileSource, entries: DataFrame) -> DataFrame:
+    """The files of ``source`` that distinct log entries name."""
+    if isinstance(source, str) and _has_batch_folders(entries.sparkSession, source):
+        return files_named(source, entries, subfolder=F.concat(F.lit(BATCH_FOLDER), "batch_id"))
+    return files_named(source, entries)
 
 
 def committed_files(spark: SparkSession, folder: str) -> DataFrame:
-    """A files table of what the log lists and the folder still holds."""
-    return files_named(folder, read_commit_log(spark, folder))
+    """A files table of what is committed and the folder still holds."""
+    return logged_files(folder, read_commit_log(spark, folder))
+
+
+def log_files(commits: DataFrame) -> DataFrame:
+    """The files of a commit log, one per batch, from a table of its entries."""
+    name = F.replace(F.url_encode("file_path"), F.lit("+"), F.lit("%20"))
+    size, action = F.col("size_bytes").alias("size"), F.lit("add").alias("action")
+    entry = F.struct(name.alias("path"), size, action)
+    lines = F.concat_ws("\n", F.lit(_LOG_VERSION.decode()), F.collect_set(F.to_json(entry)))
+    batches = commits.groupBy(F.col("batch_id").cast("string").alias("file_path"))
+    return batches.agg(lines.cast("binary").alias("file_content"))
 
 
 def _entries(lines: DataFrame) -> DataFrame:
-    """The files that the lines of log files list. A log file's name tells the batch."""
+    """The files that the lines of log files list."""
     text = F.col("line").cast("string")
     entry = F.from_json(text, "path string, size bigint")
     # Paths are logged as URIs, in which a plus sign stands for itself.
     name = F.url_decode(F.regexp_replace(F.substring_index(entry["path"], "/", -1), r"\+", "%2B"))
     return lines.where(text.startswith("{")).select(
-        name.alias("file_path"),
-        F.substring_index("file_path", ".", 1).cast("bigint").alias("batch_id"),
-        entry["size"].alias("size_bytes"),
-        F.col("modified_at").alias("committed_at"),
+        name.alias("file_path"), "batch_id", entry["size"].alias("size_bytes"), "committed_at"
     )
 
 
@@ -87,33 +162,81 @@ class _LogSource(DataSource):
         return "file_sink_commit_log"
 
     def schema(self) -> str:
-        return "file_path string, modified_at timestamp_ntz, line binary"
+        return "batch_id bigint, committed_at timestamp_ntz, entries binary"
 
     def streamReader(self, schema: StructType) -> DataSourceStreamReader:
-        return _LogReader(self.options["log"])
+        return _LogReader(self.options["folder"])
 
 
 class _LogReader(DataSourceStreamReader):
-    """Offsets are the sink's batch ids, and each log file is read by one task."""
+    """Offsets are the sink's batch ids. A task reads a block of a log file, or a batch folder."""
 
-    def __init__(self, log: str):
-        self.log = log
+    def __init__(self, folder: str):
+        self.folder = folder
+        self.log = f"{folder}/{COMMIT_LOG}"
 
     def initialOffset(self) -> dict:
         return {"batch": NO_BATCH}
 
     def latestOffset(self) -> dict:
-        batches = (_batch_of(name) for name, _, _ in Root.open(self.log).files())
-        return {"batch": max(batches, default=NO_BATCH)}
+        return {"batch": max(self._log_files() or self._batch_folders(), default=NO_BATCH)}
 
     def partitions(self, start: dict, end: dict) -> list[InputPartition]:
+        logs, wanted = self._log_files(), range(start["batch"] + 1, end["batch"] + 1)
+        if not logs:
+            return [InputPartition((batch, None)) for batch in wanted]
         return [
-            InputPartition((name, modified))
-            for name, modified, _ in Root.open(self.log).files()
-            if start["batch"] < _batch_of(name) <= end["batch"]
+            InputPartition((batch, (name, modified, block)))
+            for batch, (name, modified, size) in logs.items()
+            if batch in wanted
+            for block in range(self._first_new_byte(logs, batch), size, BLOCK_BYTES)
         ]
 
-    def read(self, partition: InputPartition) -> Iterator[tuple]:
-        name, modified = partition.value
-        modified_at = datetime(1970, 1, 1) + timedelta(microseconds=modified)
-        return ((name, modified_at, line) for line in Root.open(self.log).lines(name))
+    def read(self, partition: InputPartition | None) -> Iterator[pa.RecordBatch]:
+        if partition is None:
+            return
+        batch, block = partition.value
+        if block:
+            name, modified, start = block
+            rows = [(batch, modified, Root.open(self.log).whole_lines(name, start, BLOCK_BYTES))]
+        else:
+            files = Root.open(f"{self.folder}/{BATCH_FOLDER}{batch}").files()
+            rows = [
+                (batch, modified, json.dumps({"path": quote(name), "size": size}).encode())
+                for name, modified, size in files
+                if size and not name.startswith(_HIDDEN)
+            ]
+        row = {"batch_id": pa.int64(), "committed_at": pa.timestamp("us"), "entries": pa.binary()}
+        yield pa.RecordBatch.from_struct_array(pa.array(rows, pa.struct(row)))
+
+    def _log_files(self) -> dict[int, tuple[str, int, int]]:
+        files = Root.open(self.log).files()
+        return {batch: file for file in files if (batch := _batch_of(file[0])) != NO_BATCH}
+
+    def _batch_folders(self) -> list[int]:
+        names = (name for name, _, _ in Root.open(self.folder).entries())
+        return [int(name[len(BATCH_FOLDER) :]) for name in names if name.startswith(BATCH_FOLDER)]
+
+    def _first_new_byte(self, logs: dict[int, tuple[str, int, int]], batch: int) -> int:
+        """Where a batch's own entries begin. A compacted file repeats all earlier entries first.
+
+        The sizes of the files that it replaced tell how far these go. If one of them is gone, or
+        the last old entry is not where it should be, the file is read whole.
+        """
+        name, replaced = logs[batch][0], []
+        for earlier in reversed(range(batch if name.endswith(".compact") else 0)):
+            if earlier not in logs:
+                return 0
+            replaced.append((logs[earlier][0], logs[earlier][2] - len(_LOG_VERSION)))
+            if replaced[-1][0].endswith(".compact"):
+                break
+        filled = [(earlier, size) for earlier, size in replaced if size]
+        if not filled:
+            return 0
+        (newest, size), end = filled[0], len(_LOG_VERSION) + sum(size for _, size in filled)
+        root, compared = Root.open(self.log), min(size, 1024)
+        with root.read(newest) as old, root.read(name) as new:
+            if end > new.size():
+                return 0
+            tail = old.read_at(compared, old.size() - compared)
+            return end if new.read_at(compared, end - compared) == tail else 0

@@ -18,6 +18,7 @@ TABLE_SCHEMAS = {
     "sink_commits": schemas.COMMIT,
     "stored_objects": schemas.STORED_OBJECT,
     "checkpoint_offsets": schemas.OFFSET_LOG,
+    "exported_objects": schemas.EXPORTED_OBJECT,
 }
 
 
@@ -44,10 +45,13 @@ class Dataset:
         """Follow a table's files as a stream, in place."""
         return stream_feed(self.spark, self.path(name), TABLE_SCHEMAS[name])
 
+    def committed_names(self) -> DataFrame:
+        """The paths that the commit log lists."""
+        return self.table("sink_commits").select("file_path").distinct()
+
     def committed_files(self) -> DataFrame:
-        """The landed files that the commit log lists."""
-        logged = self.table("sink_commits").select("file_path").distinct()
-        return files_named(self.table("landed_files"), logged)
+        """The landed files that the commit log lists, for work that needs most of their bytes."""
+        return files_named(self.table("landed_files"), self.committed_names())
 
     def topic(self, name: str | None = DEVICE_TOPIC) -> FolderTopic:
         """The captured records as a topic to subscribe to, in place."""

@@ -13,19 +13,27 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from functools import cache
 from io import BytesIO
-from itertools import batched
+from itertools import chain
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type, to_arrow_schema
 from pyspark.sql.types import BinaryType, StructField, StructType
 
 from eventferry.functions.files import line_bytes, split_lines
+from eventferry.operators.joins import lookup_join
 from eventferry.operators.parallelism import shuffle_width, spread
 from eventferry.schemas import LISTED_FILE, STORED_OBJECT
 from eventferry.sources import folders
-from eventferry.sources.stores import FolderStore, HttpStore, ObjectStore, Root
+from eventferry.sources.stores import (
+    FolderStore,
+    HttpStore,
+    ObjectStore,
+    RefusedTokenError,
+    Root,
+    in_batches,
+)
 
 logger = logging.getLogger(__name__)
 
@@ -37,7 +45,6 @@ BLOCK_BYTES = 8 << 20
 # Uploading a small file is mostly waiting, so each task keeps several under way.
 UPLOADS_PER_TASK = 8
 
-_LISTING_ROWS = 10_000
 _LOCATION = ("folder", "file_path")
 _DIGESTS = {"md5": F.md5, "sha256": lambda content: F.sha2(content, 256)}
 
@@ -47,14 +54,25 @@ def list_folder(
 ) -> DataFrame:
     """A files table of ``folder``, listed anew by each action.
 
-    A file system hands out a folder's names serially; all work on the files is parallel. Where
-    a commit log knows the names, ``files_named`` does without a listing.
+    A file system hands out one folder's names serially; its subfolders are listed by separate
+    tasks. Where a commit log knows the names, ``files_named`` does without a listing.
     """
     if not missing_ok and not folders.exists(spark, folder):
         raise FileNotFoundError(f"there is no folder {folder}")
     folder = folders.qualified(spark, folder)
-    files = _listing(spark, lambda: Root.open(folder).files(recursive), LISTED_FILE)
-    return files.withColumn("folder", F.lit(folder))
+    entries = _listing(spark, lambda: Root.open(folder).entries(), LISTED_FILE)
+
+    def descend(batches: Batches) -> Batches:
+        root = Root.open(folder)
+        for batch in batches:
+            yield batch
+            subfolders = batch["file_path"].filter(batch["size_bytes"].is_null()).to_pylist()
+            below = (file for name in subfolders for file in root.files(True, name))
+            yield from in_batches(below, pa.struct(batch.schema))
+
+    if recursive:
+        entries = _shared_out(entries).mapInArrow(descend, LISTED_FILE)
+    return entries.where("size_bytes IS NOT NULL").withColumn("folder", F.lit(folder))
 
 
 def list_container(spark: SparkSession, store: FolderStore, container: str) -> DataFrame:
@@ -76,15 +94,30 @@ def list_objects(spark: SparkSession, store: FolderStore | HttpStore, container:
     )
 
 
-def files_named(source: FileSource, names: DataFrame) -> DataFrame:
-    """The files of ``source`` whose ``file_path`` is in ``names``, which holds no path twice."""
+def restricted(rows: DataFrame, names: DataFrame | None) -> DataFrame:
+    """The rows whose ``file_path`` is in ``names``; all of them without ``names``.
+
+    The names are measured, and broadcast if they are few. Otherwise the rows are shuffled, so cut
+    them down to what is needed of a file first.
+    """
+    if names is None:
+        return rows
     names = names.select("file_path")
+    return lookup_join(rows, names, ["file_path"], "left_semi", sample=names.limit(0))
+
+
+def files_named(source: FileSource, names: DataFrame, subfolder: Column | None = None) -> DataFrame:
+    """The files of ``source`` whose ``file_path`` is in ``names``, which holds no path twice.
+
+    In a real folder, ``subfolder`` may tell from each row of ``names`` where to look.
+    """
     if isinstance(source, DataFrame):
-        return source.join(names, "file_path", "left_semi")
+        return restricted(source, names)
+    folder = F.lit(folders.qualified(names.sparkSession, source))
+    place = folder if subfolder is None else F.concat_ws("/", folder, subfolder)
     status_type = pa.struct({"modified_at": pa.timestamp("us"), "size_bytes": pa.int64()})
     return (
-        _shared_out(names)
-        .withColumn("folder", F.lit(folders.qualified(names.sparkSession, source)))
+        _shared_out(names.select("file_path", place.alias("folder")))
         .withColumn("status", _of_each_file(Root.status, status_type))
         .where(F.col("status").isNotNull())
         .select("file_path", "status.*", "folder")
@@ -136,53 +169,96 @@ def lines_of(files: DataFrame, keep: Sequence[str] = ("file_path",)) -> DataFram
     """
     if _has_content(files):
         return numbered_lines(files, keep).withColumnRenamed("line_number", "line_place")
-    located = files.select(*dict.fromkeys([*keep, *_LOCATION, "size_bytes"]))
-    return _split(_line_blocks(located).withColumnRenamed("block_start", "first_place"), keep)
+    return _block_lines(_blocks(files, keep).withColumn("first_place", F.col("block_start")), keep)
 
 
 def numbered_lines(files: DataFrame, keep: Sequence[str] = ("file_path",)) -> DataFrame:
-    """``lines_of`` with a ``line_number`` from 1, for which each file is read in one piece."""
-    whole = with_content(files).withColumn("first_place", F.lit(1).cast("bigint"))
-    return _split(whole, keep).withColumnRenamed("line_place", "line_number")
+    """``lines_of`` with a ``line_number`` from 1.
+
+    Real files of several blocks are read twice: first only to count the lines of each block.
+    """
+    if _has_content(files):
+        lines = _split(spread(files).withColumn("first_place", F.lit(1).cast("bigint")), keep)
+        return lines.withColumnRenamed("line_place", "line_number")
+    followed = _blocks(files, ()).where(F.col("block_start") + BLOCK_BYTES <= F.col("size_bytes"))
+    counts = _fetched_blocks(followed).select(
+        "file_path", "block_start", F.size(split_lines(F.col("file_content"))).alias("lines")
+    )
+    so_far = F.sum("lines").over(Window.partitionBy("file_path").orderBy("block_start"))
+    next_block = (F.col("block_start") + BLOCK_BYTES).alias("block_start")
+    earlier = counts.withColumn("earlier", so_far).select("file_path", next_block, "earlier")
+    blocks = _blocks(files, keep).join(earlier, ["file_path", "block_start"], "left")
+    lines = _block_lines(blocks.withColumn("first_place", F.zeroifnull("earlier") + 1), keep)
+    return lines.withColumnRenamed("line_place", "line_number")
 
 
 def upload(files: DataFrame, store: ObjectStore, container: str) -> int:
     """Store every file under its ``file_path``, replacing any object of that name; count them.
 
-    A failed upload fails the job. A retried task sends the same bytes to the same names.
+    A failed upload fails the job. A retried task sends the same bytes to the same names. If a token
+    expires and the store can log in again, the files not yet sent go with a new one.
     """
     if store is None or not container:
         raise ValueError("an upload needs a store and a container")
-    spark = files.sparkSession
+    if store.renews_token:
+        with folders.scratch_scope(files.sparkSession):
+            count = _send_renewing(files, store, container)
+    else:
+        count = sum(task.sent for task in _send(files, store, container).collect())
+    logger.info("uploaded %d files to container %s", count, container)
+    return count
+
+
+def _send_renewing(files: DataFrame, store: ObjectStore, container: str) -> int:
+    count, pending = 0, files
+    while True:
+        outcome = folders.materialize(_send(pending, store, container), "unsent")
+        sent, unsent = outcome.agg(F.zeroifnull(F.sum("sent")), F.count("file_path")).first()
+        count += sent
+        if not unsent:
+            return count
+        if not sent:
+            raise RefusedTokenError(f"the store refuses a new token; {unsent} files are not sent")
+        pending = restricted(files, outcome)
+
+
+def _send(files: DataFrame, store: ObjectStore, container: str) -> DataFrame:
+    """Upload under one token: a row per task with the count ``sent``, and one per unsent file."""
+    spark, renews_token = files.sparkSession, store.renews_token
     store = store.for_tasks(lambda path: folders.qualified(spark, path))
 
-    def send_serially(share: list[dict]) -> int:
+    def send_serially(share: list[dict]) -> list[str]:
         open_root = cache(Root.open)
         with store.connect(container) as put:
-            for file in share:
+            for done, file in enumerate(share):
                 name, content = file["file_path"], file.get("file_content")
-                if content is not None:
-                    put(name, BytesIO(content), len(content))
-                else:
-                    with open_root(file["folder"]).read(name) as source:
-                        put(name, source, source.size())
-        return len(share)
+                try:
+                    if content is not None:
+                        put(name, BytesIO(content), len(content))
+                    else:
+                        with open_root(file["folder"]).read(name) as source:
+                            put(name, source, source.size())
+                except RefusedTokenError:
+                    if not renews_token:
+                        raise
+                    return [left["file_path"] for left in share[done:]]
+        return []
 
     def send(batches: Batches) -> Batches:
-        sent = 0
+        sent, row_type = 0, pa.struct({"sent": pa.int64(), "file_path": pa.string()})
         with ThreadPoolExecutor(UPLOADS_PER_TASK) as pool:
             for rows in map(pa.RecordBatch.to_pylist, batches):
                 shares = (rows[first::UPLOADS_PER_TASK] for first in range(UPLOADS_PER_TASK))
-                sent += sum(pool.map(send_serially, filter(None, shares)))
-        yield pa.record_batch({"sent": [sent]})
+                unsent = list(chain.from_iterable(pool.map(send_serially, filter(None, shares))))
+                sent += len(rows) - len(unsent)
+                yield from in_batches(((0, name) for name in unsent), row_type)
+        yield from in_batches([(sent, None)], row_type)
 
     if _has_content(files):
         outgoing = spread(files).select("file_path", "file_content")
     else:
         outgoing = _shared_out(files.select(*_LOCATION))
-    count = sum(task.sent for task in outgoing.mapInArrow(send, "sent bigint").collect())
-    logger.info("uploaded %d files to container %s", count, container)
-    return count
+    return outgoing.mapInArrow(send, "sent bigint, file_path string")
 
 
 def _has_content(files: DataFrame) -> bool:
@@ -195,8 +271,7 @@ def _listing(spark: SparkSession, entries: Callable[[], Iterable[tuple]], schema
 
     def stream(seeds: Batches) -> Batches:
         for _ in seeds:
-            for chunk in batched(entries(), _LISTING_ROWS):
-                yield pa.RecordBatch.from_struct_array(pa.array(chunk, row_type))
+            yield from in_batches(entries(), row_type)
 
     # Spark has no size for this seed. From ``range(1)`` it would conclude that the listing, and
     # everything read through it, is a few bytes, and broadcast it.
@@ -224,15 +299,25 @@ def _split(contents: DataFrame, keep: Sequence[str]) -> DataFrame:
     )
 
 
-def _line_blocks(files: DataFrame) -> DataFrame:
-    """One row per block of each real file, with the lines that begin there as ``file_content``."""
+def _blocks(files: DataFrame, keep: Sequence[str]) -> DataFrame:
+    """One row per block of each real file, with its ``block_start``."""
+    starts = F.explode(F.sequence(F.lit(0), "size_bytes", F.lit(BLOCK_BYTES)))
+    located = files.select(*dict.fromkeys([*keep, *_LOCATION, "size_bytes"]))
+    return located.withColumn("block_start", starts)
+
+
+def _fetched_blocks(blocks: DataFrame) -> DataFrame:
+    """The blocks with the lines that begin in them as ``file_content``."""
+    size = BLOCK_BYTES
 
     def block(root: Root, file: dict) -> bytes:
-        return root.whole_lines(file["file_path"], file["block_start"], BLOCK_BYTES)
+        return root.whole_lines(file["file_path"], file["block_start"], size)
 
-    starts = F.explode(F.sequence(F.lit(0), "size_bytes", F.lit(BLOCK_BYTES)))
-    blocks = files.withColumn("block_start", starts)
-    return _fetched(_shared_out(blocks, F.col("block_start") / BLOCK_BYTES), block)
+    return _fetched(_shared_out(blocks, F.col("block_start") / size), block)
+
+
+def _block_lines(blocks: DataFrame, keep: Sequence[str]) -> DataFrame:
+    return _split(_fetched_blocks(blocks), keep)
 
 
 def _of_each_file(read: Callable[[Root, str], object], result_type: pa.DataType) -> Column:

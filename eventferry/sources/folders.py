@@ -5,6 +5,7 @@ Spark's own streaming checkpoints, ``staged`` relies on an atomic rename.
 """
 
 import json
+import re
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -64,6 +65,13 @@ def child_names(spark: SparkSession, path: str) -> list[str]:
     return sorted(child.rpartition("/")[2] for child in joined.splitlines())
 
 
+def has_child(spark: SparkSession, path: str, pattern: str) -> bool:
+    """Whether a name in the folder matches a glob pattern."""
+    literal = re.sub(r"[][*?{}\\]", r"\\\g<0>", path)
+    file_system, location = _resolve(spark, f"{literal}/{pattern}")
+    return len(file_system.globStatus(location) or ()) > 0
+
+
 def move(spark: SparkSession, source: str, target: str) -> None:
     """Rename a file or folder, never replacing anything that exists."""
     file_system, destination = _resolve(spark, target)

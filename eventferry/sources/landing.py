@@ -4,9 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from eventferry.functions.fields import has_id
+from eventferry.operators.decode import events_of
 from eventferry.operators.joins import lookup_join
 from eventferry.schemas import EVENT
 from eventferry.sources.commit_log import read_commit_log
+from eventferry.sources.files import lines_of, restricted
 from eventferry.sources.folders import materialize
 
 
@@ -20,3 +23,9 @@ def read_landed_batches(spark: SparkSession, folder: str, schema: StructType = E
     lines = read_landed(spark, folder, schema).withColumn("file_path", F.col("_metadata.file_name"))
     batches = materialize(read_commit_log(spark, folder).select("file_path", "batch_id"), "log")
     return lookup_join(lines, batches, ["file_path"]).drop("file_path")
+
+
+def landed_ids(files: DataFrame, only: DataFrame | None = None) -> DataFrame:
+    """The ``event_id`` of each line that has one. ``only`` may name the files that count."""
+    ids = events_of(lines_of(files), ["event_id"], ["file_path"], value="line").where(has_id())
+    return restricted(ids, only).select("event_id")

@@ -7,12 +7,14 @@ import shutil
 import sys
 import time
 import uuid
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import AbstractContextManager, closing, contextmanager, suppress
 from dataclasses import dataclass, field, replace
 from datetime import datetime
 from functools import cache
+from http import HTTPStatus
 from http.client import HTTPConnection, HTTPException, HTTPSConnection
+from itertools import batched
 from typing import BinaryIO, Protocol, Self
 from urllib.parse import quote, urlencode, urlsplit
 from urllib.request import Request, urlopen
@@ -25,12 +27,15 @@ from pyspark import cloudpickle
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 Put = Callable[[str, BinaryIO, int], None]
+# A relative path, the microseconds of its last write, and its size, which a subfolder lacks.
+Entry = tuple[str, int, int | None]
 # Gives a path the scheme and authority that the session would.
 Qualify = Callable[[str], str]
 
 TOKEN_HEADER = "X-Auth-Token"
 
 _BUFFER_BYTES = 1 << 20
+_LISTING_ROWS = 10_000
 _READ_AHEAD_BYTES = 64 << 10
 # Hadoop's scheme, then Arrow's name for the same file system.
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
@@ -56,17 +61,25 @@ class Root:
         """The path of a file in the folder. A name that would lead out of it is refused."""
         return f"{self.path}/{_checked_name(name)}"
 
-    def files(self, recursive: bool = False) -> Iterator[tuple[str, int, int]]:
-        """Relative path, microseconds of the last write and size of each file; none if absent."""
-        if self.file_system.type_name == "local" and os.path.isdir(self.path):
-            found = _scan_mounted(self.path, recursive)
+    def entries(self, subfolder: str = "") -> Iterator[Entry]:
+        """What lies directly in the folder or one of its subfolders; nothing if it is absent."""
+        folder = self.child(subfolder) if subfolder else self.path
+        if self.file_system.type_name == "local" and os.path.isdir(folder):
+            found = _scan_mounted(folder)
         else:
-            selector = fs.FileSelector(self.path, allow_not_found=True, recursive=recursive)
-            infos = self.file_system.get_file_info(selector)
-            found = ((info.path, info.mtime_ns, info.size) for info in infos if info.is_file)
+            infos = self.file_system.get_file_info(fs.FileSelector(folder, allow_not_found=True))
+            found = ((i.path, i.mtime_ns or 0, i.size if i.is_file else None) for i in infos)
         for path, nanoseconds, size in found:
             yield path[len(self.path) + 1 :], nanoseconds // 1000, size
 
+    def files(self, recursive: bool = False, subfolder: str = "") -> Iterator[Entry]:
+        """The files among the ``entries``. Subfolders are fetched one at a time."""
+        for path, modified, size in self.entries(subfolder):
+            if size is not None:
+                yield path, modified, size
+            elif recursive:
+                yield from self.files(recursive, path)
+
     def status(self, name: str) -> tuple[int, int] | None:
         """Microseconds of a file's last write and its size; None if there is no such file."""
         info = self.file_system.get_file_info(self.child(name))
@@ -76,11 +89,6 @@ class Root:
         """Open a file for its stored bytes, whatever its suffix says about compression."""
         return self.file_system.open_input_file(self.child(name))
 
-    def lines(self, name: str) -> Iterator[bytes]:
-        """Stream a file's non-empty pieces between LF bytes."""
-        with io.BufferedReader(self.read(name), _BUFFER_BYTES) as source:
-            yield from filter(None, (line.removesuffix(b"\n") for line in source))
-
     def whole_lines(self, name: str, start: int, length: int) -> bytes:
         """The lines that begin in a range of bytes. Adjoining ranges give each line once."""
         with io.BufferedReader(self.read(name), _READ_AHEAD_BYTES) as source:
@@ -91,16 +99,22 @@ class Root:
             return block + source.readline() if block and not block.endswith(b"\n") else block
 
 
-def _scan_mounted(folder: str, recursive: bool) -> Iterator[tuple[str, int, int]]:
-    """Stream a mounted folder's files, which Arrow would list into memory first."""
+def _scan_mounted(folder: str) -> Iterator[Entry]:
+    """Stream a mounted folder's entries, which Arrow would list into memory first."""
     with os.scandir(folder) as entries:
         for entry in entries:
             # Writers rename their temporary files at any time.
             with suppress(FileNotFoundError):
                 if entry.is_file():
                     yield entry.path, entry.stat().st_mtime_ns, entry.stat().st_size
-                elif recursive and entry.is_dir():
-                    yield from _scan_mounted(entry.path, recursive)
+                elif entry.is_dir():
+                    yield entry.path, 0, None
+
+
+def in_batches(rows: Iterable[tuple], row_type: pa.StructType) -> Iterator[pa.RecordBatch]:
+    """A listing of any length, a few thousand rows at a time."""
+    for chunk in batched(rows, _LISTING_ROWS):
+        yield pa.RecordBatch.from_struct_array(pa.array(chunk, row_type))
 
 
 def _checked_name(name: str) -> str:
@@ -109,9 +123,16 @@ def _checked_name(name: str) -> str:
     return name
 
 
+class RefusedTokenError(PermissionError):
+    """The store does not accept the token, for example because it has expired."""
+
+
 class ObjectStore(Protocol):
     """Somewhere to put named bytes."""
 
+    # Whether ``for_tasks`` brings a new token each time.
+    renews_token: bool
+
     def for_tasks(self, qualify: Qualify) -> Self:
         """The store in the form that travels to the executors for one upload job."""
 
@@ -124,6 +145,7 @@ class FolderStore:
     """A store whose containers are the subfolders of a mounted, HDFS, S3 or GCS folder."""
 
     address: str
+    renews_token = False
 
     def __post_init__(self) -> None:
         if not self.address:
@@ -178,8 +200,8 @@ class PasswordLogin:
 class HttpStore:
     """A store that takes ``PUT address/container/name``, such as OpenStack Swift.
 
-    Credentials are either fixed ``headers`` or a ``login``. Each upload job logs in anew, so a
-    stream outlives its tokens, and the executors get the token but never the password.
+    Credentials are either fixed ``headers`` or a ``login``. Each upload job logs in anew, and
+    again whenever its token expires. The executors get the token but never the password.
     """
 
     address: str
@@ -195,6 +217,11 @@ class HttpStore:
         if self.attempts < 1:
             raise ValueError("an upload needs at least one attempt")
 
+    @property
+    def renews_token(self) -> bool:
+        """Whether the store can log in again."""
+        return self.login is not None
+
     def for_tasks(self, qualify: Qualify) -> Self:
         """The store with a token that the job's tasks share."""
         return self.logged_in()
@@ -261,6 +288,8 @@ class HttpStore:
             if 200 <= response.status < 300:
                 return reply
             problem = f"HTTP {response.status} {response.reason}"
+            if response.status == HTTPStatus.UNAUTHORIZED:
+                raise RefusedTokenError(f"{method} {path} failed: {problem}")
             if response.status < 500 and response.status not in (408, 429):
                 break
         raise OSError(f"{method} {path} failed: {problem}")

@@ -66,6 +66,14 @@ COLUMNS = {
         "planned_at": _TIME,
         "committed_at": _TIME,
     },
+    "exported_objects": {
+        "object_id": _LONG,
+        "object_name": _TEXT,
+        "uploaded_at": _TIME,
+        "size_bytes": _LONG,
+        "etag": _TEXT,
+        "object_content": _BYTES,
+    },
     "events": {
         "event_id": _LONG,
         "ts": _TIME,
@@ -165,17 +173,18 @@ def write_awkward_dataset(folder: Path, seed: int = 7) -> str:
     """A small dataset that is dense in ties, nulls, boundary times, hot keys and broken bytes."""
     rng = random.Random(seed)
     files = _files(rng)
-    return write_dataset(
-        folder,
-        topic_records=_records(rng),
-        device_readings=_readings(rng),
-        landed_events=_archive(rng),
-        landed_files=files,
-        sink_commits=_commits(rng, files),
-        stored_objects=_objects(rng, files),
-        checkpoint_offsets=_offset_log(rng),
-        events=_any_rows(rng),
-    )
+    tables = {
+        "topic_records": _records(rng),
+        "device_readings": _readings(rng),
+        "landed_events": _archive(rng),
+        "landed_files": files,
+        "sink_commits": _commits(rng, files),
+        "stored_objects": _objects(rng, files),
+        "checkpoint_offsets": _offset_log(rng),
+        "events": _any_rows(rng),
+    }
+    exported = _exported(rng, files, tables["landed_events"])
+    return write_dataset(folder, **tables, exported_objects=exported)
 
 
 def _mostly(rng: random.Random, usual, odd: list):
@@ -248,7 +257,9 @@ def _records(rng: random.Random) -> list[tuple]:
         rows.append(record(offset, value, stamp, partition=partition, key=key, topic=topic))
     rows.append(record(2**40, event_value("same"), partition=2))
     rng.shuffle(rows)
-    return rows
+    last_day = START + timedelta(days=13, hours=23)
+    deleted = enumerate([b"gw1", b"gw2", b""], 2**39)
+    return rows + [record(at, None, last_day, partition=2, key=key) for at, key in deleted]
 
 
 def _readings(rng: random.Random) -> list[tuple]:
@@ -312,6 +323,29 @@ def _objects(rng: random.Random, files: list[tuple]) -> list[tuple]:
     ]
 
 
+def _exported(rng: random.Random, files: list[tuple], archive: list[tuple]) -> list[tuple]:
+    """The landed files and most of the archive, some of it twice, as a flawed store holds it."""
+
+    def line(event: tuple) -> bytes:
+        names = ["eventId", "eventOffset", "eventPublisher", "data", "eventTime"]
+        text = json.dumps(dict(zip(names, event)))
+        return text.replace('"device_id"', '"deviceId"').replace('"device_name"', '"name"').encode()
+
+    contents = [content for *_, content in files]
+    contents += [b"\n".join(map(line, rng.sample(archive, 25))) for _ in range(40)]
+    return [
+        (
+            object_id,
+            f"part-{object_id % 50}.json",
+            START + timedelta(hours=rng.randrange(4)),
+            len(content) + (rng.random() < 0.05),
+            _mostly(rng, etag := hashlib.md5(content).hexdigest(), [etag, etag, None, "0" * 32]),
+            None if rng.random() < 0.05 else content,
+        )
+        for object_id, content in zip(rng.sample(range(1000), len(contents)), contents)
+    ]
+
+
 def _offset_log(rng: random.Random) -> list[tuple]:
     """End offsets stall and even fall back, and some batches lack a partition or a commit."""
     rows = []

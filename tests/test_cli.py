@@ -10,12 +10,13 @@ from eventferry import cli
 from eventferry.cli import options
 from eventferry.cli.jobs import TRACKERS
 from eventferry.cli.reports import REPORTS, WEEK_START
+from eventferry.jobs.archive import read_archive
 from eventferry.sources.dataset import Dataset
 from eventferry.sources.feeds import deliver
 from eventferry.sources.files import list_objects
 from eventferry.sources.stores import FolderStore
 from eventferry.sources.topics import FolderTopic
-from tests.samples import record, table
+from tests.samples import START, event_value, record, table
 from tests.support import bag, column, folder_bytes, tuples
 
 CAPTURED = "--record-folder DATA/topic_records.parquet"
@@ -122,6 +123,7 @@ def test_every_report_runs_with_the_options_it_asks_for(data, deployment, tmp_pa
         options.add_objects: STORE,
         options.add_backed_up_objects: STORE,
         options.add_archive: "--archive TMP/archive",
+        options.add_exported: "--exported DATA/exported_objects.parquet",
         WEEK_START.add_options: "--week-from 2025-03-22",
     }
 
@@ -194,6 +196,55 @@ def test_redriving_twice_lands_a_mended_record_once(spark, run, tmp_path):
     ]
 
 
+@pytest.mark.parametrize(
+    ("line", "landing", "landed", "recovered"),
+    [
+        (f"ingest-to-store {LANDING} --store TMP/first", "TMP/in", 4, 1),
+        ("track deduplicated --output TMP/in", "TMP/in", 3, 1),
+        ("track validated --output TMP/in", "TMP/in/ok", 3, 1),
+    ],
+)
+def test_batch_folders_are_exported_compacted_archived_and_recovered(
+    spark, run, tmp_path, line, landing, landed, recovered
+):
+    for offset, ids in [(0, ["a", None]), (2, ["a", "b"])]:
+        records = [record(offset + n, event_value(name, START, [1])) for n, name in enumerate(ids)]
+        deliver(table(spark, "topic_records", records), str(tmp_path / "topic"))
+        run(f"{line} {TOPIC} {ONCE} --start earliest")
+    follow = f"--landing {landing} --output TMP/ledger --checkpoint TMP/follow --once"
+    lines = [
+        f"export --landing {landing} {STORE} --container all",
+        f"export --committed {landing} {STORE} --container logged",
+        f"export-commits {follow} {STORE} --container followed",
+        f"compact --landing {landing} --output TMP/compacted",
+        f"archive --landing {landing} --output TMP/archive",
+        f"recover {TOPIC} --old-landing {landing} --landing TMP/new --checkpoint TMP/again --once",
+    ]
+    for each in lines:
+        run(each)
+    for folder in ("store/all", "store/logged", "store/followed", "compacted"):
+        assert line_count(tmp_path / folder) == landed
+    assert read_archive(spark, str(tmp_path / "archive")).count() == landed
+    assert line_count(tmp_path / "new") == recovered
+
+
+def test_erasing_reaches_archive_and_store_and_names_what_is_left_to_remove(
+    spark, run, tmp_path, capsys
+):
+    values = [event_value(name, START, eventPublisher=name) for name in ("gone", "stays")]
+    records = [*map(record, [0, 1], values), record(2, None, key=b"gone")]
+    deliver(table(spark, "topic_records", records).coalesce(1), str(tmp_path / "topic"))
+    run(f"ingest-to-store {TOPIC} {LANDING} {STORE} {ONCE} --start earliest")
+    run(f"archive {LANDING} --output TMP/archive")
+    run(f"erase {TOPIC} --archive TMP/archive --landing TMP/store/landing {STORE}")
+    assert column(read_archive(spark, str(tmp_path / "archive")), "event_id") == [None, "stays"]
+    [stored] = folder_bytes(tmp_path / "store").values()
+    assert b"stays" in stored and b"gone" not in stored
+    capsys.readouterr()
+    run("superseded archive --folder TMP/archive")
+    assert capsys.readouterr().out == f"{tmp_path}/archive/load_number=1/event_date=2025-03-08\n"
+
+
 def test_whole_flow(run, data, tmp_path):
     places = "--record-folder TMP/topic --landing TMP/in --checkpoint TMP/c --store TMP/store"
     run(f"flow --table DATA/device_readings.parquet {places}")
@@ -218,6 +269,8 @@ def test_services_deliver_the_topic_by_their_second_start(run, data, tmp_path, c
         "export-resume --file-table DATA/landed_files.parquet --store TMP/out"
         " --listing DATA/stored_objects.parquet --output TMP/listing",
         f"merge {CAPTURED} --archive DATA/landed_events.parquet --output TMP/out",
+        f"clean-feed {CAPTURED} {LANDING} --checkpoint TMP/c --store TMP/out --output TMP/feed",
+        "restore --exported DATA/exported_objects.parquet --output TMP/out",
         "plan consumer_lag DATA --output TMP/out",
     ],
     ids=lambda line: line.partition(" --")[0],

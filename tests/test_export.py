@@ -1,6 +1,8 @@
 """Exports and the flows that end in one, on files made up for the tests."""
 
 import gzip
+import json
+from contextlib import contextmanager
 from dataclasses import replace
 from pathlib import Path
 
@@ -8,16 +10,17 @@ import pytest
 from pyspark.errors import PythonException, StreamingQueryException
 
 from eventferry.jobs import export, flows
+from eventferry.jobs.clean_feed import CleanFeed
 from eventferry.jobs.ingest import start_ingest
-from eventferry.sources.commit_log import read_commit_log, stream_commit_log
+from eventferry.sources.commit_log import UnknownLayoutError, read_commit_log, stream_commit_log
 from eventferry.sources.dataset import Dataset
 from eventferry.sources.feeds import deliver
-from eventferry.sources.files import lines_of, list_folder, read_folder, upload
-from eventferry.sources.stores import FolderStore
+from eventferry.sources.files import lines_of, list_folder, numbered_lines, read_folder, upload
+from eventferry.sources.stores import FolderStore, RefusedTokenError
 from eventferry.sources.tables import SnapshotTable
 from eventferry.sources.topics import EARLIEST, FolderTopic
 from eventferry.streaming.control import AVAILABLE_NOW, LostCheckpointError, catch_up, finish
-from tests.samples import event_value, landed_file, record, table
+from tests.samples import START, event_value, landed_file, record, table
 from tests.support import column, folder_bytes, forget_last_commit, settings, tuples
 
 EXPORTED = {"a.json": b"{}\n", "_b.json": b"\xff\x00", ".c.json": b"{}\n"}
@@ -90,6 +93,56 @@ def test_long_files_are_read_in_blocks_that_give_each_line_once(
     _, places, lines = zip(*sorted(tuples(lines_of(list_folder(spark, route.landing)))))
     assert list(lines) == written
     assert len(set(places)) == len(written)
+    numbered = tuples(numbered_lines(list_folder(spark, route.landing), keep=()))
+    assert sorted(numbered) == list(enumerate(written, 1))
+
+
+def test_subfolders_are_listed_by_separate_tasks(spark, route):
+    names = [f"{day}/{hour}/a.json" for day in range(12) for hour in range(2)]
+    fill(route.landing, dict.fromkeys([*names, "top.json"], b"{}"))
+    listed = list_folder(spark, route.landing, recursive=True)
+    assert column(listed, "file_path") == sorted([*names, "top.json"])
+    assert listed.selectExpr("spark_partition_id()").distinct().count() > 2
+
+
+def test_an_upload_logs_in_again_when_its_token_expires(spark, route):
+    tokens = []
+
+    class ExpiringStore(FolderStore):
+        """The n-th token is good for the files whose names begin with a digit below n."""
+
+        renews_token = True
+
+        def for_tasks(self, qualify):
+            tokens.append(len(tokens) + 1)
+            return super().for_tasks(qualify)
+
+        @contextmanager
+        def connect(self, container):
+            def put_while_valid(name, source, size):
+                if int(name[0]) >= tokens[-1]:
+                    raise RefusedTokenError("HTTP 401")
+                put(name, source, size)
+
+            with super().connect(container) as put:
+                yield put_while_valid
+
+    contents = {f"{n % 3}-{n}.json": b"%d" % n for n in range(6)}
+    fill(route.landing, contents)
+    store = ExpiringStore(route.store.address)
+    assert export.export_folder(spark, route.landing, store) == 6
+    assert (stored(route), tokens) == (contents, [1, 2, 3])
+    with pytest.raises(RefusedTokenError, match="1 files are not sent"):
+        upload(table(spark, "landed_files", [landed_file("9.json", b"{}")]), store, "other")
+
+
+@pytest.mark.parametrize("read", [read_commit_log, stream_commit_log])
+def test_files_without_any_record_of_commits_are_refused(spark, route, read):
+    fill(route.landing, {".hidden": b""})
+    read(spark, route.landing)
+    fill(route.landing, {"a.json": b"{}"})
+    with pytest.raises(UnknownLayoutError):
+        read(spark, route.landing)
 
 
 def test_a_failed_upload_fails_the_job(spark, blocked_store):
@@ -153,6 +206,25 @@ def test_following_a_real_commit_log_through_its_compaction(spark, route, tmp_pa
     assert problems == {cut_short.name: "damaged", removed.name: "missing"}
     assert column(read_commit_log(spark, route.landing), "batch_id") == [0, 1, 2, 3]
 
+    entries = stream_commit_log(spark, route.landing).writeStream.format("memory")
+    finish(entries.queryName("log_entries").trigger(availableNow=True).start())
+    assert column(spark.table("log_entries"), "batch_id") == [0, 1, 2, 3]
+
+
+def test_a_clean_feed_whose_export_failed_delivers_each_event_once(
+    spark, route, blocked_store, tmp_path
+):
+    def run(route, *ids):
+        records = [record(n, event_value(f"e{n % 3}", START, [1])) for n in ids]
+        deliver(table(spark, "topic_records", records), route.topic.path)
+        CleanFeed(spark, route, str(tmp_path / "feed")).run()
+
+    with pytest.raises(PythonException):
+        run(replace(route, store=blocked_store), 0, 1)
+    run(route, 2, 3)
+    run(route)
+    assert [json.loads(line)["record_offset"] for line in stored_lines(route)] == [0, 1, 2]
+
 
 def test_a_start_uploads_what_the_start_before_landed(spark, route):
     lines = arrive(spark, route, 1, 2)

@@ -6,16 +6,19 @@ import pytest
 from pyspark.sql import functions as F
 
 from eventferry.functions.files import is_exportable
-from eventferry.jobs.export import plan_resume
+from eventferry.jobs.archive import Archive
 from eventferry.jobs.ingest import device_rows
 from eventferry.operators.decode import decode
 from eventferry.operators.joins import lookup_join
 from eventferry.operators.parallelism import fan_out
+from eventferry.plans import archive, export, ingest, landing
 from eventferry.reports import delivery, topic
-from eventferry.schemas import END_OFFSET
+from eventferry.schemas import END_OFFSET, POSITION
 from eventferry.sources.dataset import Dataset
 from eventferry.sources.files import read_folder
-from tests.support import column, settings
+from eventferry.sources.offsets import records_from
+from tests.samples import record, write_dataset
+from tests.support import column, settings, tuples
 
 
 @pytest.fixture
@@ -65,10 +68,74 @@ def test_reports_on_positions_and_names_read_no_payload(data, explain):
     assert "file_content" not in explain(names)
 
 
-def test_resuming_an_export_shuffles_no_content(data, explain):
-    resume = plan_resume(data.table("landed_files"), data.table("stored_objects"))
-    shuffled = re.findall(r"\) Exchange\nInput .*", explain(resume, "formatted"))
-    assert shuffled and not any("file_content" in columns for columns in shuffled)
+@pytest.fixture
+def shuffles(spark, captured_dir, monkeypatch, capsys):
+    """Run a plan as if nothing could be broadcast; the columns of every shuffle of every action."""
+    monkeypatch.setattr("eventferry.operators.joins.MAX_BROADCAST_BYTES", 0)
+    frame = type(spark.range(0))
+
+    def explained(action):
+        def explain_and_run(rows):
+            rows.explain("formatted")
+            return action(rows)
+
+        return explain_and_run
+
+    for name in ("collect", "count", "isEmpty", "toArrow"):
+        monkeypatch.setattr(frame, name, explained(getattr(frame, name)))
+    monkeypatch.setattr(frame, "write", property(explained(frame.write.fget)))
+
+    def shuffled_columns(plan):
+        capsys.readouterr()
+        with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+            plan(spark, captured_dir).toArrow()
+        return re.findall(r"\) Exchange\nInput .*", capsys.readouterr().out)
+
+    return shuffled_columns
+
+
+@pytest.mark.parametrize(
+    ("plan", "moves"),
+    [
+        (landing.landed_file_index, 0),
+        (landing.event_freshness_daily, 0),
+        (landing.reconcile_event_copies, 0),
+        (landing.landed_compaction, 0),
+        (ingest.ingest_after_lost_checkpoint, 0),
+        (export.job_export_resume, 1),
+        (export.export_committed_stream, 2),
+        (archive.archive_load_files, 2),
+    ],
+)
+def test_file_contents_move_once_per_upload_or_load_and_for_nothing_else(shuffles, plan, moves):
+    assert sum("file_content" in columns for columns in shuffles(plan)) == moves
+
+
+def test_a_merge_shuffles_the_archived_events_once(spark, data, shuffles, tmp_path):
+    archived = Archive(spark, str(tmp_path))
+    archived.initialize(data.table("landed_events"))
+    moved = shuffles(lambda *_: archived.merge(data.records()))
+    # The other shuffle of dated events gathers the incoming ones by date.
+    assert sum("event_data" in columns and "event_date" in columns for columns in moved) == 2
+
+
+def test_start_offsets_reach_the_scan_and_spare_unlisted_partitions(spark, explain, tmp_path):
+    places = [(partition, offset) for partition in range(4) for offset in (1, 10, 100)]
+    records = [record(offset, None, partition=partition) for partition, offset in places]
+    held = Dataset(spark, write_dataset(tmp_path, topic_records=records)).stored_records()
+    ends = [("devices", 0, 70), ("devices", 1, 5), ("devices", 3, 101)]
+    unread = records_from(held, spark.createDataFrame(ends, END_OFFSET))
+    with settings(spark, {"spark.sql.maxMetadataStringLength": "2000"}):
+        pushed = re.search("PushedFilters.*", explain(unread, "formatted"))[0]
+    assert all(f"GreaterThanOrEqual(record_offset,{end})" in pushed for *_, end in ends)
+    assert sorted(tuples(unread.select(*POSITION))) == [
+        (0, 100),
+        (1, 10),
+        (1, 100),
+        (2, 1),
+        (2, 10),
+        (2, 100),
+    ]
 
 
 def test_a_folder_of_unknown_size_is_not_planned_as_small(spark, explain, tmp_path):

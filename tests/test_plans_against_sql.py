@@ -13,6 +13,8 @@ from eventferry.plans import (
     ingest_sql,
     landing,
     landing_sql,
+    lifecycle,
+    lifecycle_sql,
     publish,
     publish_sql,
     streams,
@@ -94,6 +96,10 @@ EXACT = [
     (streams.stream_silence_alerts, streams_sql.SILENCE_ALERTS),
     (streams.stream_new_devices, streams_sql.NEW_DEVICES),
     (streams.stream_export_deadline, streams_sql.EXPORT_DEADLINES),
+    (lifecycle.job_clean_delivery, lifecycle_sql.RECORD_OUTCOMES),
+    (lifecycle.job_store_to_table, lifecycle_sql.RESTORED_EVENTS),
+    (lifecycle.archive_retention, lifecycle_sql.EXPIRED_DATES),
+    (lifecycle.job_erase_publishers, lifecycle_sql.ERASED_UNITS),
 ]
 
 
@@ -116,6 +122,8 @@ SIZE_DEPENDENT = [
     archive.producer_runs,
     archive.device_history,
     archive.device_sites,
+    landing.reconcile_event_copies,
+    lifecycle.job_erase_publishers,
 ]
 
 

@@ -1,18 +1,22 @@
 """Compaction of the landing folder, and loads and merges into the archive."""
 
+import hashlib
 import random
 from collections import Counter
 from pathlib import Path
 
 import pytest
 
-from eventferry.jobs.archive import Archive, merge_events
+from eventferry.jobs.archive import Archive
 from eventferry.jobs.compaction import compact
+from eventferry.jobs.erasure import deleted_publishers, erase_from_files
+from eventferry.jobs.restore import RestoredEvents
+from eventferry.schemas import EVENT_COLUMNS
 from eventferry.sources.dataset import Dataset
-from eventferry.sources.files import with_content
-from eventferry.sources.tables import SnapshotTable
-from tests.samples import START, event_value, landed_file, table
-from tests.support import assert_same_rows, column, tuples
+from eventferry.sources.files import list_folder, upload, with_content
+from eventferry.sources.stores import FolderStore
+from tests.samples import START, event_value, landed_file, record, table
+from tests.support import assert_same_rows, column, folder_bytes, tuples
 
 
 @pytest.mark.parametrize("longest", [30, 499, 1500])
@@ -32,6 +36,15 @@ def test_compacted_files_hold_every_line_within_the_limit(spark, tmp_path, many_
     assert set(column(new, "file_date")) == {START.date()}
 
 
+def test_lines_just_under_half_the_limit_do_not_leave_files_half_empty(spark, tmp_path):
+    rng = random.Random(0)
+    contents = [b"\n".join([b"x" * 498, *[b"y"] * rng.randint(150, 350)]) for _ in range(80)]
+    sources = table(spark, "landed_files", map(landed_file, map(str, range(80)), contents))
+    sizes = column(compact(sources, str(tmp_path), max_bytes=1000), "size_bytes")
+    assert sum(sizes) == sum(map(len, contents)) + 80
+    assert max(sizes) <= 1000 and len(sizes) <= 90
+
+
 def test_an_interrupted_load_is_redone_without_doubling(spark, tmp_path, monkeypatch):
     contents = {name: event_value(name, START) for name in ("a", "b", "late")}
     files = table(spark, "landed_files", [landed_file(*item) for item in contents.items()])
@@ -60,10 +73,77 @@ def test_an_interrupted_load_is_redone_without_doubling(spark, tmp_path, monkeyp
 
 def test_merging_again_leaves_the_same_events(spark, tmp_path, awkward_dir):
     data = Dataset(spark, awkward_dir)
-    archive = SnapshotTable(spark, str(tmp_path))
-    original = archive.replace(data.table("landed_events"))
-    once, twice = (merge_events(archive, data.records()) for _ in range(2))
-    assert_same_rows(twice.drop("action").toArrow(), once.drop("action").toArrow())
-    assert set(column(once, "action")) == {"kept", "inserted", "updated", "unchanged"}
-    assert set(column(twice, "action")) == {"kept", "unchanged"}
-    assert_same_rows(original.toArrow(), data.table("landed_events").toArrow())
+    archive = Archive(spark, str(tmp_path))
+    archive.initialize(data.table("landed_events"))
+    opened_before = archive.read().select(*EVENT_COLUMNS)
+    once, twice = (archive.merge(data.records()) for _ in range(2))
+    assert set(column(once, "action")) == {"inserted", "updated", "unchanged"}
+    assert set(column(twice, "action")) == {"unchanged"}
+    assert archive.part_numbers() == [0, 1]
+    assert_same_rows(opened_before.toArrow(), data.table("landed_events").toArrow())
+
+
+def test_loads_and_merges_share_one_table_and_leave_other_dates_alone(spark, tmp_path):
+    archive = Archive(spark, str(tmp_path))
+
+    def load(name, **days):
+        lines = (event_value(key, day and START.replace(day=day)) for key, day in days.items())
+        file = landed_file(name, b"\n".join(lines))
+        commits = table(spark, "sink_commits", [(name, 0, file[2], START)])
+        archive.load(table(spark, "landed_files", [file]), commits)
+
+    load("first", moved=8, neighbour=8, apart=9, dated=None)
+    corrections = [event_value(key, START.replace(day=9)) for key in ("moved", "dated", "new")]
+    archive.merge(table(spark, "topic_records", map(record, range(3), corrections)))
+    load("second", late=8)
+    rows = archive.read().selectExpr("event_id", "day(event_date)", "load_number")
+    assert sorted(tuples(rows)) == [
+        ("apart", 9, 1),
+        ("dated", 9, 2),
+        ("late", 8, 3),
+        ("moved", 9, 2),
+        ("neighbour", 8, 2),
+        ("new", 9, 2),
+    ]
+    assert column(archive.loaded_files(), "file_path") == ["first", "second"]
+    assert [path.rpartition("=")[2] for path in archive.superseded()] == [
+        "2025-03-08",
+        "__HIVE_DEFAULT_PARTITION__",
+    ]
+
+
+def test_a_second_erasure_finds_nothing_and_other_files_are_not_written(spark, tmp_path):
+    gone, stays = (event_value("e", START, eventPublisher=name) for name in ("gone", "stays"))
+    folder, store = tmp_path / "landing", FolderStore(str(tmp_path))
+    mixed = b"\n".join([gone, b"", b"\xff", stays, gone])
+    contents = {"a.json": mixed, "b.json": stays, "c.txt": gone}
+    files = table(spark, "landed_files", map(landed_file, contents, contents.values()))
+    upload(files, store, "landing")
+    written = (folder / "b.json").stat().st_mtime_ns
+    publishers = deleted_publishers(table(spark, "topic_records", [record(0, None, key=b"gone")]))
+    runs = [
+        tuples(erase_from_files(list_folder(spark, str(folder)), publishers, store, "landing"))
+        for _ in range(2)
+    ]
+    assert runs == [[("a.json", 2)], []]
+    assert folder_bytes(folder) == contents | {"a.json": b"\n\xff\n" + stays + b"\n"}
+    assert (folder / "b.json").stat().st_mtime_ns == written
+
+
+def test_a_restore_lists_unsound_objects_and_unreadable_lines(spark, tmp_path):
+    content = b'{"eventId":"a"}\n\nbroken\n'
+    etag = hashlib.md5(content).hexdigest()
+    described = [(24, etag, content), (25, etag, content), (24, "0", content)]
+    described += [(24, None, content), (24, etag, None)]
+    uploads = [(n, "a", START, *rest) for n, rest in enumerate(described)]
+    objects = table(spark, "exported_objects", uploads)
+    restored = RestoredEvents(spark, str(tmp_path))
+    for _ in range(2):
+        assert tuples(restored.rebuild(objects).select("event_id", "copies")) == [("a", 1)]
+    assert sorted(tuples(restored.problems.read())) == [
+        (0, "unreadable", 2),
+        (1, "wrong_size", None),
+        (2, "wrong_etag", None),
+        (3, "no_etag", None),
+        (4, "lost", None),
+    ]
