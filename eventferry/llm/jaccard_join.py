@@ -37,7 +37,7 @@ from eventferry.llm.batches import (
 )
 from eventferry.llm.shingles import ShingleSets
 from eventferry.llm.signature_trees import Forest, common_bits, reaches, unite
-from eventferry.llm.tree_cells import CELL, map_cells, run_bounds, trees_of
+from eventferry.llm.tree_cells import CELL, connect, run_bounds, traverse_all, trees_of
 from eventferry.operators.components import connected_components
 from eventferry.operators.joins import lookup_join
 from eventferry.sources.folders import materialize
@@ -73,11 +73,12 @@ class JaccardJoin:
     def _threshold(self) -> Fraction:
         return Fraction(self.similarity).limit_denominator(10_000)
 
-    def components(self, docs: DataFrame) -> DataFrame:
-        """Per row: its id, ``n_shingles``, ``component_id`` and ``n_links``.
+    def components(self, docs: DataFrame, *, count_links: bool = False) -> DataFrame:
+        """Per row: its id, ``n_shingles``, and ``component_id``, the least id that links reach.
 
-        ``component_id`` is the smallest id that links lead to, the row's own included. ``n_links``
-        counts the other rows that it is linked with directly.
+        ``count_links`` adds ``n_links``, the number of other rows that it is linked with directly.
+        For that, all the different texts of a family of near copies have to meet, which takes
+        quadratic time in their number.
         """
         ids = named(self.id_column).cast("bigint")
         texts = packed(docs, self.text, [self.id_column], set_id=ids)
@@ -92,13 +93,14 @@ class JaccardJoin:
         rows = rows.withColumn("first_id", F.coalesce("first_id", "set_id")).fillna({"copies": 1})
 
         sets = rows.where("size > 0 AND set_id = first_id")
-        links = self._links(self._neighbourhoods(sets), sets, texts)
+        links = self._links(self._fetch(self._neighbourhoods(sets), sets, texts), count_links)
         members = rows.select("row", "size", "copies", F.col("first_id").alias("set_id"))
+        n_links = F.col("copies") - 1 + F.zeroifnull("links")
         return unpacked(
             lookup_join(members, links, ["set_id"], "left"),
             F.col("size").alias("n_shingles"),
             F.coalesce("component_id", "set_id").alias("component_id"),
-            (F.col("copies") - 1 + F.zeroifnull("links")).alias("n_links"),
+            *([n_links.alias("n_links")] if count_links else []),
         )
 
     def drop_near_copies(self, docs: DataFrame) -> DataFrame:
@@ -164,8 +166,8 @@ class JaccardJoin:
             .withColumn("band", F.explode(bands))
             .withColumn("parts", F.ceil(F.col("sets") * F.least(share, F.lit(1))))
         )
-        edges = map_cells(members.drop("sets"), self._tie_by_bitmaps, "a bigint, b bigint")
-        return connected_components(edges.distinct()).toDF("set_id", "root")
+        members = materialize(members.drop("sets"), "members")
+        return connect(members, self._tie_by_bitmaps, "a bigint, b bigint").toDF("set_id", "root")
 
     def _tie_by_bitmaps(self, cells: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         for start, end in pairwise(run_bounds(cells, "band")):
@@ -183,8 +185,8 @@ class JaccardJoin:
             led = ids != ids[leaders]
             yield pa.record_batch({"a": ids[leaders][led], "b": ids[led]})
 
-    def _links(self, neighbourhoods: DataFrame, sets: DataFrame, texts: DataFrame) -> DataFrame:
-        """``set_id``, ``component_id`` and the number of ``links`` to rows with other sets."""
+    def _fetch(self, neighbourhoods: DataFrame, sets: DataFrame, texts: DataFrame) -> DataFrame:
+        """The members of one tree per neighbourhood, with their ``tokens``."""
         near = neighbourhoods.join(sets.select("set_id", "size", "copies"), "set_id")
         near = materialize(near, "neighbours")
         share = F.greatest(F.count("*") / PART_SETS, F.sum("size") / PART_TOKENS)
@@ -197,15 +199,20 @@ class JaccardJoin:
         wanted = lookup_join(near.drop("size"), parts, ["root"])
         fetched = lookup_join(texts.drop("row"), wanted, ["set_id"])
         members = map_texts(fetched, tokenize, "size bigint, tokens binary")
-        members = members.withColumn("band", F.lit(0))
-        checked = map_cells(members, self._check_cells, "a bigint, b bigint, links bigint")
-        checked = materialize(checked, "links")
-
-        labels = materialize(connected_components(checked), "components")
+        return materialize(members.withColumn("band", F.lit(0)), "members")
+
+    def _links(self, members: DataFrame, count_links: bool) -> DataFrame:
+        """``set_id``, ``component_id`` and, if wanted, the ``links`` to rows with other sets."""
+        schema = "a bigint, b bigint, links bigint"
+        if count_links:
+            checked = materialize(traverse_all(members, self._check_cells, schema), "links")
+            counts = checked.groupBy(F.col("b").alias("node")).agg(F.sum("links").alias("links"))
+            labels = materialize(connected_components(checked).join(counts, "node"), "components")
+        else:
+            labels = connect(members, self._check_cells, schema)
         firsts = labels.groupBy("component").agg(F.min("node").alias("component_id"))
-        counts = checked.groupBy(F.col("b").alias("node")).agg(F.sum("links").alias("links"))
-        linked = lookup_join(labels, firsts, ["component"]).join(counts, "node")
-        return materialize(linked.selectExpr("node AS set_id", "component_id", "links"), "linked")
+        linked = lookup_join(labels, firsts, ["component"]).withColumnRenamed("node", "set_id")
+        return materialize(linked.drop("component"), "linked")
 
     def _check_cells(self, cells: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         bounds = pairwise(run_bounds(cells, *CELL))

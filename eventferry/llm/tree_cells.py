@@ -1,35 +1,84 @@
 """Share signature trees among tasks, in cells of bounded size.
 
 A tree with more sets than a task should hold is cut into parts. A cell is one part, to be
-traversed against itself, or two parts, to be traversed against each other. Every two sets of the
-tree meet in exactly one cell.
+traversed against itself, or two parts, to be traversed against each other.
+
+``members`` has a row for each set in the tree of a ``band`` and ``root``, with its ``set_id``, its
+``size`` and the tree's number of ``parts``. ``work`` gets runs of whole cells, in order of part and
+size, and yields edges ``(a, b)`` that connect what it finds linked.
 """
 
 from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventferry.llm.batches import Batches, map_batches
 from eventferry.llm.signature_trees import Pairs
+from eventferry.operators.components import connected_components
+from eventferry.operators.joins import lookup_join
 from eventferry.operators.parallelism import shuffle_width
+from eventferry.sources.folders import materialize
 
-CELL = ("band", "root", "low_part", "high_part")
+TREE = ("band", "root")
+CELL = (*TREE, "low_part", "high_part")
 
+Work = Callable[[pa.RecordBatch], Iterable[pa.RecordBatch]]
 
-def map_cells(
-    members: DataFrame, work: Callable[[pa.RecordBatch], Iterable[pa.RecordBatch]], schema: str
-) -> DataFrame:
-    """Call ``work`` on runs of whole cells, whose rows are in order of part and ``size``.
 
-    A member belongs to the tree of its ``band`` and ``root``, which is cut into ``parts``.
+def traverse_all(members: DataFrame, work: Work, schema: str) -> DataFrame:
+    """Let every two sets of a tree meet in exactly one cell."""
+    parts = F.col("parts")
+    return _traverse(members, _hashed(parts), F.sequence(F.lit(0), parts - 1), work, schema)
+
+
+def connect(members: DataFrame, work: Work, schema: str) -> DataFrame:
+    """The ``component`` of each linked ``node``, as if every two sets of a tree had met.
+
+    At first a part meets only itself and the next. That already ties a family of near copies
+    together, at a cost in proportion to its size. Sets in a tree's largest component need not meet
+    each other again, so only the strays then meet all parts. ``members`` is read repeatedly.
     """
+    own, parts = F.col("part"), F.col("parts")
+    adjacent = F.sequence(F.greatest(own - 1, F.lit(0)), F.least(own + 1, parts - 1))
+    edges = _traverse(members, _hashed(parts), adjacent, work, schema)
+    labels = materialize(connected_components(edges.select("a", "b").distinct()), "components")
+
+    crowded = members.where(parts > 1).join(labels.toDF("set_id", "component"), "set_id", "left")
+    crowded = crowded.withColumn("component", F.coalesce("component", "set_id"))
+    trees = (
+        crowded.groupBy(*TREE, "component")
+        .count()
+        .groupBy(*TREE)
+        .agg(
+            F.max_by("component", "count").alias("largest"),
+            (F.max("count") / F.sum("count")).alias("settled"),
+        )
+    )
+    unsettled = materialize(trees.where("settled < 1"), "unsettled")
+    if unsettled.isEmpty():
+        return labels
+    is_stray, settled = F.col("component") != F.col("largest"), F.col("settled")
+    stray_parts, other_parts = F.ceil(parts * (1 - settled)), F.ceil(parts * settled)
+    part = F.when(is_stray, _hashed(stray_parts)).otherwise(stray_parts + _hashed(other_parts))
+    partners = F.sequence(F.lit(0), stray_parts - 1 + F.when(is_stray, other_parts).otherwise(0))
+    edges = _traverse(lookup_join(crowded, unsettled, TREE), part, partners, work, schema)
+    return materialize(connected_components(edges.select("a", "b").union(labels)), "components")
+
+
+def _hashed(parts: Column) -> Column:
+    return F.pmod(F.xxhash64("set_id"), parts)
+
+
+def _traverse(
+    members: DataFrame, part: Column, partners: Column, work: Work, schema: str
+) -> DataFrame:
     own, other = F.col("part"), F.col("other_part")
     cells = (
-        members.withColumn("part", F.pmod(F.xxhash64("set_id"), "parts"))
-        .withColumn("other_part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+        members.withColumn("part", part)
+        .withColumn("other_part", F.explode(partners))
         .withColumns({"low_part": F.least(own, other), "high_part": F.greatest(own, other)})
         .drop("parts", "other_part")
     )

@@ -2,7 +2,7 @@
 
 import random
 from fractions import Fraction
-from itertools import combinations
+from itertools import combinations, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -11,6 +11,7 @@ import pytest
 from eventferry.llm.jaccard_join import JaccardJoin
 from eventferry.llm.shingles import ShingleSets
 from eventferry.llm.signature_trees import Forest
+from eventferry.llm.tree_cells import CELL, connect, run_bounds
 from tests.llm.brute_force import jaccard_components
 from tests.llm.samples import LONG_WORD, ODD_TEXTS, documents, prose, rows_of
 from tests.support import bag, column, tuples
@@ -29,10 +30,11 @@ def drifting_copies(rng: random.Random, length: int, count: int) -> list[str]:
 
 
 @pytest.mark.parametrize(
-    ("width", "similarity", "is_crowded"), [(3, "0.9", False), (5, "0.8", True), (1, "0.35", False)]
+    ("width", "similarity", "is_crowded", "count_links"),
+    [(3, "0.9", True, False), (5, "0.8", True, True), (1, "0.35", False, True)],
 )
 def test_components_and_link_counts_equal_brute_force(
-    spark, monkeypatch, width, similarity, is_crowded
+    spark, monkeypatch, width, similarity, is_crowded, count_links
 ):
     if is_crowded:
         monkeypatch.setattr("eventferry.llm.jaccard_join.PART_SETS", 7)
@@ -43,9 +45,27 @@ def test_components_and_link_counts_equal_brute_force(
     for length, count in [(2, 10), (20, 30), (34, 30), (66, 80), (130, 30), (1030, 6)]:
         texts += drifting_copies(rng, length, count)
     rng.shuffle(texts)
-    found = JaccardJoin(width, float(similarity)).components(documents(spark, texts))
+    join = JaccardJoin(width, float(similarity))
+    found = join.components(documents(spark, texts), count_links=count_links)
     expected = jaccard_components(dict(enumerate(texts)), width, similarity)
-    assert sorted(tuples(found)) == [(key, *rest) for key, rest in expected.items()]
+    assert sorted(tuples(found)) == [(n, *row[: 2 + count_links]) for n, row in expected.items()]
+
+
+def test_a_family_of_near_copies_is_connected_without_all_its_parts_meeting(spark):
+    largest_cell, rows_seen = 100, spark.sparkContext.accumulator(0)
+
+    def link_all_but_the_last(cells):
+        rows_seen.add(len(cells))
+        for start, end in pairwise(run_bounds(cells, *CELL)):
+            ids = [key for key in cells["set_id"][start:end].tolist() if key < 2999]
+            assert len(ids) <= largest_cell
+            chain = pa.array(ids, pa.int64())
+            yield pa.record_batch({"a": chain[:-1], "b": chain[1:]})
+
+    members = spark.range(3000).selectExpr("0 band", "0 root", "id set_id", "9 size", "100 parts")
+    labels = connect(members, link_all_but_the_last, "a bigint, b bigint")
+    assert tuples(labels.groupBy("component").count().select("count")) == [(2999,)]
+    assert rows_seen.value < 5 * 3000
 
 
 def test_a_tie_with_the_threshold_links_and_whole_long_texts_count(spark):
