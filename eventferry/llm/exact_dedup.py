@@ -20,7 +20,8 @@ from eventferry.operators.joins import lookup_join
 from eventferry.sources.folders import materialize
 
 # The filter has a 64-bit word per row. A hash picks one and sets a bit in each quarter of it.
-BITS_PER_HASH = 4
+_QUARTERS = range(4)
+
 PAGE_WORDS = 64
 # 64 MiB, which tells some fifty million repeated texts from the rest with 2% false alarms. With
 # more of them, more unique rows take the shuffle too; the result stays the same.
@@ -40,10 +41,22 @@ def _word(word_count: int) -> Column:
 
 
 def _mask() -> Column:
-    digits = (f"int(conv(substr(text_sha256, {16 + n}, 1), 16, 10))" for n in range(BITS_PER_HASH))
+    digits = (f"int(conv(substr(text_sha256, {16 + n}, 1), 16, 10))" for n in _QUARTERS)
     return F.expr(" | ".join(f"shiftleft(1L, {16 * n} + {bit})" for n, bit in enumerate(digits)))
 
 
+def _repeated_bits(quarter: int) -> Column:
+    """The bits of one quarter of a word that may have been set more than once.
+
+    If the bits set an even number of times account for all surplus hashes, none was set three
+    times and these are the ones. Otherwise any bit that was set may be.
+    """
+    own = F.shiftleft(F.lit(0xFFFF).cast("bigint"), 16 * quarter)
+    seen = F.col("seen").bitwiseAND(own)
+    even = seen.bitwiseAND(F.bitwise_not("odd"))
+    return F.when(F.col("hashes") == F.bit_count(seen) + F.bit_count(even), even).otherwise(seen)
+
+
 @dataclass(frozen=True)
 class RepeatFilter:
     """The bits of a Bloom filter that several rows set, folded into at most ``MAX_PAGES`` pages."""
@@ -60,14 +73,10 @@ class RepeatFilter:
         words = marks.groupBy("word").agg(
             F.bit_or("mask").alias("seen"),
             F.bit_xor("mask").alias("odd"),
-            (F.count("*") * BITS_PER_HASH).alias("settings"),
+            F.count("*").alias("hashes"),
         )
-        # If the bits set an even number of times account for all surplus settings, no bit was set
-        # three times. Otherwise any bit of the word may be a repeated one.
-        even = F.col("seen").bitwiseXOR(F.col("odd"))
-        accounted = F.col("settings") == F.bit_count("seen") + F.bit_count(even)
-        repeats = words.select("word", F.when(accounted, even).otherwise(words.seen).alias("bits"))
-        repeats = materialize(repeats.where(F.bit_count("bits") >= BITS_PER_HASH), "repeats")
+        repeats = words.select("word", sum(map(_repeated_bits, _QUARTERS)).alias("bits"))
+        repeats = materialize(repeats.where(F.bit_count("bits") >= len(_QUARTERS)), "repeats")
         page_count = min(repeats.count() // PAGE_WORDS + 1, MAX_PAGES)
         return cls(_paged(repeats, page_count), page_count, word_count)
 
