@@ -14,7 +14,7 @@ from eventferry.llm.batches import ID, map_texts, packed, unpacked
 from eventferry.llm.markov import RandomnessModel
 from eventferry.llm.spans import SPANS, Span, with_new_text, without_spans
 
-# Each kind's pattern, whose last group is the secret, and the least length of that group.
+# Each kind's pattern, whose group is the secret, and the least length of that group.
 RULES = {
     "assign": (
         r"(?i:password|passwd|secret|token|api_?key)"
@@ -62,10 +62,11 @@ class SecretScanner:
         return unpacked(found, "spans")
 
     def redact(self, docs: DataFrame, *, text: str = "text") -> DataFrame:
-        """All rows and columns, with ``[SECRET]`` for each span. Other texts stay as they are."""
+        """All rows and columns, with ``[SECRET]`` for each secret. A name assigned to stays."""
 
         def replace(texts: pa.Array) -> dict:
-            masks = ([span._replace(kind="secret") for span in row] for row in self._spans(texts))
+            secrets = self._spans(texts, rule_group=1)
+            masks = ([span._replace(kind="secret") for span in row] for row in secrets)
             pairs = zip(texts, masks)
             changed = [without_spans(old.as_py(), row) if row else None for old, row in pairs]
             return {"text": changed}
@@ -73,7 +74,7 @@ class SecretScanner:
         replaced = map_texts(packed(docs, text, docs.columns), replace, "text string")
         return with_new_text(replaced, text)
 
-    def _spans(self, texts: pa.Array) -> list[list[Span]]:
+    def _spans(self, texts: pa.Array, rule_group: int = 0) -> list[list[Span]]:
         spans = [[] for _ in range(len(texts))]
         # Code points are no more than bytes, so each text has room at its byte offset.
         data, bounds = arrays.raw_bytes(texts)
@@ -81,7 +82,7 @@ class SecretScanner:
         for kind, (pattern, least) in RULES.items():
             passing = [found for found in _matches(texts, pattern) if len(found[1][1]) >= least]
             for (row, match), bits in zip(passing, self._bits(passing, group=1)):
-                spans[row].append(Span(kind, *match.span(), by_rule=True, score=bits))
+                spans[row].append(Span(kind, *match.span(rule_group), by_rule=True, score=bits))
                 covered[bounds[row] :][slice(*match.span())] = True
         candidates = _matches(texts, _CANDIDATE)
         for (row, match), bits in zip(candidates, self._bits(candidates, group=0)):

@@ -100,6 +100,6 @@ def test_unseen_random_strings_are_found_and_unseen_identifiers_are_not(spark, s
 
 def test_redacting_secrets_keeps_all_rows_and_columns(spark, scanner):
     texts = [None, "", "clean", f"😀 token = {'0a' * 10} and AKIA{'Q7' * 8}."]
-    expected = documents(spark, [None, "", "clean", "😀 [SECRET] and [SECRET]."])
+    expected = documents(spark, [None, "", "clean", "😀 token = [SECRET] and [SECRET]."])
     redacted = scanner.redact(documents(spark, texts))
     assert redacted.dtypes == expected.dtypes and bag(redacted) == bag(expected)

@@ -92,7 +92,7 @@ def test_each_stage_deals_with_what_was_planted_for_it(spark, corpus):
         left.append(column(docs.where("doc_id < 0"), "doc_id"))
     assert left == [[-5, -3, -2, -1], [-5, -2, -1], [-5, -1], [-5, -1]]
     texts = sorted(tuples(docs.where("doc_id < 0").select("doc_id", "text", "n_chars")))
-    assert texts == [(-5, clean, len(clean)), (-1, f"{other} [SECRET]", len(other) + 9)]
+    assert texts == [(-5, clean, len(clean)), (-1, f"{other} password=[SECRET]", len(other) + 18)]
 
 
 def test_the_command_line_stores_a_result(spark, captured_dir, tmp_path):
