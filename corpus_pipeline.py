@@ -33,9 +33,10 @@ def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Put ``[SECRET]`` in place of every secret. All documents stay, with their new lengths."""
+    """Put ``[SECRET]`` in place of every secret. No document goes."""
     redacted = plans.secret_scanner(docs).redact(docs)
-    return redacted.withColumn("n_chars", F.length("text").cast("bigint"))
+    new_length = F.when(F.col("text").contains("[SECRET]"), F.length("text"))
+    return redacted.withColumn("n_chars", F.coalesce(new_length, "n_chars"))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
