@@ -88,10 +88,9 @@ class CleanFeed:
     def _compact(self) -> None:
         shipped, newest = self._last_shipment(), self.landed.last_part()
         if newest > shipped:
-            commits = read_commit_log(self.spark, self.landed.path)
-            files = logged_files(self.landed.path, commits.where(F.col("batch_id") > shipped))
+            commits = read_commit_log(self.spark, self.landed.path, after=shipped)
             with folders.scratch_scope(self.spark):
-                files = folders.materialize(files, "unshipped")
+                files = folders.materialize(logged_files(self.landed.path, commits), "unshipped")
                 compact(files, self._shipments.part_path(newest), max_bytes=self.max_bytes)
 
     def _export(self) -> None:

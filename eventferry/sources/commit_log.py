@@ -32,7 +32,7 @@ NO_BATCH = -1
 
 _HIDDEN = (".", "_")
 _LOG_VERSION = b"v1"
-_IN_BATCH_FOLDER = rf"^{BATCH_FOLDER}([0-9]+)/([^/]+)$"
+_IN_BATCH_FOLDER = rf"^{BATCH_FOLDER}([0-9]+)(?:/([^/]+))?$"
 
 
 class UnknownLayoutError(RuntimeError):
@@ -73,11 +73,12 @@ def landing_files(spark: SparkSession, folder: str) -> DataFrame:
     return list_folder(spark, folder)
 
 
-def _with_batch_folders(spark: SparkSession, folder: str) -> DataFrame:
+def _with_batch_folders(spark: SparkSession, folder: str, after: int = NO_BATCH) -> DataFrame:
     number, name = (F.regexp_extract("file_path", _IN_BATCH_FOLDER, group) for group in (1, 2))
     nested = F.col("file_path").contains("/")
     subfolder = F.when(nested, F.concat(F.lit(BATCH_FOLDER), number))
-    files = list_folder(spark, folder, recursive=True).where(~nested | (number != ""))
+    is_later = number.try_cast("bigint") > after
+    files = list_folder(spark, folder, recursive=is_later).where(~nested | is_later)
     return files.withColumns(
         {
             "file_path": F.when(nested, name).otherwise(F.col("file_path")),
@@ -87,8 +88,8 @@ def _with_batch_folders(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def read_commit_log(spark: SparkSession, folder: str) -> DataFrame:
-    """The folder's committed files as a table of log entries, one row per file.
+def read_commit_log(spark: SparkSession, folder: str, after: int = NO_BATCH) -> DataFrame:
+    """The files committed ``after`` a batch, by default all, as a table of one log entry each.
 
     Spark folds old log files into later ones and then drops them, so for old files ``batch_id``
     and ``committed_at`` are those of the oldest log file that still lists them. Batch folders keep
@@ -98,9 +99,9 @@ def read_commit_log(spark: SparkSession, folder: str) -> DataFrame:
         raise FileNotFoundError(f"there is no folder {folder}")
     _require_known_layout(spark, folder)
     if _has_batch_folders(spark, folder):
-        files = _with_batch_folders(spark, folder).withColumnRenamed("modified_at", "committed_at")
+        files = _with_batch_folders(spark, folder, after)
         data = files.where("batch_id >= 0 AND size_bytes > 0 AND file_path RLIKE '^[^._]'")
-        return data.select("file_path", "batch_id", "size_bytes", "committed_at")
+        return data.selectExpr("file_path", "batch_id", "size_bytes", "modified_at AS committed_at")
     logs = list_folder(spark, f"{folder}/{COMMIT_LOG}", missing_ok=True)
     finished = logs.where(F.col("file_path").rlike(r"^[0-9]+(\.compact)?$")).withColumns(
         {
@@ -110,7 +111,7 @@ def read_commit_log(spark: SparkSession, folder: str) -> DataFrame:
     )
     entries = _entries(lines_of(finished, ["batch_id", "committed_at"]))
     first = [F.min(name).alias(name) for name in ("batch_id", "size_bytes", "committed_at")]
-    return entries.groupBy("file_path").agg(*first)
+    return entries.groupBy("file_path").agg(*first).where(F.col("batch_id") > after)
 
 
 def stream_commit_log(spark: SparkSession, folder: str) -> DataFrame:

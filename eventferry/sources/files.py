@@ -50,12 +50,13 @@ _DIGESTS = {"md5": F.md5, "sha256": lambda content: F.sha2(content, 256)}
 
 
 def list_folder(
-    spark: SparkSession, folder: str, *, recursive: bool = False, missing_ok: bool = False
+    spark: SparkSession, folder: str, *, recursive: bool | Column = False, missing_ok: bool = False
 ) -> DataFrame:
     """A files table of ``folder``, listed anew by each action.
 
     A file system hands out one folder's names serially; its subfolders are listed by separate
-    tasks. Where a commit log knows the names, ``files_named`` does without a listing.
+    tasks. ``recursive`` may be a condition on the ``file_path`` of those to enter. Where a commit
+    log knows the names, ``files_named`` does without a listing.
     """
     if not missing_ok and not folders.exists(spark, folder):
         raise FileNotFoundError(f"there is no folder {folder}")
@@ -70,9 +71,10 @@ def list_folder(
             below = (file for name in subfolders for file in root.files(True, name))
             yield from in_batches(below, pa.struct(batch.schema))
 
-    if recursive:
-        entries = _shared_out(entries).mapInArrow(descend, LISTED_FILE)
-    return entries.where("size_bytes IS NOT NULL").withColumn("folder", F.lit(folder))
+    is_file = F.col("size_bytes").isNotNull()
+    if recursive is not False:
+        entries = _shared_out(entries.where(is_file | recursive)).mapInArrow(descend, LISTED_FILE)
+    return entries.where(is_file).withColumn("folder", F.lit(folder))
 
 
 def list_container(spark: SparkSession, store: FolderStore, container: str) -> DataFrame:

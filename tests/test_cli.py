@@ -179,6 +179,14 @@ def test_streamed_publish(spark, run, data, tmp_path, command):
     assert sent.count() == data.table("device_readings").count()
 
 
+def test_only_the_counter_notes_of_settled_batches_are_superseded(spark, run, tmp_path, capsys):
+    for number in range(3):
+        deliver(table(spark, "device_readings", [(number, 1, "a", 7, START)]), f"{tmp_path}/new")
+        run(f"publish-stream --table TMP/new {TOPIC} {ONCE}")
+    run("superseded counters --folder TMP/checkpoint")
+    assert capsys.readouterr().out == f"{tmp_path}/checkpoint/counters/1\n"
+
+
 def test_redriving_twice_lands_a_mended_record_once(spark, run, tmp_path):
     # Faulty values made up for the test: the first can be mended, the second cannot.
     values = [
