@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from eventferry.functions.fields import event_digest, has_id, valid_time
 from eventferry.jobs.export import check_commits
 from eventferry.operators.decode import events_of
-from eventferry.operators.joins import lookup_join, sample_of
+from eventferry.operators.joins import sample_of, sparse_lookup_join
 from eventferry.schemas import ARCHIVED_EVENT, ARRIVAL, EVENT_COLUMNS
 from eventferry.sources import folders
 from eventferry.sources.commit_log import logged_files
@@ -79,8 +79,8 @@ class Archive(PartedTable):
         incoming = folders.materialize(latest_events(records), "incoming")
         ids = incoming.select("event_id", event_digest().alias("digest"))
         held = self.read().select("event_id", "event_date", event_digest().alias("held"))
-        matches = lookup_join(held, ids, key, sample=sample_of(self.read())).groupBy("event_id")
-        found = matches.agg(
+        matches = sparse_lookup_join(held, ids, key, sample=sample_of(self.read()))
+        found = matches.groupBy("event_id").agg(
             F.every(F.col("held") == F.col("digest")).alias("equal"),
             F.count("*").alias("rows"),
             F.collect_set(date_name()).alias("dates"),
@@ -103,7 +103,7 @@ class Archive(PartedTable):
         ``dates`` are as ``date_name`` gives them. The files of other dates are left alone.
         """
         rows = self.read().where(date_name().isin(list(dates))).drop("load_number")
-        rows = lookup_join(rows, without, without.columns, "left_anti")
+        rows = sparse_lookup_join(rows, without, without.columns, "left_anti")
         if added is not None:
             rows = rows.unionByName(by_date(added))
         self._add(self.last_part() + 1, rows, renewed=dates)

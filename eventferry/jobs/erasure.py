@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from eventferry.functions.files import line_bytes, split_after_breaks
 from eventferry.jobs.archive import Archive, date_name
 from eventferry.operators.decode import events_of
-from eventferry.operators.joins import lookup_join
+from eventferry.operators.joins import sparse_lookup_join
 from eventferry.schemas import ARRIVAL
 from eventferry.sources.files import upload, with_content
 from eventferry.sources.folders import materialize
@@ -26,7 +26,7 @@ def erase_from_archive(archive: Archive, publishers: DataFrame) -> DataFrame:
 
     Readers lose the rows at once. Their bytes go when ``Archive.superseded`` is cleared away.
     """
-    theirs = lookup_join(archive.read(), publishers, ["event_publisher"], "left_semi")
+    theirs = sparse_lookup_join(archive.read(), publishers, ["event_publisher"], "left_semi")
     counts = theirs.groupBy(date_name().alias("date_name")).agg(F.count("*").alias("erased"))
     counts = materialize(counts, "erased-dates")
     if dates := [row.date_name for row in counts.collect()]:
@@ -49,10 +49,11 @@ def erase_from_files(
     lines = lines.withColumn("line", line_bytes(F.col("piece")))
     events = events_of(lines, ["event_publisher"], ["file_path", "place"], value="line")
     events = materialize(events.where("event_publisher IS NOT NULL"), "line-publishers")
-    theirs = lookup_join(events, publishers, ["event_publisher"], "left_semi").groupBy("file_path")
-    hits = materialize(theirs.agg(F.sort_array(F.collect_list("place")).alias("places")), "erased")
+    theirs = sparse_lookup_join(events, publishers, ["event_publisher"], "left_semi")
+    places = F.sort_array(F.collect_list("place")).alias("places")
+    hits = materialize(theirs.groupBy("file_path").agg(places), "erased")
 
-    affected = with_content(lookup_join(files, hits, ["file_path"]))
+    affected = with_content(sparse_lookup_join(files, hits, ["file_path"]))
     rest = _without(split_after_breaks(F.col("file_content")), F.col("places"))
     content = line_bytes(F.array_join(rest, ""))
     upload(affected.withColumn("file_content", content), store, container)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
 from eventferry.operators.parallelism import shuffle_width
+from eventferry.operators.sieve import Sieve, bit_per_quarter
 
 MAX_BROADCAST_BYTES = 64 << 20
 MIN_HOT_SHARE = 0.0001
@@ -38,6 +39,37 @@ def lookup_join(
     """
     if _measured_bytes(table) <= MAX_BROADCAST_BYTES:
         return rows.join(F.broadcast(table), list(on), how)
+    return _salted_join(rows, table, on, how, sample)
+
+
+def sparse_lookup_join(
+    rows: DataFrame,
+    table: DataFrame,
+    on: Sequence[str],
+    how: str = "inner",
+    *,
+    sample: DataFrame | None = None,
+) -> DataFrame:
+    """``lookup_join`` for wide rows of which few match, such as files or documents.
+
+    If the table is too large to broadcast, a Bloom filter of its keys is broadcast instead, and
+    only the rows that pass it are shuffled. A join that keeps the others reads ``rows`` twice.
+    """
+    if _measured_bytes(table) <= MAX_BROADCAST_BYTES:
+        return rows.join(F.broadcast(table), list(on), how)
+    word = _key_hash(on)
+    bits = bit_per_quarter(F.shiftright(word, 48))
+    sieve = Sieve.of(table.select(word.alias("word"), bits.alias("bits")))
+    absent, possible = sieve.split(rows, word, bits)
+    joined = _salted_join(possible, table, on, how, sample_of(rows) if sample is None else sample)
+    if how in ("left", "left_anti"):
+        return joined.unionByName(absent, allowMissingColumns=True)
+    return joined
+
+
+def _salted_join(
+    rows: DataFrame, table: DataFrame, on: Sequence[str], how: str, sample: DataFrame | None
+) -> DataFrame:
     width = shuffle_width(rows.sparkSession)
     hot = _hot_key_hashes(sample_of(rows) if sample is None else sample, on, width)
     salts = F.when(_key_hash(on).isin(hot), width).otherwise(1)

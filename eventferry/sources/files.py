@@ -22,7 +22,7 @@ from pyspark.sql.pandas.types import from_arrow_type, to_arrow_schema
 from pyspark.sql.types import BinaryType, StructField, StructType
 
 from eventferry.functions.files import line_bytes, split_lines
-from eventferry.operators.joins import lookup_join
+from eventferry.operators.joins import sparse_lookup_join
 from eventferry.operators.parallelism import shuffle_width, spread
 from eventferry.schemas import LISTED_FILE, STORED_OBJECT
 from eventferry.sources import folders
@@ -99,13 +99,13 @@ def list_objects(spark: SparkSession, store: FolderStore | HttpStore, container:
 def restricted(rows: DataFrame, names: DataFrame | None) -> DataFrame:
     """The rows whose ``file_path`` is in ``names``; all of them without ``names``.
 
-    The names are measured, and broadcast if they are few. Otherwise the rows are shuffled, so cut
-    them down to what is needed of a file first.
+    The names are measured, and broadcast if they are few. Otherwise the named rows are shuffled, so
+    cut them down to what is needed of a file first.
     """
     if names is None:
         return rows
     names = names.select("file_path")
-    return lookup_join(rows, names, ["file_path"], "left_semi", sample=names.limit(0))
+    return sparse_lookup_join(rows, names, ["file_path"], "left_semi", sample=names.limit(0))
 
 
 def files_named(source: FileSource, names: DataFrame, subfolder: Column | None = None) -> DataFrame:

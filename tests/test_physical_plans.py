@@ -9,8 +9,9 @@ from eventferry.functions.files import is_exportable
 from eventferry.jobs.archive import Archive
 from eventferry.jobs.ingest import device_rows
 from eventferry.operators.decode import decode
-from eventferry.operators.joins import lookup_join
+from eventferry.operators.joins import lookup_join, sparse_lookup_join
 from eventferry.operators.parallelism import fan_out
+from eventferry.operators.sieve import Sieve, bit_per_quarter
 from eventferry.plans import archive, export, ingest, landing
 from eventferry.reports import delivery, topic
 from eventferry.schemas import END_OFFSET, POSITION
@@ -18,7 +19,7 @@ from eventferry.sources.dataset import Dataset
 from eventferry.sources.files import read_folder
 from eventferry.sources.offsets import records_from
 from tests.samples import record, write_dataset
-from tests.support import column, settings, tuples
+from tests.support import bag, column, settings, tuples
 
 
 @pytest.fixture
@@ -154,6 +155,22 @@ def test_a_lookup_too_large_to_broadcast_splits_the_hot_key(
     assert largest_task_share(joined) < 0.3
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_a_sparse_lookup_too_large_to_broadcast_equals_the_plain_join(spark, monkeypatch, how):
+    monkeypatch.setattr("eventferry.operators.joins.MAX_BROADCAST_BYTES", 0)
+    rows = spark.range(5000).selectExpr("id AS number", "nullif(int(id DIV 2), 7) AS key")
+    names = spark.range(0, 3000, 10).selectExpr("id AS key", "string(id) AS name")
+    assert bag(sparse_lookup_join(rows, names, ["key"], how)) == bag(rows.join(names, "key", how))
+
+
+def test_a_sieve_passes_its_entries_and_few_other_rows(spark):
+    word, bits = F.xxhash64("id"), bit_per_quarter(F.hash("id"))
+    sieve = Sieve.of(spark.range(1000).select(word.alias("word"), bits.alias("bits")))
+    absent, possible = sieve.split(spark.range(50_000), word, bits)
+    assert column(possible, "id")[:1000] == list(range(1000))
+    assert 50_000 - absent.count() == possible.count() < 1100
+
+
 @pytest.mark.parametrize(("row_group_bytes", "is_shared"), [(1 << 30, True), (16 << 10, False)])
 def test_a_table_is_shuffled_for_parsing_only_if_its_row_groups_are_too_few(
     spark, tmp_path, monkeypatch, row_group_bytes, is_shared
