@@ -16,17 +16,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventferry.llm.batches import ID, named, packed, unpacked
+from eventferry.operators.decode import computed_once
 from eventferry.operators.joins import lookup_join
+from eventferry.operators.sieve import QUARTERS, Sieve, bit_per_quarter
 from eventferry.sources.folders import materialize
 
-# The filter has a 64-bit word per row. A hash picks one and sets a bit in each quarter of it.
-_QUARTERS = range(4)
-
-PAGE_WORDS = 64
-# 64 MiB, which tells some fifty million repeated texts from the rest with 2% false alarms. With
-# more of them, more unique rows take the shuffle too; the result stays the same.
-MAX_PAGES = 1 << 17
-
 # Every run of white space except a lone space, which needs no replacing.
 _SPACING = r"[\x09-\x0D][\x20\x09-\x0D]*|\x20[\x20\x09-\x0D]+"
 
@@ -36,13 +30,13 @@ def text_digest(text: Column) -> Column:
     return F.sha2(F.regexp_replace(text, _SPACING, " "), 256)
 
 
-def _word(word_count: int) -> Column:
-    return F.conv(F.substring("text_sha256", 1, 15), 16, 10).cast("bigint") % word_count
+def _digits(start: int, count: int) -> Column:
+    return F.conv(F.substring("text_sha256", start, count), 16, 10).cast("bigint")
 
 
-def _mask() -> Column:
-    digits = (f"int(conv(substr(text_sha256, {16 + n}, 1), 16, 10))" for n in _QUARTERS)
-    return F.expr(" | ".join(f"shiftleft(1L, {16 * n} + {bit})" for n, bit in enumerate(digits)))
+def _entry(word_count: int) -> tuple[Column, Column]:
+    """A hash picks one 64-bit word of the filter and a bit in each quarter of it."""
+    return _digits(1, 15) % word_count, bit_per_quarter(_digits(16, 4))
 
 
 def _repeated_bits(quarter: int) -> Column:
@@ -59,52 +53,28 @@ def _repeated_bits(quarter: int) -> Column:
 
 @dataclass(frozen=True)
 class RepeatFilter:
-    """The bits of a Bloom filter that several rows set, folded into at most ``MAX_PAGES`` pages."""
+    """The bits that several rows set in a Bloom filter with as many words as rows."""
 
-    pages: DataFrame
-    page_count: int
+    repeats: Sieve
     word_count: int
 
     @classmethod
     def build(cls, digests: DataFrame) -> Self:
         """The first pass, over a stored table of ``text_sha256``."""
         word_count = max(digests.count(), 1)
-        marks = digests.select(_word(word_count).alias("word"), _mask().alias("mask"))
+        marks = digests.select(*_entry(word_count)).toDF("word", "mask")
         words = marks.groupBy("word").agg(
             F.bit_or("mask").alias("seen"),
             F.bit_xor("mask").alias("odd"),
             F.count("*").alias("hashes"),
         )
-        repeats = words.select("word", sum(map(_repeated_bits, _QUARTERS)).alias("bits"))
-        repeats = materialize(repeats.where(F.bit_count("bits") >= len(_QUARTERS)), "repeats")
-        page_count = min(repeats.count() // PAGE_WORDS + 1, MAX_PAGES)
-        return cls(_paged(repeats, page_count), page_count, word_count)
+        repeats = words.select("word", sum(map(_repeated_bits, QUARTERS)).alias("bits"))
+        repeats = materialize(repeats.where(F.bit_count("bits") >= len(QUARTERS)), "repeats")
+        return cls(Sieve.of(repeats), word_count)
 
     def split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
         """The second pass: the rows that are certainly unique, and those that may be repeated."""
-        page, slot = _address(_word(self.word_count), self.page_count)
-        probed = rows.join(F.broadcast(self.pages), page == F.col("page"), "left")
-        suspect = F.get("words", slot).bitwiseAND(_mask()).eqNullSafe(_mask())
-        unique, suspects = probed.where(~suspect), probed.where(suspect)
-        return unique.select(*rows.columns), suspects.select(*rows.columns)
-
-
-def _address(word: Column, page_count: int) -> tuple[Column, Column]:
-    return F.floor(word / PAGE_WORDS) % page_count, (word % PAGE_WORDS).cast("int")
-
-
-def _paged(repeats: DataFrame, page_count: int) -> DataFrame:
-    """Dense arrays of words, which take a fifth of the memory that a row per word would."""
-    page, slot = _address(F.col("word"), page_count)
-    folded = repeats.groupBy(page.alias("page"), slot.alias("slot")).agg(
-        F.bit_or("bits").alias("bits")
-    )
-    filled = folded.groupBy("page").agg(
-        F.map_from_entries(F.collect_list(F.struct("slot", "bits"))).alias("filled")
-    )
-    slots = F.sequence(F.lit(0), F.lit(PAGE_WORDS - 1))
-    words = F.transform(slots, lambda slot: F.zeroifnull(F.try_element_at("filled", slot)))
-    return filled.select("page", words.alias("words"))
+        return self.repeats.split(rows, *_entry(self.word_count))
 
 
 def mark_copies(
@@ -143,4 +113,4 @@ def drop_copies(docs: DataFrame, *, id_column: str = "doc_id", text: str = "text
 
 
 def _digested(rows: DataFrame) -> DataFrame:
-    return rows.select("row", "id", text_digest(F.col("text")).alias("text_sha256"))
+    return rows.select("row", "id", computed_once(text_digest(F.col("text"))).alias("text_sha256"))

@@ -9,7 +9,7 @@ corpus the upper bitmaps would be full and prune nothing, so the join grows a fo
 2. These trees are traversed with bitmaps alone. The pairs that survive tie the sets into
    neighbourhoods, and most sets are in none.
 3. Only the sets in a neighbourhood are fetched. One finer tree per neighbourhood is traversed, and
-   the surviving pairs are checked exactly, each once.
+   the surviving pairs are checked exactly.
 
 Tasks emit a spanning forest and counts, never the pairs. No bucket is capped and no link is lost.
 Shingles are compared by their length and a 57-bit hash.
@@ -26,20 +26,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventferry.llm import arrays, shingles
-from eventferry.llm.batches import (
-    Batches,
-    map_batches,
-    map_texts,
-    named,
-    packed,
-    slices,
-    unpacked,
-)
+from eventferry.llm.batches import Batches, map_batches, map_texts, named, packed, slices, unpacked
 from eventferry.llm.shingles import ShingleSets
 from eventferry.llm.signature_trees import Forest, common_bits, reaches, unite
 from eventferry.llm.tree_cells import CELL, connect, run_bounds, traverse_all, trees_of
 from eventferry.operators.components import connected_components
-from eventferry.operators.joins import lookup_join
+from eventferry.operators.joins import lookup_join, sparse_lookup_join
 from eventferry.sources.folders import materialize
 
 # About the most that one part of a tree holds.
@@ -82,16 +74,7 @@ class JaccardJoin:
         """
         ids = named(self.id_column).cast("bigint")
         texts = packed(docs, self.text, [self.id_column], set_id=ids)
-        described = materialize(self._describe(texts), "sets")
-        linkable = described.where("size > 0 AND set_id IS NOT NULL")
-        equals = linkable.groupBy("digest").agg(
-            F.min("set_id").alias("first_id"), F.count("*").alias("copies")
-        )
-        equals = materialize(equals.where("copies > 1"), "equals")
-        digest = F.when(F.col("set_id").isNotNull(), F.col("digest"))
-        rows = lookup_join(described.withColumn("digest", digest), equals, ["digest"], "left")
-        rows = rows.withColumn("first_id", F.coalesce("first_id", "set_id")).fillna({"copies": 1})
-
+        rows = _with_first_ids(materialize(self._describe(texts), "described"))
         sets = rows.where("size > 0 AND set_id = first_id")
         links = self._links(self._fetch(self._neighbourhoods(sets), sets, texts), count_links)
         members = rows.select("row", "size", "copies", F.col("first_id").alias("set_id"))
@@ -110,7 +93,7 @@ class JaccardJoin:
         slim = docs.select(ids, named(self.text).alias("text"))
         found = JaccardJoin(self.shingle_words, self.similarity, "id").components(slim)
         dropped = materialize(found.where("id != component_id").select("id"), "dropped")
-        return unpacked(lookup_join(rows, dropped, ["id"], "left_anti"))
+        return unpacked(sparse_lookup_join(rows, dropped, ["id"], "left_anti"))
 
     def _frequencies(self, texts: DataFrame) -> np.ndarray:
         """Per slot, the magnitude of how often its tokens recur among texts that are read together.
@@ -156,13 +139,13 @@ class JaccardJoin:
         # Near copies share most of their roots, and one tree over the same sets is enough.
         distinct = trees.where("sets > 1").groupBy("sets", "roll").agg(F.min("root").alias("root"))
         distinct = materialize(distinct.drop("roll"), "trees")
-        hung = sets.select("set_id", "size", "bitmap", F.explode("roots").alias("root"))
+        shared = sparse_lookup_join(hung, distinct, ["root"])
         # A pair meets in the band of its smaller set.
         smallest_partner = F.floor(F.col("size") * float(self._threshold))
         bands = F.sequence(_band(smallest_partner), _band(F.col("size")))
         share = F.greatest(F.lit(1 / PART_SETS), F.pow(2, F.col("band") + 1) / PART_BITMAP_BITS)
         members = (
-            lookup_join(hung, distinct, ["root"])
+            shared.join(sets.select("set_id", "size", "bitmap"), "set_id")
             .withColumn("band", F.explode(bands))
             .withColumn("parts", F.ceil(F.col("sets") * F.least(share, F.lit(1))))
         )
@@ -197,7 +180,7 @@ class JaccardJoin:
             return {"size": found.sizes, "tokens": arrays.binaries(found.tokens, found.bounds)}
 
         wanted = lookup_join(near.drop("size"), parts, ["root"])
-        fetched = lookup_join(texts.drop("row"), wanted, ["set_id"])
+        fetched = sparse_lookup_join(texts.drop("row"), wanted, ["set_id"])
         members = map_texts(fetched, tokenize, "size bigint, tokens binary")
         return materialize(members.withColumn("band", F.lit(0)), "members")
 
@@ -238,5 +221,18 @@ class JaccardJoin:
         return pa.record_batch({"a": ids[leaders], "b": ids, "links": links}).filter(links > 0)
 
 
+def _with_first_ids(described: DataFrame) -> DataFrame:
+    """Add the number of ``copies`` of each row's set, and the ``first_id`` that stands for them."""
+    linkable = (F.col("size") > 0) & F.col("set_id").isNotNull()
+    keyed = described.withColumn("digest", F.when(linkable, F.col("digest")))
+    equals = keyed.groupBy("digest").agg(
+        F.min("set_id").alias("first_id"), F.count("*").alias("copies")
+    )
+    equals = materialize(equals.where("copies > 1"), "equals")
+    rows = sparse_lookup_join(keyed, equals, ["digest"], "left").drop("digest")
+    firsts = {"first_id": F.coalesce("first_id", "set_id"), "copies": F.nvl("copies", F.lit(1))}
+    return materialize(rows.withColumns(firsts), "sets")
+
+
 def _band(size: Column) -> Column:
     return F.greatest(F.length(F.bin(F.greatest(size - 1, F.lit(0)))), F.lit(shingles.LOWEST_BAND))

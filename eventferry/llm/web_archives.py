@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from eventferry.llm.batches import named
 from eventferry.llm.shipping import ship_package
 from eventferry.llm.warc_source import SCHEMA, WarcDataSource
-from eventferry.operators.joins import lookup_join
+from eventferry.operators.joins import lookup_join, sparse_lookup_join
 from eventferry.operators.parallelism import spread
 from eventferry.sources import folders
 
@@ -58,7 +58,7 @@ def write_pages(
     Of the pages with one payload of at least ``min_revisit_bytes``, the one with the largest id is
     a response and the others are revisits of it. Rows that tie for that id are all responses, like
     the pages with shorter payloads. Null html is an empty payload, a null url ``about:blank``, and
-    a null id loses to any other. Only digests are shuffled, unless very many are repeated.
+    a null id loses to any other. Digests are shuffled, and at most the repeated payloads.
     """
     spark = pages.sparkSession
     payload = F.coalesce(named(html).cast("binary"), F.lit(b""))
@@ -75,7 +75,7 @@ def write_pages(
     original = F.col("original")
     revisits = original.isNotNull() & ~original.eqNullSafe(F.col("page_id"))
     moment = (captured_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
-    records = lookup_join(rows, originals, ["digest"], "left").select(
+    records = sparse_lookup_join(rows, originals, ["digest"], "left").select(
         F.when(revisits, "revisit").otherwise("response").alias("record_type"),
         _record_id(F.col("page_id"), moment).alias("record_id"),
         F.lit(moment).alias("date"),

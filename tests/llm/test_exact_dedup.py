@@ -46,7 +46,7 @@ def test_an_output_replaces_a_kept_column_of_its_name(spark):
 def test_the_filter_misses_no_repeat_and_lets_most_other_rows_pass(
     spark, monkeypatch, max_pages, most_suspects
 ):
-    monkeypatch.setattr("eventferry.llm.exact_dedup.MAX_PAGES", max_pages)
+    monkeypatch.setattr("eventferry.operators.sieve.MAX_PAGES", max_pages)
     # Below 3,000: 500 texts twice, 300 three times and one 1,100 times.
     text = """CASE WHEN id < 1000 THEN id DIV 2 WHEN id < 1900 THEN 1000 + id % 300
         WHEN id < 3000 THEN -1 ELSE id END"""

@@ -85,10 +85,12 @@ def test_each_stage_deals_with_what_was_planted_for_it(spark, corpus):
     }
     docs = corpus.table("documents").where("doc_id < 50")
     rows = [(key, text, "en", "planted", len(text)) for key, text in planted.items()]
-    docs, left = docs.union(spark.createDataFrame(rows, docs.schema)), []
+    extras = ["map('a', 1) AS row", "NULL AS features", "array(struct(now() AS `a.b`)) AS score"]
+    docs = docs.union(spark.createDataFrame(rows, docs.schema)).selectExpr("*", *extras)
+    columns, left = docs.dtypes, []
     for _, stage in corpus_pipeline.STAGES[:-1]:
         docs = materialize(stage(spark, docs, corpus.folder), "stage")
-        assert docs.dtypes == corpus.table("documents").dtypes
+        assert docs.dtypes == columns
         left.append(column(docs.where("doc_id < 0"), "doc_id"))
     assert left == [[-5, -3, -2, -1], [-5, -2, -1], [-5, -1], [-5, -1]]
     texts = sorted(tuples(docs.where("doc_id < 0").select("doc_id", "text", "n_chars")))
