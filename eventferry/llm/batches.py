@@ -20,6 +20,8 @@ Batches = Iterable[pa.RecordBatch]
 ID = ("doc_id",)
 # Array code needs some tens of bytes per byte of text, so this bounds a Python worker's memory.
 SLICE_BYTES = 2 << 20
+# The JVM and the worker each hold several copies of a batch, which by default has up to 64 MiB.
+BATCH_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 << 20
 
 
 def named(name: str) -> Column:
@@ -51,16 +53,19 @@ def unpacked(rows: DataFrame, *outputs: Column | str) -> DataFrame:
 def map_batches(
     rows: DataFrame, work: Callable[[Batches], Batches], schema: StructType | str
 ) -> DataFrame:
-    """``mapInArrow`` for code of this package."""
-    ship_package(rows.sparkSession)
+    """``mapInArrow`` for code of this package. Sets the batch size unless the session has."""
+    spark = rows.sparkSession
+    ship_package(spark)
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, BATCH_BYTES)
     return rows.mapInArrow(work, schema)
 
 
 def slices(batches: Batches, size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """Runs of rows with about ``size`` bytes of ``text``. A longer text stays whole."""
     for batch in batches:
-        ends = np.cumsum(pc.binary_length(batch["text"]).to_numpy(), dtype=np.int64)
-        starts = np.flatnonzero(np.diff(ends // size, prepend=-1))
+        lengths = pc.binary_length(batch["text"]).to_numpy()
+        starts = np.flatnonzero(np.diff((np.cumsum(lengths) - lengths) // size, prepend=-1))
         yield from (batch[start:end] for start, end in pairwise([*starts, batch.num_rows]))
 
 

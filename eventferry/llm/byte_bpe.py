@@ -19,13 +19,12 @@ from pyspark.sql import functions as F
 from tokenizers import Regex, Tokenizer, models, pre_tokenizers
 
 from eventferry.llm import arrays
-from eventferry.llm.batches import ID, map_texts, named, packed, unpacked
+from eventferry.llm.batches import BATCH_BYTES, ID, map_texts, named, packed, unpacked
 from eventferry.llm.token_ids import WordwiseEncoder, id_values
 
 # Merges never cross the matches of this pattern: contractions, letters, digits, the rest, spaces.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-_SLICE_BYTES = 4 << 20
 _CONTINUATION_BYTES = bytes(range(0x80, 0xC0))
 
 
@@ -128,7 +127,7 @@ def encode_texts(
         }
 
     outputs += ", decoded binary" if round_trip else ""
-    encoded = map_texts(packed(docs, text, keep), encode, outputs, _SLICE_BYTES)
+    encoded = map_texts(packed(docs, text, keep), encode, outputs, BATCH_BYTES)
     return unpacked(encoded, *encoded.drop("row").columns)
 
 

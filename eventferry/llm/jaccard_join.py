@@ -26,7 +26,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventferry.llm import arrays, shingles
-from eventferry.llm.batches import Batches, map_batches, map_texts, named, packed, slices, unpacked
+from eventferry.llm.batches import (
+    BATCH_BYTES,
+    Batches,
+    map_batches,
+    map_texts,
+    named,
+    packed,
+    slices,
+    unpacked,
+)
 from eventferry.llm.shingles import ShingleSets
 from eventferry.llm.signature_trees import Forest, common_bits, reaches, unite
 from eventferry.llm.tree_cells import CELL, connect, run_bounds, traverse_all, trees_of
@@ -40,7 +49,6 @@ PART_TOKENS = 1 << 19
 PART_BITMAP_BITS = 1 << 25
 
 _FINE_BITS_PER_TOKEN = 8
-_COUNTING_SLICE_BYTES = 8 << 20
 
 
 @dataclass(frozen=True)
@@ -102,7 +110,7 @@ class JaccardJoin:
         """
 
         def count(batches: Batches) -> Batches:
-            for batch in slices(batches, _COUNTING_SLICE_BYTES):
+            for batch in slices(batches, BATCH_BYTES):
                 sets = ShingleSets.of(batch["text"].cast(pa.string()), self.shingle_words)
                 tokens, holders = sets.shared_tokens()
                 yield pa.record_batch({"slot": shingles.slots(tokens), "holders": holders})
