@@ -15,7 +15,7 @@ from typing import Self
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventferry.llm.batches import ID, named, packed, unpacked
+from eventferry.llm.batches import named, packed, unpacked
 from eventferry.operators.decode import computed_once
 from eventferry.operators.joins import lookup_join
 from eventferry.operators.sieve import QUARTERS, Sieve, bit_per_quarter
@@ -78,7 +78,7 @@ class RepeatFilter:
 
 
 def mark_copies(
-    docs: DataFrame, *, id_column: str = "doc_id", text: str = "text", keep: Sequence[str] = ID
+    docs: DataFrame, *, id_column: str = "doc_id", text: str = "text", keep: Sequence[str] = ()
 ) -> DataFrame:
     """Give every row ``keep_id``, ``group_size``, ``kept`` and ``text_sha256``.
 
@@ -86,7 +86,7 @@ def mark_copies(
     tells whether the row has that id; a repeated row is thus marked alike each time. A null id
     loses to any other. Texts are hashed once and never shuffled.
     """
-    rows = packed(docs, text, keep, id=named(id_column))
+    rows = packed(docs, text, keep or [id_column], id=named(id_column))
     digests = materialize(_digested(rows), "digests")
     unique, suspects = RepeatFilter.build(digests).split(digests)
     groups = suspects.groupBy("text_sha256").agg(

@@ -82,8 +82,8 @@ class JaccardJoin:
         """
         ids = named(self.id_column).cast("bigint")
         texts = packed(docs, self.text, [self.id_column], set_id=ids)
-        rows = _with_first_ids(materialize(self._describe(texts), "described"))
-        sets = rows.where("size > 0 AND set_id = first_id")
+        rows = _with_first_ids(self._describe(texts))
+        sets = rows.where("stands_for_set")
         links = self._links(self._fetch(self._neighbourhoods(sets), sets, texts), count_links)
         members = rows.select("row", "size", "copies", F.col("first_id").alias("set_id"))
         n_links = F.col("copies") - 1 + F.zeroifnull("links")
@@ -188,7 +188,7 @@ class JaccardJoin:
             return {"size": found.sizes, "tokens": arrays.binaries(found.tokens, found.bounds)}
 
         wanted = lookup_join(near.drop("size"), parts, ["root"])
-        fetched = sparse_lookup_join(texts.drop("row"), wanted, ["set_id"])
+        fetched = sparse_lookup_join(texts.drop("row"), wanted, ["set_id"]).distinct()
         members = map_texts(fetched, tokenize, "size bigint, tokens binary")
         return materialize(members.withColumn("band", F.lit(0)), "members")
 
@@ -230,16 +230,22 @@ class JaccardJoin:
 
 
 def _with_first_ids(described: DataFrame) -> DataFrame:
-    """Add the number of ``copies`` of each row's set, and the ``first_id`` that stands for them."""
+    """Add the ``copies`` of each row's set, their ``first_id``, and which ``stands_for_set``."""
     linkable = (F.col("size") > 0) & F.col("set_id").isNotNull()
-    keyed = described.withColumn("digest", F.when(linkable, F.col("digest")))
+    keys = {"digest": F.when(linkable, F.col("digest")), "key": F.monotonically_increasing_id()}
+    keyed = materialize(described.withColumns(keys), "described")
     equals = keyed.groupBy("digest").agg(
-        F.min("set_id").alias("first_id"), F.count("*").alias("copies")
+        F.min(F.struct("set_id", "key")).alias("first"), F.count("*").alias("copies")
     )
     equals = materialize(equals.where("copies > 1"), "equals")
-    rows = sparse_lookup_join(keyed, equals, ["digest"], "left").drop("digest")
-    firsts = {"first_id": F.coalesce("first_id", "set_id"), "copies": F.nvl("copies", F.lit(1))}
-    return materialize(rows.withColumns(firsts), "sets")
+    rows = sparse_lookup_join(keyed, equals, ["digest"], "left").withColumns(
+        {
+            "first_id": F.coalesce("first.set_id", "set_id"),
+            "copies": F.coalesce("copies", F.lit(1)),
+            "stands_for_set": linkable & (F.col("key") == F.coalesce("first.key", "key")),
+        }
+    )
+    return materialize(rows.drop("digest", "key", "first"), "sets")
 
 
 def _band(size: Column) -> Column:

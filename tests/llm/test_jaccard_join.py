@@ -73,7 +73,7 @@ def test_a_tie_with_the_threshold_links_and_whole_long_texts_count(spark):
     opening = " ".join(map(str, range(300_000)))
     rows = [(3, letters), (2, letters[:-2].upper()), (2, letters[:-2].upper()), (1, letters[:-6])]
     rows += [(None, letters), (4, None), (5, ""), (6, opening), (7, f"{opening} {prose(rng, 9)}")]
-    rows += [(8, " ".join(map(str, range(340_000))))]
+    rows += [(8, " ".join(map(str, range(340_000)))), *[(3, letters)] * 50_000]
     docs, join = rows_of(spark, rows), JaccardJoin(shingle_words=1, similarity=0.9)
     left = join.drop_near_copies(docs)
     assert left.dtypes == docs.dtypes and bag(left) <= bag(docs)
