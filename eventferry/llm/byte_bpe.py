@@ -7,7 +7,6 @@ maps them back. A token may hold only part of a character; offsets and decoded t
 import base64
 import codecs
 from collections.abc import Sequence
-from functools import lru_cache
 from itertools import count
 from pathlib import Path
 
@@ -20,6 +19,7 @@ from tokenizers import Regex, Tokenizer, models, pre_tokenizers
 
 from eventferry.llm import arrays
 from eventferry.llm.batches import BATCH_BYTES, ID, map_texts, named, packed, unpacked
+from eventferry.llm.shipping import per_worker
 from eventferry.llm.token_ids import WordwiseEncoder, id_values
 
 # Merges never cross the matches of this pattern: contractions, letters, digits, the rest, spaces.
@@ -89,12 +89,6 @@ class ByteCodec:
         return tuple(arrays.lists(side.astype(np.int32), bounds) for side in (starts, ends))
 
 
-@lru_cache(maxsize=1)
-def _codec(rank_file: bytes, pattern: str) -> ByteCodec:
-    """One codec per Python worker, so that its memory of words outlasts a task."""
-    return ByteCodec(rank_file, pattern)
-
-
 def encode_texts(
     docs: DataFrame,
     ranks_path: str,
@@ -111,11 +105,11 @@ def encode_texts(
     text, and a null or empty text has no ids. With ``round_trip``, the same task decodes the ids
     again into the bytes ``decoded``. Nothing is shuffled.
     """
-    rank_file = Path(ranks_path).read_bytes()
+    shared_codec = per_worker(docs.sparkSession, ByteCodec, Path(ranks_path).read_bytes(), pattern)
     outputs = "ids binary, n_tokens bigint, starts array<int>, ends array<int>"
 
     def encode(texts: pa.Array) -> dict:
-        codec = _codec(rank_file, pattern)
+        codec = shared_codec()
         ids = codec.encode(texts)
         starts, ends = codec.offsets(ids)
         return {
@@ -140,10 +134,10 @@ def decode_ids(
     bytes, so one row's tail and the next row's head make the character whole. Null ids count as
     none. An id outside the vocabulary, like any other broken sequence, reads as U+FFFD.
     """
-    rank_file = Path(ranks_path).read_bytes()
+    shared_codec = per_worker(rows.sparkSession, ByteCodec, Path(ranks_path).read_bytes())
 
     def decode(packed_ids: pa.Array) -> dict:
-        decoded = _codec(rank_file, SPLIT_PATTERN).decode(packed_ids)
+        decoded = shared_codec().decode(packed_ids)
         heads, texts, tails = zip(*map(_whole_characters, decoded.to_pylist()))
         return {"decoded": decoded, "head": heads, "text": texts, "tail": tails}
 

@@ -7,7 +7,6 @@ the corpus. The n-th piece in order of length then takes the n-th slot in order
 
 from collections import Counter, defaultdict
 from collections.abc import Mapping, Sequence
-from functools import lru_cache
 from pathlib import Path
 
 import numpy as np
@@ -19,6 +18,7 @@ from tokenizers import Tokenizer
 
 from eventferry.llm import arrays
 from eventferry.llm.batches import BATCH_BYTES, ID, map_texts, named, packed, unpacked
+from eventferry.llm.shipping import per_worker
 from eventferry.llm.token_ids import ID_TYPE, WordwiseEncoder, id_values
 from eventferry.operators.ordering import with_sequence
 from eventferry.sources.folders import materialize
@@ -31,9 +31,7 @@ Pattern = tuple[tuple[int, int], ...]
 _SLOT_COLUMNS = ("length", "repeats", "first_offset", "first_sequence", "first_rank", "end_rank")
 
 
-@lru_cache(maxsize=1)
 def _encoder(definition: bytes) -> WordwiseEncoder:
-    """One encoder per Python worker, so that its memory of words outlasts a task."""
     tokenizer = Tokenizer.from_buffer(definition)
     tokenizer.encode_special_tokens = True
     return WordwiseEncoder(tokenizer)
@@ -54,11 +52,11 @@ def cut_pieces(
     A null or empty text gives one piece, of ``end_id`` alone. Special tokens' names are ordinary
     text. The tokenizer must split at the ends of words (see ``WordwiseEncoder``).
     """
-    definition = Path(tokenizer_path).read_bytes()
+    encoder = per_worker(docs.sparkSession, _encoder, Path(tokenizer_path).read_bytes())
     end = np.array(end_id, ID_TYPE).tobytes()
 
     def cut(texts: pa.Array) -> dict:
-        ended = pc.binary_join_element_wise(_encoder(definition).encode(texts), end, b"")
+        ended = pc.binary_join_element_wise(encoder().encode(texts), end, b"")
         ids, bounds = id_values(ended)
         piece_bounds = arrays.bounds_of(-(-np.diff(bounds) // sequence_length))
         starts = bounds[arrays.owners(piece_bounds)] + arrays.places(piece_bounds) * sequence_length

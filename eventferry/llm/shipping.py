@@ -1,7 +1,8 @@
-"""Make this package importable on executors where it is not installed."""
+"""Get code and costly objects to the Python workers."""
 
 import io
 import zipfile
+from collections.abc import Callable
 from contextvars import Context
 from pathlib import Path
 from threading import Lock
@@ -32,3 +33,21 @@ def ship_package(spark: SparkSession) -> None:
         folders.write_bytes(spark, path, content.getvalue())
         context.addPyFile(path)
         _applications_served.add(context.applicationId)
+
+
+def per_worker[T](
+    spark: SparkSession, build: Callable[..., T], *arguments: object
+) -> Callable[[], T]:
+    """A function for tasks to call, which gives ``build(*arguments)``, built once in each worker.
+
+    A worker keeps a broadcast value from task to task, and lets go of it when it turns to another
+    job. So the object outlasts a task without staying in memory for good.
+    """
+    shared = spark.sparkContext.broadcast({"arguments": arguments})
+
+    def built() -> T:
+        if "built" not in shared.value:
+            shared.value["built"] = build(*shared.value["arguments"])
+        return shared.value["built"]
+
+    return built

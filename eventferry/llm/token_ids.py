@@ -8,6 +8,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -62,7 +63,7 @@ class WordwiseEncoder:
         # Spark runs one task per core already.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = tokenizer
-        self._words = self._ids = pa.array([], pa.binary())
+        self._memo = pa.table(dict.fromkeys(["word", "ids"], pa.array([], pa.binary())))
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """The packed ids of each text, without special tokens."""
@@ -73,18 +74,20 @@ class WordwiseEncoder:
         return arrays.binaries(ids, id_bounds[np.searchsorted(cuts, bounds)])
 
     def _ids_of(self, words: pa.Array) -> pa.Array:
-        # Frequent words were met first, so the newest are the ones to forget.
-        while self._words.nbytes + self._ids.nbytes > MEMO_BYTES:
-            size = len(self._words) * 3 // 4
-            self._words, self._ids = self._words[:size], self._ids[:size]
-        positions = arrays.positions_in(self._words, words)
-        unknown = positions < 0
-        new = words.filter(unknown)
-        positions[unknown] = len(self._words) + np.arange(len(new))
+        """Look distinct words up in the memo, which grows by chunks and is never copied whole."""
+        matches = pc.index_in(self._memo["word"], value_set=words)
+        known = matches.drop_null().to_numpy()
+        known_ids = self._memo["ids"].filter(matches.is_valid())
+        unknown = np.delete(np.arange(len(words)), known)
+        new = words.take(unknown)
         calls = (new[at : at + WORDS_PER_CALL] for at in range(0, len(new), WORDS_PER_CALL))
-        self._ids = pa.concat_arrays([self._ids, *map(self._tokenize, calls)])
-        self._words = pa.concat_arrays([self._words, new])
-        return self._ids.take(positions)
+        new_ids = pa.chunked_array(map(self._tokenize, calls), pa.binary()).combine_chunks()
+        # Frequent words were met first, so the newest are the ones to forget.
+        if self._memo.nbytes > MEMO_BYTES:
+            self._memo = self._memo[: len(self._memo) * 3 // 4]
+        self._memo = pa.concat_tables([self._memo, pa.table({"word": new, "ids": new_ids})])
+        ids = pa.concat_arrays([*known_ids.chunks, new_ids])
+        return ids.take(np.argsort(np.concatenate([known, unknown])))
 
     def _tokenize(self, words: pa.Array) -> pa.Array:
         spelled = words.cast(pa.string()).to_pylist()
