@@ -99,7 +99,7 @@ class CleanFeed:
         shipment = self._shipments.part_path(number)
         if number >= 0 and not folders.exists(self.spark, f"{shipment}/_sent"):
             files = with_content(compacted_files(self.spark, shipment))
-            name = F.regexp_replace("file_path", r"^file_date=(.+)/(.+)\.txt$", "$1-$2.json")
+            name = F.regexp_replace("file_path", r"^file_date=(.+)/(.+)\.txt$", "$1/$2.json")
             objects = files.withColumn("file_path", name)
             count = upload(objects, self.route.store, self.route.container)
             folders.write_note(self.spark, f"{shipment}/_sent", count)

@@ -5,7 +5,6 @@ Spark's own streaming checkpoints, ``staged`` relies on an atomic rename.
 """
 
 import json
-import re
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -67,9 +66,9 @@ def child_names(spark: SparkSession, path: str) -> list[str]:
 
 def has_child(spark: SparkSession, path: str, pattern: str) -> bool:
     """Whether a name in the folder matches a glob pattern."""
-    literal = re.sub(r"[][*?{}\\]", r"\\\g<0>", path)
-    file_system, location = _resolve(spark, f"{literal}/{pattern}")
-    return len(file_system.globStatus(location) or ()) > 0
+    file_system, location = _resolve(spark, path)
+    matching = getattr(spark._jvm, "org.apache.hadoop.fs.GlobFilter")(pattern)
+    return file_system.exists(location) and len(file_system.listStatus(location, matching)) > 0
 
 
 def move(spark: SparkSession, source: str, target: str) -> None:
