@@ -2,6 +2,7 @@
 
 import random
 from collections.abc import Iterable
+from functools import cache
 from pathlib import Path
 
 import pyarrow as pa
@@ -35,9 +36,14 @@ def prose(rng: random.Random, words: int) -> str:
     return "".join(word + rng.choice(endings) for word in spelled).strip(" ,.\n") + "."
 
 
+@cache
+def _long_text() -> str:
+    return prose(random.Random(0), 400_000)
+
+
 def odd_texts() -> list[str | None]:
     """Nulls, blanks, wide characters, and texts longer than a slice of a batch."""
-    return [*ODD_TEXTS, LONG_WORD, prose(random.Random(0), 400_000)]
+    return [*ODD_TEXTS, LONG_WORD, _long_text()]
 
 
 def documents(spark: SparkSession, texts: Iterable[str | None]) -> DataFrame:
