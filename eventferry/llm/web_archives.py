@@ -1,6 +1,7 @@
 """Store pages in WARC archives, each large payload once, and read them back."""
 
 from datetime import UTC, datetime
+from threading import Lock
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +17,8 @@ MIN_REVISIT_BYTES = 1000
 # The standard's name for a revisit whose payload equals that of the record it refers to.
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
+_one_registration_at_a_time = Lock()
+
 
 def register(spark: SparkSession) -> None:
     """Make ``format("warc")`` available in a session, with predicates pushed down."""
@@ -23,7 +26,8 @@ def register(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.python.filterPushdown.enabled", "true")
     # Spark looks formats up in the session that is active in the calling thread, if there is one.
     type(spark)._get_j_spark_session_class(spark._jvm).setActiveSession(spark._jsparkSession)
-    spark.dataSource.register(WarcDataSource)
+    with _one_registration_at_a_time:
+        spark.dataSource.register(WarcDataSource)
 
 
 def read_records(
