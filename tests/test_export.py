@@ -1,9 +1,11 @@
 """Exports and the flows that end in one, on files made up for the tests."""
 
 import gzip
+import hashlib
 import json
 from contextlib import contextmanager
 from dataclasses import replace
+from datetime import timedelta
 from pathlib import Path
 
 import pytest
@@ -12,6 +14,7 @@ from pyspark.errors import PythonException, StreamingQueryException
 from eventferry.jobs import export, flows
 from eventferry.jobs.clean_feed import CleanFeed
 from eventferry.jobs.ingest import start_ingest
+from eventferry.reports.store import freshness
 from eventferry.sources.commit_log import UnknownLayoutError, read_commit_log, stream_commit_log
 from eventferry.sources.dataset import Dataset
 from eventferry.sources.feeds import deliver
@@ -226,6 +229,20 @@ def test_a_clean_feed_whose_export_failed_delivers_each_event_once(
     assert [json.loads(line)["record_offset"] for line in stored_lines(route)] == [0, 1, 2]
 
 
+def test_stale_short_and_unverified_objects_do_not_count_as_exported(spark):
+    content, later = event_value("e", START), START + timedelta(seconds=1)
+    size, etag = len(content), hashlib.md5(content).hexdigest()
+    held = {"ok": (size, etag), "stale": (size, "0"), "short": (1, etag), "unknown": (size, None)}
+    files = table(spark, "landed_files", [landed_file(name, content) for name in held])
+    commits = table(spark, "sink_commits", [(name, 0, size, START) for name in held])
+    listed = [(name, "landing", *described, later) for name, described in held.items()]
+    report = freshness(files, commits, table(spark, "stored_objects", listed))
+    assert sorted(tuples(report.select("stage", "event_count", "p50_us"))) == [
+        ("exported", 1, 1_000_000),
+        ("landed", 4, 0),
+    ]
+
+
 def test_a_start_uploads_what_the_start_before_landed(spark, route):
     lines = arrive(spark, route, 1, 2)
     for expected in ([], lines):
