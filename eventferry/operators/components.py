@@ -8,17 +8,21 @@ from pyspark.sql import functions as F
 from eventferry.sources.folders import materialize
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, *, ordered_passes: int = 0) -> DataFrame:
     """Map every ``node`` of the edges ``(a, b)`` to a ``component``, named by one of its nodes.
 
     Each pass merges every node into its neighbour of least hash, which shrinks the graph by a
     constant factor whatever its diameter. All joins read stored tables, so lineage stays short
     and adaptive execution can split the edges of a hub.
+
+    The first ``ordered_passes`` merge into the least neighbour instead. That guarantees nothing,
+    but finishes at once where the edges already form stars around their least nodes.
     """
     edges = materialize(edges.select("a", "b"), "edges")
     merges = []
     for seed in count():
-        merges.append(materialize(_merge_targets(edges, seed), "merges"))
+        targets = _merge_targets(edges, seed if seed >= ordered_passes else None)
+        merges.append(materialize(targets, "merges"))
         edges = materialize(_contracted(edges, merges[-1]), "edges")
         if edges.isEmpty():
             break
@@ -31,9 +35,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return labels.withColumnRenamed("target", "component")
 
 
-def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
-    """Each node's ``target``: of itself and its neighbours, the one of least hash."""
-    ranked = [F.struct(F.xxhash64(end, F.lit(seed)), F.col(end).alias("node")) for end in "ab"]
+def _merge_targets(edges: DataFrame, seed: int | None) -> DataFrame:
+    """Each node's ``target``: of itself and its neighbours, the least, by hash if seeded."""
+    ranks = {end: F.lit(0) if seed is None else F.xxhash64(end, F.lit(seed)) for end in "ab"}
+    ranked = [F.struct(rank, F.col(end).alias("node")) for end, rank in ranks.items()]
     either_end = F.explode(F.array("a", "b")).alias("node")
     offers = edges.select(F.least(*ranked).alias("offer"), either_end)
     return offers.groupBy("node").agg(F.min("offer")["node"].alias("target"))
