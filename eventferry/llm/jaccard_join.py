@@ -38,8 +38,14 @@ from eventferry.llm.batches import (
 )
 from eventferry.llm.shingles import ShingleSets
 from eventferry.llm.signature_trees import Forest, common_bits, reaches, unite
-from eventferry.llm.tree_cells import CELL, connect, run_bounds, traverse_all, trees_of
-from eventferry.operators.components import connected_components
+from eventferry.llm.tree_cells import (
+    CELL,
+    components_of,
+    connect,
+    run_bounds,
+    traverse_all,
+    trees_of,
+)
 from eventferry.operators.joins import lookup_join, sparse_lookup_join
 from eventferry.sources.folders import materialize
 
@@ -198,7 +204,7 @@ class JaccardJoin:
         if count_links:
             checked = materialize(traverse_all(members, self._check_cells, schema), "links")
             counts = checked.groupBy(F.col("b").alias("node")).agg(F.sum("links").alias("links"))
-            labels = materialize(connected_components(checked).join(counts, "node"), "components")
+            labels = components_of(checked).join(counts, "node")
         else:
             labels = connect(members, self._check_cells, schema)
         firsts = labels.groupBy("component").agg(F.min("node").alias("component_id"))
@@ -210,7 +216,7 @@ class JaccardJoin:
         yield pa.concat_batches([self._check_cell(cells[start:end]) for start, end in bounds])
 
     def _check_cell(self, cell: pa.RecordBatch) -> pa.RecordBatch:
-        """Each linked set ``b``, the first set ``a`` of its group here, and its links here."""
+        """Each linked set ``b``, the least set ``a`` of its group here, and its links here."""
         data, bounds = arrays.raw_bytes(cell["tokens"].cast(pa.binary()))
         sets = ShingleSets(data.view(np.int64), bounds // 8)
         sizes, ids, copies = sets.sizes, cell["set_id"].to_numpy(), cell["copies"].to_numpy()
@@ -226,7 +232,9 @@ class JaccardJoin:
             unite(leaders, left, right)
             np.add.at(links, left, copies[right])
             np.add.at(links, right, copies[left])
-        return pa.record_batch({"a": ids[leaders], "b": ids, "links": links}).filter(links > 0)
+        least = ids.copy()
+        np.minimum.at(least, leaders, ids)
+        return pa.record_batch({"a": least[leaders], "b": ids, "links": links}).filter(links > 0)
 
 
 def _with_first_ids(described: DataFrame) -> DataFrame:

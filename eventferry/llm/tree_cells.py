@@ -44,7 +44,7 @@ def connect(members: DataFrame, work: Work, schema: str) -> DataFrame:
     own, parts = F.col("part"), F.col("parts")
     adjacent = F.sequence(F.greatest(own - 1, F.lit(0)), F.least(own + 1, parts - 1))
     edges = _traverse(members, _hashed(parts), adjacent, work, schema)
-    labels = materialize(connected_components(edges.select("a", "b").distinct()), "components")
+    labels = components_of(edges)
 
     crowded = members.where(parts > 1).join(labels.toDF("set_id", "component"), "set_id", "left")
     crowded = crowded.withColumn("component", F.coalesce("component", "set_id"))
@@ -65,7 +65,12 @@ def connect(members: DataFrame, work: Work, schema: str) -> DataFrame:
     part = F.when(is_stray, _hashed(stray_parts)).otherwise(stray_parts + _hashed(other_parts))
     partners = F.sequence(F.lit(0), stray_parts - 1 + F.when(is_stray, other_parts).otherwise(0))
     edges = _traverse(lookup_join(crowded, unsettled, TREE), part, partners, work, schema)
-    return materialize(connected_components(edges.select("a", "b").union(labels)), "components")
+    return components_of(edges.select("a", "b").union(labels))
+
+
+def components_of(edges: DataFrame) -> DataFrame:
+    """The stored components of the tasks' edges, which are stars around the least id of a cell."""
+    return materialize(connected_components(edges, ordered_passes=3), "components")
 
 
 def _hashed(parts: Column) -> Column:
