@@ -11,14 +11,13 @@ def labelled_texts(
 ) -> DataFrame:
     """``text``, ``label`` (0 or 1) and ``draw``, a hash of the id, for the ids of least draw.
 
-    Labels other than 0 and 1 are left out, and an id labelled both ways counts as 1. An id gives
-    one row however often it occurs. The ``max_rows`` chosen ids are broadcast, so that only their
-    texts are shuffled.
+    Labels other than 0 and 1 are left out, and an id labelled both ways counts as 1. Only the
+    ``max_rows`` chosen ids are broadcast, so no text is shuffled to meet its label. A repeated
+    row of ``docs`` is in the sample as often as it occurs.
     """
     given = labels.select(named(id_column).alias("id"), named(label).cast("double").alias("label"))
     usable = given.where("id IS NOT NULL AND label IN (0, 1)")
     drawn = usable.groupBy("id").agg(F.max("label").alias("label"), F.xxhash64("id").alias("draw"))
     chosen = drawn.orderBy("draw").limit(max_rows)
     rows = packed(docs, text, [id_column], id=named(id_column))
-    matches = rows.join(F.broadcast(chosen), "id").groupBy("label", "draw")
-    return matches.agg(F.max("text").alias("text"))
+    return rows.join(F.broadcast(chosen), "id").select("text", "label", "draw")
