@@ -40,7 +40,7 @@ def fit_line_model(
     Notices and duplicate lines count as boilerplate. So do the lines of a bad document, except
     those that a first model, of single lines, cannot tell from the lines of good ones. Documents
     are cut into chains of ``CHAIN_LINES`` lines, of which at most ``max_training_chains`` are drawn
-    by hash. Without labels, the model takes every line for content.
+    by hash. A repeated row counts once. Without labels, the model takes every line for content.
     Lines that were labelled by hand can go straight to ``ChainModel.fit``.
     """
 
@@ -57,7 +57,8 @@ def fit_line_model(
     chains = map_texts(sample, cut, "chains array<array<double>>").select(
         "label", "draw", F.posexplode("chains").alias("number", "chain")
     )
-    table = chains.orderBy(F.xxhash64("draw", "number")).limit(max_training_chains).toArrow()
+    shuffled = chains.distinct().orderBy(F.xxhash64("draw", "number"))
+    table = shuffled.limit(max_training_chains).toArrow()
     drawn = table["chain"].combine_chunks()
     sizes = drawn.value_lengths().to_numpy() // len(FEATURES)
     features = drawn.flatten().to_numpy().reshape(-1, len(FEATURES))

@@ -60,8 +60,8 @@ class ToxicityModel:
     ) -> Self:
         """Fit on at most ``max_training_rows`` labelled documents, drawn by a hash of their ids.
 
-        Null labels are left out. If all labels are alike, every text scores that label, and 0 if
-        there are none.
+        Null labels are left out, and of the rows that share an id one counts. If all labels are
+        alike, every text scores that label, and 0 if there are none.
         """
         sample = labelled_texts(
             docs, labels, label, max_training_rows, id_column=id_column, text=text
@@ -141,16 +141,23 @@ def _with_features(rows: DataFrame, lexicon: Mapping[str, float]) -> DataFrame:
 
 
 def _one_per_family(sample: DataFrame) -> DataFrame:
-    """Leave out most copies and near copies, which would vouch for every word of their original."""
+    """Leave out most copies and near copies, which would vouch for every word of their original.
+
+    An id keeps one row at most, which bounds the broadcast. Only keys are shuffled, not texts.
+    """
 
     def least_window(texts: pa.Array) -> dict:
         words = Words.of(texts)
         least = arrays.reduce_rows(np.minimum, words.window_hashes(_FAMILY_WINDOW), words.bounds)
         return {"text": texts, "family": least.view(np.int64)}
 
-    marked = materialize(map_texts(sample, least_window, "text string, family bigint"), "sample")
-    firsts = marked.groupBy("family", "label").agg(F.min("draw").alias("draw")).select("draw")
-    return marked.join(F.broadcast(materialize(firsts, "families")), "draw")
+    marked = map_texts(sample, least_window, "text string, family bigint")
+    keys = {"digest": F.xxhash64("text"), "key": F.monotonically_increasing_id()}
+    marked = materialize(marked.withColumns(keys), "sample")
+    ids = marked.groupBy("draw", "label").agg(F.min(F.struct(*keys, "family")).alias("first"))
+    families = ids.groupBy("first.family", "label").agg(F.min_by("first.key", "draw").alias("key"))
+    firsts = materialize(families.select("key"), "families")
+    return marked.join(F.broadcast(firsts), "key").drop(*keys)
 
 
 def _learn_lexicons(sample: DataFrame) -> tuple[dict[str, float], list[dict[str, float]]]:

@@ -14,7 +14,7 @@ from eventferry.llm.quality import COUNTS, fit_line_model, judge_quality
 from eventferry.llm.toxic_features import FEATURES, PADDING_BYTES, PADDING_WORDS, feature_matrix
 from eventferry.llm.toxicity import ToxicityModel
 from tests.llm.brute_force import quality_counts
-from tests.llm.samples import by_id, documents, odd_texts, prose
+from tests.llm.samples import by_id, documents, odd_texts, prose, rows_of
 from tests.support import bag, column
 
 HELD_OUT = "crc32(string(doc_id)) % 3 = 1"
@@ -54,6 +54,17 @@ def test_a_stem_is_learned_from_its_rare_forms_but_nothing_from_copies(spark):
     assert [row["predicted"] for row in by_id(model.score(documents(spark, unseen)))] == [1, 0]
 
 
+def test_rows_that_share_an_id_do_not_crowd_out_the_training_sample(spark):
+    rng = random.Random(0)
+    texts = [f"{prose(rng, 30)} {'idiot' * (n % 2)}" for n in range(60)]
+    flood = [(-1, "bystander")] * 500 + [(-1, f"{prose(rng, 9)} onlooker") for _ in range(500)]
+    labels = spark.range(-1, 60).selectExpr("id AS doc_id", "pmod(id, 2) AS toxic")
+    docs = rows_of(spark, [*enumerate(texts), *flood])
+    model = ToxicityModel.fit(docs, labels, max_training_rows=61, tree_count=2)
+    assert not model.lexicon
+    assert [row["predicted"] for row in by_id(model.score(documents(spark, texts)))] == [0, 1] * 30
+
+
 def test_features_see_through_disguises_and_stay_within_a_text():
     texts = ["", "an 1d10t, s.t.u.p.i.d looooser f*ck", "YOU are a moron!", "moron", "you"]
     empty, disguised, aimed, *apart = (
@@ -103,6 +114,13 @@ def test_held_out_junk_goes_and_good_documents_stay(corpus, line_model):
     assert outcomes[1, False] == 0
 
 
+def test_repeated_rows_leave_the_line_model_as_it_is(corpus, line_model):
+    docs, labels = corpus.table("documents"), corpus.table("labels").where(f"NOT {HELD_OUT}")
+    model = fit_line_model(docs.union(docs.where("doc_id % 2 = 0")), labels)
+    assert model.weights == pytest.approx(line_model.weights)
+    assert model.transitions == pytest.approx(line_model.transitions)
+
+
 def test_counts_equal_brute_force(spark, line_model):
     rng = random.Random(0)
     pieces = ["a ", "b ", "\n", "é#\t"]
