@@ -69,8 +69,12 @@ def connect(members: DataFrame, work: Work, schema: str) -> DataFrame:
 
 
 def components_of(edges: DataFrame) -> DataFrame:
-    """The stored components of the tasks' edges, which are stars around the least id of a cell."""
-    return materialize(connected_components(edges, ordered_passes=3), "components")
+    """The stored components of the tasks' edges, which are stars around the least id of a cell.
+
+    A family of near copies hangs in many trees, which all find much the same edges.
+    """
+    different = edges.select("a", "b").distinct()
+    return materialize(connected_components(different, ordered_passes=3), "components")
 
 
 def _hashed(parts: Column) -> Column:

@@ -11,7 +11,8 @@ import pytest
 from eventferry.llm.jaccard_join import JaccardJoin
 from eventferry.llm.shingles import ShingleSets
 from eventferry.llm.signature_trees import Forest
-from eventferry.llm.tree_cells import CELL, connect, run_bounds
+from eventferry.llm.tree_cells import CELL, components_of, connect, run_bounds
+from eventferry.operators.components import connected_components
 from tests.llm.brute_force import jaccard_components
 from tests.llm.samples import LONG_WORD, ODD_TEXTS, documents, prose, rows_of
 from tests.support import bag, column, tuples
@@ -68,6 +69,19 @@ def test_a_family_of_near_copies_is_connected_without_all_its_parts_meeting(spar
     assert rows_seen.value < 5 * 3000
 
 
+def test_an_edge_that_many_trees_find_is_labelled_once(spark, monkeypatch):
+    labelled = []
+
+    def counting(edges, **options):
+        labelled.append(edges.count())
+        return connected_components(edges, **options)
+
+    monkeypatch.setattr("eventferry.llm.tree_cells.connected_components", counting)
+    edges = spark.range(1000).selectExpr("0L AS a", "id % 10 + 1 AS b", "id AS links")
+    assert sorted(tuples(components_of(edges))) == [(node, 0) for node in range(11)]
+    assert labelled == [10]
+
+
 def test_a_tie_with_the_threshold_links_and_whole_long_texts_count(spark):
     rng, letters = random.Random(0), "a b c d e f g h i j"
     opening = " ".join(map(str, range(300_000)))
