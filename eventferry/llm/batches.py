@@ -1,6 +1,8 @@
 """Whole texts in and out of Arrow tasks, a few megabytes at a time."""
 
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
+from functools import wraps
 from itertools import pairwise
 from typing import Any
 
@@ -58,7 +60,29 @@ def map_batches(
     ship_package(spark)
     if spark.conf.get(BATCH_SETTING, None) is None:
         spark.conf.set(BATCH_SETTING, BATCH_BYTES)
-    return rows.mapInArrow(work, schema)
+
+    @wraps(work)
+    def work_frugally(batches: Batches) -> Batches:
+        with _one_allocator():
+            yield from work(batches)
+
+    return rows.mapInArrow(work_frugally, schema)
+
+
+@contextmanager
+def _one_allocator() -> Iterator[None]:
+    """Let Arrow and numpy reuse what the other has freed, and hand it back before the worker idles.
+
+    With an allocator each, a worker would keep the sum of their peaks over all its tasks.
+    """
+    before, shared = pa.default_memory_pool(), pa.system_memory_pool()
+    pa.set_memory_pool(shared)
+    try:
+        yield
+    finally:
+        pa.set_memory_pool(before)
+        before.release_unused()
+        shared.release_unused()
 
 
 def slices(batches: Batches, size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:

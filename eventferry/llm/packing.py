@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from eventferry.llm import arrays
-from eventferry.llm.batches import BATCH_BYTES, ID, map_texts, named, packed, unpacked
+from eventferry.llm.batches import ID, map_texts, named, packed, unpacked
 from eventferry.llm.shipping import per_worker
 from eventferry.llm.token_ids import ID_TYPE, WordwiseEncoder, id_values
 from eventferry.operators.ordering import with_sequence
@@ -64,7 +64,7 @@ def cut_pieces(
         return {"doc_tokens": np.diff(bounds), "pieces": arrays.lists(pieces, piece_bounds)}
 
     outputs = "doc_tokens bigint, pieces array<binary>"
-    tokenized = map_texts(packed(docs, text, keep), cut, outputs, BATCH_BYTES)
+    tokenized = map_texts(packed(docs, text, keep), cut, outputs)
     pieces = tokenized.select("row", "doc_tokens", F.posexplode("pieces").alias("number", "ids"))
     start = F.col("number").cast("bigint") * sequence_length
     length = F.least(F.col("doc_tokens") - start, F.lit(sequence_length))
