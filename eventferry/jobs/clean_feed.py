@@ -8,6 +8,7 @@ from eventferry.jobs.compaction import DEFAULT_FILE_BYTES, compact, compacted_fi
 from eventferry.jobs.flows import Route
 from eventferry.jobs.ingest import json_table
 from eventferry.operators.decode import parse_values
+from eventferry.operators.joins import sparse_lookup_join
 from eventferry.schemas import ARRIVAL, POSITION, POSITIONED_EVENT
 from eventferry.sources import folders
 from eventferry.sources.commit_log import logged_files, read_commit_log
@@ -62,21 +63,23 @@ class CleanFeed:
         finish(query)
 
     def _land(self, both: DataFrame, batch_id: int) -> None:
-        """Pick each id's first copy from positions alone; events then join by position, evenly."""
+        """Find the repeated ids from positions alone; the other events land from where they lie."""
         with folders.scratch_scope(self.spark):
-            both = folders.materialize(both, "batch")
-            ids = both.where("event_id IS NOT NULL").groupBy("event_id")
-            firsts = ids.agg(
-                F.min(F.struct(*ARRIVAL)).alias("first"), F.count("was_landed").alias("markers")
+            both = folders.materialize(both, "batch", folders.DENSE_CODEC)
+            named = both.where("event_id IS NOT NULL")
+            first = F.when(F.count("was_landed") == 0, F.min(F.struct(*ARRIVAL)))
+            # A marker counts as a mention, so an id that an earlier batch had is repeated too.
+            ids = named.groupBy("event_id").agg(
+                F.count("*").alias("mentions"), first.alias("first")
             )
-            delivered = firsts.where("markers = 0").select("first.*").select(*POSITION)
-            delivered = folders.materialize(delivered, "delivered")
-            copies = both.where("was_landed IS NULL")
-            outcome = F.when(F.isnull("event_id"), "rejected").otherwise("duplicate")
-            others = copies.join(delivered, list(POSITION), "left_anti")
-            self.set_aside.append(others.select(*POSITION, outcome.alias("outcome")), batch_id)
-            events = copies.join(delivered, list(POSITION), "left_semi")
-            self.landed.append(events.select(*POSITION, "event.*"), batch_id)
+            repeated = folders.materialize(ids.where("mentions > 1"), "repeated")
+            valid = named.where("was_landed IS NULL")
+            valid = sparse_lookup_join(valid, repeated, ["event_id"], "left")
+            is_first = F.isnull("mentions") | F.struct(*ARRIVAL).eqNullSafe(F.col("first"))
+            rejected = both.where("event_id IS NULL").select(*POSITION, F.lit("rejected"))
+            duplicates = valid.where(~is_first).select(*POSITION, F.lit("duplicate"))
+            self.set_aside.append(rejected.union(duplicates).toDF(*POSITION, "outcome"), batch_id)
+            self.landed.append(valid.where(is_first).select(*POSITION, "event.*"), batch_id)
 
     def _last_shipment(self) -> int:
         """The newest shipment whose compaction came to its end, or -1."""

@@ -1,29 +1,38 @@
 """Merge many small landed files into a few large ones per day, without changing a line."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, GroupedData, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventferry.operators.joins import lookup_join
-from eventferry.sources.files import lines_of, list_folder, restricted
+from eventferry.operators.parallelism import shuffle_width
+from eventferry.sources.files import (
+    has_content,
+    joined_runs,
+    line_runs,
+    lines_of,
+    list_folder,
+    restricted,
+)
 from eventferry.sources.folders import materialize, scratch_scope
 from eventferry.sources.tables import SnapshotTable
 
 DEFAULT_FILE_BYTES = 32 << 20
 # A shard is what one task packs at a time. Its last file is only partly filled.
 FILES_PER_SHARD = 8
+# Real files are packed in runs of lines. A new file stays short of the limit by about one run.
+RUNS_PER_FILE = 32
 
 
-def _binned_lines(files: DataFrame, only: DataFrame | None, max_bytes: int) -> DataFrame:
+def _binned_lines(lines: DataFrame, only: DataFrame | None, max_bytes: int) -> DataFrame:
     """The lines with the ``bin`` of their date that they are packed in.
 
     Short lines are spread over as many shards as they call for. Medium lines, of a quarter to half
     the limit, are paired off across the date. A longer line has a bin of its own. The bins come
     from a first pass that keeps only sizes.
     """
-    dated = files.withColumn("file_date", F.col("modified_at").cast("date"))
-    size = F.octet_length("line").cast("bigint") + 1
+    size = F.col("size")
     is_short, is_long = size * 4 <= max_bytes, size * 2 > max_bytes
-    lines = lines_of(dated, ["file_date", "file_path"]).withColumns(
+    lines = lines.withColumns(
         {
             "short_bytes": F.when(is_short, size),
             "medium": F.when(~is_short & ~is_long, F.col("line_place")),
@@ -48,29 +57,45 @@ def _binned_lines(files: DataFrame, only: DataFrame | None, max_bytes: int) -> D
     return lines.withColumn("bin", F.struct(F.when(is_short, shard), "pair", own))
 
 
-def pack_lines(files: DataFrame, max_bytes: int, only: DataFrame | None = None) -> DataFrame:
-    """One row per new file: its ``file_date`` and its lines joined by LF, in a single shuffle.
+def _by_new_file(binned: DataFrame, max_bytes: int) -> GroupedData:
+    """Binned lines, grouped by the new file that takes them.
 
     A short line goes to the file in whose stretch of the shard it starts. Stretches are shorter
     than ``max_bytes`` by the longest line, so the line that hangs over still fits, and are at least
     three quarters of it. On the whole, new files are thus more than half full.
     """
-    if max_bytes < 1:
-        raise ValueError("the size limit must be positive")
     in_order = Window.partitionBy("file_date", "bin").orderBy("file_path", "line_place")
     whole_bin = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     stretch = max_bytes - F.max("short_bytes").over(whole_bin) + 1
     first_byte = F.sum("short_bytes").over(so_far) - F.col("short_bytes")
-    # The cast to text neither checks nor changes the bytes.
-    content = F.concat_ws("\n", F.collect_list(F.col("line").cast("string")))
-    return (
-        _binned_lines(files, only, max_bytes)
-        .withColumn("new_file", F.floor(first_byte / stretch))
-        .groupBy("file_date", "bin", "new_file")
-        .agg(content.alias("value"))
-        .select("value", "file_date")
-    )
+    placed = binned.withColumn("new_file", F.floor(first_byte / stretch))
+    return placed.groupBy("file_date", "bin", "new_file")
+
+
+def pack_lines(files: DataFrame, max_bytes: int, only: DataFrame | None = None) -> DataFrame:
+    """One row per new file: its ``file_date`` and its lines joined by LF, in a single shuffle.
+
+    In real files, a run of neighbouring lines is packed like one line. Unless it is short, only its
+    place is shuffled, and the task that builds the new file fetches the bytes.
+    """
+    if max_bytes < 1:
+        raise ValueError("the size limit must be positive")
+    dated = files.withColumn("file_date", F.col("modified_at").cast("date"))
+    keep = ["file_date", "file_path"]
+    # The casts to text neither check nor change the bytes.
+    if has_content(files):
+        lines = lines_of(dated, keep).withColumn("size", F.octet_length("line").cast("bigint") + 1)
+        content = F.concat_ws("\n", F.collect_list(F.col("line").cast("string")))
+        new_files = _by_new_file(_binned_lines(lines, only, max_bytes), max_bytes)
+        return new_files.agg(content.alias("value")).select("value", "file_date")
+    runs = line_runs(restricted(dated, only), max_bytes // RUNS_PER_FILE, keep)
+    binned = _binned_lines(materialize(runs, "runs"), None, max_bytes)
+    # Adaptive execution would size the tasks by the places, which say nothing of the work.
+    binned = binned.repartition(shuffle_width(files.sparkSession), "file_date", "bin")
+    new_files = _by_new_file(binned, max_bytes).agg(F.collect_list("run").alias("runs"))
+    contents = joined_runs(new_files.select("file_date", "runs"))
+    return contents.select(F.col("file_content").cast("string").alias("value"), "file_date")
 
 
 def compact(

@@ -32,6 +32,7 @@ from eventferry.sources.stores import (
     ObjectStore,
     RefusedTokenError,
     Root,
+    filled_lines,
     in_batches,
 )
 
@@ -42,6 +43,8 @@ Batches = Iterator[pa.RecordBatch]
 FileSource = DataFrame | str
 
 BLOCK_BYTES = 8 << 20
+# Fewer bytes than this are cheaper to carry along than to fetch from their file again.
+CARRIED_BYTES = 64 << 10
 # Uploading a small file is mostly waiting, so each task keeps several under way.
 UPLOADS_PER_TASK = 8
 
@@ -126,9 +129,14 @@ def files_named(source: FileSource, names: DataFrame, subfolder: Column | None =
     )
 
 
+def has_content(files: DataFrame) -> bool:
+    """Whether the files table holds the bytes itself, rather than naming real files."""
+    return "file_content" in files.columns
+
+
 def with_content(files: DataFrame) -> DataFrame:
     """The files table with each file's bytes in ``file_content``. Nothing is decompressed."""
-    if _has_content(files):
+    if has_content(files):
         return spread(files)
 
     def whole(root: Root, file: dict) -> bytes:
@@ -145,7 +153,7 @@ def read_folder(spark: SparkSession, folder: str, *, recursive: bool = False) ->
 
 def actual_size(files: DataFrame) -> Column:
     """The length of each file's bytes, without fetching them from a folder."""
-    if _has_content(files):
+    if has_content(files):
         return F.octet_length("file_content").cast("bigint")
     return F.col("size_bytes")
 
@@ -158,7 +166,7 @@ def digests(files: DataFrame, algorithm: str, keep: Sequence[str] = ()) -> DataF
             return hashlib.file_digest(source, algorithm).hexdigest()
 
     digest = _DIGESTS[algorithm]("file_content")
-    if not _has_content(files):
+    if not has_content(files):
         files, digest = _shared_out(files), _of_each_file(streamed, pa.string())
     size = actual_size(files).alias("size_bytes")
     return files.select("file_path", size, digest.alias(algorithm), *keep)
@@ -169,7 +177,7 @@ def lines_of(files: DataFrame, keep: Sequence[str] = ("file_path",)) -> DataFram
 
     A large real file is read in blocks by many tasks.
     """
-    if _has_content(files):
+    if has_content(files):
         return numbered_lines(files, keep).withColumnRenamed("line_number", "line_place")
     return _block_lines(_blocks(files, keep).withColumn("first_place", F.col("block_start")), keep)
 
@@ -179,7 +187,7 @@ def numbered_lines(files: DataFrame, keep: Sequence[str] = ("file_path",)) -> Da
 
     Real files of several blocks are read twice: first only to count the lines of each block.
     """
-    if _has_content(files):
+    if has_content(files):
         lines = _split(spread(files).withColumn("first_place", F.lit(1).cast("bigint")), keep)
         return lines.withColumnRenamed("line_place", "line_number")
     followed = _blocks(files, ()).where(F.col("block_start") + BLOCK_BYTES <= F.col("size_bytes"))
@@ -194,6 +202,63 @@ def numbered_lines(files: DataFrame, keep: Sequence[str] = ("file_path",)) -> Da
     return lines.withColumnRenamed("line_place", "line_number")
 
 
+def line_runs(files: DataFrame, max_bytes: int, keep: Sequence[str] = ("file_path",)) -> DataFrame:
+    """Real files cut into runs of whole lines, each of at most ``max_bytes`` or a single line.
+
+    ``line_place`` rises within a file, and ``size`` counts the non-empty lines with an LF each.
+    ``run`` tells ``joined_runs`` where they lie, so they can be regrouped without being shuffled.
+    """
+    block_bytes, carried_bytes = BLOCK_BYTES, CARRIED_BYTES
+    added = StructType.fromDDL(
+        "line_place bigint, size bigint, "
+        "run struct<lines: binary, folder: string, name: string, start: bigint, length: bigint>"
+    )
+    schema = StructType([*files.select(*keep).schema, *added])
+    row_type = pa.struct(to_arrow_schema(schema))
+
+    def runs_in(root: Root, block: dict) -> Iterator[tuple]:
+        folder, name = block["folder"], block["file_path"]
+        for start, content in root.runs(name, block["block_start"], block_bytes, max_bytes):
+            if lines := filled_lines(content):
+                place = {"folder": folder, "name": name, "start": start, "length": len(content)}
+                run = {"lines": lines} if len(lines) < carried_bytes else place
+                yield *(block[column] for column in keep), start, len(lines) + 1, run
+
+    def cut(batches: Batches) -> Batches:
+        open_root = cache(Root.open)
+        for batch in batches:
+            held, held_bytes = [], 0
+            for block in batch.to_pylist():
+                held += runs_in(open_root(block["folder"]), block)
+                held_bytes += block["size_bytes"]
+                if held_bytes >= block_bytes:
+                    yield from in_batches(held, row_type)
+                    held, held_bytes = [], 0
+            yield from in_batches(held, row_type)
+
+    blocks = _shared_out(_blocks(files, keep), F.col("block_start") / block_bytes)
+    return blocks.mapInArrow(cut, schema)
+
+
+def joined_runs(rows: DataFrame) -> DataFrame:
+    """Replace each list of ``runs`` by its lines, joined by LF, as ``file_content``."""
+    others = rows.drop("runs").schema
+
+    def fetch(batches: Batches) -> Batches:
+        open_root = cache(Root.open)
+
+        def lines_in(lines: bytes | None, folder: str | None, **place: object) -> bytes:
+            return lines or filled_lines(open_root(folder).whole_lines(**place))
+
+        for batch in batches:
+            for index, runs in enumerate(batch["runs"]):
+                content = pa.array([b"\n".join(lines_in(**run) for run in runs.as_py())])
+                row = batch.slice(index, 1).drop_columns("runs")
+                yield row.append_column("file_content", content)
+
+    return rows.mapInArrow(fetch, StructType([*others, StructField("file_content", BinaryType())]))
+
+
 def upload(files: DataFrame, store: ObjectStore, container: str) -> int:
     """Store every file under its ``file_path``, replacing any object of that name; count them.
 
@@ -256,17 +321,13 @@ def _send(files: DataFrame, store: ObjectStore, container: str) -> DataFrame:
                 yield from in_batches(((0, name) for name in unsent), row_type)
         yield from in_batches([(sent, None)], row_type)
 
-    if _has_content(files):
+    if has_content(files):
         outgoing = spread(files).select("file_path", "file_content")
     else:
         outgoing = _shared_out(files.select(*_LOCATION))
     return outgoing.mapInArrow(send, "sent bigint, file_path string")
 
 
-def _has_content(files: DataFrame) -> bool:
-    return "file_content" in files.columns
-
-
 def _listing(spark: SparkSession, entries: Callable[[], Iterable[tuple]], schema: str) -> DataFrame:
     """The rows that ``entries`` yields, streamed through an executor a few thousand at a time."""
     row_type = pa.struct(to_arrow_schema(StructType.fromDDL(schema)))

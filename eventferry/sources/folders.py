@@ -18,6 +18,8 @@ from pyspark.sql import DataFrame, SparkSession
 from eventferry.session import is_local
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+# For scratch tables that hold whole events, whose random ids Snappy cannot shorten.
+DENSE_CODEC = "zstd"
 
 _made_in_scope: ContextVar[list[str]] = ContextVar("made_in_scope")
 
@@ -164,9 +166,9 @@ def _shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def materialize(rows: DataFrame, label: str) -> DataFrame:
+def materialize(rows: DataFrame, label: str, codec: str | None = None) -> DataFrame:
     """Compute ``rows`` once into a scratch table, which outlives any executor, and read that."""
     spark = rows.sparkSession
     path = f"{scratch(spark, label)}/rows"
-    rows.write.parquet(path)
+    rows.write.parquet(path, compression=codec)
     return spark.read.schema(rows.schema).parquet(path)

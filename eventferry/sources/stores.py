@@ -3,6 +3,7 @@
 import io
 import json
 import os
+import re
 import shutil
 import sys
 import time
@@ -91,12 +92,33 @@ class Root:
 
     def whole_lines(self, name: str, start: int, length: int) -> bytes:
         """The lines that begin in a range of bytes. Adjoining ranges give each line once."""
+        return self._placed_lines(name, start, length)[1]
+
+    def runs(self, name: str, start: int, length: int, limit: int) -> Iterator[tuple[int, bytes]]:
+        """``whole_lines`` in runs of at most ``limit`` bytes or one line, each with its start."""
+        first, block = self._placed_lines(name, start, length)
+        begin = 0
+        while begin < len(block):
+            fitting = block.rfind(b"\n", begin, begin + limit) + 1
+            end = fitting or block.find(b"\n", begin) + 1 or len(block)
+            yield first + begin, block[begin:end]
+            begin = end
+
+    def _placed_lines(self, name: str, start: int, length: int) -> tuple[int, bytes]:
         with io.BufferedReader(self.read(name), _READ_AHEAD_BYTES) as source:
             if start:
                 source.seek(start - 1)
                 source.readline()
-            block = source.read(max(start + length - source.tell(), 0))
-            return block + source.readline() if block and not block.endswith(b"\n") else block
+            first = source.tell()
+            block = source.read(max(start + length - first, 0))
+            if block and not block.endswith(b"\n"):
+                block += source.readline()
+            return first, block
+
+
+def filled_lines(content: bytes) -> bytes:
+    """The non-empty pieces between LF bytes, joined by LF."""
+    return re.sub(rb"\n\n+", b"\n", content).strip(b"\n")
 
 
 def _scan_mounted(folder: str) -> Iterator[Entry]:

@@ -25,7 +25,10 @@ def with_markers(rows: DataFrame, event_id: Column) -> tuple[DataFrame, DataFram
     # columns keeps their projections and filters from being pushed below it.
     shared = shared.observe("parsed", *(F.count(name).alias(name) for name in shared.columns))
     ids = touched_keys(shared.where("event_id IS NOT NULL"), ["event_id"])
-    return shared, ids.where("NOT is_new").select("event_id", F.lit(True).alias("was_landed"))
+    # A union keeps the aliases behind its first branch's columns and drops those of the other. New
+    # ones above the shuffle leave the two branches equal below it.
+    copies = shared.select(*(F.col(name).alias(name) for name in shared.columns))
+    return copies, ids.where("NOT is_new").select("event_id", F.lit(True).alias("was_landed"))
 
 
 def _run_of_offsets() -> Column:

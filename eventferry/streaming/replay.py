@@ -42,7 +42,7 @@ def _stored_waves(numbered: DataFrame, count: int) -> list[Wave]:
     """Write all waves in one pass, by the column ``wave``."""
     spark, schema = numbered.sparkSession, numbered.drop("wave").schema
     path = f"{folders.scratch(spark, 'waves')}/rows"
-    numbered.write.partitionBy("wave").parquet(path)
+    numbered.write.partitionBy("wave").parquet(path, compression=folders.DENSE_CODEC)
     return [Wave(spark, f"{path}/wave={number}", schema) for number in range(count)]
 
 

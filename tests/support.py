@@ -67,6 +67,13 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
             spark.conf.set(key, value)
 
 
+def shuffled_bytes(spark: SparkSession) -> int:
+    """What a local session has written to shuffles so far."""
+    context = spark.sparkContext._jsc.sc()
+    context.listenerBus().waitUntilEmpty()
+    return context.statusStore().executorSummary("driver").totalShuffleWrite()
+
+
 def forget_last_commit(checkpoint: str) -> None:
     """Put a checkpoint in the state of a crash after the sink's write and before Spark's commit."""
     commits = Path(checkpoint) / "commits"

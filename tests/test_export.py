@@ -229,6 +229,30 @@ def test_a_clean_feed_whose_export_failed_delivers_each_event_once(
     assert [json.loads(line)["record_offset"] for line in stored_lines(route)] == [0, 1, 2]
 
 
+def test_a_clean_feed_fetches_each_record_once(spark, route, tmp_path, monkeypatch):
+    queries = []
+    monkeypatch.setattr("eventferry.jobs.clean_feed.finish", lambda q: queries.append(finish(q)))
+    records = [record(n, event_value(f"e{n}", START, [1])) for n in range(5)]
+    deliver(table(spark, "topic_records", records), route.topic.path)
+    CleanFeed(spark, route, str(tmp_path / "feed")).run()
+    assert sum(batch.numInputRows for batch in queries[0].recentProgress) == 5
+
+
+def test_a_clean_feed_accounts_for_more_repeated_ids_than_it_can_broadcast(
+    spark, route, tmp_path, monkeypatch
+):
+    monkeypatch.setattr("eventferry.operators.joins.MAX_BROADCAST_BYTES", 0)
+    feed = CleanFeed(spark, route, str(tmp_path / "feed"))
+    ids = ["a", "b", "a", None, "b", "c", "c", "d", "a", "a"]
+    records = [record(n, event_value(name, START, [1])) for n, name in enumerate(ids)]
+    for batch in (records[:4], records[4:]):
+        deliver(table(spark, "topic_records", batch), route.topic.path)
+        feed.run()
+    assert [json.loads(line)["record_offset"] for line in stored_lines(route)] == [0, 1, 5, 7]
+    set_aside = [(0, n, "rejected" if n == 3 else "duplicate") for n in (2, 3, 4, 6, 8, 9)]
+    assert sorted(tuples(feed.set_aside.read())) == set_aside
+
+
 def test_stale_short_and_unverified_objects_do_not_count_as_exported(spark):
     content, later = event_value("e", START), START + timedelta(seconds=1)
     size, etag = len(content), hashlib.md5(content).hexdigest()

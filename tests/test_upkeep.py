@@ -16,7 +16,7 @@ from eventferry.sources.dataset import Dataset
 from eventferry.sources.files import list_folder, upload, with_content
 from eventferry.sources.stores import FolderStore
 from tests.samples import START, event_value, landed_file, record, table
-from tests.support import assert_same_rows, column, folder_bytes, tuples
+from tests.support import assert_same_rows, column, folder_bytes, shuffled_bytes, tuples
 
 
 @pytest.mark.parametrize("longest", [30, 499, 1500])
@@ -45,6 +45,41 @@ def test_lines_just_under_half_the_limit_do_not_leave_files_half_empty(spark, tm
     assert max(sizes) <= 1000 and len(sizes) <= 90
 
 
+@pytest.mark.parametrize("longest", [12, 1500])
+def test_compacted_real_files_hold_every_line_within_the_limit(
+    spark, tmp_path, monkeypatch, longest
+):
+    monkeypatch.setattr("eventferry.sources.files.BLOCK_BYTES", 700)
+    monkeypatch.setattr("eventferry.sources.files.CARRIED_BYTES", 25)
+    rng, lines = random.Random(longest), []
+    while sum(map(len, lines)) < 20_000:
+        lines.append(rng.randbytes(rng.randint(1, longest)).replace(b"\n", b"\r"))
+    (tmp_path / "landing").mkdir()
+    (tmp_path / "landing" / "left-out").write_bytes(b"{}\n")
+    for n in range(3):
+        (tmp_path / "landing" / str(n)).write_bytes(b"\n" * n + (b"\n" * (n + 1)).join(lines[n::3]))
+    files = list_folder(spark, str(tmp_path / "landing"))
+    only = spark.range(3).selectExpr("string(id) AS file_path")
+    new = compact(files, str(tmp_path / "new"), only=only, max_bytes=1000)
+    contents = column(with_content(new), "file_content")
+    assert Counter(b"".join(contents).split(b"\n")) == Counter([*lines, b""])
+    assert all(content.endswith(b"\n") for content in contents)
+    assert all(len(content) <= 1000 or content.count(b"\n") == 1 for content in contents)
+    assert len(contents) <= 2 * sum(map(len, contents)) / 1000 + 1
+
+
+def test_a_large_real_file_is_compacted_without_shuffling_its_lines(spark, tmp_path):
+    rng = random.Random(0)
+    lines = [rng.randbytes(100).hex().encode() for _ in range(20_000)]
+    (tmp_path / "landing").mkdir()
+    (tmp_path / "landing" / "large").write_bytes(b"\n".join(lines))
+    before = shuffled_bytes(spark)
+    new = compact(list_folder(spark, str(tmp_path / "landing")), str(tmp_path / "new"))
+    assert 0 < shuffled_bytes(spark) - before < sum(map(len, lines)) / 20
+    [content] = column(with_content(new), "file_content")
+    assert sorted(content.splitlines()) == sorted(lines)
+
+
 def test_an_interrupted_load_is_redone_without_doubling(spark, tmp_path, monkeypatch):
     contents = {name: event_value(name, START) for name in ("a", "b", "late")}
     files = table(spark, "landed_files", [landed_file(*item) for item in contents.items()])
