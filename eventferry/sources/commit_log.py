@@ -68,9 +68,10 @@ def _require_known_layout(spark: SparkSession, folder: str) -> None:
 
 def landing_files(spark: SparkSession, folder: str) -> DataFrame:
     """A files table of the folder's top level and its batch folders, committed or not."""
-    if _has_batch_folders(spark, folder):
-        return _with_batch_folders(spark, folder).drop("batch_id")
-    return list_folder(spark, folder)
+    if folders.exists(spark, f"{folder}/{COMMIT_LOG}"):
+        return list_folder(spark, folder)
+    # The tasks find any batch folders. Looking for one here would walk all of a flat folder.
+    return _with_batch_folders(spark, folder).drop("batch_id")
 
 
 def _with_batch_folders(spark: SparkSession, folder: str, after: int = NO_BATCH) -> DataFrame:

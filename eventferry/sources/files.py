@@ -143,7 +143,7 @@ def with_content(files: DataFrame) -> DataFrame:
         with root.read(file["file_path"]) as source:
             return source.read()
 
-    return _fetched(_shared_out(files), whole)
+    return _fetched(_shared_out(files), whole, pa.field("file_content", pa.binary()))
 
 
 def read_folder(spark: SparkSession, folder: str, *, recursive: bool = False) -> DataFrame:
@@ -188,11 +188,13 @@ def numbered_lines(files: DataFrame, keep: Sequence[str] = ("file_path",)) -> Da
     Real files of several blocks are read twice: first only to count the lines of each block.
     """
     if has_content(files):
-        lines = _split(spread(files).withColumn("first_place", F.lit(1).cast("bigint")), keep)
-        return lines.withColumnRenamed("line_place", "line_number")
+        pieces = F.posexplode(split_lines(F.col("file_content"))).alias("index", "piece")
+        number = (F.col("index").cast("bigint") + 1).alias("line_number")
+        line = line_bytes(F.col("piece")).alias("line")
+        return spread(files).select(*keep, pieces).select(*keep, number, line)
     followed = _blocks(files, ()).where(F.col("block_start") + BLOCK_BYTES <= F.col("size_bytes"))
     counts = _fetched_blocks(followed).select(
-        "file_path", "block_start", F.size(split_lines(F.col("file_content"))).alias("lines")
+        "file_path", "block_start", F.size("lines").alias("lines")
     )
     so_far = F.sum("lines").over(Window.partitionBy("file_path").orderBy("block_start"))
     next_block = (F.col("block_start") + BLOCK_BYTES).alias("block_start")
@@ -352,16 +354,6 @@ def _shared_out(files: DataFrame, piece: Column | int = 0) -> DataFrame:
     return files.repartitionById(tasks, task.cast("int"))
 
 
-def _split(contents: DataFrame, keep: Sequence[str]) -> DataFrame:
-    """The lines of each ``file_content``, counted on from ``first_place``."""
-    pieces = F.posexplode(split_lines(F.col("file_content"))).alias("index", "piece")
-    return contents.select(*keep, "first_place", pieces).select(
-        *keep,
-        (F.col("first_place") + F.col("index")).alias("line_place"),
-        line_bytes(F.col("piece")).alias("line"),
-    )
-
-
 def _blocks(files: DataFrame, keep: Sequence[str]) -> DataFrame:
     """One row per block of each real file, with its ``block_start``."""
     starts = F.explode(F.sequence(F.lit(0), "size_bytes", F.lit(BLOCK_BYTES)))
@@ -370,17 +362,24 @@ def _blocks(files: DataFrame, keep: Sequence[str]) -> DataFrame:
 
 
 def _fetched_blocks(blocks: DataFrame) -> DataFrame:
-    """The blocks with the lines that begin in them as ``file_content``."""
+    """The blocks with a list of the non-empty ``lines`` that begin in them."""
     size = BLOCK_BYTES
 
     def block(root: Root, file: dict) -> bytes:
         return root.whole_lines(file["file_path"], file["block_start"], size)
 
-    return _fetched(_shared_out(blocks, F.col("block_start") / size), block)
+    # Spark would have to turn every line into text and back to cut it out.
+    def cut(content: bytes) -> list[bytes]:
+        return list(filter(None, content.split(b"\n")))
+
+    lines = pa.field("lines", pa.list_(pa.binary()))
+    return _fetched(_shared_out(blocks, F.col("block_start") / size), block, lines, cut)
 
 
 def _block_lines(blocks: DataFrame, keep: Sequence[str]) -> DataFrame:
-    return _split(_fetched_blocks(blocks), keep)
+    pieces = F.posexplode("lines").alias("index", "line")
+    place = (F.col("first_place") + F.col("index")).alias("line_place")
+    return _fetched_blocks(blocks).select(*keep, "first_place", pieces).select(*keep, place, "line")
 
 
 def _of_each_file(read: Callable[[Root, str], object], result_type: pa.DataType) -> Column:
@@ -395,8 +394,13 @@ def _of_each_file(read: Callable[[Root, str], object], result_type: pa.DataType)
     return read_each.asNondeterministic()(*_LOCATION)
 
 
-def _fetched(files: DataFrame, read: Callable[[Root, dict], bytes]) -> DataFrame:
-    """Replace ``folder`` by the ``file_content`` that ``read`` gives, holding little at a time."""
+def _fetched(
+    files: DataFrame,
+    read: Callable[[Root, dict], bytes],
+    column: pa.Field,
+    convert: Callable[[bytes], object] = bytes,
+) -> DataFrame:
+    """Replace ``folder`` by a ``column`` made of what ``read`` gives, holding little at a time."""
 
     def fetch(batches: Batches) -> Batches:
         open_root = cache(Root.open)
@@ -406,8 +410,9 @@ def _fetched(files: DataFrame, read: Callable[[Root, dict], bytes]) -> DataFrame
                 held.append(read(open_root(file["folder"]), file))
                 held_bytes += len(held[-1])
                 if held_bytes >= BLOCK_BYTES or end == batch.num_rows:
-                    yield batch[end - len(held) : end].append_column("file_content", pa.array(held))
+                    values = pa.array(list(map(convert, held)), column.type)
+                    yield batch[end - len(held) : end].append_column(column, values)
                     held, held_bytes = [], 0
 
-    schema = StructType([*files.schema, StructField("file_content", BinaryType())])
+    schema = StructType([*files.schema, StructField(column.name, from_arrow_type(column.type))])
     return files.mapInArrow(fetch, schema).drop("folder")

@@ -12,10 +12,9 @@ from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import AbstractContextManager, closing, contextmanager, suppress
 from dataclasses import dataclass, field, replace
 from datetime import datetime
-from functools import cache
 from http import HTTPStatus
 from http.client import HTTPConnection, HTTPException, HTTPSConnection
-from itertools import batched
+from itertools import batched, count
 from typing import BinaryIO, Protocol, Self
 from urllib.parse import quote, urlencode, urlsplit
 from urllib.request import Request, urlopen
@@ -105,15 +104,19 @@ class Root:
             begin = end
 
     def _placed_lines(self, name: str, start: int, length: int) -> tuple[int, bytes]:
-        with io.BufferedReader(self.read(name), _READ_AHEAD_BYTES) as source:
-            if start:
-                source.seek(start - 1)
-                source.readline()
-            first = source.tell()
-            block = source.read(max(start + length - first, 0))
-            if block and not block.endswith(b"\n"):
-                block += source.readline()
-            return first, block
+        with self.read(name) as file:
+            # Spares a small file the buffers, which take longer to set up than it takes to read.
+            if not start and file.size() <= length:
+                return 0, file.read()
+            with io.BufferedReader(file, _READ_AHEAD_BYTES) as source:
+                if start:
+                    source.seek(start - 1)
+                    source.readline()
+                first = source.tell()
+                block = source.read(max(start + length - first, 0))
+                if block and not block.endswith(b"\n"):
+                    block += source.readline()
+                return first, block
 
 
 def filled_lines(content: bytes) -> bytes:
@@ -182,22 +185,29 @@ class FolderStore:
         """Yield a ``put`` whose objects appear whole or not at all."""
         root = Root.open(self.address)
         file_system = root.file_system
-        make_folder = cache(file_system.create_dir)
         # A bucket shows an object only once it is complete; a file system needs a rename.
         renames = file_system.type_name in ("local", "hdfs")
+        # A folder is locked while a file is made in it, so writers that share one take turns.
+        staging = root.child(f".uploads/{uuid.uuid4().hex}")
+        made, numbers = set(), count()
 
         def put(name: str, source: BinaryIO, size: int) -> None:
             target = written = root.child(f"{container}/{_checked_name(name)}")
             if renames:
-                written = root.child(f".uploads/{uuid.uuid4().hex}")
-                make_folder(root.child(".uploads"))
-                make_folder(target.rpartition("/")[0])
+                written = f"{staging}/{next(numbers)}"
+                for folder in {staging, target.rpartition("/")[0]} - made:
+                    file_system.create_dir(folder)
+                    made.add(folder)
             with file_system.open_output_stream(written, compression=None) as sink:
                 shutil.copyfileobj(source, sink, max(1, min(size, _BUFFER_BYTES)))
             if renames:
                 file_system.move(written, target)
 
-        yield put
+        try:
+            yield put
+        finally:
+            if staging in made:
+                file_system.delete_dir(staging)
 
 
 @dataclass(frozen=True)

@@ -6,6 +6,7 @@ import json
 from contextlib import contextmanager
 from dataclasses import replace
 from datetime import timedelta
+from io import BytesIO
 from pathlib import Path
 
 import pytest
@@ -78,6 +79,34 @@ def test_names_and_bytes_are_unchanged_and_a_rerun_overwrites(spark, route):
     assert stored(route) == EXPORTED | {"a.json": b"1"}
 
 
+def test_an_export_leaves_the_listing_of_a_flat_folder_to_the_tasks(spark, route, monkeypatch):
+    def walk(*_):
+        raise AssertionError("the folder was listed outside a task")
+
+    for name in ("has_child", "child_names"):
+        monkeypatch.setattr(f"eventferry.sources.folders.{name}", walk)
+    fill(route.landing, EXPORTED | LEFT_OUT | {"batch=1.json": b"1"})
+    export.export_folder(spark, route.landing, route.store)
+    assert stored(route) == EXPORTED | {"batch=1.json": b"1"}
+
+
+def test_connections_stage_their_objects_apart_and_leave_nothing_behind(tmp_path):
+    store, staged_in = FolderStore(f"file:{tmp_path}"), set()
+
+    class WatchedSource(BytesIO):
+        def read(self, size):
+            staged = (path for path in (tmp_path / ".uploads").rglob("*") if path.is_file())
+            staged_in.update(path.parent for path in staged)
+            return super().read(size)
+
+    with store.connect("c") as put, store.connect("c") as other_put:
+        put("a", WatchedSource(b"1"), 1)
+        other_put("b", WatchedSource(b"2"), 1)
+    assert len(staged_in) == 2
+    assert folder_bytes(tmp_path) == {"c/a": b"1", "c/b": b"2"}
+    assert list((tmp_path / ".uploads").iterdir()) == []
+
+
 def test_compressed_files_are_neither_packed_nor_unpacked(spark, route):
     fill(route.landing, LEFT_OUT)
     files = read_folder(spark, route.landing, recursive=True)
